@@ -13,11 +13,11 @@ from route_adherence.sources.dated_table import DatedTable
 
 def upsert(table: DatedTable, change: str, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
     """Replace the stored rows that have the keys of ``rows``; a row failing ``keep`` only removes."""
-    if not table.needs(change):
-        return
+    # The rows are computed even for a repeated change: a stream saves its state only if they are.
     rows, dates = table.with_dates(rows)
-    unchanged = without_matches(table.read(dates), rows, keys)
-    table.commit(change, dates, unchanged.unionByName(rows if keep is None else rows.where(keep)))
+    if table.needs(change):
+        unchanged = without_matches(table.read(dates), rows, keys)
+        table.commit(change, dates, unchanged.unionByName(rows if keep is None else rows.where(keep)))
 
 
 def accumulate(

@@ -113,12 +113,16 @@ class Periods:
             # A key has one row per span at most. Gathering those before they are repeated for
             # each run keeps the repeats out of the shuffle.
             counts = counts.repartition(*keys)
+        return self.sum_per_run(self.with_runs(counts), keys, measures)
+
+    def sum_per_run(self, rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """The second half of ``figures``, for measures that are derived after ``with_runs``."""
         totals = [
             F.expr(f"sum({measure}) FILTER (WHERE in_{name}) AS {name}_{measure}")
             for name in self.names
             for measure in measures
         ]
-        return self.with_runs(counts).groupBy("run_date", *keys).agg(*totals)
+        return rows.groupBy("run_date", *keys).agg(*totals)
 
     def stacked(self, figures: DataFrame, keys: Sequence[str], measures: Sequence[str] = COUNTS) -> DataFrame:
         """Turn ``figures`` into one row per ``run_date``, ``period`` and keys with visits, adding ``pct``."""

@@ -37,6 +37,12 @@ class DatedTable:
     schema: StructType
     date_column: str
 
+    def dates(self) -> set[date | None]:
+        """The dates that have a folder."""
+        prefix = f"{self.date_column}="
+        values = [name.removeprefix(prefix) for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
+        return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates; then the folders of other dates are not even listed."""
         if dates is None:
