@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,11 @@ class RiskModel:
         # One neutral example of each outcome keeps the fit defined when the history lacks one.
         neutral = history.sparkSession.range(2).select(F.array_repeat(F.lit(0.0), len(FACTORS)), "id", F.lit(1))
         examples = materialize(features.union(neutral).groupBy("features", "label").agg(*sums("weight")))
-        regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
+        # Without the bound, a factor with a single level would betray each left-out visit's outcome.
+        no_negative_weights = Matrices.dense(1, len(FACTORS), [0.0] * len(FACTORS))
+        regression = LogisticRegression(
+            weightCol="weight", regParam=1e-4, tol=1e-4, lowerBoundsOnCoefficients=no_negative_weights
+        )
         return cls(rates, regression.fit(examples.withColumn("features", array_to_vector("features"))))
 
     @classmethod

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import sums
-from route_adherence.settings import shuffle_partitions, task_share
+from route_adherence.settings import PIECES_PER_TASK, task_share
 from route_adherence.sources.scratch import materialize_counted
 
 
@@ -51,7 +51,9 @@ def lookup(
     hot = _hot_keys(facts, keys, rows)
     if not hot:
         return facts.join(dimension, keys, how)
-    ways = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
+    key_hash = F.xxhash64(*keys)
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    ways = F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
     # A row's place in its file is the same in every attempt of a task, and differs between copies.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), ways))
     copies = _typed_like(dimension, facts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -98,18 +100,19 @@ def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str])
     return rows.join(renamed, reduce(and_, equal), "left_anti")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows: int) -> list[int]:
-    """Hashes of the keys with more than a task's share of the rows; one per task at the most.
+def _hot_keys(facts: DataFrame, keys: Sequence[str], rows: int) -> dict[int, int]:
+    """For each key with more than a task's share of the rows, its hash and its number of salts.
 
-    They are counted on a sample that holds about a thousand rows of any such key. The list only
-    decides how rows are spread, never what the join returns.
+    Keys are counted on a sample that holds a thousand rows or more of any such key. The outcome
+    only decides how rows are spread, never what the join returns.
     """
     share = task_share(facts.sparkSession, rows)
     if rows <= share:
-        return []
+        return {}
     fraction = min(1.0, 1000 / share)
     counts = facts.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    return [row.key for row in counts.where(F.col("count") > share * fraction).collect()]
+    shares = F.col("count") / (share * fraction)
+    return dict(counts.where(shares > 1).select("key", F.ceil(shares * PIECES_PER_TASK)).collect())
 
 
 def _typed_like(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

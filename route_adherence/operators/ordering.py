@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from route_adherence.settings import shuffle_partitions, task_share
+from route_adherence.settings import PIECES_PER_TASK, shuffle_partitions, task_share
 from route_adherence.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
@@ -30,7 +30,8 @@ class OrderedGroups:
         self._stored, count = materialize_counted(frame)
         self._sliced = self._has_hot_group(count)
         if self._sliced:
-            ranges = self._stored.repartitionByRange(shuffle_partitions(frame.sparkSession), *group, *order)
+            slices = shuffle_partitions(frame.sparkSession) * PIECES_PER_TASK
+            ranges = self._stored.repartitionByRange(slices, *group, *order)
             self._stored = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         self._within = Window.partitionBy(*group, *(["_slice"] if self._sliced else [])).orderBy(*order)
         self._columns: dict[str, Column] = {}

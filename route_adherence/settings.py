@@ -11,6 +11,9 @@ PREFIX = "spark.route_adherence."
 # A group of up to this many rows is never worth splitting over several tasks.
 DEFAULT_MIN_TASK_ROWS = 100_000
 
+# A hot group is cut into this many pieces per task, so that hashing spreads the pieces evenly.
+PIECES_PER_TASK = 8
+
 
 def setting(spark: SparkSession, name: str) -> str | None:
     """The session's value of one of this library's properties, or None if it is unset."""
