@@ -34,9 +34,10 @@ def preview(send_queue: DataFrame, max_chars: int = PREVIEW_CHARS) -> DataFrame:
 
 def sequence(send_queue: DataFrame) -> DataFrame:
     """Each envelope as "seq of total" in its run; ``ends_series`` tells a sender to close the chat."""
-    envelopes = OrderedGroups(send_queue.select("envelope_id", "run_date", "phone"), ["run_date"], ["envelope_id"])
+    envelopes = send_queue.select("envelope_id", "run_date", "phone")
     return (
-        envelopes.position("seq")
+        OrderedGroups(envelopes, ["run_date"], ["envelope_id"], no_larger_than=envelopes)
+        .position("seq")
         .total("total", F.lit(1))
         .following("next", "phone")
         .rows()

@@ -6,7 +6,7 @@ areas and days is answered without going back to the visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -27,13 +27,18 @@ def sketch_table(spark: SparkSession, path: str) -> DatedTable:
 
 def daily_sketches(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
     """One sketch of the served stores per area and day."""
-    served = at_known_stores(eligible.where("is_done")).select("supervisor", "visit_date", "customer_code")
+    served = at_known_stores(eligible.where("is_done"))
     sketch = F.hll_sketch_agg("customer_code", SKETCH_BITS).alias("stores")
-    by_supervisor = served.groupBy("supervisor", "visit_date").agg(sketch)
-    return with_area(by_supervisor, area_map).groupBy("area", "visit_date").agg(F.hll_union_agg("stores").alias("stores"))
+    teams = served.groupBy("supervisor", "visit_date").agg(sketch)
+    return _merged(with_area(teams, area_map).groupBy("area", "visit_date"))
 
 
 def monthly_reach(sketches: DataFrame) -> DataFrame:
     """Stores served per area and month; a null in either column stands for all of them."""
-    monthly = sketches.groupBy("area", month_start()).agg(F.hll_union_agg("stores").alias("stores"))
-    return monthly.cube("area", "month_start").agg(F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("stores_served"))
+    monthly = _merged(sketches.groupBy("area", month_start()))
+    totals = _merged(monthly.cube("area", "month_start"))
+    return totals.select("area", "month_start", F.hll_sketch_estimate("stores").alias("stores_served"))
+
+
+def _merged(sketches: GroupedData) -> DataFrame:
+    return sketches.agg(F.hll_union_agg("stores").alias("stores"))

@@ -20,6 +20,20 @@ def week_start(day: Column | str = "visit_date") -> Column:
     return F.trunc(day, "week").alias("week_start")
 
 
+def distinct_days(day: Column) -> Column:
+    """An aggregate that counts distinct non-null days, which must all lie in one ``day_block`` or month.
+
+    It keeps one bit per day, so unlike a distinct count it combines fully before the shuffle.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.unix_date(day), F.lit(64)))
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
+
+
+def day_block(day: Column | str = "visit_date") -> Column:
+    """The number of the 64-day block in which a day lies."""
+    return F.shiftright(F.unix_date(day), 6)
+
+
 def has_clock_time(ts: str = "visit_ts") -> Column:
     """False at exactly midnight, which is how some devices record a date without a time."""
     return F.col(ts) != F.col(ts).cast("date").cast("timestamp_ntz")

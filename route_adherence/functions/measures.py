@@ -5,7 +5,7 @@ Adherence is a ratio of sums: jobs add up ``done`` and ``planned`` and never ave
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.settings import DEFAULT_RULES, Rules
@@ -30,6 +30,11 @@ def pct(done: Column | str = "done", planned: Column | str = "planned") -> Colum
     return (F.try_divide(done, planned) * 100).try_cast("decimal(10,2)")
 
 
+def with_pct(counts: DataFrame) -> DataFrame:
+    """Add ``pct`` to rows with ``done`` and ``planned``."""
+    return counts.withColumn("pct", pct())
+
+
 def band(percent: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The icon of a percentage's band, or null for null."""
     return (

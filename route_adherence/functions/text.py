@@ -17,6 +17,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether there is anything but white space; cheaper than stripping, as it stops at the first letter."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
@@ -24,4 +29,4 @@ def non_empty(text: Column | str) -> Column:
 
 def clean_name(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    return non_empty(strip(text))
+    return F.when(has_text(text), strip(text))

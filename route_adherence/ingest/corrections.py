@@ -44,9 +44,8 @@ def merge_changes(changes: DataFrame, path: str) -> None:
     offered = materialize(deciding_changes(changes))
     stored = table.read().selectExpr("visit_id", "visit_date", "change_id AS applied_id")
     matches = lookup(stored, offered.select("visit_id", "change_id"), "visit_id", stored=True)
-    held = materialize(
-        matches.selectExpr("visit_id", "visit_date", "coalesce(applied_id >= change_id, false) AS is_current").distinct()
-    )
+    is_current = F.expr("coalesce(applied_id >= change_id, false) AS is_current")
+    held = materialize(matches.select("visit_id", "visit_date", is_current).distinct())
     news = offered.join(held.where("is_current"), "visit_id", "left_anti").selectExpr(
         *VISIT_CONTENT,
         "changed_ts AS synced_ts",

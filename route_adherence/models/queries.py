@@ -23,7 +23,8 @@ def missed_visit_risk(spark: SparkSession, data_dir: str, *, cutoff: date = date
     history, later = _split(Dataset(spark, data_dir), cutoff)
     path = new_folder(spark, "risk-model")
     RiskModel.fit(history).save(path)
-    return RiskModel.load(spark, path).score(later, "visit_id", "visit_ts", "collaborator", F.expr("NOT is_done AS missed"))
+    model = RiskModel.load(spark, path)
+    return model.score(later, "visit_id", "visit_ts", "collaborator", F.expr("NOT is_done AS missed"))
 
 
 def area_adherence_forecast(spark: SparkSession, data_dir: str, *, cutoff: date = date(2026, 2, 16)) -> DataFrame:

@@ -61,9 +61,9 @@ def _offers(stores: DataFrame, people: DataFrame) -> DataFrame:
     largest_first = [-F.col("planned"), "customer_code"]
     givers = people.selectExpr(*_PERSON, "mean", "load - mean AS surplus").where("surplus > 0")
     fitting = lookup(stores, givers, _PERSON, stored=True).where("planned <= surplus")
-    offered = OrderedGroups(fitting, _PERSON, largest_first).running_sum("given", "planned").rows().where("given <= surplus")
-    line = OrderedGroups(offered, ["area"], largest_first).running_sum("end", "planned").rows()
-    placed = line.selectExpr(*_STORE, "planned", "mean", "end - planned / 2 AS middle")
+    offered = OrderedGroups(fitting, _PERSON, largest_first).running_sum("given", "planned").rows()
+    line = OrderedGroups(offered.where("given <= surplus"), ["area"], largest_first).running_sum("end", "planned")
+    placed = line.rows().selectExpr(*_STORE, "planned", "mean", "end - planned / 2 AS middle")
     return placed.selectExpr("* EXCEPT (mean)", "floor(middle / mean) AS stretch")
 
 

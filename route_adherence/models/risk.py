@@ -37,12 +37,13 @@ class RiskModel:
     @classmethod
     def fit(cls, history: DataFrame) -> RiskModel:
         """Learn from eligible visits whose outcome is known."""
-        visits, measured = materialize_measured(
-            history.select("missed", *_levels()), overall=F.expr("(coalesce(sum(missed), 0) + 1) / (count(*) + 2)")
-        )
+        visits = history.select("missed", *_levels())
         levels = visits.unpivot("missed", list(FACTORS), "factor", "level")
-        counts = levels.groupBy("factor", "level").agg(F.count("*").alias("visits"), F.sum("missed").alias("misses"))
-        rates = materialize(counts.withColumn("overall", F.lit(measured["overall"])))
+        counts, measured = materialize_measured(
+            levels.groupBy("factor", "level").agg(F.count("*").alias("visits"), F.sum("missed").alias("misses")),
+            overall=F.expr("coalesce((sum(misses) + 1) / (sum(visits) + 2), 0.5D)"),
+        )
+        rates = counts.withColumn("overall", F.lit(measured["overall"]))
 
         # Rounding the features leaves a bounded number of distinct examples, so the regression's
         # many passes run over a small table whatever the number of visits.
@@ -90,7 +91,7 @@ def forecast_by_area(model: RiskModel, upcoming: DataFrame, area_map: DataFrame)
 
 def _levels() -> list[Column]:
     values = (
-        F.lower(strip("collaborator")),
+        strip("collaborator"),
         F.col("customer_code"),
         F.col("supervisor"),
         F.weekday("visit_date") * 24 + F.hour("visit_ts"),

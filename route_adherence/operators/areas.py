@@ -11,27 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.functions.measures import COUNTS
+from route_adherence.functions.measures import COUNTS, sums
 from route_adherence.functions.text import clean_name
-from route_adherence.operators.joins import lookup, lookup_counts, weighted, weighted_sums
+from route_adherence.operators.joins import lookup, weighted, weighted_sums
 
 # The label of visits whose supervisor has no area, or a blank one.
 UNKNOWN_AREA = "Não Identificada"
 
-_UNMAPPED = {"area": UNKNOWN_AREA, "weight": 1}
-
 
 def area_label(area: Column | str = "area") -> Column:
     """The area as reports name it: stripped, or ``UNKNOWN_AREA`` if null or blank."""
     return F.coalesce(clean_name(area), F.lit(UNKNOWN_AREA))
 
 
-def with_area(rows: DataFrame, area_map: DataFrame, *, stored: bool = False) -> DataFrame:
+def with_area(rows: DataFrame, area_map: DataFrame, *, mapped_only: bool = False, stored: bool = False) -> DataFrame:
     """Repeat each row for every area of its ``supervisor``, adding ``area`` and ``weight``.
 
+    Rows of unmapped supervisors fall into ``UNKNOWN_AREA``, or are dropped if ``mapped_only``.
     ``stored`` is as in ``lookup``.
     """
-    return lookup(rows, _area_weights(area_map), "supervisor", "left", stored=stored).fillna(_UNMAPPED)
+    areas = weighted(area_map, "supervisor", area_label().alias("area"))
+    if mapped_only:
+        return lookup(rows, areas, "supervisor", stored=stored)
+    return lookup(rows, areas, "supervisor", "left", stored=stored).fillna({"area": UNKNOWN_AREA, "weight": 1})
 
 
 def sum_by_area(
@@ -42,14 +44,6 @@ def sum_by_area(
     *,
     mapped_only: bool = False,
 ) -> DataFrame:
-    """Add up visits, or counts of visits, per ``area`` and ``keys``.
-
-    Rows of unmapped supervisors fall into ``UNKNOWN_AREA``, or are dropped if ``mapped_only``.
-    """
-    how = "inner" if mapped_only else "left"
-    placed = lookup_counts(counts, _area_weights(area_map), "supervisor", keys, measures, how)
-    return placed.fillna(_UNMAPPED).groupBy("area", *keys).agg(*weighted_sums(*measures))
-
-
-def _area_weights(area_map: DataFrame) -> DataFrame:
-    return weighted(area_map, "supervisor", area_label().alias("area"))
+    """Add up visits, or counts of visits, per ``area`` and ``keys``; only sums per supervisor are joined."""
+    teams = counts.groupBy(*dict.fromkeys(["supervisor", *keys])).agg(*sums(*measures))
+    return with_area(teams, area_map, mapped_only=mapped_only).groupBy("area", *keys).agg(*weighted_sums(*measures))

@@ -1,13 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node takes the name of whichever neighbour, or itself, has the least hash. Nodes
-of one name merge and the edges inside them vanish. The graph shrinks by a constant factor per pass
-whatever its shape, so even a long chain needs only a logarithmic number of ever cheaper passes.
+In each pass every node steps to the neighbour with the least hash, follows the falling hashes a
+little further, and takes the name of the node that it reaches. Nodes of one name merge and the
+edges inside them vanish. The graph shrinks by a constant factor per pass whatever its shape, so
+even a long chain needs only a logarithmic number of ever cheaper passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.operators.joins import lookup
@@ -39,9 +40,14 @@ def _edges(pairs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("merged"))
+    def rank(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("name"))
+
+    neighbours = edges.toDF("node", "other").union(edges.select("b", "a"))
+    # The first step is taken even towards a greater hash, so that a hub absorbs all its leaves at once.
+    step = materialize(neighbours.groupBy("node").agg(F.min(rank("other"))["name"].alias("merged")))
+    descent = step.select("node", F.least(rank("node"), rank("merged"))["name"].alias("merged"))
+    return _renamed(_renamed(step, "merged", descent), "merged", descent)
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ def near_pairs(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:
     """Keys of the text without the characters at ``first`` and ``second``; places past the end delete nothing."""
-    kept = f"substr({column}, 1, first - 1), substr({column}, first + 1, second - first - 1), substr({column}, second + 1)"
+    pieces = ("1, first - 1", "first + 1, second - first - 1", "second + 1")
+    kept = ", ".join(f"substr({column}, {piece})" for piece in pieces)
     return (
         rows.selectExpr(column, f"explode(sequence(1, length({column}) + 1)) AS first")
         .selectExpr("*", f"explode(sequence(first + 1, length({column}) + 2)) AS second")

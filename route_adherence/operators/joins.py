@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.functions.measures import sums
 from route_adherence.settings import PIECES_PER_TASK, task_share
 from route_adherence.sources.scratch import materialize_counted
 
@@ -60,26 +57,6 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_counts(
-    counts: DataFrame,
-    dimension: DataFrame,
-    on: str,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    how: str = "inner",
-    *,
-    no_larger_than: DataFrame | None = None,
-) -> DataFrame:
-    """``lookup`` for additive rows, of which only ``on``, ``keys`` and ``measures`` are kept.
-
-    If the join needs a shuffle, the rows are first summed per ``on`` and ``keys``.
-    """
-    grain = list(dict.fromkeys([on, *keys]))
-    if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
-        return counts.selectExpr(*grain, *measures).join(F.broadcast(dimension), on, how)
-    return lookup(counts.groupBy(*grain).agg(*sums(*measures)), dimension, on, how)
-
-
 def weighted(dimension: DataFrame, *columns: Column | str) -> DataFrame:
     """The distinct values of ``columns``, with the number of rows behind each as ``weight``.
 
@@ -93,13 +70,6 @@ def weighted_sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name} * weight) AS {name}") for name in names]
 
 
-def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal none of ``others`` in ``columns``, nulls being equal."""
-    renamed = others.selectExpr(*[f"{name} AS _other_{name}" for name in columns])
-    equal: list[Column] = [F.expr(f"{name} <=> _other_{name}") for name in columns]
-    return rows.join(renamed, reduce(and_, equal), "left_anti")
-
-
 def _hot_keys(facts: DataFrame, keys: Sequence[str], rows: int) -> dict[int, int]:
     """For each key with more than a task's share of the rows, its hash and its number of salts.
 

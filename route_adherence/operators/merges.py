@@ -7,16 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from route_adherence.functions.measures import sums
-from route_adherence.operators.joins import without_matches
 from route_adherence.sources.dated_table import DatedTable
 
 
 def upsert(table: DatedTable, change: str, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-    """Replace the stored rows that have the keys of ``rows``; a row failing ``keep`` only removes."""
+    """Replace the stored rows that have the non-null keys of ``rows``; a row failing ``keep`` only removes."""
     # The rows are computed even for a repeated change: a stream saves its state only if they are.
     rows, dates = table.with_dates(rows)
     if table.needs(change):
-        unchanged = without_matches(table.read(dates), rows, keys)
+        unchanged = table.read(dates).join(rows, list(keys), "left_anti")
         table.commit(change, dates, unchanged.unionByName(rows if keep is None else rows.where(keep)))
 
 

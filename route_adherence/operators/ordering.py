@@ -23,16 +23,25 @@ class OrderedGroups:
 
     ``order`` is ascending, with nulls first; negate a number to reverse it. Calls can be chained,
     and ``rows`` gives the result.
+
+    The frame is materialized for the check, unless ``no_larger_than`` offers one that is cheap to
+    scan and has at least as many rows in every group.
     """
 
-    def __init__(self, frame: DataFrame, group: Sequence[str], order: Order) -> None:
-        self._group, self._order = list(group), list(order)
-        self._stored, count = materialize_counted(frame)
-        self._sliced = self._has_hot_group(count)
+    def __init__(
+        self, frame: DataFrame, group: Sequence[str], order: Order, *, no_larger_than: DataFrame | None = None
+    ) -> None:
+        spark = frame.sparkSession
+        if no_larger_than is None:
+            frame, count = materialize_counted(frame)
+            self._sliced = count > task_share(spark, count) and _has_hot_group(frame, group)
+        else:
+            self._sliced = _has_hot_group(no_larger_than, group)
         if self._sliced:
-            slices = shuffle_partitions(frame.sparkSession) * PIECES_PER_TASK
-            ranges = self._stored.repartitionByRange(slices, *group, *order)
-            self._stored = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+            # Range bounds are sampled anew for each job, so the slices are fixed by storing them.
+            ranges = frame.repartitionByRange(shuffle_partitions(spark) * PIECES_PER_TASK, *group, *order)
+            frame = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        self._frame, self._group, self._order = frame, list(group), list(order)
         self._within = Window.partitionBy(*group, *(["_slice"] if self._sliced else [])).orderBy(*order)
         self._columns: dict[str, Column] = {}
         self._summaries: list[Column] = []
@@ -65,10 +74,10 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         """The frame with the columns asked for."""
         if not self._sliced:
-            return self._stored.withColumns(self._columns)
+            return self._frame.withColumns(self._columns)
         part = F.struct(*self._group, "_slice").alias("_part")
         slices = F.count("*").over(Window.partitionBy(*self._group))
-        summary = self._stored.groupBy(*self._group, "_slice").agg(*self._summaries)
+        summary = self._frame.groupBy(*self._group, "_slice").agg(*self._summaries)
         # Only the first and the last group of a slice can reach into another one, so at most two
         # rows per slice are broadcast.
         carried = (
@@ -76,16 +85,9 @@ class OrderedGroups:
             .where("_slices > 1")
             .select(part, *self._carries)
         )
-        joined = self._stored.select("*", part).join(F.broadcast(carried), "_part", "left")
+        joined = self._frame.select("*", part).join(F.broadcast(carried), "_part", "left")
         return joined.withColumns(self._columns).drop("_part", "_slice", *self._carries)
 
-    def _has_hot_group(self, count: int) -> bool:
-        share = task_share(self._stored.sparkSession, count)
-        if count <= share:
-            return False
-        sizes = self._stored.groupBy(*self._group).agg(F.count("*").alias("_size"))
-        return not sizes.where(F.col("_size") > share).isEmpty()
-
     def _neighbour(self, name: str, row: Column, shift: Callable, at_edge: Callable) -> OrderedGroups:
         edge = at_edge(row, F.struct(*self._order))
         beyond = self._carry(edge, lambda edges, slices: shift(edges).over(slices))
@@ -126,6 +128,12 @@ def first_per_group(frame: DataFrame, group: Sequence[str], order: Order) -> Dat
     return top_per_group(frame, group, order, 1, "_place").drop("_place")
 
 
+def _has_hot_group(frame: DataFrame, group: Sequence[str]) -> bool:
+    sizes = frame.groupBy(*group).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
+    return bool(total) and largest > task_share(frame.sparkSession, total)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

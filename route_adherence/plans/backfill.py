@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 from route_adherence.dataset import Dataset
 from route_adherence.plans.daily_run import SUCCESS, run_daily
-from route_adherence.sources import files
+from route_adherence.sources import files, scratch
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def backfill(
     batches = 0
     while pending and batches != max_batches:
         batch = pending[:dates_per_batch]
-        status = run_daily(data, batch, outbox).exit_status
+        with scratch.scope():
+            status = run_daily(data, batch, outbox).exit_status
         if status != SUCCESS:
             return BackfillResult(pending, status)
         for day in batch:

@@ -78,6 +78,8 @@ def run_daily(
         return _nothing(data.spark, EMPTY_ROSTER)
 
     built = build_outbox(data, periods, directors_only=directors_only, override_phone=override_phone, wording=wording)
+    if skipped := built.skipped.count():
+        log.warning("Skipping %d area report(s) that would list no collaborator.", skipped)
     if not preview:
         outbox_table(data.spark, outbox).replace(periods.run_dates, built.envelopes.drop("total"), clustered=True)
         log.info("Stored the envelopes of %d run date(s) in %s.", len(periods.run_dates), outbox)

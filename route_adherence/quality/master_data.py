@@ -64,7 +64,7 @@ def watch_list_reach(data: Dataset) -> DataFrame:
 
 def _phone_facts(data: Dataset) -> DataFrame:
     """Per listed leader with a phone: how many they have, if all can be dialled, and who else has one."""
-    numbers = contact_phones(data.leader_phones, data.rules).where("phone != ''").select("supervisor", "phone").distinct()
+    numbers = contact_phones(data.leader_phones, data.rules).where("phone != ''").drop("raw_phone").distinct()
     held = lookup(numbers, data.area_map.select("supervisor").distinct(), "supervisor", "left_semi")
     holders = held.groupBy("phone").agg(F.count("*").alias("holders"))
     return (

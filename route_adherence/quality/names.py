@@ -20,9 +20,10 @@ def unmapped_supervisors(visits: DataFrame, area_map: DataFrame) -> DataFrame:
     names = visits.groupBy("supervisor").agg(F.count("*").alias("visit_count"))
     unmapped = materialize(names.join(area_map.select("supervisor").distinct(), "supervisor", "left_anti"))
     unmapped = unmapped.withColumn("text", plain).where("text != ''")
-    listed = area_map.groupBy(plain.alias("candidate")).agg(F.min("supervisor").alias("suggestion")).where("candidate != ''")
-    pairs = near_pairs(unmapped.select("text").distinct(), listed.select("candidate"))
-    closest = lookup(pairs, listed, "candidate").groupBy("text").agg(F.min(F.struct("distance", "suggestion")).alias("best"))
+    spellings = area_map.withColumn("candidate", plain).where("candidate != ''")
+    listed = spellings.groupBy("candidate").agg(F.min("supervisor").alias("suggestion"))
+    pairs = lookup(near_pairs(unmapped.select("text").distinct(), listed.select("candidate")), listed, "candidate")
+    closest = pairs.groupBy("text").agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     matched = lookup(unmapped, closest, "text", "left", stored=True, no_larger_than=unmapped)
     return matched.select("supervisor", "visit_count", "best.suggestion", "best.distance")
 

@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from route_adherence.functions.dates import month_start
 from route_adherence.functions.measures import COUNTS, pct, sums
 from route_adherence.operators.eligibility import holiday_dates
-from route_adherence.operators.joins import lookup_counts, weighted
+from route_adherence.operators.joins import lookup, weighted
 from route_adherence.reporting.periods import Periods
 
 
 def eligibility_funnel(classified: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per supervisor and month, the recorded visits by the first rule that drops them, and those left."""
     marked = classified.join(holiday_dates(holidays).withColumn("holiday", F.lit(True)), "visit_date", "left")
-    fate = (
-        F.when(F.isnull("visit_ts"), "undated")
-        .when(~F.col("on_route"), "not_on_route")
-        .when(F.col("holiday"), "on_holiday")
-        .otherwise("eligible")
-    )
-    fates = [F.expr(f"count_if(fate = '{name}') AS {name}") for name in ("undated", "not_on_route", "on_holiday", "eligible")]
+    rules = {"undated": "visit_ts IS NULL", "not_on_route": "NOT on_route", "on_holiday": "holiday", "eligible": "true"}
+    fate = F.coalesce(*[F.when(F.expr(applies), name) for name, applies in rules.items()])
+    fates = [F.count_if(F.col("fate") == name).alias(name) for name in rules]
     measures = [F.expr(f"sum(if(fate = 'eligible', {name}, 0)) AS {name}") for name in COUNTS]
     return (
         marked.withColumn("fate", fate)
@@ -32,8 +28,8 @@ def eligibility_funnel(classified: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def area_totals(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
     """Per day, the planned visits that no area claims and those that several ``area_map`` rows multiply."""
-    planned = eligible.where("visit_id IS NOT NULL")
-    placed = lookup_counts(planned, weighted(area_map, "supervisor"), "supervisor", ["visit_date"], ["planned"], "left")
+    teams = eligible.where("visit_id IS NOT NULL").groupBy("supervisor", "visit_date").agg(*sums("planned"))
+    placed = lookup(teams, weighted(area_map, "supervisor"), "supervisor", "left")
     return (
         placed.groupBy("visit_date")
         .agg(

@@ -1,7 +1,8 @@
 -- Recorded visits per supervisor and month, by the first rule that drops them.
 -- uses: classified_visits
 WITH judged AS (
-    SELECT *, CASE WHEN visit_ts IS NULL THEN 1 WHEN route_flag <> 'nao' THEN 2 WHEN on_holiday THEN 3 ELSE 4 END AS fate
+    SELECT *,
+        CASE WHEN visit_ts IS NULL THEN 1 WHEN route_flag <> 'nao' THEN 2 WHEN on_holiday THEN 3 ELSE 4 END AS fate
     FROM classified_visits
 )
 SELECT supervisor, month_start, count(*) AS row_count,

@@ -63,7 +63,8 @@ def address(due: DataFrame, reports: DataFrame) -> DataFrame:
     The texts are attached last, so the copies that leaders of one area share are never shuffled.
     """
     audience = F.when(F.col("kind") == AREA_LEADER, F.col("area")).otherwise("")
-    served = lookup(due.withColumn("audience", audience).drop("area"), reports.select(*_AUDIENCE), _AUDIENCE, "left_semi")
+    wanted = due.withColumn("audience", audience).drop("area")
+    served = lookup(wanted, reports.select(*_AUDIENCE), _AUDIENCE, "left_semi")
     sending_order = [F.array_position(F.lit(list(KINDS)), F.col("kind")), "recipient", "phone"]
     numbered = OrderedGroups(served, ["run_date"], sending_order).position("seq").total("total", F.lit(1)).rows()
     block = F.floor(F.col("seq") / ENVELOPES_PER_BLOCK)

@@ -39,8 +39,8 @@ class DatedTable:
 
     def dates(self) -> set[date | None]:
         """The dates that have a folder."""
-        prefix = f"{self.date_column}="
-        values = [name.removeprefix(prefix) for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
+        prefix, names = f"{self.date_column}=", files.list_names(self.spark, self.path)
+        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
 
     def read(self, dates: Dates | None = None) -> DataFrame:

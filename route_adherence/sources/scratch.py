@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from route_adherence.sources import files
 
+_made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -32,13 +37,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), "route-adherence", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that a long job does not fill the folder."""
+    token = _made_in_scope.set([])
+    try:
+        yield
+    finally:
+        made = _made_in_scope.get()
+        _made_in_scope.reset(token)
+        for file_system, step in made:
+            file_system.delete(step, True)
+            file_system.cancelDeleteOnExit(step)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and return the stored result, which lasts until the application ends."""
+    """Compute a frame once and return the stored result, which lasts as long as its ``scope`` or the application."""
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
-    frame.write.parquet(folder)
-    file_system, written = files.resolve(spark, folder)
-    file_system.deleteOnExit(written)
+    # The write fails if the folder exists, so whatever is removed later was made right here.
+    frame.write.parquet(folder, mode="errorifexists")
+    file_system, step = files.resolve(spark, folder)
+    file_system.deleteOnExit(step)
+    _made_in_scope.get([]).append((file_system, step))
     return spark.read.schema(frame.schema).parquet(folder)
 
 

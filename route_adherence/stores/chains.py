@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.dates import month_start
-from route_adherence.functions.measures import COUNTS, pct
+from route_adherence.functions.measures import COUNTS, pct, sums
 from route_adherence.functions.text import clean_name
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.eligibility import at_known_stores
-from route_adherence.operators.joins import lookup, lookup_counts, weighted, weighted_sums
+from route_adherence.operators.joins import lookup, weighted, weighted_sums
 from route_adherence.sources.scratch import materialize_measured
 
 
@@ -18,7 +18,7 @@ def adherence_by_area(eligible: DataFrame, area_map: DataFrame, customers: DataF
     """Adherence of each area at each named chain. Counts are summed after every hop, so joins see few rows."""
     stores = weighted(customers.where("chain_code IS NOT NULL"), "customer_code", "chain_code")
     names = weighted(chains, "chain_code", clean_name("chain_name").alias("chain")).where("chain IS NOT NULL")
-    at_stores = lookup_counts(eligible, stores, "customer_code", ["supervisor"], COUNTS)
+    at_stores = lookup(eligible.groupBy("supervisor", "customer_code").agg(*sums(*COUNTS)), stores, "customer_code")
     by_code = at_stores.groupBy("supervisor", "chain_code").agg(*weighted_sums(*COUNTS))
     by_name = lookup(by_code, names, "chain_code").groupBy("supervisor", "chain").agg(*weighted_sums(*COUNTS))
     return sum_by_area(by_name, area_map, ["chain"]).withColumn("pct", pct())
@@ -26,7 +26,7 @@ def adherence_by_area(eligible: DataFrame, area_map: DataFrame, customers: DataF
 
 def coverage(eligible: DataFrame, customers: DataFrame) -> DataFrame:
     """For every chain and every month with visits, how many of its stores were routed, served or left out."""
-    members = at_known_stores(customers).where("chain_code IS NOT NULL").select("customer_code", "chain_code").distinct()
+    members = at_known_stores(customers).select("customer_code", "chain_code").dropna().distinct()
     visited, seen = materialize_measured(
         eligible.groupBy("customer_code", month_start()).agg(F.bool_or("is_done").alias("served")),
         months=F.collect_set("month_start"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.functions.dates import month_start, week_start
+from route_adherence.functions.dates import day_block, distinct_days, month_start, week_start
 from route_adherence.functions.measures import sums
 from route_adherence.functions.visits import off_route
 from route_adherence.operators.eligibility import at_known_stores, of_named_collaborators, without_holidays
@@ -22,8 +22,9 @@ def stops(eligible: DataFrame) -> DataFrame:
 
 def regular_stops(eligible: DataFrame, min_days: int = REGULAR_DAYS) -> DataFrame:
     """The distinct ``collaborator`` and ``customer_code`` pairs that recur on ``min_days`` dates."""
-    days = stops(eligible).groupBy("collaborator", "customer_code").agg(F.count_distinct("visit_date").alias("days"))
-    return days.where(F.col("days") >= min_days).drop("days")
+    stop = ["collaborator", "customer_code"]
+    blocks = stops(eligible).groupBy(*stop, day_block()).agg(distinct_days(F.col("visit_date")).alias("days"))
+    return blocks.groupBy(*stop).agg(*sums("days")).where(F.col("days") >= min_days).drop("days")
 
 
 def overlaps(eligible: DataFrame, min_days: int = REGULAR_DAYS) -> DataFrame:
@@ -40,9 +41,11 @@ def overlaps(eligible: DataFrame, min_days: int = REGULAR_DAYS) -> DataFrame:
 def stability(eligible: DataFrame) -> DataFrame:
     """The stores kept, added and dropped between each two successive weeks in which someone had a route."""
     # Each stop is entered in its own week and in the next, where the two weeks then meet without a join.
-    entries = stops(eligible).select("collaborator", "customer_code", week_start(), F.explode(F.lit([0, 7])).alias("age"))
-    presence = entries.groupBy("collaborator", F.date_add("week_start", "age").alias("week_start"), "customer_code").agg(
-        F.expr("min(age) = 0 AS this_week"), F.expr("max(age) = 7 AS last_week")
+    entries = stops(eligible).select("*", week_start(), F.explode(F.lit([0, 7])).alias("age"))
+    presence = (
+        entries.withColumn("week_start", F.date_add("week_start", "age"))
+        .groupBy("collaborator", "week_start", "customer_code")
+        .agg(F.expr("min(age) = 0 AS this_week"), F.expr("max(age) = 7 AS last_week"))
     )
     return (
         presence.groupBy("collaborator", "week_start")
@@ -58,7 +61,8 @@ def stability(eligible: DataFrame) -> DataFrame:
 
 def substitution(classified: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per collaborator and month, how many missed stops an off-route visit replaced on the same day."""
-    deviations = classified.where(F.isnotnull("visit_ts") & F.when(F.col("is_done"), off_route()).otherwise(F.col("on_route")))
+    done_off_route_or_missed_on_it = F.when(F.col("is_done"), off_route()).otherwise(F.col("on_route"))
+    deviations = classified.where(F.isnotnull("visit_ts") & done_off_route_or_missed_on_it)
     days = (
         of_named_collaborators(without_holidays(deviations, holidays))
         .groupBy("collaborator", "visit_date")

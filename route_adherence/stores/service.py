@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from route_adherence.functions.dates import month_start
+from route_adherence.functions.dates import distinct_days, month_start
 from route_adherence.functions.measures import COUNTS, pct, sums
 from route_adherence.operators.eligibility import at_known_stores, without_holidays
 from route_adherence.operators.ordering import OrderedGroups
@@ -15,15 +15,10 @@ _STORE_DAY = ["customer_code", "visit_date"]
 
 def monthly_adherence(eligible: DataFrame) -> DataFrame:
     """Adherence per customer code and month, with the number of days served and the last of them."""
-    # One bit per day of the month counts distinct days within a single aggregation.
-    served = F.expr("bit_count(bit_or(shiftleft(done, day(visit_date))))")
+    service = F.when(F.col("is_done"), F.col("visit_date"))
     return (
         eligible.groupBy("customer_code", month_start())
-        .agg(
-            *sums(*COUNTS),
-            served.cast("long").alias("served_days"),
-            F.expr("max(visit_date) FILTER (WHERE is_done) AS last_served"),
-        )
+        .agg(*sums(*COUNTS), distinct_days(service).alias("served_days"), F.max(service).alias("last_served"))
         .select("customer_code", "month_start", *COUNTS, pct().alias("pct"), "served_days", "last_served")
     )
 
@@ -62,8 +57,8 @@ def recovery(classified: DataFrame, holidays: DataFrame, within_days: int = 7) -
     )
     later = Window.partitionBy("customer_code").orderBy(F.desc("visit_date")).rowsBetween(Window.unboundedPreceding, -1)
     next_service = F.min(F.when(F.col("served"), F.col("visit_date"))).over(later)
-    misses = without_holidays(days.withColumn("next_service", next_service).where("missed > 0 AND NOT served"), holidays)
-    return misses.selectExpr(
+    misses = days.withColumn("next_service", next_service).where("missed > 0 AND NOT served")
+    return without_holidays(misses, holidays).selectExpr(
         "customer_code",
         "visit_date AS missed_date",
         "missed",

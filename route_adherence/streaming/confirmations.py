@@ -37,8 +37,8 @@ def delivery_confirmations(queue: DataFrame, log: DataFrame, path: str, *, every
             _merge(table, change_name(batch_id), batch)
 
     def read() -> DataFrame:
-        messages = table.read().where("run_date IS NOT NULL")
-        return messages.selectExpr(*MESSAGE_KEY, "run_date", "attempt_ts AS confirmed_ts", "attempt_ts IS NULL AS overdue")
+        messages = table.read().where("run_date IS NOT NULL").withColumnRenamed("attempt_ts", "confirmed_ts")
+        return messages.drop("queued_ts").withColumn("overdue", F.isnull("confirmed_ts"))
 
     return LiveTable(start(events, path, apply_batch, every), read)
 

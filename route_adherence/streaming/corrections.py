@@ -64,7 +64,8 @@ def _entries(changes: DataFrame, ledger: DataFrame, data: Dataset) -> DataFrame:
         .agg(*sums(*_COUNTS), F.expr("bool_or(change_id >= offered_id) AS is_current"))
     )
     settled = balances.where("is_current").select("visit_id")
-    taken_back = balances.where("visit_count != 0").selectExpr("visit_id", *_KEYS, *[f"-{name} AS {name}" for name in _COUNTS])
+    negated = [f"-{name} AS {name}" for name in _COUNTS]
+    taken_back = balances.where("visit_count != 0").selectExpr("visit_id", *_KEYS, *negated)
     added = _contributions(eligible(classify(offered.where(F.col("op") != DELETE), data.rules), data.holidays))
     # An entry without counts remembers the change even if the visit no longer contributes anything.
     remembered = offered.select("visit_id", "change_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.operators.joins import without_matches
+from route_adherence.operators.joins import lookup
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import DATE, LONG, VISIT_CONTENT, schema
 from route_adherence.streaming.runner import LiveTable, start
@@ -20,12 +20,15 @@ def unique_visits(visits: DataFrame, path: str, *, every: str | None = None) ->
     table = DatedTable(visits.sparkSession, path, schema(**VISIT_CONTENT, visit_date=DATE, batch=LONG), "visit_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.selectExpr(*VISIT_CONTENT, "date(visit_ts) AS visit_date")
-        dates = {row.visit_date for row in arrived.select("visit_date").distinct().collect()}
+        arrived = batch.selectExpr(*VISIT_CONTENT, "date(visit_ts) AS visit_date", f"{batch_id}L AS batch")
+        identified = arrived.where("visit_id IS NOT NULL")
+        ids, dates = table.with_dates(identified.select("visit_id", "visit_date").distinct())
         # A repeated batch ignores what its first attempt wrote, and then writes over it.
-        landed = table.read(dates).where(f"batch < {batch_id} AND visit_id IS NOT NULL")
-        unseen = without_matches(arrived.where("visit_id IS NOT NULL").distinct(), landed, list(VISIT_CONTENT))
-        rows = unseen.union(arrived.where("visit_id IS NULL")).withColumn("batch", F.lit(batch_id))
+        landed = table.read(dates).where(F.col("batch") < batch_id)
+        namesakes = lookup(landed, ids.select("visit_id"), "visit_id", "left_semi", stored=True)
+        versions = identified.unionByName(namesakes).groupBy(*VISIT_CONTENT, "visit_date")
+        unseen = versions.agg(F.min("batch").alias("batch")).where(F.col("batch") == batch_id)
+        rows = unseen.unionByName(arrived.where("visit_id IS NULL"))
         writer = rows.hint("rebalance", "visit_date").write.partitionBy("visit_date", "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from route_adherence.dataset import Dataset
 from route_adherence.functions.dates import month_start, seconds, since_epoch
-from route_adherence.functions.measures import COUNTS, band, pct, sums
+from route_adherence.functions.measures import COUNTS, band, pct, sums, with_pct
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.eligibility import classify, eligible, of_named_collaborators
 from route_adherence.operators.merges import accumulate, upsert
@@ -36,7 +36,7 @@ def area_adherence(visits: DataFrame, data: Dataset, path: str, *, every: str |
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         deltas = sum_by_area(_eligible(batch, data), data.area_map, ["visit_date"])
-        accumulate(table, change_name(batch_id), deltas, ["area", "visit_date"], lambda rows: rows.withColumn("pct", pct()))
+        accumulate(table, change_name(batch_id), deltas, ["area", "visit_date"], with_pct)
 
     return LiveTable(start(visits, path, apply_batch, every), table.read)
 
@@ -77,7 +77,8 @@ def missed_visit_alerts(
     windowed = _eligible(visits, data).where("supervisor IS NOT NULL").withColumn("window_start", window["start"])
     counts = _grouped(windowed, keys, ALERT_WINDOW, close_after).agg(*sums("visit_count", "missed"))
     dated = counts.selectExpr(*keys, "visit_count", "missed", "date(window_start) AS window_date")
-    is_alert = F.expr(f"missed >= {ALERT_MIN_MISSED} AND 100 * (visit_count - missed) < {data.rules.low_band} * visit_count")
+    is_low = F.expr(f"100 * (visit_count - missed) < {data.rules.low_band} * visit_count")
+    is_alert = is_low & (F.col("missed") >= ALERT_MIN_MISSED)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
         upsert(table, change_name(batch_id), changed, keys, keep=is_alert)
@@ -95,7 +96,8 @@ def _grouped(rows: DataFrame, keys: Sequence[str], length: timedelta, close_afte
         return rows.groupBy(*keys)
     # A watermark needs an instant, so the clock time is read as if it were UTC.
     began = F.timestamp_seconds(seconds(since_epoch(F.col(keys[-1]).cast("timestamp_ntz"))))
-    return rows.withColumn("began", began).withWatermark("began", _interval(length + close_after)).groupBy(*keys, "began")
+    watermarked = rows.withColumn("began", began).withWatermark("began", _interval(length + close_after))
+    return watermarked.groupBy(*keys, "began")
 
 
 def _interval(duration: timedelta) -> str:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from route_adherence.sources import files
+from route_adherence.sources import files, scratch
 from route_adherence.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -31,16 +31,23 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def start(stream: DataFrame, path: str, apply_batch: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, path: str, apply_batch: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
     """Feed the stream's new or updated rows to ``apply_batch``, which must ignore a batch it has seen.
 
     With ``every``, such as '5 minutes', the stream runs until it is stopped; without, it ends once
     it has caught up. Its checkpoint lies inside the table's folder, because batch numbers mean
     something only to the table that they were applied to.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.child(path, "_checkpoint"))
-    return writer.trigger(**trigger).foreachBatch(apply_batch).start()
+    return writer.trigger(**trigger).foreachBatch(apply_and_tidy).start()
 
 
 def change_name(batch_id: int) -> str:

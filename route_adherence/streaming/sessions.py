@@ -27,7 +27,9 @@ _SESSIONS = schema(collaborator=TEXT, first_ts=CLOCK, last_ts=CLOCK, checkins=LO
 _DAY = timedelta(days=1)
 
 
-def field_sessions(visits: DataFrame, path: str, rules: Rules = DEFAULT_RULES, *, every: str | None = None) -> LiveTable:
+def field_sessions(
+    visits: DataFrame, path: str, rules: Rules = DEFAULT_RULES, *, every: str | None = None
+) -> LiveTable:
     """Keep each collaborator's sessions at ``path``, stored by the date on which they end."""
     table = DatedTable(visits.sparkSession, path, _SESSIONS, "last_date")
 

@@ -49,11 +49,12 @@ def anomalies(
     """
     daily = sum_by_area(eligible, area_map, ["visit_date"], ["visit_count", "done"])
     history = {f"past_{name}": _days_sum(name, -history_days, -1) for name in ("visit_count", "done")}
+    expected = F.col("visit_count") * F.col("baseline")
     return (
         daily.withColumns(history)
         .where(f"past_visit_count >= {min_history} AND past_done > 0 AND past_done < past_visit_count")
         .selectExpr("area", "visit_date", "visit_count", "done", "past_done / past_visit_count AS baseline")
-        .withColumn("z", F.expr("try_divide(done - visit_count * baseline, sqrt(visit_count * baseline * (1 - baseline)))"))
+        .withColumn("z", F.try_divide(F.col("done") - expected, F.sqrt(expected * (1 - F.col("baseline")))))
         .where(F.col("z") < max_z)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from route_adherence.functions.dates import in_week_before, week_start
 from route_adherence.functions.measures import COUNTS, pct, sums
-from route_adherence.functions.text import clean_name
+from route_adherence.functions.text import has_text, strip
 from route_adherence.operators.eligibility import of_named_collaborators
 from route_adherence.operators.joins import lookup
 from route_adherence.sources.scratch import materialize
@@ -34,10 +34,9 @@ def team_history(classified: DataFrame) -> DataFrame:
 
     The supervisor of a day is the one on most of its rows, so a stray row does not start a spell.
     """
-    named = of_named_collaborators(classified).withColumn("supervisor", clean_name("supervisor"))
+    named = of_named_collaborators(classified.where(F.isnotnull("visit_ts") & has_text("supervisor")))
     days = (
-        named.where("visit_ts IS NOT NULL AND supervisor IS NOT NULL")
-        .groupBy("collaborator", "visit_date", "supervisor")
+        named.groupBy("collaborator", "visit_date", strip("supervisor").alias("supervisor"))
         .agg(F.count("*").alias("rows"))
         .groupBy("collaborator", "visit_date")
         .agg(F.min(F.struct(-F.col("rows"), "supervisor"))["supervisor"].alias("supervisor"))

@@ -19,10 +19,10 @@ PEOPLE = ["bia", "bia", "bia", " bia ", "Bia", "Zeca", "Érica", "Érica", "e
 PEOPLE += ["Rui  Sá", "Rui Sa", "", "\t", None]
 CHECKINS = ["Manual", "Manual", "Manual", "Manual e GPS", "Manual e GPS", "manual", "Manual ", "", None]
 FLAGS = ["Não"] * 8 + [" NÃO ", "Não", "nao", None, "Sim", "sím ", "", "N", "\tnão"]
-LABELS = ["1 - Loja A", "1 - Loja A", "1-Loja Nova", " 002-Loja-B", "+3-loja a", "4", "4 - ", "5 - B", "5 - x-B", "6 - x-b"]
-LABELS += ["Loja A", "x-B", "-5", "1.5-Loja Nova", "1e3-x", "\t7-x", "2147483648-B", "99999 - Avulsa", "٣-x", "", None]
-LABELS += ['8 - "A"; b\r\nc\\' + "ç" * 3000]
-TIMES = ["00:00", "00:00:00.000001", "00:30", "02:30", "02:33", "02:36:00.000001", "04:36:00.000001", "12:00", "23:59:59"]
+LABELS = ["1 - Loja A", "1 - Loja A", "1-Loja Nova", " 002-Loja-B", "+3-loja a", "4", "4 - ", "5 - B", "5 - x-B"]
+LABELS += ["6 - x-b", "Loja A", "x-B", "-5", "1.5-Loja Nova", "1e3-x", "\t7-x", "2147483648-B", "99999 - Avulsa"]
+LABELS += ["٣-x", "", None, '8 - "A"; b\r\nc\\' + "ç" * 3000]
+TIMES = "00:00 00:00:00.000001 00:30 02:30 02:33 02:36:00.000001 04:36:00.000001 12:00 23:59:59".split()
 # The clocks of the tests' session zone jump from midnight to one on 8 March.
 DAYS = ["2026-01-31", "2026-02-01", "2026-03-31", "2026-04-01", "2026-06-30", "1969-12-31"]
 DAYS += [str(day("2026-02-15") + timedelta(days=offset)) for offset in range(23)]
@@ -44,7 +44,9 @@ def tables(seed=7):
     visits = [any_visit(sometimes(pick(range(-5, 2500)))) for _ in range(2500)]
     visits += [pick(visits)._replace(synced_ts=sometimes(moment())) for _ in range(200)] + [Visit(*[None] * 8)] * 2
     visits += [Visit(7, clock("2026-02-21 09:00"), "GPS", None, "Zeca", "Bruno", "1 - Loja A", None)] * 1200
-    changes = [(number, moment(), pick("IUUDX"), *any_visit(pick([7, pick(range(2400, 2600))]))[:7]) for number in range(150)]
+    changes = [
+        (number, moment(), pick("IUUDX"), *any_visit(pick([7, pick(range(2400, 2600))]))[:7]) for number in range(150)
+    ]
 
     texts = ["Oi", "Oi", "", None, "😀" * 400, "a\n" * 201]
     queue = [
@@ -59,7 +61,8 @@ def tables(seed=7):
         )
         for number in range(120)
     ]
-    times = ["2026-03-07 22:59:59", "2026-03-07 23:00", "2026-03-08 00:30", "2026-03-08 02:00", "2026-03-08 02:00:00.000001"]
+    times = ["2026-03-07 22:59:59", "2026-03-07 23:00"]
+    times += ["2026-03-08 00:30", "2026-03-08 02:00", "2026-03-08 02:00:00.000001"]
     log = [
         (number, pick([3, pick(range(130)) * 3, pick(range(130)) * 3]), pick([0, 1, 1, 2, 3, 4]), clock(pick(times)))
         + (pick([True, False, False, None]), pick(["sem rede", "", None]))
@@ -67,7 +70,8 @@ def tables(seed=7):
     ]
 
     areas = ["Trad", " trad ", "Filial", "Sul", "água", "Não Identificada", "MERCHAN ", "Diretoria", "", None]
-    phones = ["(00) 90000-0001", "00900000001", "\t+55 00 3000-0002", "(55) 00000-0005", "+0.1", "ramal 12", "n/a", "", None]
+    phones = ["(00) 90000-0001", "00900000001", "\t+55 00 3000-0002", "(55) 00000-0005", "+0.1"]
+    phones += ["ramal 12", "n/a", "", None]
     units = ["Alfa", "Alfa", " Alfa", "alfa", "Beta", "Sol", " ", "", None]
     codes = [1, 1, 2, 3, 4, 5, 9, 10, 11, 12, 99999, 2**40, None]
     return {

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
             f"-Dderby.stream.error.file={scratch / 'derby.log'}"
         ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
     }
     session = SparkSession.builder.master("local[*]").config(map=properties).getOrCreate()

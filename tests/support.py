@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -37,7 +38,9 @@ class Visit(NamedTuple):
     synced_ts: datetime | None
 
 
-def visit(visit_id=1, at="2026-01-17 10:00", checkin="Manual", flag="Não", who="Bia", boss="Ana", store="1", synced=None):
+def visit(
+    visit_id=1, at="2026-01-17 10:00", checkin="Manual", flag="Não", who="Bia", boss="Ana", store="1", synced=None
+):
     return Visit(visit_id, clock(at), checkin, flag, who, boss, store, clock(synced))
 
 
@@ -116,3 +119,23 @@ def configured(spark, properties):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def with_properties(spark, properties):
+    """A second session that differs only in these properties."""
+    session = spark.newSession()
+    for name, value in properties.items():
+        session.conf.set(name, value)
+    return session
+
+
+def side_by_side(request, check):
+    """For a module fixture: futures of ``check(name, tables)`` for all of the module's selected tests.
+
+    On tiny tables a query spends its time being planned by one thread, so several can run at once.
+    """
+    calls = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [(call["name"], call["tables"]) for call in calls]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -14,7 +14,8 @@ from tests.support import bag, select
 
 def test_store_reach(spark, any_dir):
     served = "WHERE is_done AND customer_code <> 99999 GROUP BY CUBE (area, month_start)"
-    exact = {row[:2]: row[2] for row in select(any_dir, "area, month_start, count(DISTINCT customer_code)", "area_visits", served)}
+    counted = select(any_dir, "area, month_start, count(DISTINCT customer_code)", "area_visits", served)
+    exact = {row[:2]: row[2] for row in counted}
     found = {row[:2]: row.stores_served for row in queries.approx_store_reach(spark, any_dir).collect()}
     assert found == pytest.approx(exact, rel=0.03, abs=1)
 
@@ -35,7 +36,8 @@ def assert_frequent(found, exact):
     total, estimates = sum(exact.values()), {row.customer_code: row.missed for row in found}
     assert {row.total_missed for row in found} == {total} and len(estimates) == len(found)
     assert {code for code, missed in exact.items() if missed >= 0.0004 * total} <= estimates.keys()
-    assert all(exact[code] >= 0.0002 * total and abs(n - exact[code]) <= 0.0001 * total for code, n in estimates.items())
+    assert all(exact[code] >= 0.0002 * total for code in estimates)
+    assert estimates == pytest.approx({code: exact[code] for code in estimates}, abs=0.0001 * total)
 
 
 def test_most_missed_stores(spark, any_dir):

@@ -73,7 +73,8 @@ def test_every_percentage_is_shown_as_python_formats_it(spark):
 
 
 def test_the_band_is_chosen_before_rounding(spark):
-    shown = {"0": "0.0% ❌", "69.96": "70.0% ❌", "70": "70.0% 🟡", "89.99": "90.0% 🟡", "90": "90.0% ✅", "1200": "1200.0% ✅"}
+    shown = {"0": "0.0% ❌", "69.96": "70.0% ❌", "70": "70.0% 🟡", "89.99": "90.0% 🟡"}
+    shown |= {"90": "90.0% ✅", "1200": "1200.0% ✅"}
     expected = {Decimal(value): text for value, text in shown.items()} | {None: "—"}
     assert evaluate(spark, "p decimal(10,2)", expected, measures.banded_text(F.col("p"))) == expected
 

@@ -38,7 +38,8 @@ def export_text(rows, line_end="\n"):
 def database(spark):
     """An embedded database inside the test's own JVM, with the id column under another name."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    dataset(spark, visits=FRAGILE_VISITS).visits.withColumnRenamed("visit_id", "ID").write.jdbc(f"{url};create=true", "v")
+    visits = dataset(spark, visits=FRAGILE_VISITS).visits
+    visits.withColumnRenamed("visit_id", "ID").write.jdbc(f"{url};create=true", "v")
     return Database(url, connections=3)
 
 
@@ -61,10 +62,10 @@ def crash_while_publishing(monkeypatch):
 
 @pytest.mark.parametrize("split_by", ["ID", '"visit_ts"', None])
 def test_an_extract_is_exact_and_replaces_the_last(spark, database, tmp_path, split_by):
-    options = {"split_by": split_by, "source_columns": {"visit_id": "ID"}}
-    some = extract.extract_table(spark, database, "visits", f"{tmp_path}/v", query="SELECT * FROM v WHERE ID > 2", **options)
+    options = {"name": "visits", "target": f"{tmp_path}/v", "split_by": split_by, "source_columns": {"visit_id": "ID"}}
+    some = extract.extract_table(spark, database, query="SELECT * FROM v WHERE ID > 2", **options)
     assert bag(some) == bag([visit(900)] * 2)
-    assert bag(extract.extract_table(spark, database, "visits", f"{tmp_path}/v", table="v", **options)) == bag(FRAGILE_VISITS)
+    assert bag(extract.extract_table(spark, database, table="v", **options)) == bag(FRAGILE_VISITS)
 
 
 def test_an_extract_names_the_column_that_the_database_lacks(spark, database, tmp_path, monkeypatch, caplog):
@@ -177,3 +178,10 @@ def test_the_list_of_remaining_messages_shrinks_on_a_rerun(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (stored,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in stored
+
+
+def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scope():
+        (temporary,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    assert kept.count() == 3 and not files.exists(spark, temporary)

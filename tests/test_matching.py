@@ -18,7 +18,8 @@ def test_unmapped_supervisors(spark, any_dir):
 
     expected = []
     for name in filter(plain, used.keys() - listed):
-        distance, closest = min((brute_force.edit_distance(plain(name), plain(other)), other) for other in filter(plain, listed))
+        distances = [(brute_force.edit_distance(plain(name), plain(other)), other) for other in filter(plain, listed)]
+        distance, closest = min(distances)
         expected.append((name, used[name], *((closest, distance) if distance <= 2 else (None, None))))
     assert expected and bag(unmapped_supervisor_matches(spark, any_dir)) == bag(expected)
 

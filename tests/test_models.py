@@ -16,7 +16,8 @@ AT_STORES = "WHERE person IS NOT NULL AND customer_code <> 99999"
 
 
 def test_effects_equal_the_exact_ridge_solution(spark, any_dir):
-    cells = select(any_dir, "person, customer_code, count(*), count(*) FILTER (is_done)", "counted_visits", f"{AT_STORES} GROUP BY ALL")
+    columns = "person, customer_code, count(*), count(*) FILTER (is_done)"
+    cells = select(any_dir, columns, "counted_visits", f"{AT_STORES} GROUP BY ALL")
     index = {name: place for place, name in enumerate({name for cell in cells for name in cell[:2]})}
     mean = sum(cell[3] for cell in cells) / sum(cell[2] for cell in cells)
     gram, surplus = np.zeros((len(index), len(index))), np.zeros(len(index))
@@ -36,7 +37,8 @@ def test_effects_equal_the_exact_ridge_solution(spark, any_dir):
 
 def test_risk_ranks_unseen_visits_and_is_calibrated(spark, sample_dir):
     scored = queries.missed_visit_risk(spark, sample_dir)
-    later = select(sample_dir, "visit_id, visit_ts, collaborator, NOT is_done", "counted_visits", "WHERE visit_date >= '2026-02-01'")
+    columns = "visit_id, visit_ts, collaborator, NOT is_done"
+    later = select(sample_dir, columns, "counted_visits", "WHERE visit_date >= '2026-02-01'")
     assert bag(scored.drop("risk")) == bag(later)
     rows = scored.select("missed", "risk").toPandas()
     misses, hits = rows.missed.sum(), (~rows.missed).sum()
@@ -45,8 +47,9 @@ def test_risk_ranks_unseen_visits_and_is_calibrated(spark, sample_dir):
 
 
 def test_risk_ignores_the_outcome_and_copes_with_strangers(spark, at_scale):
-    history = [visit(who="Bia")] * 30 + [visit(who="Rui", checkin=None), visit(who="Rui", checkin=None), visit(who="Rui")] * 10
-    upcoming = [visit(1), visit(2, checkin=None, synced="2030-01-01"), visit(3, who="Rui"), visit(4, who=None, boss=None, store=None)]
+    history = [visit(who="Bia")] * 30 + [visit(who="Rui", checkin=None)] * 20 + [visit(who="Rui")] * 10
+    stranger = visit(4, who=None, boss=None, store=None)
+    upcoming = [visit(1), visit(2, checkin=None, synced="2030-01-01"), visit(3, who="Rui"), stranger]
     model = RiskModel.fit(dataset(spark, visits=history).eligible)
     risk = dict(model.score(dataset(spark, visits=upcoming).eligible, "visit_id").collect())
     assert 0 < risk[1] == risk[2] < risk[4] < risk[3] < 1
@@ -60,15 +63,18 @@ def test_risk_without_any_history_is_even(spark):
 def test_the_forecast_beats_the_company_wide_rate(spark, sample_dir):
     found = queries.area_adherence_forecast(spark, sample_dir).collect()
     later = "WHERE visit_date >= '2026-02-16' AND planned > 0"
-    assert bag(row[:4] for row in found) == bag(select(sample_dir, "area, visit_date, planned, done", "area_daily_counts", later))
+    days = select(sample_dir, "area, visit_date, planned, done", "area_daily_counts", later)
+    assert bag(row[:4] for row in found) == bag(days)
     ((rate,),) = select(sample_dir, "sum(done) / sum(planned)", "area_daily_counts", "WHERE visit_date < '2026-02-16'")
     error = sum(abs(row.forecast_done - row.done) for row in found)
     assert error < 0.9 * sum(abs(row.planned * rate - row.done) for row in found)
 
 
 def test_segments_explain_most_of_the_differences(spark, sample_dir):
-    shares = "person, avg(is_done::INT), avg((checkin_type IS NOT DISTINCT FROM 'Manual e GPS')::INT), avg((route_flag = 'sim')::INT)"
-    expected = select(sample_dir, shares, "classified_visits", "WHERE person IS NOT NULL GROUP BY person HAVING count(*) >= 20")
+    habits = ["is_done", "checkin_type = 'Manual e GPS'", "route_flag = 'sim'"]
+    shares = ", ".join(f"count(*) FILTER ({habit}) / count(*)" for habit in habits)
+    regulars = "WHERE person IS NOT NULL GROUP BY person HAVING count(*) >= 20"
+    expected = select(sample_dir, f"person, {shares}", "classified_visits", regulars)
     found = queries.collaborator_segments(spark, sample_dir)
     assert bag(found.drop("segment")) == bag(expected)
     points = found.drop("collaborator").toPandas().set_index("segment")
@@ -99,7 +105,8 @@ def test_stand_ins_are_the_best_of_all_pairs_whichever_stores_count_as_crowded(s
 
 def test_recommended_stand_ins_do_turn_up_on_the_route_later(spark, sample_dir):
     past = Dataset(spark, sample_dir).eligible.where(F.col("visit_date") < "2026-02-01")
-    later = grouped(select(sample_dir, "person, customer_code", "counted_visits", f"{AT_STORES} AND visit_date >= '2026-02-01'"))
+    held_out = f"{AT_STORES} AND visit_date >= '2026-02-01'"
+    later = grouped(select(sample_dir, "person, customer_code", "counted_visits", held_out))
     best = stand_ins.recommend(past, count=1).collect()
     hits = [bool(set(later[row.collaborator]) & set(later[row.stand_in])) for row in best]
     by_chance = [bool(set(later[row.collaborator]) & set(later[other.stand_in])) for row in best for other in best]
@@ -109,7 +116,8 @@ def test_recommended_stand_ins_do_turn_up_on_the_route_later(spark, sample_dir):
 def test_rebalancing_evens_out_loads_and_keeps_every_store(spark, any_dir):
     planned = f"{AT_STORES} AND visit_id IS NOT NULL GROUP BY ALL"
     found = queries.route_rebalancing(spark, any_dir)
-    assert bag(found.select("area", "customer_code", "planned")) == bag(select(any_dir, "area, customer_code, count(*)", "area_visits", planned))
+    loads = select(any_dir, "area, customer_code, count(*)", "area_visits", planned)
+    assert bag(found.select("area", "customer_code", "planned")) == bag(loads)
     stores = found.toPandas()
     spread_before = spread_after = 0
     for _, area in stores.groupby("area"):
@@ -123,7 +131,8 @@ def test_rebalancing_evens_out_loads_and_keeps_every_store(spark, any_dir):
 
 def test_an_overloaded_collaborator_hands_stores_to_those_who_still_work(spark, either_scale):
     visits = [visit(store=str(store)) for store in range(9)]
-    visits += [visit(who="Lia", store="20"), visit(who="Rui", store="21"), visit(at="2025-01-01", who="Gone", store="22")]
+    visits += [visit(who="Lia", store="20"), visit(who="Rui", store="21")]
+    visits += [visit(at="2025-01-01", who="Gone", store="22")]
     data = dataset(spark, visits=visits)
     owners = Counter(row.new_collaborator for row in rebalancing.rebalance(data.eligible, data.area_map).collect())
     assert owners == {"Bia": 5, "Lia": 3, "Rui": 3, "Gone": 1}

@@ -23,7 +23,8 @@ def largest_task(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(spark, at_scale, how):
-    facts = frame(spark, [(1, "copy")] * 40 + [(None, "none")] * 40 + [(key, "x") for key in range(9)], "k long, v string")
+    rows = [(1, "copy")] * 40 + [(None, "none")] * 40 + [(key, "x") for key in range(9)]
+    facts = frame(spark, rows, "k long, v string")
     dimension = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (50, "e")], "k int, d string")
     assert bag(lookup(facts, dimension, "k", how)) == bag(facts.join(dimension, "k", how))
 
@@ -44,7 +45,8 @@ def test_a_lookup_broadcasts_only_below_the_threshold(spark):
 @pytest.mark.parametrize("group", [["g"], []])
 def test_ordered_groups(spark, either_scale, group):
     pick = random.Random(1).choice
-    rows = [(pick(["hot"] * 5 + [None] * 5 + list("abc")), key, pick([1, 2, 9]), pick(["x", None])) for key in range(200)]
+    groups = ["hot"] * 5 + [None] * 5 + list("abc")
+    rows = [(pick(groups), key, pick([1, 2, 9]), pick(["x", None])) for key in range(200)]
     ordered = OrderedGroups(frame(spark, rows, "g string, k int, n int, t string"), group, [-F.col("n"), "k"])
     result = ordered.position("p").running_sum("r", "n").total("s", "n").previous("before", "t").following("after", "t")
 
@@ -53,7 +55,8 @@ def test_ordered_groups(spark, either_scale, group):
         members.sort(key=lambda row: (-row[2], row[1]))
         running = list(accumulate(row[2] for row in members))
         texts = [None, *[(row[3],) for row in members], None]
-        expected += [(*row, at + 1, running[at], running[-1], texts[at], texts[at + 2]) for at, row in enumerate(members)]
+        for at, row in enumerate(members):
+            expected.append((*row, at + 1, running[at], running[-1], texts[at], texts[at + 2]))
     assert bag(result.rows()) == bag(expected)
 
 
@@ -72,7 +75,8 @@ def test_top_per_group_limits_before_the_shuffle(spark):
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark, at_scale):
     chain = [(node, link) for link in range(60) for node in (link, link + 1)]
-    memberships = chain + [(node, 1000) for node in range(100, 200)] + [(300, 2000), (301, None), (302, None)] + chain[:5]
+    hub = [(node, 1000) for node in range(100, 200)]
+    memberships = chain + chain[:5] + hub + [(300, 2000), (301, None), (302, None)]
     found = components(frame(spark, memberships, "node long, link long")).collect()
     members = brute_force.grouped((component, node) for node, component in found)
     assert len(found) == len({node for node, _ in memberships})
@@ -88,7 +92,9 @@ def tangled_hierarchy():
 def test_roots_and_depths_with_loops(spark, at_scale):
     parents = tangled_hierarchy()
     ways = {node: brute_force.way_up(parents, node) for node in parents}
-    expected = [(node, way[-1], len(way) - 1) if parents[way[-1]] is None else (node, None, None) for node, way in ways.items()]
+    expected = [
+        (node, way[-1], len(way) - 1) if parents[way[-1]] is None else (node, None, None) for node, way in ways.items()
+    ]
     assert bag(hierarchy.roots(frame(spark, parents.items(), "node long, parent long"))) == bag(expected)
 
 
@@ -99,7 +105,7 @@ def test_subtree_sums_count_each_node_once_despite_loops(spark):
         (node, sum(other + 1 for other, way in ways.items() if node in way), parents[ways[node][-1]] == node)
         for node in parents
     ]
-    nodes = frame(spark, [(node, parent, node + 1) for node, parent in parents.items()], "node long, parent long, n long")
+    nodes = frame(spark, parents.items(), "node long, parent long").selectExpr("*", "node + 1 AS n")
     assert bag(hierarchy.subtree_sums(nodes, ["n"])) == bag(expected)
 
 
@@ -124,7 +130,7 @@ def test_near_pairs_misses_nothing_at_any_length(spark):
 def test_overlapping_owners_with_hot_items_and_a_hot_owner(spark, either_scale, monkeypatch):
     monkeypatch.setattr(overlap, "OWNERS_PER_BLOCK", 4)
     rng = random.Random(5)
-    items = {owner: {0, *rng.sample(range(1, 60), rng.randrange(7)), *([99] if owner % 3 else [])} for owner in range(40)}
+    items = {owner: {0, 99 if owner % 3 else 0, *rng.sample(range(1, 60), rng.randrange(7))} for owner in range(40)}
     items[40] = set(range(1, 50))
     expected = [
         (a, b, len(items[a] & items[b]), len(items[a]), len(items[b]))

@@ -13,6 +13,7 @@ from tests.support import bag, configured, dataset, day, frame, physical_plan
 from tests.worked_example import MONDAY, TABLES
 
 JANUARY = day("2026-01-01"), MONDAY
+UNCUT_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 def example(spark, rules=None, **changed):
@@ -104,7 +105,8 @@ def test_a_repeated_area_row_doubles_the_area_but_not_the_company(spark):
 
 def test_a_chain_named_like_a_group_adds_to_it(spark):
     data = example(spark, chains=[(1, "Grupo Alfa")], watch_list=[("Grupo Alfa", "group"), ("Grupo Alfa", "chain")])
-    assert (month_counts(data, "unit"), month_counts(data, "group")) == ({("Grupo Alfa",): (8, 12)}, {("Grupo Alfa",): (3, 5)})
+    assert month_counts(data, "unit") == {("Grupo Alfa",): (8, 12)}
+    assert month_counts(data, "group") == {("Grupo Alfa",): (3, 5)}
 
 
 def test_a_holiday_is_not_replaced_by_an_earlier_day(spark):
@@ -141,7 +143,7 @@ def test_only_area_leaders_are_reduced_to_one_row(spark):
 
 
 def test_a_backfill_scans_the_visits_once_within_its_dates(spark, sample_dir):
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with configured(spark, UNCUT_PLANS):
         plan = physical_plan(queries.adherence_by_area_collaborator(spark, sample_dir))
     (scan,) = [line for line in plan.splitlines() if "visits.parquet" in line]
     assert "GreaterThanOrEqual(visit_ts,2025-11-01" in scan and "LessThan(visit_ts,2026-03-02" in scan
@@ -151,8 +153,7 @@ def test_a_backfill_scans_the_visits_once_within_its_dates(spark, sample_dir):
 
 def test_reports_open_only_their_days_of_a_landed_table(spark, example_dir, tmp_path):
     land_visits(Dataset(spark, example_dir).visits, f"{tmp_path}/landed", f"{tmp_path}/quarantine")
-    properties = {"spark.route_adherence.table.visits": f"{tmp_path}/landed", "spark.sql.maxMetadataStringLength": "1000"}
-    with configured(spark, properties):
+    with configured(spark, {"spark.route_adherence.table.visits": f"{tmp_path}/landed", **UNCUT_PLANS}):
         result = adherence_between(Dataset(spark, example_dir), *JANUARY, "overall")
         assert ">= 2026-01-01" in physical_plan(result).split("landed], PartitionFilters")[1].split("PushedFilters")[0]
         assert result.first()[:2] == (9, 11)

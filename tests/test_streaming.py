@@ -62,15 +62,15 @@ def test_collaborator_months(spark, harness):
     run()
     harness.forget_last_commit()
     harness.arrive("visits", [visit(at="2026-01-02"), visit(at="2026-01-30", checkin="GPS")])
-    assert run() == bag(
-        [("Bia", JANUARY, 2, 3, Decimal("66.67"), "❌", clock("2026-01-17 10:00")), ("Bia", FEBRUARY, 0, 1, 0, "❌", None)]
-    )
+    january = ("Bia", JANUARY, 2, 3, Decimal("66.67"), "❌", clock("2026-01-17 10:00"))
+    assert run() == bag([january, ("Bia", FEBRUARY, 0, 1, 0, "❌", None)])
 
 
 def test_a_closed_month_leaves_the_state_but_not_the_table(spark, harness):
     for moments in (["2026-01-17", "2026-05-01"], ["2026-05-02"], ["2026-01-18", "2026-04-30"]):
         harness.arrive("visits", [visit(at=at) for at in moments])
-        live = figures.collaborator_months(harness.feed("visits"), dataset(spark), harness.path, close_after=timedelta(10))
+        feed = harness.feed("visits")
+        live = figures.collaborator_months(feed, dataset(spark), harness.path, close_after=timedelta(days=10))
         stored = live.finish()
     assert {row.month_start.month: row.done for row in stored.collect()} == {1: 1, 4: 1, 5: 2}
     assert live.query.lastProgress.stateOperators[0].numRowsTotal == 2
@@ -107,7 +107,8 @@ def test_a_late_checkin_joins_two_sessions_even_one_of_several_days(harness):
     harness.arrive("visits", [visit(at="2026-01-10 21:00"), *marathon])
     assert len(run()) == 2
     harness.forget_last_commit()
-    harness.arrive("visits", [visit(at="2026-01-10 23:00"), visit(at="2026-01-10 18:59:59.999999"), visit(checkin=None)])
+    bridge, too_early = visit(at="2026-01-10 23:00"), visit(at="2026-01-10 18:59:59.999999")
+    harness.arrive("visits", [bridge, too_early, visit(checkin=None)])
     assert run() == bag(
         [
             ("Bia", clock("2026-01-10 18:59:59.999999"), clock("2026-01-10 18:59:59.999999"), 1),
@@ -127,7 +128,8 @@ def test_corrections_take_back_what_a_visit_counted(spark, harness):
     run()
     harness.forget_last_commit()
     outdated, repeated = change(1, "U", 2), change(5, "U", 1, at="2026-02-03")
-    harness.arrive("visit_changes", [outdated, repeated, change(8, "U", 3, checkin="GPS"), change(9, "I", 4, flag="Sim")])
+    revived, off_route = change(8, "U", 3, checkin="GPS"), change(9, "I", 4, flag="Sim")
+    harness.arrive("visit_changes", [outdated, repeated, revived, off_route])
     assert run() == bag([("Ana", JANUARY, 1, 1, 100), ("Ana", FEBRUARY, 1, 1, 100)])
 
 
@@ -157,5 +159,6 @@ def test_attempts_may_arrive_before_their_envelope(harness):
 
 def test_a_stream_from_the_command_line(spark, harness, example_dir):
     harness.arrive("visits", [visit()])
-    assert main(["stream", "areas", "--data", example_dir, "--feeds", str(harness.folder), "--target", harness.path]) == 0
+    places = ["--data", example_dir, "--feeds", str(harness.folder), "--target", harness.path]
+    assert main(["stream", "areas", *places]) == 0
     assert bag(spark.read.parquet(harness.path)) == bag([("Trad", 1, 1, 100, day("2026-01-17"))])
