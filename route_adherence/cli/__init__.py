@@ -28,6 +28,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.handler(build_session(dict(args.conf)), args) or 0
-    except SourceError as error:
+    except (SourceError, FileExistsError) as error:
         log.error("%s", error)
         return BAD_INPUT

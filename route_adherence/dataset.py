@@ -77,6 +77,10 @@ class Dataset:
         """The classified visits that count towards adherence."""
         return eligibility.eligible(self.classified, self.holidays)
 
+    def eligible_among(self, visits: DataFrame) -> DataFrame:
+        """Like ``eligible``, for other rows of visits, such as corrections or a stream."""
+        return eligibility.eligible(eligibility.classify(visits, self.rules), self.holidays)
+
     def _open(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]

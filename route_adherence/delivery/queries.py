@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from route_adherence.dataset import Dataset
-from route_adherence.delivery import outcomes, queue
+from route_adherence.delivery import outcomes, pacing, queue
 from route_adherence.sources.scratch import new_folder
 
 
@@ -19,6 +19,11 @@ def send_queue_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.sequence(Dataset(spark, data_dir).send_queue)
 
 
+def send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the start of its run each leader's envelope goes out, at the sender's usual pace."""
+    return pacing.schedule(Dataset(spark, data_dir).send_queue)
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent, failed and unfinished envelopes per run."""
     data = Dataset(spark, data_dir)

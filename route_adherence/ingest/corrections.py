@@ -53,8 +53,7 @@ def merge_changes(changes: DataFrame, path: str) -> None:
         f"op = '{DELETE}' AS deleted",
         "date(visit_ts) AS visit_date",
     )
-    touched = held.where("NOT is_current").select("visit_date").union(news.select("visit_date")).distinct()
-    dates = {row.visit_date for row in touched.collect()}
+    dates = table.dates_in(held.where("NOT is_current").select("visit_date").union(news.select("visit_date")))
     if dates:
         kept = lookup(table.read(dates), news.select("visit_id"), "visit_id", "left_anti", stored=True)
         table.commit(f"merge-{uuid.uuid4().hex}", dates, kept.unionByName(news))

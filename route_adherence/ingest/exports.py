@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from route_adherence.sources.schemas import SCHEMAS, TEXT
+from route_adherence.sources.writers import write_table
 
 DIALECT = {"sep": ";", "quote": '"', "escape": '"', "header": True, "encoding": "UTF-8"}
 
@@ -50,7 +51,7 @@ def ingest_export(spark: SparkSession, export: str, target: str, *, line_end: st
             "records": F.when(unreadable, "quarantined").otherwise("typed"),
         }
     )
-    records.write.partitionBy("records").option("partitionOverwriteMode", "static").parquet(target, mode="overwrite")
+    write_table(records, target, partition_by="records")
     stored = spark.read.schema(records.schema).parquet(target)
     return Ingested(
         stored.where("records = 'typed'").select(*SCHEMAS["visits"].names),

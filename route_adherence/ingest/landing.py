@@ -11,6 +11,7 @@ from route_adherence.functions.visits import off_route, on_route
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.readers import check_schema
 from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, LONG, SCHEMAS, TEXT, VISIT_CONTENT, schema
+from route_adherence.sources.writers import write_table
 
 LANDED = schema(**VISIT_CONTENT, synced_ts=CLOCK, visit_date=DATE)
 FACTS = schema(
@@ -43,7 +44,7 @@ def land_visits(visits: DataFrame, target: str, quarantine: str) -> Landing:
     judged = visits.select(*SCHEMAS["visits"].names, F.to_date("visit_ts").alias("visit_date"), reason.alias("reason"))
     landed = DatedTable(spark, target, LANDED, "visit_date")
     landed.overwrite(judged.where("reason IS NULL"))
-    judged.where("reason IS NOT NULL").hint("rebalance").write.parquet(quarantine, mode="overwrite")
+    write_table(judged.where("reason IS NOT NULL").hint("rebalance"), quarantine)
     return Landing(landed.read(), spark.read.schema(judged.schema).parquet(quarantine))
 
 

@@ -12,6 +12,7 @@ from route_adherence.dataset import Dataset
 from route_adherence.sources import files
 from route_adherence.sources.readers import local_frame, read_table
 from route_adherence.sources.schemas import LONG, SOURCE_TABLES, TEXT, schema
+from route_adherence.sources.writers import write_table
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -25,7 +26,7 @@ def take_snapshot(data: Dataset, target: str) -> dict[str, DataFrame]:
     data.verify(*SOURCE_TABLES)
     locations = {name: files.child(target, f"{name}.parquet") for name in SOURCE_TABLES}
     for name, location in locations.items():
-        data.table(name).write.parquet(location, mode="overwrite")
+        write_table(data.table(name), location)
     return {name: read_table(data.spark, name, location) for name, location in locations.items()}
 
 

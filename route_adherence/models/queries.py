@@ -22,7 +22,7 @@ def missed_visit_risk(spark: SparkSession, data_dir: str, *, cutoff: date = date
     """The visits from ``cutoff`` on with their outcome and the risk given by a stored model of earlier ones."""
     history, later = _split(Dataset(spark, data_dir), cutoff)
     path = new_folder(spark, "risk-model")
-    RiskModel.fit(history).save(path)
+    RiskModel.train(history, path)
     model = RiskModel.load(spark, path)
     return model.score(later, "visit_id", "visit_ts", "collaborator", F.expr("NOT is_done AS missed"))
 
@@ -31,7 +31,7 @@ def area_adherence_forecast(spark: SparkSession, data_dir: str, *, cutoff: date
     """Per area and day from ``cutoff`` on, the visits made beside the number forecast from earlier days."""
     data = Dataset(spark, data_dir)
     history, later = _split(data, cutoff)
-    return risk.forecast_by_area(RiskModel.fit(history), later, data.area_map)
+    return risk.forecast_by_area(RiskModel.train(history, new_folder(spark, "risk-model")), later, data.area_map)
 
 
 def collaborator_segments(spark: SparkSession, data_dir: str) -> DataFrame:

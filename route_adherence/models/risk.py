@@ -6,6 +6,7 @@ logistic regression weighs the factors against each other. Only what is known be
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,71 +15,58 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from route_adherence.functions.measures import sums
 from route_adherence.functions.text import strip
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.joins import lookup
 from route_adherence.sources import files
-from route_adherence.sources.scratch import materialize, materialize_measured
+from route_adherence.sources.readers import local_frame
+from route_adherence.sources.schemas import LONG, TEXT, schema
+from route_adherence.sources.scratch import materialize
+from route_adherence.sources.writers import write_table
 
-FACTORS = ("person", "store", "team", "time_of_week")
+FACTORS = ("time_of_week", "team", "person", "store")
 
 # Every rate starts from this many visits at the overall rate.
 PRIOR_VISITS = 10
 
+# The features are rounded to this step for training.
+FEATURE_STEP = 0.1
+
+_RECORD = {"level": LONG, "visits": LONG, "misses": LONG}
+
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The past visits and misses per factor and hashed ``level``, and the regression on their rates."""
+    """Per factor, a table of past ``visits`` and ``misses`` by hashed ``level``; and the regression on them."""
 
-    rates: DataFrame
+    records: Mapping[str, DataFrame]
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, history: DataFrame) -> RiskModel:
-        """Learn from eligible visits whose outcome is known."""
+    def train(cls, history: DataFrame, path: str) -> RiskModel:
+        """Learn from eligible visits whose outcome is known, and store the model at ``path``."""
         visits = history.select("missed", *_levels())
-        levels = visits.unpivot("missed", list(FACTORS), "factor", "level")
-        counts, measured = materialize_measured(
-            levels.groupBy("factor", "level").agg(F.count("*").alias("visits"), F.sum("missed").alias("misses")),
-            overall=F.expr("coalesce((sum(misses) + 1) / (sum(visits) + 2), 0.5D)"),
-        )
-        rates = counts.withColumn("overall", F.lit(measured["overall"]))
-
-        # Rounding the features leaves a bounded number of distinct examples, so the regression's
-        # many passes run over a small table whatever the number of visits.
-        features = _with_features(visits, rates, leave_own_out=True).select(
-            F.array(*[F.expr(f"rint({factor} * 10) / 10") for factor in FACTORS]).alias("features"),
-            F.col("missed").alias("label"),
-            F.lit(1).alias("weight"),
-        )
-        # One neutral example of each outcome keeps the fit defined when the history lacks one.
-        neutral = history.sparkSession.range(2).select(F.array_repeat(F.lit(0.0), len(FACTORS)), "id", F.lit(1))
-        examples = materialize(features.union(neutral).groupBy("features", "label").agg(*sums("weight")))
+        write_table(_count_levels(visits), files.child(path, "records"), partition_by="factor")
+        records = _read_records(history.sparkSession, path)
         # Without the bound, a factor with a single level would betray each left-out visit's outcome.
         no_negative_weights = Matrices.dense(1, len(FACTORS), [0.0] * len(FACTORS))
         regression = LogisticRegression(
-            weightCol="weight", regParam=1e-4, tol=1e-4, lowerBoundsOnCoefficients=no_negative_weights
-        )
-        return cls(rates, regression.fit(examples.withColumn("features", array_to_vector("features"))))
+            weightCol="count", regParam=1e-4, tol=1e-4, lowerBoundsOnCoefficients=no_negative_weights
+        ).fit(_examples(_with_features(visits, records, leave_own_out=True)))
+        regression.write().overwrite().save(files.child(path, "regression"))
+        return cls(records, regression)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
-        """A model stored by ``save``."""
-        rates = spark.read.parquet(files.child(path, "rates"))
-        return cls(rates, LogisticRegressionModel.load(files.child(path, "regression")))
-
-    def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one at the same path."""
-        self.rates.write.parquet(files.child(path, "rates"), mode="overwrite")
-        self.regression.write().overwrite().save(files.child(path, "regression"))
+        """A model stored by ``train``."""
+        return cls(_read_records(spark, path), LogisticRegressionModel.load(files.child(path, "regression")))
 
     def score(self, visits: DataFrame, *kept: Column | str) -> DataFrame:
         """The ``kept`` columns of classified visits, and ``risk``. An unseen name or store counts as average."""
         columns = visits.select(*kept).columns
         weights = zip(FACTORS, self.regression.coefficients.toArray().tolist(), strict=True)
         log_odds = sum((F.col(factor) * weight for factor, weight in weights), F.lit(self.regression.intercept))
-        features = _with_features(visits.select(*kept, *_levels()), self.rates)
+        features = _with_features(visits.select(*kept, *_levels()), self.records)
         return features.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
@@ -90,24 +78,47 @@ def forecast_by_area(model: RiskModel, upcoming: DataFrame, area_map: DataFrame)
 
 
 def _levels() -> list[Column]:
-    values = (
-        strip("collaborator"),
-        F.col("customer_code"),
-        F.col("supervisor"),
-        F.weekday("visit_date") * 24 + F.hour("visit_ts"),
-    )
+    values = (F.weekday("visit_date") * 24 + F.hour("visit_ts"), "supervisor", strip("collaborator"), "customer_code")
     return [F.xxhash64(value).alias(factor) for factor, value in zip(FACTORS, values, strict=True)]
 
 
-def _with_features(visits: DataFrame, rates: DataFrame, *, leave_own_out: bool = False) -> DataFrame:
+def _count_levels(visits: DataFrame) -> DataFrame:
+    levels = visits.unpivot("missed", list(FACTORS), "factor", "level")
+    counts = levels.groupBy("factor", "level").agg(F.count("*").alias("visits"), F.sum("missed").alias("misses"))
+    # A row that matches no visit gives each factor its folder even without any history.
+    blanks = [(factor, None, 0, 0) for factor in FACTORS]
+    return counts.union(local_frame(visits.sparkSession, blanks, schema(factor=TEXT, **_RECORD)))
+
+
+def _read_records(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Each factor is read on its own, so that the small ones can be broadcast whatever the size of the others."""
+    reader = spark.read.schema(schema(**_RECORD))
+    return {factor: reader.parquet(files.child(path, "records", f"factor={factor}")) for factor in FACTORS}
+
+
+def _with_features(visits: DataFrame, records: Mapping[str, DataFrame], *, leave_own_out: bool = False) -> DataFrame:
     """Replace each factor's level by the log odds ratio of its miss rate to the overall one.
 
     In training a visit is left out of its own rates, or rare levels would look like perfect predictors.
     """
-    seen, misses = ("(visits - 1)", "(misses - missed)") if leave_own_out else ("visits", "misses")
-    odds = f"({misses} + {PRIOR_VISITS} * overall) / ({seen} - {misses} + {PRIOR_VISITS} * (1 - overall))"
-    feature = F.expr(f"coalesce(ln({odds} * (1 - overall) / overall), 0)")
-    for factor in FACTORS:
-        known = rates.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "visits", "misses", "overall")
-        visits = lookup(visits, known, factor, "left").withColumn(factor, feature).drop("visits", "misses", "overall")
+    (overall,) = records["time_of_week"].selectExpr("(sum(misses) + 1) / (sum(visits) + 2)").first()
+    misses, hits = F.col("misses"), F.col("visits") - F.col("misses")
+    if leave_own_out:
+        misses, hits = misses - F.col("missed"), hits - (1 - F.col("missed"))
+    odds_ratio = (misses / overall + PRIOR_VISITS) / (hits / (1 - overall) + PRIOR_VISITS)
+    feature = F.coalesce(F.ln(odds_ratio), F.lit(0.0))
+    for factor, record in records.items():
+        matched = lookup(visits, record.withColumnRenamed("level", factor), factor, "left")
+        visits = matched.withColumn(factor, feature).drop("visits", "misses")
     return visits
+
+
+def _examples(features: DataFrame) -> DataFrame:
+    """The training set. Rounding bounds its distinct rows, so the regression's many passes are cheap at any scale."""
+    steps = [f"bigint(rint({factor} / {FEATURE_STEP}D)) AS {factor}" for factor in FACTORS]
+    rounded = features.selectExpr(*steps, "missed")
+    # One neutral example of each outcome keeps the fit defined when the history lacks one.
+    neutral = local_frame(features.sparkSession, [[0] * len(FACTORS) + [missed] for missed in (0, 1)], rounded.schema)
+    counted = materialize(rounded.union(neutral).groupBy(*rounded.columns).count())
+    vector = array_to_vector(F.array(*[F.col(factor) * FEATURE_STEP for factor in FACTORS]))
+    return counted.select(vector.alias("features"), F.col("missed").alias("label"), "count")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from route_adherence.functions.measures import sums
 from route_adherence.operators.joins import lookup
 from route_adherence.operators.ordering import first_per_group, top_per_group
-from route_adherence.sources.scratch import materialize, materialize_measured
+from route_adherence.sources.scratch import materialize
 from route_adherence.stores.routes import REGULAR_DAYS, stops
 
 # A day at a store counts half after this many days.
@@ -57,11 +57,9 @@ def recommend(eligible: DataFrame, count: int = 3, crowd: int = CROWD) -> DataFr
 
 def learn(eligible: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The regular stops of each ``route``, and each active ``stand_in``'s familiarity in ``points`` per store."""
-    days, measured = materialize_measured(
-        stops(eligible).groupBy("collaborator", "customer_code", "visit_date").agg(F.max("done").alias("done")),
-        today=F.max("visit_date"),
-    )
-    age = F.datediff(F.lit(measured["today"]).cast("date"), "visit_date")
+    (today,) = eligible.agg(F.max("visit_date")).first()
+    days = stops(eligible).groupBy("collaborator", "customer_code", "visit_date").agg(F.max("done").alias("done"))
+    age = F.datediff(F.lit(today).cast("date"), "visit_date")
     experience = F.sum(F.col("done") * F.pow(0.5, age / HALF_LIFE_DAYS))
     ties = materialize(
         days.groupBy("collaborator", "customer_code").agg(

@@ -28,7 +28,7 @@ def near_pairs(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     # Each row turns into hundreds of keys, so the rows are spread before and not after.
     tasks = shuffle_partitions(texts.sparkSession)
-    texts, candidates = texts.repartition(tasks, "text"), candidates.repartition(tasks, "candidate")
+    texts, candidates = texts.repartition(tasks), candidates.repartition(tasks)
     is_long, size = F.length("text") > LONG_TEXT, F.length("candidate")
     probes = _deletion_keys(texts.where(~is_long), "text").union(_moved_third_keys(texts.where(is_long)))
     index = _deletion_keys(candidates.where(size <= LONG_TEXT + MAX_EDITS), "candidate").union(

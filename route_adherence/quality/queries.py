@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from route_adherence.dataset import Dataset
-from route_adherence.quality import checkins, master_data, names, reconciliation, repeats
+from route_adherence.quality import back_office, checkins, master_data, names, reconciliation, repeats
 from route_adherence.reporting.periods import Periods
 
 
@@ -63,3 +63,8 @@ def watch_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rapid_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with check-ins at different stores that follow each other implausibly fast."""
     return checkins.rapid_checkins(Dataset(spark, data_dir).classified)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pending back-office corrections move each supervisor's monthly adherence."""
+    return back_office.correction_impact(Dataset(spark, data_dir))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from route_adherence.sources import files
 from route_adherence.sources.readers import local_frame
 from route_adherence.sources.scratch import materialize_measured
+from route_adherence.sources.writers import write_table
 
 Dates = Collection[date | None]
 
@@ -57,8 +58,7 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._clustered(rows).write.partitionBy(self.date_column)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        write_table(self._clustered(rows), self.path, partition_by=self.date_column)
 
     def replace(self, dates: Dates, rows: DataFrame, *, clustered: bool = False) -> None:
         """Make ``rows`` the content of ``dates`` and leave other dates alone; repeating it is harmless.
@@ -68,8 +68,12 @@ class DatedTable:
         """
         self._publish(self._folders(dates), rows if clustered else self._clustered(rows))
 
+    def dates_in(self, rows: DataFrame) -> set[date | None]:
+        """The dates that rows meant for this table touch."""
+        return _unwrapped(rows.select(self.date_column).distinct().collect())
+
     def with_dates(self, rows: DataFrame) -> tuple[DataFrame, set[date | None]]:
-        """Compute rows meant for this table once, and tell which dates they touch."""
+        """For rows that are costly to compute: the materialized rows, and ``dates_in`` them."""
         stored, measured = materialize_measured(rows, dates=self._date_set())
         return stored, _unwrapped(measured["dates"])
 

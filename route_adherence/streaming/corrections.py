@@ -14,7 +14,6 @@ from route_adherence.dataset import Dataset
 from route_adherence.functions.dates import month_start
 from route_adherence.functions.measures import pct, sums
 from route_adherence.ingest.corrections import DELETE, deciding_changes
-from route_adherence.operators.eligibility import classify, eligible
 from route_adherence.operators.joins import lookup
 from route_adherence.operators.merges import accumulate
 from route_adherence.sources import files
@@ -66,7 +65,7 @@ def _entries(changes: DataFrame, ledger: DataFrame, data: Dataset) -> DataFrame:
     settled = balances.where("is_current").select("visit_id")
     negated = [f"-{name} AS {name}" for name in _COUNTS]
     taken_back = balances.where("visit_count != 0").selectExpr("visit_id", *_KEYS, *negated)
-    added = _contributions(eligible(classify(offered.where(F.col("op") != DELETE), data.rules), data.holidays))
+    added = _contributions(data.eligible_among(offered.where(F.col("op") != DELETE)))
     # An entry without counts remembers the change even if the visit no longer contributes anything.
     remembered = offered.select("visit_id", "change_id")
     entries = added.unionByName(taken_back, allowMissingColumns=True).unionByName(remembered, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from route_adherence.dataset import Dataset
 from route_adherence.functions.dates import month_start, seconds, since_epoch
 from route_adherence.functions.measures import COUNTS, band, pct, sums, with_pct
 from route_adherence.operators.areas import sum_by_area
-from route_adherence.operators.eligibility import classify, eligible, of_named_collaborators
+from route_adherence.operators.eligibility import of_named_collaborators
 from route_adherence.operators.merges import accumulate, upsert
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import CLOCK, DATE, LONG, PERCENT, TEXT, schema
@@ -35,7 +35,7 @@ def area_adherence(visits: DataFrame, data: Dataset, path: str, *, every: str |
     table = DatedTable(data.spark, path, _AREA_DAYS, "visit_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = sum_by_area(_eligible(batch, data), data.area_map, ["visit_date"])
+        deltas = sum_by_area(data.eligible_among(batch), data.area_map, ["visit_date"])
         accumulate(table, change_name(batch_id), deltas, ["area", "visit_date"], with_pct)
 
     return LiveTable(start(visits, path, apply_batch, every), table.read)
@@ -50,7 +50,7 @@ def collaborator_months(
     """
     keys = ["collaborator", "month_start"]
     table = DatedTable(data.spark, path, _COLLABORATOR_MONTHS, "month_start")
-    named = of_named_collaborators(_eligible(visits, data)).select("*", month_start())
+    named = of_named_collaborators(data.eligible_among(visits)).select("*", month_start())
     figures = (
         _grouped(named, keys, timedelta(days=31), close_after)
         .agg(*sums(*COUNTS), F.max(F.when(F.col("is_done"), F.col("visit_ts"))).alias("last_done_ts"))
@@ -74,22 +74,19 @@ def missed_visit_alerts(
     keys = ["supervisor", "window_start"]
     table = DatedTable(data.spark, path, _ALERTS, "window_date")
     window = F.window("visit_ts", _interval(ALERT_WINDOW), "1 hour")
-    windowed = _eligible(visits, data).where("supervisor IS NOT NULL").withColumn("window_start", window["start"])
+    windowed = data.eligible_among(visits).where("supervisor IS NOT NULL").withColumn("window_start", window["start"])
     counts = _grouped(windowed, keys, ALERT_WINDOW, close_after).agg(*sums("visit_count", "missed"))
-    dated = counts.selectExpr(*keys, "visit_count", "missed", "date(window_start) AS window_date")
+    # Misses only ever add up, so a window with too few of them has never raised an alert.
+    candidates = counts.where(F.col("missed") >= ALERT_MIN_MISSED)
+    dated = candidates.selectExpr(*keys, "visit_count", "missed", "date(window_start) AS window_date")
     is_low = F.expr(f"100 * (visit_count - missed) < {data.rules.low_band} * visit_count")
-    is_alert = is_low & (F.col("missed") >= ALERT_MIN_MISSED)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert(table, change_name(batch_id), changed, keys, keep=is_alert)
+        upsert(table, change_name(batch_id), changed, keys, keep=is_low)
 
     return LiveTable(start(dated, path, apply_batch, every), lambda: table.read().drop("window_date"))
 
 
-def _eligible(visits: DataFrame, data: Dataset) -> DataFrame:
-    return eligible(classify(visits, data.rules), data.holidays)
-
-
 def _grouped(rows: DataFrame, keys: Sequence[str], length: timedelta, close_after: timedelta | None) -> GroupedData:
     """Group a stream by keys, the last of which is the start of a period of the given length."""
     if close_after is None:

@@ -35,24 +35,28 @@ def field_sessions(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if table.needs(change_name(batch_id)):
-            spells, dates = table.with_dates(_spells(batch, rules))
+            checkins = _checkins(batch, rules)
+            dates = table.dates_in(checkins)
             dates |= _within_reach(table, dates)
-            table.commit(change_name(batch_id), dates, _merged(table.read(dates).unionByName(spells)))
+            table.commit(change_name(batch_id), dates, _merged(table.read(dates).unionByName(_spells(checkins))))
 
     return LiveTable(start(visits, path, apply_batch, every), lambda: table.read().drop("last_date"))
 
 
-def _spells(visits: DataFrame, rules: Rules) -> DataFrame:
+def _checkins(visits: DataFrame, rules: Rules) -> DataFrame:
+    """Each check-in as a session of its own."""
+    return of_named_collaborators(visits.where(is_done(rules) & F.isnotnull("visit_ts"))).selectExpr(
+        "collaborator", "visit_ts AS first_ts", "visit_ts AS last_ts", "1 AS checkins", "date(visit_ts) AS last_date"
+    )
+
+
+def _spells(checkins: DataFrame) -> DataFrame:
     """The check-ins summed per slot of one pause, which no session boundary can divide.
 
     That leaves at most twelve rows per collaborator and day for the window in ``_merged``.
     """
-    checkins = of_named_collaborators(visits.where(is_done(rules) & F.isnotnull("visit_ts")))
-    slot = F.floor(seconds(since_epoch(F.col("visit_ts"))).cast("double") / MAX_PAUSE_SECONDS)
-    single = checkins.withColumn("part", slot).selectExpr(
-        "collaborator", "part", "visit_ts AS first_ts", "visit_ts AS last_ts", "1 AS checkins"
-    )
-    return _joined(single)
+    slot = F.floor(seconds(since_epoch(F.col("first_ts"))).cast("double") / MAX_PAUSE_SECONDS)
+    return _joined(checkins.withColumn("part", slot))
 
 
 def _within_reach(table: DatedTable, dates: set[date]) -> set[date]:

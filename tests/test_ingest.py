@@ -12,6 +12,7 @@ from route_adherence.sources.database import Database
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.readers import SourceError
 from route_adherence.sources.schemas import SCHEMAS, SOURCE_TABLES, VISIT_CONTENT
+from route_adherence.sources.writers import write_table
 from tests.support import Visit, bag, change, configured, dataset, day, visit, write_tables
 from tests.worked_example import TABLES
 
@@ -118,6 +119,16 @@ def test_a_misshapen_source_stops_the_snapshot_before_it_writes(spark, example_d
     assert not (tmp_path / "snapshot").exists()
 
 
+def test_a_job_refuses_to_write_over_its_input_or_over_other_files(spark, tmp_path):
+    rows = spark.range(3)
+    write_table(rows, f"{tmp_path}/a table")
+    with pytest.raises(FileExistsError, match="is an input"):
+        write_table(spark.read.parquet(f"{tmp_path}/a table"), f"{tmp_path}/a table")
+    with pytest.raises(FileExistsError, match="holds a table, which is not part"):
+        write_table(rows, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/a table").count() == 3
+
+
 def test_landing_twice_keeps_every_row_once_and_unchanged(spark, tmp_path):
     folder = write_tables(tmp_path / "data", visits=FRAGILE_VISITS)
     for _ in range(2):

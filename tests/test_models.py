@@ -46,17 +46,17 @@ def test_risk_ranks_unseen_visits_and_is_calibrated(spark, sample_dir):
     assert rows.risk.mean() == pytest.approx(rows.missed.mean(), abs=0.02)
 
 
-def test_risk_ignores_the_outcome_and_copes_with_strangers(spark, at_scale):
+def test_risk_ignores_the_outcome_and_copes_with_strangers(spark, at_scale, tmp_path):
     history = [visit(who="Bia")] * 30 + [visit(who="Rui", checkin=None)] * 20 + [visit(who="Rui")] * 10
     stranger = visit(4, who=None, boss=None, store=None)
     upcoming = [visit(1), visit(2, checkin=None, synced="2030-01-01"), visit(3, who="Rui"), stranger]
-    model = RiskModel.fit(dataset(spark, visits=history).eligible)
+    model = RiskModel.train(dataset(spark, visits=history).eligible, str(tmp_path))
     risk = dict(model.score(dataset(spark, visits=upcoming).eligible, "visit_id").collect())
     assert 0 < risk[1] == risk[2] < risk[4] < risk[3] < 1
 
 
-def test_risk_without_any_history_is_even(spark):
-    model = RiskModel.fit(dataset(spark).eligible)
+def test_risk_without_any_history_is_even(spark, tmp_path):
+    model = RiskModel.train(dataset(spark).eligible, str(tmp_path))
     assert model.score(dataset(spark, visits=[visit()]).eligible).first().risk == pytest.approx(0.5)
 
 
