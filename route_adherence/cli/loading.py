@@ -61,27 +61,23 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Store the valid visits by day and quarantine the others."""
-    data = Dataset(spark, args.data)
-    data.verify("visits")
-    landed = landing.land_visits(data.visits, args.target, args.quarantine)
+    landed = landing.land_visits(Dataset(spark, args.data).visits, args.target, args.quarantine)
     print(f"Stored {landed.accepted.count()} visits and quarantined {landed.quarantine.count()}.")
 
 
 def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge the back-office changes into a stored visit table."""
     data = Dataset(spark, args.data)
-    data.verify("visit_changes")
+    changes = data.visit_changes
     if args.create:
-        data.verify("visits")
         corrections.store_visits(data.visits, args.target)
-    corrections.merge_changes(data.visit_changes, args.target)
+    corrections.merge_changes(changes, args.target)
 
 
 def _refresh_counts(spark: SparkSession, args: Namespace) -> None:
     """Add the loads that are not in them yet to the stored daily counts."""
     data, table = Dataset(spark, args.data), daily_counts.counts_table(spark, args.target)
-    data.verify("visits", "holidays")
     if args.load:
         daily_counts.apply_load(table, args.load, data.eligible)
     else:
-        daily_counts.refresh(data, table)
+        daily_counts.refresh(table, data.eligible)

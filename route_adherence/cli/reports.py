@@ -63,7 +63,6 @@ def _backfill(spark: SparkSession, args: Namespace) -> int:
 def _resume_delivery(spark: SparkSession, args: Namespace) -> None:
     """Store the queued messages that have not been delivered yet."""
     data = Dataset(spark, args.data)
-    data.verify("send_queue", "delivery_log")
     store_remaining(data.send_queue, data.delivery_log, args.target)
 
 

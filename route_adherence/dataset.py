@@ -50,6 +50,7 @@ class Dataset:
         self.rules = rules or Rules.from_session(spark)
         self._folder = folder
         self._frames = dict(frames or {})
+        self._verified: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table. Raises SourceError if the table is missing."""
@@ -59,13 +60,14 @@ class Dataset:
         """Raise SourceError unless each table exists and has its declared columns and types.
 
         Spark reads a column that a Parquet file lacks as nulls, so jobs that publish anything call
-        this first.
+        this first. With ``spark.route_adherence.verifyInputs`` every table is verified when opened.
         """
         for name in names:
             if name in self._frames:
                 check_schema(name, self._frames[name].schema)
-            else:
+            elif name not in self._verified:
                 check_schema(name, stored_schema(self.spark, name, self._location(name)))
+                self._verified.add(name)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -82,6 +84,8 @@ class Dataset:
         return eligibility.eligible(eligibility.classify(visits, self.rules), self.holidays)
 
     def _open(self, name: str) -> DataFrame:
+        if setting(self.spark, "verifyInputs") == "true":
+            self.verify(name)
         if name in self._frames:
             return self._frames[name]
         return read_table(self.spark, name, self._location(name))

@@ -11,7 +11,7 @@ from route_adherence.functions.visits import MANUAL_CHECKIN
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.joins import lookup
 from route_adherence.operators.ordering import top_per_group
-from route_adherence.settings import shuffle_partitions
+from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize
 
 # An area with more collaborators than this is resampled in random blocks of about this size.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from route_adherence.functions.dates import seconds
 from route_adherence.operators.areas import with_area
+from route_adherence.operators.joins import weighted_sums
 
-# A sketch misplaces a value by at most 1 / SKETCH_ACCURACY of the ranks and reading it at POINTS
-# places by at most 1 / POINTS more: 0.3% in all.
-SKETCH_ACCURACY = 1000
+# A KLL sketch of this size misplaces a value by less than 0.1% of the ranks, and reading it at this
+# many points by up to 0.2% more.
+SKETCH_SIZE = 4000
 POINTS = 500
 
 
@@ -18,19 +19,22 @@ def delay_quantiles(visits: DataFrame, area_map: DataFrame, percents: tuple[int,
     """Per area, the exact number of timed visits and estimates ``p<percent>`` of their delay in seconds.
 
     Quantile sketches take no weights, but a repeated ``area_map`` row counts its visits again. So
-    there is one sketch per area and weight, read at evenly spaced points which are then weighted.
+    the supervisors' sketches are merged per area and weight, and read at evenly spaced points
+    which are then weighted.
     """
     delay = seconds(F.col("synced_ts") - F.col("visit_ts")).cast("double")
-    timed = visits.where("visit_ts IS NOT NULL AND synced_ts IS NOT NULL").select("supervisor", delay.alias("delay"))
-    places = ", ".join(f"{point / POINTS}D" for point in range(1, POINTS + 1))
+    teams = (
+        visits.where("visit_ts IS NOT NULL AND synced_ts IS NOT NULL")
+        .groupBy("supervisor")
+        .agg(F.count("*").alias("mass"), F.kll_sketch_agg_double(delay, SKETCH_SIZE).alias("sketch"))
+    )
+    ranks = ", ".join(f"{point / POINTS}D" for point in range(1, POINTS + 1))
     points = (
-        with_area(timed, area_map, stored=True)
+        with_area(teams, area_map)
         .groupBy("area", "weight")
-        .agg(
-            F.sum("weight").alias("mass"),
-            F.expr(f"percentile_approx(delay, array({places}), {SKETCH_ACCURACY}) AS delays"),
-        )
-        .select("area", "mass", F.explode("delays").alias("delay"))
+        .agg(*weighted_sums("mass"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .repartition("area")
+        .selectExpr("area", "mass", f"explode(kll_sketch_get_quantile_double(sketch, array({ranks}))) AS delay")
     )
     by_delay = Window.partitionBy("area").orderBy("delay")
     masses = {

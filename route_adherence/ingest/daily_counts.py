@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from route_adherence.dataset import Dataset
 from route_adherence.functions.dates import month_start
 from route_adherence.functions.measures import COUNTS, sums
 from route_adherence.operators.merges import accumulate
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import DATE, INT, LONG, TEXT, schema
+from route_adherence.sources.scratch import materialize_measured
 
 _KEYS = ["visit_date", "supervisor"]
 
@@ -24,25 +22,21 @@ def counts_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def apply_load(table: DatedTable, name: str, eligible: DataFrame) -> None:
-    """Add one load of eligible visits to the counts, unless a load of that name is in them already."""
+    """Add one load of eligible visits, or of sums of them, unless a load of that name was added before."""
     deltas = eligible.groupBy(*_KEYS).agg(*sums(*COUNTS), F.lit(1).alias("loads"))
     accumulate(table, name, deltas, _KEYS, lambda counts: counts.withColumn("loads", F.col("loads").cast("int")))
 
 
-def refresh(data: Dataset, table: DatedTable) -> None:
-    """Apply the visits as one load per month of arrival.
+def refresh(table: DatedTable, eligible: DataFrame) -> None:
+    """Apply visits as one load per month of ``synced_ts``, in order, and those without one last.
 
     A load is applied once, so its month must be complete; feed an open month through ``apply_load``.
     """
-    for name, in_load in monthly_loads(data.visits):
-        apply_load(table, name, data.eligible.where(in_load))
-
-
-def monthly_loads(visits: DataFrame) -> Iterator[tuple[str, Column]]:
-    """A name and a filter for each calendar month of ``synced_ts`` in order, then for rows without one."""
-    months = {row.month_start for row in visits.select(month_start(F.to_date("synced_ts"))).distinct().collect()}
-    synced_on = F.to_date("synced_ts")
-    for month in sorted(months - {None}):
-        yield f"synced-{month:%Y-%m}", (synced_on >= month) & (synced_on < F.add_months(F.lit(month), 1))
-    if None in months:
-        yield "synced-unknown", F.isnull("synced_ts")
+    arrivals, seen = materialize_measured(
+        eligible.groupBy(month_start(F.to_date("synced_ts")), *_KEYS)
+        .agg(*sums(*COUNTS))
+        .withColumn("load", F.expr("'synced-' || coalesce(date_format(month_start, 'yyyy-MM'), 'unknown')")),
+        loads=F.collect_set("load"),
+    )
+    for name in sorted(seen["loads"]):
+        apply_load(table, name, arrivals.where(F.col("load") == name))

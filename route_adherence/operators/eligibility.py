@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from route_adherence.functions.text import has_text, strip
 from route_adherence.functions.visits import UNKNOWN_CUSTOMER, customer_code, is_done, on_route
 from route_adherence.settings import DEFAULT_RULES, Rules
+from route_adherence.sizing import fits_broadcast
 
 
 def classify(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -38,14 +39,11 @@ def eligible(classified: DataFrame, holidays: DataFrame) -> DataFrame:
     return without_holidays(classified.where("visit_ts IS NOT NULL AND on_route"), holidays)
 
 
-def holiday_dates(holidays: DataFrame) -> DataFrame:
-    """The holidays as ``visit_date``, ready to broadcast: there is at most one row per calendar day."""
-    return F.broadcast(holidays.selectExpr("holiday_date AS visit_date").distinct())
-
-
 def without_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Drop the rows whose ``visit_date`` is a holiday."""
-    return rows.join(holiday_dates(holidays), "visit_date", "left_anti")
+    dates = holidays.selectExpr("holiday_date AS visit_date")
+    # However long the table is, it has no more distinct dates than the calendar.
+    return rows.join(F.broadcast(dates if fits_broadcast(dates) else dates.distinct()), "visit_date", "left_anti")
 
 
 def in_period(classified: DataFrame, start: date, end: date) -> DataFrame:

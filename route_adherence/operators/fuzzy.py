@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.settings import shuffle_partitions
+from route_adherence.sizing import shuffle_partitions
 
 MAX_EDITS = 2
 

@@ -7,16 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.settings import PIECES_PER_TASK, task_share
+from route_adherence.sizing import PIECES_PER_TASK, fits_broadcast, task_share
 from route_adherence.sources.scratch import materialize_counted
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from route_adherence.settings import PIECES_PER_TASK, shuffle_partitions, task_share
+from route_adherence.sizing import PIECES_PER_TASK, shuffle_partitions, task_share
 from route_adherence.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]

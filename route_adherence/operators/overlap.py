@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.operators.joins import lookup
-from route_adherence.settings import shuffle_partitions
+from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize
 
 # The owners of a very common pair of items are paired in blocks of about this many.

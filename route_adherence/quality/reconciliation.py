@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from route_adherence.functions.dates import month_start
 from route_adherence.functions.measures import COUNTS, pct, sums
-from route_adherence.operators.eligibility import holiday_dates
 from route_adherence.operators.joins import lookup, weighted
 from route_adherence.reporting.periods import Periods
 
 
 def eligibility_funnel(classified: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per supervisor and month, the recorded visits by the first rule that drops them, and those left."""
-    marked = classified.join(holiday_dates(holidays).withColumn("holiday", F.lit(True)), "visit_date", "left")
+    days_off = holidays.selectExpr("holiday_date AS visit_date", "true AS holiday").distinct()
+    marked = lookup(classified, days_off, "visit_date", "left", stored=True)
     rules = {"undated": "visit_ts IS NULL", "not_on_route": "NOT on_route", "on_holiday": "holiday", "eligible": "true"}
     fate = F.coalesce(*[F.when(F.expr(applies), name) for name, applies in rules.items()])
     fates = [F.count_if(F.col("fate") == name).alias(name) for name in rules]

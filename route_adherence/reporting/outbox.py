@@ -14,7 +14,7 @@ from route_adherence.reporting import adherence, messages, recipients, units
 from route_adherence.reporting.messages import DEFAULT_WORDING, Wording
 from route_adherence.reporting.periods import DAY, WEEK, Periods
 from route_adherence.reporting.recipients import AREA_LEADER, DIRECTORS, GENERAL, KINDS
-from route_adherence.settings import shuffle_partitions
+from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize
 
 # How many consecutive envelopes of a run stay together in one task, and so in one file.

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 # Applied only where spark-submit, spark-defaults.conf and the caller are silent.
 RECOMMENDED = {
+    "spark.route_adherence.verifyInputs": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

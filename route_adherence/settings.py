@@ -1,4 +1,4 @@
-"""Business rules and tuning, read from ``spark.route_adherence.*`` properties of the session."""
+"""The business rules, read from ``spark.route_adherence.*`` properties of the session."""
 
 from __future__ import annotations
 
@@ -8,32 +8,12 @@ from pyspark.sql import SparkSession
 
 PREFIX = "spark.route_adherence."
 
-# A group of up to this many rows is never worth splitting over several tasks.
-DEFAULT_MIN_TASK_ROWS = 100_000
-
-# A hot group is cut into this many pieces per task, so that hashing spreads the pieces evenly.
-PIECES_PER_TASK = 8
-
 
 def setting(spark: SparkSession, name: str) -> str | None:
     """The session's value of one of this library's properties, or None if it is unset."""
     return spark.conf.get(PREFIX + name, None)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def task_share(spark: SparkSession, rows: int) -> int:
-    """One task's fair share of ``rows``; a key or group with more rows than this is hot.
-
-    There can be no more hot keys than shuffle partitions, so their list is safe to broadcast.
-    """
-    least = int(setting(spark, "minTaskRows") or DEFAULT_MIN_TASK_ROWS)
-    return max(least, rows // shuffle_partitions(spark))
-
-
 def _names(text: str) -> tuple[str, ...]:
     return tuple(name.strip() for name in text.split(",") if name.strip())
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from route_adherence.sizing import fits_broadcast
 from route_adherence.sources import files
 from route_adherence.sources.readers import local_frame
 from route_adherence.sources.scratch import materialize_measured
@@ -114,8 +115,12 @@ class DatedTable:
                 self._no_rows().drop(self.date_column).write.parquet(path, mode="overwrite")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr(*self.schema.names)
+        if fits_broadcast(rows):
+            # With so few rows the time goes into creating files, which several tasks can share.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
         # Rebalancing gives each date few files and splits a date too large for one task.
-        return rows.selectExpr(*self.schema.names).hint("rebalance", self.date_column)
+        return rows.hint("rebalance", self.date_column)
 
     def _date_set(self) -> Column:
         # The struct keeps the null date, which collect_set would drop.
