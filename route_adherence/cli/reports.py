@@ -23,6 +23,7 @@ def register(commands: Commands) -> None:
     run.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the run date; default: today")
     run.add_argument("--directors-only", action="store_true", help="address only the directors' Monday report")
     run.add_argument("--preview", action="store_true", help="print the messages and store nothing")
+    run.add_argument("--preview-to", help="a preview that is written to this new Parquet folder instead of printed")
     run.add_argument("--override-phone", help="address everything to this number")
 
     replay = commands.add("backfill", _backfill)
@@ -36,17 +37,20 @@ def register(commands: Commands) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Build one day's reports and store them in the outbox."""
-    if not (args.outbox or args.preview):
-        args.reject("give --outbox or --preview")
+    is_preview = args.preview or bool(args.preview_to)
+    if not (args.outbox or is_preview):
+        args.reject("give --outbox, --preview or --preview-to")
     result = run_daily(
         Dataset(spark, args.data),
         args.date,
         args.outbox,
         directors_only=args.directors_only,
-        preview=args.preview,
+        preview=is_preview,
         override_phone=args.override_phone,
     )
-    if args.preview:
+    if args.preview_to:
+        preview(result.envelopes).write.parquet(args.preview_to)
+    elif args.preview:
         _print_messages(result.envelopes)
     for leader in result.skipped.orderBy("recipient").toLocalIterator():
         print(f"Skipped {leader.recipient} ({leader.area}): the area had no collaborator in the period.")

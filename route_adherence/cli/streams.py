@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ def register(commands: Commands) -> None:
     stream.add_argument("--target", required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--close-after-days", type=int, help="for collaborators and alerts: forget older periods")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -32,13 +34,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return read_feed(spark, table, files.child(args.feeds, table), args.files_per_batch)
 
     data, target, every = Dataset(spark, args.data), args.target, args.every
+    close_after = None if args.close_after_days is None else timedelta(days=args.close_after_days)
     match args.job:
         case "areas":
             live = figures.area_adherence(feed("visits"), data, target, every=every)
         case "collaborators":
-            live = figures.collaborator_months(feed("visits"), data, target, every=every)
+            live = figures.collaborator_months(feed("visits"), data, target, every=every, close_after=close_after)
         case "alerts":
-            live = figures.missed_visit_alerts(feed("visits"), data, target, every=every)
+            live = figures.missed_visit_alerts(feed("visits"), data, target, every=every, close_after=close_after)
         case "dedup":
             live = dedup.unique_visits(feed("visits"), target, every=every)
         case "sessions":

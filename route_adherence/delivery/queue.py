@@ -1,15 +1,27 @@
-"""Views of the send queue, which holds one envelope of messages per recipient and run."""
+"""The send queue, which holds one envelope of messages per recipient and run."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.operators.ordering import OrderedGroups
+from route_adherence.sources.schemas import SCHEMAS
 
 PREVIEW_CHARS = 400
 
 
+def enqueue(envelopes: DataFrame, queued_ts: datetime) -> DataFrame:
+    """Outbox envelopes as rows of the send queue, with ids that follow from their run date and ``seq``."""
+    stamps = {
+        "envelope_id": F.expr("shiftleft(bigint(unix_date(run_date)), 32) + seq"),
+        "queued_ts": F.lit(queued_ts.isoformat()).cast("timestamp_ntz"),
+    }
+    return envelopes.withColumns(stamps).select(*SCHEMAS["send_queue"].names)
+
+
 def queued_messages(send_queue: DataFrame) -> DataFrame:
     """One row per ``message``, with its envelope's columns, ``message_no`` from 1 and ``message_count``."""
     listed = send_queue.selectExpr("*", "size(messages) AS message_count")

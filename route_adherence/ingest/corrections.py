@@ -46,13 +46,7 @@ def merge_changes(changes: DataFrame, path: str) -> None:
     matches = lookup(stored, offered.select("visit_id", "change_id"), "visit_id", stored=True)
     is_current = F.expr("coalesce(applied_id >= change_id, false) AS is_current")
     held = materialize(matches.select("visit_id", "visit_date", is_current).distinct())
-    news = offered.join(held.where("is_current"), "visit_id", "left_anti").selectExpr(
-        *VISIT_CONTENT,
-        "changed_ts AS synced_ts",
-        "change_id",
-        f"op = '{DELETE}' AS deleted",
-        "date(visit_ts) AS visit_date",
-    )
+    news = _as_stored(offered.join(held.where("is_current"), "visit_id", "left_anti"))
     dates = table.dates_in(held.where("NOT is_current").select("visit_date").union(news.select("visit_date")))
     if dates:
         kept = lookup(table.read(dates), news.select("visit_id"), "visit_id", "left_anti", stored=True)
@@ -64,5 +58,13 @@ def corrected_visits(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path).read().where("NOT deleted").drop("deleted")
 
 
+def _as_stored(changes: DataFrame) -> DataFrame:
+    """The rows that changes leave in the table. A delete's marker is undated, so no report counts it."""
+    deleted = F.col("op") == DELETE
+    visit_ts = F.when(~deleted, F.col("visit_ts"))
+    derived = {"visit_ts": visit_ts, "visit_date": F.to_date(visit_ts), "deleted": deleted}
+    return changes.withColumnRenamed("changed_ts", "synced_ts").withColumns(derived).select(*_STORED.names)
+
+
 def _table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, _STORED, "visit_date")

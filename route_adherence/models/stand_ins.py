@@ -57,7 +57,7 @@ def recommend(eligible: DataFrame, count: int = 3, crowd: int = CROWD) -> DataFr
 
 def learn(eligible: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The regular stops of each ``route``, and each active ``stand_in``'s familiarity in ``points`` per store."""
-    (today,) = eligible.agg(F.max("visit_date")).first()
+    (today,) = eligible.agg(F.max("visit_date").cast("string")).first()
     days = stops(eligible).groupBy("collaborator", "customer_code", "visit_date").agg(F.max("done").alias("done"))
     age = F.datediff(F.lit(today).cast("date"), "visit_date")
     experience = F.sum(F.col("done") * F.pow(0.5, age / HALF_LIFE_DAYS))

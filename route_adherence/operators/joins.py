@@ -27,7 +27,7 @@ def lookup(
         dimension: The side that is copied to the tasks that need it.
         on: The key columns, named alike on both sides. Null keys match nothing.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        stored: The facts come straight from files. Others are materialized before their hot keys
+        stored: The facts are cheap to scan again. Others are materialized before their hot keys
             are counted, so that they are computed once.
         no_larger_than: A frame whose size bounds that of the dimension and is checked in its
             place. Spark estimates a join as the product of its sides, which is never small.
@@ -45,8 +45,10 @@ def lookup(
     key_hash = F.xxhash64(*keys)
     salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     ways = F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
-    # A row's place in its file is the same in every attempt of a task, and differs between copies.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), ways))
+    # The salt does not depend on row order, so a repeated task gives each row the same one. The
+    # input partition is part of it to tell identical rows apart.
+    salt = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)).otherwise(0)
+    salted = facts.withColumn("_salt", salt)
     copies = _typed_like(dimension, facts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

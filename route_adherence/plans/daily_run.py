@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from route_adherence.dataset import Dataset
 from route_adherence.reporting.calendar import MONDAY
 from route_adherence.reporting.messages import DEFAULT_WORDING, Wording
-from route_adherence.reporting.outbox import build_outbox
+from route_adherence.reporting.outbox import BLOCK_BYTES, build_outbox
 from route_adherence.reporting.periods import Periods
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.readers import local_frame
@@ -35,7 +35,8 @@ class RunResult(NamedTuple):
 
 def outbox_table(spark: SparkSession, path: str) -> DatedTable:
     """The stored outbox, from which a sender takes each date's envelopes in the order of ``seq``."""
-    return DatedTable(spark, path, schema(**_ENVELOPE), "run_date")
+    # With room in Parquet's dictionary, a text that many leaders get is stored only once per file.
+    return DatedTable(spark, path, schema(**_ENVELOPE), "run_date", {"parquet.dictionary.page.size": BLOCK_BYTES})
 
 
 def run_daily(

@@ -17,8 +17,8 @@ from route_adherence.reporting.recipients import AREA_LEADER, DIRECTORS, GENERAL
 from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize
 
-# How many consecutive envelopes of a run stay together in one task, and so in one file.
-ENVELOPES_PER_BLOCK = 10_000
+# Consecutive envelopes with about this much text stay together in one task.
+BLOCK_BYTES = 64 * 2**20
 
 # Recipients who agree in these columns get the same text.
 _AUDIENCE = ["run_date", "kind", "audience"]
@@ -64,10 +64,11 @@ def address(due: DataFrame, reports: DataFrame) -> DataFrame:
     """
     audience = F.when(F.col("kind") == AREA_LEADER, F.col("area")).otherwise("")
     wanted = due.withColumn("audience", audience).drop("area")
-    served = lookup(wanted, reports.select(*_AUDIENCE), _AUDIENCE, "left_semi")
-    sending_order = [F.array_position(F.lit(list(KINDS)), F.col("kind")), "recipient", "phone"]
-    numbered = OrderedGroups(served, ["run_date"], sending_order).position("seq").total("total", F.lit(1)).rows()
-    block = F.floor(F.col("seq") / ENVELOPES_PER_BLOCK)
+    served = lookup(wanted, reports.select(*_AUDIENCE, F.octet_length("message").alias("bytes")), _AUDIENCE)
+    turn = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    in_turn = OrderedGroups(served, ["run_date"], [turn, "recipient", "phone"])
+    numbered = in_turn.position("seq").total("total", F.lit(1)).running_sum("offset", "bytes").rows()
+    block = F.floor(F.col("offset") / BLOCK_BYTES)
     spread = numbered.repartition(shuffle_partitions(due.sparkSession), "run_date", block)
     return lookup(spread.sortWithinPartitions(*_AUDIENCE), reports, _AUDIENCE).selectExpr(
         "run_date", "int(seq) AS seq", "int(total) AS total", "kind", "recipient", "phone", "array(message) AS messages"

@@ -9,8 +9,8 @@ There may be one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import quote
 
@@ -24,7 +24,8 @@ from route_adherence.sources.readers import local_frame
 from route_adherence.sources.scratch import materialize_measured
 from route_adherence.sources.writers import write_table
 
-Dates = Collection[date | None]
+# Dates leave Spark as ISO text, which unlike its date objects is right for placeholders such as year 1.
+Dates = Collection[date | str | None]
 
 # The folder name that Spark gives to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -32,18 +33,22 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class DatedTable:
-    """The table at ``path``, partitioned by ``date_column``, which is part of ``schema``."""
+    """The table at ``path``, partitioned by ``date_column``, which is part of ``schema``.
+
+    ``write_options`` are passed to the Parquet writer whenever dates are replaced.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str
+    write_options: Mapping[str, object] = field(default_factory=dict)
 
-    def dates(self) -> set[date | None]:
+    def dates(self) -> set[str | None]:
         """The dates that have a folder."""
         prefix, names = f"{self.date_column}=", files.list_names(self.spark, self.path)
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return {None if value == NULL_FOLDER else date.fromisoformat(value) for value in values}
+        return {None if value == NULL_FOLDER else value for value in values}
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates; then the folders of other dates are not even listed."""
@@ -69,11 +74,12 @@ class DatedTable:
         """
         self._publish(self._folders(dates), rows if clustered else self._clustered(rows))
 
-    def dates_in(self, rows: DataFrame) -> set[date | None]:
+    def dates_in(self, rows: DataFrame) -> set[str | None]:
         """The dates that rows meant for this table touch."""
-        return _unwrapped(rows.select(self.date_column).distinct().collect())
+        dates = rows.select(self.date_column).distinct()
+        return _unwrapped(dates.select(F.col(self.date_column).cast("string")).collect())
 
-    def with_dates(self, rows: DataFrame) -> tuple[DataFrame, set[date | None]]:
+    def with_dates(self, rows: DataFrame) -> tuple[DataFrame, set[str | None]]:
         """For rows that are costly to compute: the materialized rows, and ``dates_in`` them."""
         stored, measured = materialize_measured(rows, dates=self._date_set())
         return stored, _unwrapped(measured["dates"])
@@ -107,7 +113,7 @@ class DatedTable:
     def _publish(self, folders: set[str], rows: DataFrame) -> None:
         written = Observation()
         writer = rows.observe(written, self._date_set().alias("dates")).write.partitionBy(self.date_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer.options(**self.write_options, partitionOverwriteMode="dynamic").parquet(self.path, mode="overwrite")
         # A dynamic overwrite skips the dates for which it has no rows, so their old rows would stay.
         emptied = folders - self._folders(_unwrapped(written.get["dates"]))
         for path in (files.child(self.path, folder) for folder in emptied):
@@ -124,7 +130,7 @@ class DatedTable:
 
     def _date_set(self) -> Column:
         # The struct keeps the null date, which collect_set would drop.
-        return F.collect_set(F.struct(self.date_column))
+        return F.collect_set(F.struct(self.date_column)).cast("array<struct<day: string>>")
 
     def _folders(self, dates: Dates) -> set[str]:
         return {f"{self.date_column}={day or NULL_FOLDER}" for day in dates}
@@ -139,5 +145,5 @@ class DatedTable:
         return files.child(self.path, "_applied", quote(change, safe=""))
 
 
-def _unwrapped(dates: list[Row]) -> set[date | None]:
+def _unwrapped(dates: list[Row]) -> set[str | None]:
     return {row[0] for row in dates}

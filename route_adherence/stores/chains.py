@@ -29,7 +29,7 @@ def coverage(eligible: DataFrame, customers: DataFrame) -> DataFrame:
     members = at_known_stores(customers).select("customer_code", "chain_code").dropna().distinct()
     visited, seen = materialize_measured(
         eligible.groupBy("customer_code", month_start()).agg(F.bool_or("is_done").alias("served")),
-        months=F.collect_set("month_start"),
+        months=F.collect_set("month_start").cast("array<string>"),
     )
     reached = (
         visited.join(members, "customer_code")

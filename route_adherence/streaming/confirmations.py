@@ -1,7 +1,8 @@
 """Matching queued messages with the sender's attempts while both arrive, in any order.
 
-An attempt whose message has not arrived yet waits in the table's undated folder. Messages and
-waiting attempts thus change in one commit, and an attempt is dropped as soon as it has been matched.
+An attempt whose message has not arrived yet waits in the table as a row with an ``attempt_ts`` and
+no ``run_date``. Messages and waiting attempts thus change in one commit, and an attempt is dropped
+as soon as it has been matched.
 """
 
 from __future__ import annotations
@@ -14,47 +15,55 @@ from route_adherence.delivery.queue import queued_messages
 from route_adherence.functions.dates import seconds
 from route_adherence.operators.joins import lookup
 from route_adherence.sources.dated_table import DatedTable
-from route_adherence.sources.schemas import CLOCK, DATE, INT, LONG, schema
+from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, INT, LONG, schema
 from route_adherence.sources.scratch import materialize_measured
 from route_adherence.streaming.runner import LiveTable, change_name, start
 
 # A message is confirmed by a successful attempt made at most this long after it was queued.
 DEADLINE_SECONDS = 3 * 60 * 60
 
-# On a message, attempt_ts is its earliest confirmation; on a waiting attempt, the attempt's own time.
-_STATE = schema(envelope_id=LONG, message_no=INT, run_date=DATE, queued_ts=CLOCK, attempt_ts=CLOCK)
-_MESSAGE = [*MESSAGE_KEY, "run_date", "queued_ts"]
+_MESSAGE = {"envelope_id": LONG, "message_no": INT, "run_date": DATE, "queued_ts": CLOCK}
+_STORED = schema(**_MESSAGE, confirmed_ts=CLOCK, overdue=BOOLEAN, attempt_ts=CLOCK)
+_IS_MESSAGE, _IS_ATTEMPT = "run_date IS NOT NULL", "run_date IS NULL"
 
 
 def delivery_confirmations(queue: DataFrame, log: DataFrame, path: str, *, every: str | None = None) -> LiveTable:
     """Keep at ``path`` each queued message with its first confirmation in time; it is ``overdue`` without."""
-    table = DatedTable(queue.sparkSession, path, _STATE, "run_date")
+    table = DatedTable(queue.sparkSession, path, _STORED, "run_date")
     successes = log.where("ok").select(*MESSAGE_KEY, "attempt_ts")
     events = queued_messages(queue).select(*_MESSAGE).unionByName(successes, allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if table.needs(change_name(batch_id)):
-            _merge(table, change_name(batch_id), batch)
+            news, dates = table.with_dates(_matched(batch, table))
+            messages = _confirmed(table.read(dates - {None}), news.where(_IS_MESSAGE))
+            rows = messages.unionByName(news.where(_IS_ATTEMPT), allowMissingColumns=True)
+            table.commit(change_name(batch_id), dates | {None}, rows)
 
     def read() -> DataFrame:
-        messages = table.read().where("run_date IS NOT NULL").withColumnRenamed("attempt_ts", "confirmed_ts")
-        return messages.drop("queued_ts").withColumn("overdue", F.isnull("confirmed_ts"))
+        return table.read().where(_IS_MESSAGE).drop("queued_ts", "attempt_ts")
 
     return LiveTable(start(events, path, apply_batch, every), read)
 
 
-def _merge(table: DatedTable, change: str, batch: DataFrame) -> None:
-    events, ids = materialize_measured(
-        batch.unionByName(table.read([None])).distinct(), least=F.min("envelope_id"), greatest=F.max("envelope_id")
-    )
+def _matched(batch: DataFrame, table: DatedTable) -> DataFrame:
+    """The new messages, the timely attempts with the columns of their message, and the attempts left waiting."""
+    pending = batch.unionByName(table.read([None]).select(*batch.columns)).distinct()
+    events, ids = materialize_measured(pending, least=F.min("envelope_id"), greatest=F.max("envelope_id"))
     # Envelope ids grow with time, so the range lets the scan skip the files of earlier runs.
     stored = table.read().where(F.col("envelope_id").between(ids["least"], ids["greatest"]))
-    messages = stored.unionByName(events).where("run_date IS NOT NULL").select(*_MESSAGE)
-    attempts = events.where("run_date IS NULL").select(*MESSAGE_KEY, "attempt_ts")
+    messages = stored.select(*_MESSAGE).union(events.select(*_MESSAGE)).where(_IS_MESSAGE)
+    attempts = events.where(_IS_ATTEMPT).select(*MESSAGE_KEY, "attempt_ts")
     in_time = seconds(F.col("attempt_ts") - F.col("queued_ts")).between(0, DEADLINE_SECONDS)
-    placed = lookup(attempts, messages, MESSAGE_KEY, "left", stored=True).where(F.isnull("run_date") | in_time)
+    placed = lookup(attempts, messages, MESSAGE_KEY, "left", stored=True).where(in_time | F.expr(_IS_ATTEMPT))
+    return events.where(_IS_MESSAGE).unionByName(placed)
+
 
-    news, dates = table.with_dates(events.where("run_date IS NOT NULL").unionByName(placed))
-    dated = table.read(dates - {None}).unionByName(news.where("run_date IS NOT NULL"))
-    confirmed = dated.groupBy(*_MESSAGE).agg(F.min("attempt_ts").alias("attempt_ts"))
-    table.commit(change, dates | {None}, confirmed.unionByName(news.where("run_date IS NULL")))
+def _confirmed(stored: DataFrame, news: DataFrame) -> DataFrame:
+    return (
+        stored.select(*_MESSAGE, "confirmed_ts")
+        .union(news.select(*_MESSAGE, "attempt_ts"))
+        .groupBy(*_MESSAGE)
+        .agg(F.min("confirmed_ts").alias("confirmed_ts"))
+        .withColumn("overdue", F.isnull("confirmed_ts"))
+    )

@@ -6,7 +6,7 @@ sessions are merged in the stored table instead.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from route_adherence.streaming.runner import LiveTable, change_name, start
 MAX_PAUSE_SECONDS = 2 * 60 * 60
 
 _SESSIONS = schema(collaborator=TEXT, first_ts=CLOCK, last_ts=CLOCK, checkins=LONG, last_date=DATE)
-_DAY = timedelta(days=1)
 
 
 def field_sessions(
@@ -59,13 +58,18 @@ def _spells(checkins: DataFrame) -> DataFrame:
     return _joined(checkins.withColumn("part", slot))
 
 
-def _within_reach(table: DatedTable, dates: set[date]) -> set[date]:
-    """The stored dates holding a session that comes within a day of one of ``dates``."""
-    if not dates:
+def _within_reach(table: DatedTable, dates: set[str]) -> set[str]:
+    """The other stored dates holding a session that comes within a day of one of ``dates``."""
+    days = {_day_number(text) for text in dates}
+    later = [text for text in table.dates() - dates if days and _day_number(text) >= min(days) - 1]
+    if not later:
         return set()
-    later = [day for day in table.dates() - dates if day >= min(dates) - _DAY]
-    starts = table.read(later).groupBy("last_date").agg(F.to_date(F.min("first_ts"))).collect() if later else []
-    return {last for last, first in starts if any(first - _DAY <= day <= last + _DAY for day in dates)}
+    extents = table.read(later).groupBy("last_date").agg(F.to_date(F.min("first_ts"))).collect()
+    return {str(last) for last, first in extents if days & set(range(first.toordinal() - 1, last.toordinal() + 2))}
+
+
+def _day_number(text: str) -> int:
+    return date.fromisoformat(text).toordinal()
 
 
 def _merged(spells: DataFrame) -> DataFrame:

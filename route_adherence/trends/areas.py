@@ -63,6 +63,7 @@ def change_effects(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
     """Each area's part in the change from the month before, in points: by its rate and by its volume."""
     counts = sum_by_area(eligible.select("*", month_start()), area_map, ["month_start"])
     monthly = materialize(counts.where("planned > 0"))
+    # One row per calendar month.
     totals = F.broadcast(monthly.groupBy("month_start").agg(F.sum("planned").alias("month_planned")))
     return (
         monthly.join(totals, "month_start")

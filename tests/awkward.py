@@ -24,7 +24,7 @@ LABELS += ["6 - x-b", "Loja A", "x-B", "-5", "1.5-Loja Nova", "1e3-x", "\t7-x",
 LABELS += ["٣-x", "", None, '8 - "A"; b\r\nc\\' + "ç" * 3000]
 TIMES = "00:00 00:00:00.000001 00:30 02:30 02:33 02:36:00.000001 04:36:00.000001 12:00 23:59:59".split()
 # The clocks of the tests' session zone jump from midnight to one on 8 March.
-DAYS = ["2026-01-31", "2026-02-01", "2026-03-31", "2026-04-01", "2026-06-30", "1969-12-31"]
+DAYS = ["2026-01-31", "2026-02-01", "2026-03-31", "2026-04-01", "2026-06-30", "1969-12-31", "0001-01-02", "9999-12-31"]
 DAYS += [str(day("2026-02-15") + timedelta(days=offset)) for offset in range(23)]
 
 

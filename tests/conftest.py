@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from route_adherence.session import RECOMMENDED
 from tests import awkward, worked_example
-from tests.support import AT_SCALE, configured, write_tables
+from tests.support import AT_SCALE, configured, restoring, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def undo_what_commands_set(spark):
+    with restoring(spark, RECOMMENDED):
+        yield
+
+
 @pytest.fixture
 def at_scale(spark):
     """Makes small tables take the code paths of huge ones: no broadcasts, and hot keys everywhere."""

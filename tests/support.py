@@ -108,9 +108,15 @@ def physical_plan(result):
 
 @contextmanager
 def configured(spark, properties):
-    before = {name: spark.conf.get(name, None) for name in properties}
-    for name, value in properties.items():
-        spark.conf.set(name, value)
+    with restoring(spark, properties):
+        for name, value in properties.items():
+            spark.conf.set(name, value)
+        yield
+
+
+@contextmanager
+def restoring(spark, names):
+    before = {name: spark.conf.get(name, None) for name in names}
     try:
         yield
     finally:

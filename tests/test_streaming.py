@@ -157,8 +157,23 @@ def test_attempts_may_arrive_before_their_envelope(harness):
     )
 
 
-def test_a_stream_from_the_command_line(spark, harness, example_dir):
-    harness.arrive("visits", [visit()])
-    places = ["--data", example_dir, "--feeds", str(harness.folder), "--target", harness.path]
-    assert main(["stream", "areas", *places]) == 0
-    assert bag(spark.read.parquet(harness.path)) == bag([("Trad", 1, 1, 100, day("2026-01-17"))])
+@pytest.mark.parametrize(
+    ("job", "column", "values"),
+    [
+        ("areas", "area", ["Trad"]),
+        ("collaborators", "planned", [4]),
+        ("alerts", "missed", [3, 3, 3]),
+        ("dedup", "checkin_type", ["Manual", None]),
+        ("sessions", "checkins", [1]),
+        ("corrections", "supervisor", ["Ana", "Ana", "Bruno", "Caio", "Dora"]),
+        ("confirmations", "overdue", [True]),
+    ],
+)
+def test_streams_from_the_command_line(spark, harness, example_dir, job, column, values):
+    harness.arrive("visits", [visit(), *[visit(checkin=None)] * 3])
+    harness.arrive("visit_changes", [change(1, "D", 8)])
+    # A made-up envelope.
+    harness.arrive("send_queue", [(1, JANUARY, clock("2026-01-01 06:00"), "diretoria", "Iara", "+1", ["a"])])
+    harness.arrive("delivery_log", [])
+    assert main(["stream", job, "--data", example_dir, "--feeds", str(harness.folder), "--target", harness.path]) == 0
+    assert bag(spark.read.parquet(harness.path).select(column)) == bag(zip(values))
