@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def month_start(day: Column | str = "visit_date") -> Column:
     """The first day of the calendar month, named ``month_start``."""
@@ -41,7 +43,7 @@ def has_clock_time(ts: str = "visit_ts") -> Column:
 
 def since_epoch(ts: Column) -> Column:
     """The clock time as an interval since 1970; unlike a timestamp it can be negated for sorting."""
-    return ts - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return ts - F.expr(_EPOCH)
 
 
 def seconds(interval: Column) -> Column:
@@ -49,6 +51,17 @@ def seconds(interval: Column) -> Column:
     return interval.cast("decimal(18,6)")
 
 
+def instant_at(clock: Column, zone: str) -> Column:
+    """The instant at which the clocks of a zone show this time."""
+    return F.timestamp_seconds(seconds(since_epoch(F.convert_timezone(F.lit(zone), F.lit("UTC"), clock))))
+
+
+def clock_at(instant: Column, zone: str) -> Column:
+    """The time that the clocks of a zone show at this instant."""
+    in_utc = F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def in_month_before(value: str, key: str) -> Column:
     """The value on the key's row of the calendar month just before, or null if it has no such row."""
     months = Window.partitionBy(key).orderBy("month_start")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from route_adherence.dataset import Dataset
-from route_adherence.functions.dates import month_start, seconds, since_epoch
+from route_adherence.functions.dates import instant_at, month_start
 from route_adherence.functions.measures import COUNTS, band, pct, sums, with_pct
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.eligibility import of_named_collaborators
@@ -92,7 +92,7 @@ def _grouped(rows: DataFrame, keys: Sequence[str], length: timedelta, close_afte
     if close_after is None:
         return rows.groupBy(*keys)
     # A watermark needs an instant, so the clock time is read as if it were UTC.
-    began = F.timestamp_seconds(seconds(since_epoch(F.col(keys[-1]).cast("timestamp_ntz"))))
+    began = instant_at(F.col(keys[-1]).cast("timestamp_ntz"), "UTC")
     watermarked = rows.withColumn("began", began).withWatermark("began", _interval(length + close_after))
     return watermarked.groupBy(*keys, "began")
 

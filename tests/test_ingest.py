@@ -1,6 +1,7 @@
 """Sources, stored tables and the jobs that fill them."""
 
 import uuid
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,7 @@ from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.readers import SourceError
 from route_adherence.sources.schemas import SCHEMAS, SOURCE_TABLES, VISIT_CONTENT
 from route_adherence.sources.writers import write_table
-from tests.support import Visit, bag, change, configured, dataset, day, visit, write_tables
+from tests.support import Visit, bag, change, clock, configured, dataset, day, visit, write_tables
 from tests.worked_example import TABLES
 
 # Text made up to trip a careless transfer.
@@ -69,6 +70,17 @@ def test_an_extract_is_exact_and_replaces_the_last(spark, database, tmp_path, sp
     assert bag(extract.extract_table(spark, database, table="v", **options)) == bag(FRAGILE_VISITS)
 
 
+def test_clock_times_survive_a_jvm_in_another_zone(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Fortaleza"))
+    try:
+        for text in ("2026-01-17 23:30:00.25", "0001-01-02 00:00:00"):
+            assert database.read(spark, query=f"SELECT TIMESTAMP('{text}') AS t FROM v").first()[0] == clock(text)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_an_extract_names_the_column_that_the_database_lacks(spark, database, tmp_path, monkeypatch, caplog):
     monkeypatch.setenv("ROUTE_ADHERENCE_DB_URL", database.url)
     assert main(["extract", "visits", "--table", "v", "--target", f"{tmp_path}/v"]) == 2
@@ -191,6 +203,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in stored
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scope():

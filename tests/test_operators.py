@@ -66,6 +66,23 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, at_scale):
         assert largest_task(OrderedGroups(rows, ["hot"], ["id"]).position("p").rows()) < 500
 
 
+def test_salts_and_slices_survive_the_loss_of_all_shuffle_output(spark, at_scale):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def fetch_despite_losses(rows):
+        """Fetches task by task, so that each task reads the output of a repeated shuffle."""
+        for row in rows.toLocalIterator():
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            yield row
+
+    rows = spark.range(200).selectExpr("id < 150 AS hot", "id")
+    with configured(spark, UNMERGED):
+        joined = lookup(rows.repartition(3), frame(spark, [(True,), (False,)], "hot boolean"), "hot", stored=True)
+        assert bag(fetch_despite_losses(joined)) == bag(rows)
+        numbered = OrderedGroups(rows, [], ["id"]).position("p").rows()
+        assert bag(fetch_despite_losses(numbered)) == bag(rows.selectExpr("*", "id + 1"))
+
+
 def test_top_per_group_limits_before_the_shuffle(spark):
     rows = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS g", "id")
     top = top_per_group(rows, ["g"], [F.desc("id")], 2)

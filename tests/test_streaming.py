@@ -22,7 +22,9 @@ class Harness:
 
     def arrive(self, table, *batches):
         for rows in batches:
-            write_rows(self.folder / table / f"{next(self._numbers)}.parquet", table, rows)
+            upload = self.folder / table / "_upload"
+            write_rows(upload, table, rows)
+            upload.rename(upload.with_name(f"{next(self._numbers)}.parquet"))
 
     def feed(self, table):
         (self.folder / table).mkdir(exist_ok=True)
@@ -54,6 +56,17 @@ def test_area_adherence(spark, harness):
     assert run() == bag([("Sul", day("2026-01-17"), 2, 4, 50), ("Não Identificada", day("2026-01-17"), 1, 0, None)])
 
 
+def test_a_stream_with_an_interval_keeps_running(harness):
+    live = dedup.unique_visits(harness.feed("visits"), harness.path, every="200 milliseconds")
+    try:
+        for number in (1, 2):
+            harness.arrive("visits", [visit(number)])
+            live.query.processAllAvailable()
+            assert live.query.isActive and live.read().count() == number
+    finally:
+        live.query.stop()
+
+
 def test_collaborator_months(spark, harness):
     def run():
         return bag(figures.collaborator_months(harness.feed("visits"), dataset(spark), harness.path).finish())
