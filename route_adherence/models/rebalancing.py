@@ -2,7 +2,7 @@
 
 A store's load is its planned visits in the area, and it belongs to whoever was sent there most.
 People above the area's mean offer their largest stores that fit into their surplus. The offers are
-laid end to end, and so are the shortfalls of the people below the mean; each offer goes to the
+laid end to end, and so are the shortfalls of the active people below the mean; each offer goes to the
 shortfall beside its middle. That takes only running sums, so even a huge area is spread over tasks.
 
 No workload ends above the area's old maximum or below its old minimum, and their variance cannot rise.
@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import sums
+from route_adherence.models.recency import ACTIVE_DAYS, days_ago
 from route_adherence.operators.areas import with_area
 from route_adherence.operators.joins import lookup, weighted_sums
 from route_adherence.operators.ordering import OrderedGroups
 from route_adherence.sources.scratch import materialize
 from route_adherence.stores.routes import stops
 
-# Only people who were at one of their stores within this many days of the area's last visit get more.
-ACTIVE_DAYS = 14
-
 _PERSON = ["area", "collaborator"]
 _STORE = ["area", "customer_code"]
 
@@ -31,9 +29,10 @@ def rebalance(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
     """Every store of every area with its load, its ``collaborator`` now and its ``new_collaborator``."""
     stores = materialize(current_routes(eligible, area_map))
     loads = stores.groupBy(*_PERSON).agg(F.sum("planned").alias("load"), F.max("last_date").alias("last_date"))
-    areas = loads.groupBy("area").agg(F.avg("load").alias("mean"), F.max("last_date").alias("today"))
+    areas = loads.groupBy("area").agg(F.avg("load").alias("mean"))
     people = materialize(lookup(loads, areas, "area"))
-    moves = _offers(stores, people).join(_shortfalls(people), ["area", "stretch"])
+    active = people.where(days_ago("last_date", eligible) <= ACTIVE_DAYS)
+    moves = _offers(stores, people).join(_shortfalls(active), ["area", "stretch"])
     # A store of twice the shortfall or more would leave its taker no nearer to the mean.
     moves = moves.where("middle >= end - shortfall AND middle < end AND planned < 2 * shortfall")
     return stores.join(moves.select(*_STORE, "taker"), _STORE, "left").selectExpr(
@@ -69,8 +68,7 @@ def _offers(stores: DataFrame, people: DataFrame) -> DataFrame:
 
 def _shortfalls(people: DataFrame) -> DataFrame:
     """The takers with the ``end`` of their shortfall in the line, once per mean-sized ``stretch`` it touches."""
-    active = people.where(f"datediff(today, last_date) <= {ACTIVE_DAYS}")
-    takers = active.selectExpr("area", "mean", "collaborator AS taker", "floor(mean - load) AS shortfall")
+    takers = people.selectExpr("area", "mean", "collaborator AS taker", "floor(mean - load) AS shortfall")
     line = OrderedGroups(takers.where("shortfall > 0"), ["area"], [-F.col("shortfall"), "taker"])
     stretches = "explode(sequence(floor((end - shortfall) / mean), floor(end / mean))) AS stretch"
     return line.running_sum("end", "shortfall").rows().selectExpr("* EXCEPT (mean)", stretches)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import sums
+from route_adherence.models.recency import ACTIVE_DAYS, days_ago
 from route_adherence.operators.joins import lookup
 from route_adherence.operators.ordering import first_per_group, top_per_group
 from route_adherence.sources.scratch import materialize
@@ -24,9 +25,6 @@ from route_adherence.stores.routes import REGULAR_DAYS, stops
 # A day at a store counts half after this many days.
 HALF_LIFE_DAYS = 28
 
-# Only people with a visit within this many days of the last one in the data are recommended.
-ACTIVE_DAYS = 14
-
 # A store known to more people than this is crowded. It affects the work, never the result.
 CROWD = 32
 
@@ -37,7 +35,7 @@ _PAIR = ["route", "stand_in"]
 
 
 def recommend(eligible: DataFrame, count: int = 3, crowd: int = CROWD) -> DataFrame:
-    """For everyone with regular stops, the ``count`` colleagues who know those stops best, if any do."""
+    """For everyone with regular stops, the ``count`` active colleagues who know those stops best, if any do."""
     routes, knowledge = learn(eligible)
     visitors = knowledge.groupBy("customer_code").agg(F.count("*").alias("visitors"))
     known = materialize(lookup(routes, visitors, "customer_code", stored=True))
@@ -57,9 +55,8 @@ def recommend(eligible: DataFrame, count: int = 3, crowd: int = CROWD) -> DataFr
 
 def learn(eligible: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The regular stops of each ``route``, and each active ``stand_in``'s familiarity in ``points`` per store."""
-    (today,) = eligible.agg(F.max("visit_date").cast("string")).first()
     days = stops(eligible).groupBy("collaborator", "customer_code", "visit_date").agg(F.max("done").alias("done"))
-    age = F.datediff(F.lit(today).cast("date"), "visit_date")
+    age = days_ago("visit_date", eligible)
     experience = F.sum(F.col("done") * F.pow(0.5, age / HALF_LIFE_DAYS))
     ties = materialize(
         days.groupBy("collaborator", "customer_code").agg(

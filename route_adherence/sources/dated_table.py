@@ -66,6 +66,10 @@ class DatedTable:
         """Replace the whole table."""
         write_table(self._clustered(rows), self.path, partition_by=self.date_column)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. Alone among the ways to write, this is not safe to repeat."""
+        self._clustered(rows).write.parquet(self.path, mode="append", partitionBy=self.date_column)
+
     def replace(self, dates: Dates, rows: DataFrame, *, clustered: bool = False) -> None:
         """Make ``rows`` the content of ``dates`` and leave other dates alone; repeating it is harmless.
 

@@ -50,7 +50,7 @@ def _matched(batch: DataFrame, table: DatedTable) -> DataFrame:
     """The new messages, the timely attempts with the columns of their message, and the attempts left waiting."""
     pending = batch.unionByName(table.read([None]).select(*batch.columns)).distinct()
     events, ids = materialize_measured(pending, least=F.min("envelope_id"), greatest=F.max("envelope_id"))
-    # Envelope ids grow with time, so the range lets the scan skip the files of earlier runs.
+    # Where envelope ids grow with time, the range lets the scan skip the files of earlier runs.
     stored = table.read().where(F.col("envelope_id").between(ids["least"], ids["greatest"]))
     messages = stored.select(*_MESSAGE).union(events.select(*_MESSAGE)).where(_IS_MESSAGE)
     attempts = events.where(_IS_ATTEMPT).select(*MESSAGE_KEY, "attempt_ts")

@@ -55,7 +55,7 @@ def corrected_adherence(changes: DataFrame, data: Dataset, path: str, *, every:
 def _entries(changes: DataFrame, ledger: DataFrame, data: Dataset) -> DataFrame:
     """The entries for those changes that are newer than any the ledger has for their visit."""
     offered, ids = materialize_measured(deciding_changes(changes), least=F.min("visit_id"), greatest=F.max("visit_id"))
-    # Ids grow with time and corrections are mostly recent, so the range lets the scan skip old files.
+    # Where ids grow with time and corrections are recent, the range lets the scan skip old files.
     nearby = ledger.where(F.col("visit_id").between(ids["least"], ids["greatest"]))
     balances = materialize(
         lookup(nearby, offered.selectExpr("visit_id", "change_id AS offered_id"), "visit_id", stored=True)

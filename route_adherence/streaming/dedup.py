@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.operators.joins import lookup
-from route_adherence.sources.dated_table import DatedTable
+from route_adherence.sizing import fits_broadcast
+from route_adherence.sources.dated_table import DatedTable, Dates
 from route_adherence.sources.schemas import DATE, LONG, VISIT_CONTENT, schema
+from route_adherence.sources.scratch import materialize
 from route_adherence.streaming.runner import LiveTable, start
 
+# Every batch adds files to the days it touches. This often, those days are merged into few files.
+COMPACT_EVERY_BATCHES = 100
+
+_LANDED = schema(**VISIT_CONTENT, visit_date=DATE, batch=LONG)
+
 
 def unique_visits(visits: DataFrame, path: str, *, every: str | None = None) -> LiveTable:
     """Append to ``path`` the visits that differ from all landed ones in more than ``synced_ts``.
@@ -17,19 +26,34 @@ def unique_visits(visits: DataFrame, path: str, *, every: str | None = None) ->
     Rows without an id cannot be recognised as copies and are all kept. Copies share their visit
     date, so a batch is compared only with the stored days that it has rows for.
     """
-    table = DatedTable(visits.sparkSession, path, schema(**VISIT_CONTENT, visit_date=DATE, batch=LONG), "visit_date")
+    table = DatedTable(visits.sparkSession, path, _LANDED, "visit_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.selectExpr(*VISIT_CONTENT, "date(visit_ts) AS visit_date", f"{batch_id}L AS batch")
-        identified = arrived.where("visit_id IS NOT NULL")
-        ids, dates = table.with_dates(identified.select("visit_id", "visit_date").distinct())
-        # A repeated batch ignores what its first attempt wrote, and then writes over it.
-        landed = table.read(dates).where(F.col("batch") < batch_id)
-        namesakes = lookup(landed, ids.select("visit_id"), "visit_id", "left_semi", stored=True)
-        versions = identified.unionByName(namesakes).groupBy(*VISIT_CONTENT, "visit_date")
-        unseen = versions.agg(F.min("batch").alias("batch")).where(F.col("batch") == batch_id)
-        rows = unseen.unionByName(arrived.where("visit_id IS NULL"))
-        writer = rows.hint("rebalance", "visit_date").write.partitionBy("visit_date", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        dates = table.dates_in(arrived)
+        _tidy(table, dates, batch_id)
+        table.append(_unseen(arrived, table.read(dates), batch_id))
 
     return LiveTable(start(visits, path, apply_batch, every), lambda: table.read().select(*VISIT_CONTENT))
+
+
+def _tidy(table: DatedTable, dates: Dates, batch_id: int) -> None:
+    """Rewrite the days if an earlier attempt at this batch left rows in them, or if compaction is due."""
+    table.recover()
+    stored, is_earlier = table.read(dates), F.col("batch") < batch_id
+    if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0 or not stored.where(~is_earlier).isEmpty():
+        table.commit(f"tidy-{uuid.uuid4().hex}", dates, stored.where(is_earlier))
+
+
+def _unseen(arrived: DataFrame, landed: DataFrame, batch_id: int) -> DataFrame:
+    """The arrived rows that are no copies. Only those whose id recurs are compared in full."""
+    ids = arrived.select("visit_id").distinct()
+    if fits_broadcast(ids):
+        # A small batch need not shuffle the ids of all the days that it touches.
+        landed = landed.join(F.broadcast(ids), "visit_id", "left_semi")
+    both = arrived.unionByName(landed).where("visit_id IS NOT NULL")
+    uses = both.groupBy("visit_id").agg(F.count("*").alias("rows"), F.max("batch").alias("batch"))
+    recurring = materialize(uses.where(f"rows > 1 AND batch = {batch_id}").select("visit_id"))
+    versions = lookup(both, recurring, "visit_id", "left_semi", stored=True).groupBy(*VISIT_CONTENT, "visit_date")
+    first_seen = versions.agg(F.min("batch").alias("batch")).where(F.col("batch") == batch_id)
+    return lookup(arrived, recurring, "visit_id", "left_anti", stored=True).unionByName(first_seen)

@@ -33,12 +33,13 @@ def area_adherence(visits: DataFrame, data: Dataset, path: str, *, every: str |
     The areas are joined batch by batch, where a hot supervisor can be detected and split.
     """
     table = DatedTable(data.spark, path, _AREA_DAYS, "visit_date")
+    counted = data.eligible_among(visits).select("supervisor", "visit_date", *COUNTS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = sum_by_area(data.eligible_among(batch), data.area_map, ["visit_date"])
+        deltas = sum_by_area(batch, data.area_map, ["visit_date"])
         accumulate(table, change_name(batch_id), deltas, ["area", "visit_date"], with_pct)
 
-    return LiveTable(start(visits, path, apply_batch, every), table.read)
+    return LiveTable(start(counted, path, apply_batch, every), table.read)
 
 
 def collaborator_months(

@@ -39,6 +39,8 @@ def start(
     With ``every``, such as '5 minutes', the stream runs until it is stopped; without, it ends once
     it has caught up. Its checkpoint lies inside the table's folder, because batch numbers mean
     something only to the table that they were applied to.
+
+    Spark prunes no columns and pushes no filters out of ``apply_batch``, so narrow the stream first.
     """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:

@@ -32,14 +32,14 @@ def field_sessions(
     """Keep each collaborator's sessions at ``path``, stored by the date on which they end."""
     table = DatedTable(visits.sparkSession, path, _SESSIONS, "last_date")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(checkins: DataFrame, batch_id: int) -> None:
         if table.needs(change_name(batch_id)):
-            checkins = _checkins(batch, rules)
             dates = table.dates_in(checkins)
             dates |= _within_reach(table, dates)
             table.commit(change_name(batch_id), dates, _merged(table.read(dates).unionByName(_spells(checkins))))
 
-    return LiveTable(start(visits, path, apply_batch, every), lambda: table.read().drop("last_date"))
+    query = start(_checkins(visits, rules), path, apply_batch, every)
+    return LiveTable(query, lambda: table.read().drop("last_date"))
 
 
 def _checkins(visits: DataFrame, rules: Rules) -> DataFrame:

@@ -103,6 +103,13 @@ def test_stand_ins_are_the_best_of_all_pairs_whichever_stores_count_as_crowded(s
     assert expected and bag(stand_ins.recommend(eligible, crowd=crowd)) == bag(expected)
 
 
+def test_a_wrong_clock_does_not_make_everyone_look_gone(spark):
+    route = [visit(at=f"2026-01-{number}") for number in range(10, 14)] * 50
+    others = [visit(at="2026-01-12", who="Lia"), visit(at="2025-11-12", who="Gone"), visit(at="2099-01-01", store="2")]
+    found = stand_ins.recommend(dataset(spark, visits=route + others).eligible)
+    assert bag(found.select("collaborator", "stand_in")) == bag([("Bia", "Lia")])
+
+
 def test_recommended_stand_ins_do_turn_up_on_the_route_later(spark, sample_dir):
     past = Dataset(spark, sample_dir).eligible.where(F.col("visit_date") < "2026-02-01")
     held_out = f"{AT_STORES} AND visit_date >= '2026-02-01'"

@@ -112,6 +112,13 @@ def test_copies_are_dropped_however_far_apart(harness):
     assert run() == bag(row[:7] for row in [visit(), visit(3), visit(who="bia"), undated, *[anonymous] * 3])
 
 
+def test_the_landed_files_of_a_day_are_compacted(harness, monkeypatch):
+    monkeypatch.setattr(dedup, "COMPACT_EVERY_BATCHES", 4)
+    harness.arrive("visits", *[[visit(number)] for number in range(4)])
+    landed = dedup.unique_visits(harness.feed("visits"), harness.path).finish()
+    assert (landed.count(), len(landed.inputFiles())) == (4, 2)
+
+
 def test_a_late_checkin_joins_two_sessions_even_one_of_several_days(harness):
     def run():
         return bag(sessions.field_sessions(harness.feed("visits"), harness.path).finish())
