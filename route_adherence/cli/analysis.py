@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from route_adherence.catalog import named_queries
-from route_adherence.cli.arguments import Commands
+from route_adherence.cli.arguments import Commands, pair
 from route_adherence.dataset import Dataset
 from route_adherence.reporting.ranges import GRAINS, adherence_between
 
@@ -17,11 +17,13 @@ def register(commands: Commands) -> None:
     """Add this module's commands."""
     query = commands.add("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--option", type=pair, action="append", default=[], help="such as area=Trad or chains=false")
 
     adherence = commands.add("adherence", _adherence)
     adherence.add_argument("--start", type=date.fromisoformat, required=True)
     adherence.add_argument("--end", type=date.fromisoformat, required=True, help="the first day left out")
     adherence.add_argument("--by", choices=list(GRAINS), default="area")
+    adherence.add_argument("--only", type=pair, action="append", default=[], help="such as area=Trad")
 
     for parser in (query, adherence):
         parser.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -30,12 +32,29 @@ def register(commands: Commands) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
-    _emit(named_queries()[args.name](spark, args.data), args)
+    query = named_queries()[args.name]
+    defaults = query.__kwdefaults__ or {}
+    try:
+        options = {name: _parsed_like(defaults[name], text) for name, text in args.option}
+    except (KeyError, ValueError) as error:
+        args.reject(f"bad option ({error}); {args.name} takes: {', '.join(defaults) or 'none'}")
+    _emit(query(spark, args.data, **options), args)
 
 
 def _adherence(spark: SparkSession, args: Namespace) -> None:
     """Measure adherence over any range of days."""
-    _emit(adherence_between(Dataset(spark, args.data), args.start, args.end, args.by), args)
+    result = adherence_between(Dataset(spark, args.data), args.start, args.end, args.by)
+    for key, value in args.only:
+        if key not in GRAINS[args.by]:
+            args.reject(f"adherence by {args.by} has no key {key}")
+        result = result.where(result[key] == value)
+    _emit(result, args)
+
+
+def _parsed_like(default: object, text: str) -> object:
+    if isinstance(default, bool):
+        return {"true": True, "false": False}[text]
+    return date.fromisoformat(text) if isinstance(default, date) else text
 
 
 def _emit(result: DataFrame, args: Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from route_adherence.dataset import Dataset
 from route_adherence.functions.dates import instant_at, month_start
-from route_adherence.functions.measures import COUNTS, band, pct, sums, with_pct
+from route_adherence.functions.measures import COUNTS, band, pct, sums
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.eligibility import of_named_collaborators
 from route_adherence.operators.merges import accumulate, upsert
@@ -37,7 +37,7 @@ def area_adherence(visits: DataFrame, data: Dataset, path: str, *, every: str |
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         deltas = sum_by_area(batch, data.area_map, ["visit_date"])
-        accumulate(table, change_name(batch_id), deltas, ["area", "visit_date"], with_pct)
+        accumulate(table, change_name(batch_id), deltas, ["area", "visit_date"], _with_pct)
 
     return LiveTable(start(counted, path, apply_batch, every), table.read)
 
@@ -88,6 +88,10 @@ def missed_visit_alerts(
     return LiveTable(start(dated, path, apply_batch, every), lambda: table.read().drop("window_date"))
 
 
+def _with_pct(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("pct", pct())
+
+
 def _grouped(rows: DataFrame, keys: Sequence[str], length: timedelta, close_after: timedelta | None) -> GroupedData:
     """Group a stream by keys, the last of which is the start of a period of the given length."""
     if close_after is None:

@@ -41,7 +41,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(autouse=True)
 def undo_what_commands_set(spark):
-    with restoring(spark, RECOMMENDED):
+    with restoring(spark, [*RECOMMENDED, "spark.route_adherence.table.visits"]):
         yield
 
 

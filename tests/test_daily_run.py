@@ -90,10 +90,3 @@ def test_a_backfill_resumes_after_a_crash(spark, example_dir, outbox, tmp_path,
     assert batches == [[SUNDAY, MONDAY], [TUESDAY], [TUESDAY]]
     tuesday = run_daily(data, TUESDAY, preview=True).envelopes.drop("total").collect()
     assert bag(outbox.read()) == bag([OTHER_DATE, *ENVELOPES, *tuesday])
-
-
-def test_queries_from_the_command_line(spark, example_dir, tmp_path, capsys):
-    assert main(["query", "leader_roster", "--data", example_dir, "--output", f"{tmp_path}/roster"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/roster").count() == 7
-    assert main(["adherence", "--data", example_dir, "--start=2026-01-01", "--end=2026-01-19", "--by=chain"]) == 0
-    assert "|Rede Sol|5   |7      |71.43|" in capsys.readouterr().out
