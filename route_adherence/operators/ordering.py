@@ -25,11 +25,18 @@ class OrderedGroups:
     and ``rows`` gives the result.
 
     The frame is materialized for the check, unless ``no_larger_than`` offers one that is cheap to
-    scan and has at least as many rows in every group.
+    scan and has at least as many rows in every group. ``distinct`` drops repeated rows first, within
+    the window's own shuffle unless a group is hot.
     """
 
     def __init__(
-        self, frame: DataFrame, group: Sequence[str], order: Order, *, no_larger_than: DataFrame | None = None
+        self,
+        frame: DataFrame,
+        group: Sequence[str],
+        order: Order,
+        *,
+        no_larger_than: DataFrame | None = None,
+        distinct: bool = False,
     ) -> None:
         spark = frame.sparkSession
         if no_larger_than is None:
@@ -37,6 +44,8 @@ class OrderedGroups:
             self._sliced = count > task_share(spark, count) and _has_hot_group(frame, group)
         else:
             self._sliced = _has_hot_group(no_larger_than, group)
+        if distinct:
+            frame = (frame if self._sliced or not group else frame.repartition(*group)).distinct()
         if self._sliced:
             # Range bounds are sampled anew for each job, so the slices are fixed by storing them.
             ranges = frame.repartitionByRange(shuffle_partitions(spark) * PIECES_PER_TASK, *group, *order)

@@ -14,8 +14,8 @@ def rapid_checkins(classified: DataFrame, max_seconds: int = 180) -> DataFrame:
     """The days on which someone checked in at another store within ``max_seconds`` of the last one."""
     day, checkin = ["collaborator", "visit_date"], ["visit_ts", "store_label"]
     timed = of_named_collaborators(classified.where(F.col("is_done") & has_clock_time()))
-    checkins = timed.where("store_label IS NOT NULL").select(*day, *checkin).distinct()
-    in_order = OrderedGroups(checkins, day, checkin, no_larger_than=timed).previous("last", *checkin)
+    checkins = timed.where("store_label IS NOT NULL").select(*day, *checkin)
+    in_order = OrderedGroups(checkins, day, checkin, no_larger_than=timed, distinct=True).previous("last", *checkin)
     is_soon = seconds(F.col("visit_ts") - F.col("last.visit_ts")) <= max_seconds
     is_elsewhere = F.col("store_label") != F.col("last.store_label")
     return (

@@ -20,38 +20,60 @@ from route_adherence.sources import files
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import DATE, LONG, PERCENT, TEXT, schema
 from route_adherence.sources.scratch import materialize, materialize_measured
+from route_adherence.sources.writers import write_table
 from route_adherence.streaming.runner import LiveTable, change_name, start
 
 _KEYS = {"supervisor": TEXT, "month_start": DATE}
 _COUNTS = {"visit_count": LONG, "done": LONG, "planned": LONG}
-_LEDGER = schema(visit_id=LONG, change_id=LONG, **_KEYS, **_COUNTS, batch=LONG)
+_ENTRY = schema(visit_id=LONG, change_id=LONG, **_KEYS, **_COUNTS)
 
-# The batch number of the uncorrected visits; the stream's own start at 0.
-_OPENING = -1
+# The ledger page, and the change to the figures, that hold the uncorrected visits.
+_OPENING = "opening"
+
+# Each batch writes a page. This often they are summed up, so that no batch has to open more of them.
+CARRY_EVERY_BATCHES = 100
 
 
 def corrected_adherence(changes: DataFrame, data: Dataset, path: str, *, every: str | None = None) -> LiveTable:
     """Keep at ``path`` the figures of ``data``'s visits as corrected by the stream of ``changes``."""
     table = DatedTable(data.spark, path, schema(**_KEYS, **_COUNTS, pct=PERCENT), "month_start")
-    ledger = files.child(path, "_ledger", "entries")
 
-    def read_ledger() -> DataFrame:
-        return data.spark.read.schema(_LEDGER).parquet(ledger)
+    def read(*pages: str) -> DataFrame:
+        return data.spark.read.schema(_ENTRY).parquet(*[files.child(path, "_ledger", page) for page in pages])
 
-    def post(entries: DataFrame, batch_id: int) -> None:
-        entries.write.parquet(files.child(ledger, f"batch={batch_id}"), mode="overwrite")
-        deltas = read_ledger().where(F.col("batch") == batch_id).groupBy(*_KEYS).agg(*sums(*_COUNTS))
-        accumulate(table, change_name(batch_id), deltas, list(_KEYS), _figures)
+    def write(page: str, entries: DataFrame) -> None:
+        write_table(entries, files.child(path, "_ledger", page))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.needs(change_name(batch_id)):
-            post(_entries(batch, read_ledger().where(F.col("batch") < batch_id), data), batch_id)
+    def post(page: str, entries: DataFrame) -> None:
+        write(page, entries)
+        accumulate(table, page, read(page).groupBy(*_KEYS).agg(*sums(*_COUNTS)), list(_KEYS), _figures)
 
-    if table.needs(change_name(_OPENING)):
-        post(_contributions(data.eligible.selectExpr("*", "bigint(NULL) AS change_id")), _OPENING)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if not table.needs(change_name(batch_id)):
+            return
+        if batch_id and batch_id % CARRY_EVERY_BATCHES == 0:
+            (carried,) = _pages_before(batch_id)
+            write(carried, _summed(read(*_pages_before(batch_id - 1), change_name(batch_id - 1))))
+        post(change_name(batch_id), _entries(batch, read(_OPENING, *_pages_before(batch_id)), data))
+
+    if table.needs(_OPENING):
+        post(_OPENING, _contributions(data.eligible.selectExpr("*", "bigint(NULL) AS change_id")))
     return LiveTable(start(changes, path, apply_batch, every), lambda: table.read().drop("visit_count"))
 
 
+def _pages_before(batch_id: int) -> list[str]:
+    """The pages that together hold the entries of all earlier batches."""
+    last_carry = batch_id - batch_id % CARRY_EVERY_BATCHES
+    carried = [f"carried-to-{last_carry}"] if last_carry else []
+    return carried + [change_name(earlier) for earlier in range(last_carry, batch_id)]
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    """The same balances in fewer entries, ordered so that a range of ids lies in few files."""
+    balances = entries.groupBy("visit_id", *_KEYS).agg(F.max("change_id").alias("change_id"), *sums(*_COUNTS))
+    return balances.orderBy("visit_id")
+
+
 def _entries(changes: DataFrame, ledger: DataFrame, data: Dataset) -> DataFrame:
     """The entries for those changes that are newer than any the ledger has for their visit."""
     offered, ids = materialize_measured(deciding_changes(changes), least=F.min("visit_id"), greatest=F.max("visit_id"))

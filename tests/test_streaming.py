@@ -137,7 +137,9 @@ def test_a_late_checkin_joins_two_sessions_even_one_of_several_days(harness):
     )
 
 
-def test_corrections_take_back_what_a_visit_counted(spark, harness):
+@pytest.mark.parametrize("carry_every", [corrections.CARRY_EVERY_BATCHES, 1])
+def test_corrections_take_back_what_a_visit_counted(spark, harness, monkeypatch, carry_every):
+    monkeypatch.setattr(corrections, "CARRY_EVERY_BATCHES", carry_every)
     data = dataset(spark, visits=[visit(1), visit(1, boss="Caio"), visit(2, checkin=None), visit(3), visit(None)])
 
     def run():
@@ -151,6 +153,9 @@ def test_corrections_take_back_what_a_visit_counted(spark, harness):
     revived, off_route = change(8, "U", 3, checkin="GPS"), change(9, "I", 4, flag="Sim")
     harness.arrive("visit_changes", [outdated, repeated, revived, off_route])
     assert run() == bag([("Ana", JANUARY, 1, 1, 100), ("Ana", FEBRUARY, 1, 1, 100)])
+    harness.forget_last_commit()
+    harness.arrive("visit_changes", [outdated, change(10, "D", 1), change(11, "U", 3)])
+    assert run() == bag([("Ana", JANUARY, 2, 1, 200)])
 
 
 def test_attempts_may_arrive_before_their_envelope(harness):
