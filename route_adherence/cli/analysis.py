@@ -54,6 +54,8 @@ def _adherence(spark: SparkSession, args: Namespace) -> None:
 def _parsed_like(default: object, text: str) -> object:
     if isinstance(default, bool):
         return {"true": True, "false": False}[text]
+    if isinstance(default, int):
+        return int(text)
     return date.fromisoformat(text) if isinstance(default, date) else text
 
 

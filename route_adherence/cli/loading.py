@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,14 @@ def register(commands: Commands) -> None:
 
     land = commands.add("land", _land)
     land.add_argument("--quarantine", required=True)
+    land.add_argument("--since", type=date.fromisoformat, help="replace only the days from this one on")
 
     merge = commands.add("merge-changes", _merge_changes)
     merge.add_argument("--create", action="store_true", help="first store the uncorrected visits as the target")
 
     refresh = commands.add("refresh-counts", _refresh_counts)
-    refresh.add_argument("--load", help="take all visits as one load of this name, instead of one load per month")
+    refresh.add_argument("--load", help="take all visits as one load of this name, instead of loads by arrival")
+    refresh.add_argument("--today", type=date.fromisoformat, default=date.today(), help="rows synced from then on wait")
 
     for parser in (pull, export, commands.add("snapshot", _snapshot), land, merge, refresh):
         parser.add_argument("--target", required=True)
@@ -61,8 +64,10 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Store the valid visits by day and quarantine the others."""
-    landed = landing.land_visits(Dataset(spark, args.data).visits, args.target, args.quarantine)
-    print(f"Stored {landed.accepted.count()} visits and quarantined {landed.quarantine.count()}.")
+    landed = landing.land_visits(Dataset(spark, args.data).visits, args.target, args.quarantine, since=args.since)
+    recent = f"visit_date IS NULL OR visit_date >= DATE '{args.since}'" if args.since else "true"
+    accepted, rejected = (rows.where(recent).count() for rows in landed)
+    print(f"Stored {accepted} visits and quarantined {rejected}.")
 
 
 def _merge_changes(spark: SparkSession, args: Namespace) -> None:

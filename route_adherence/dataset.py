@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from route_adherence.operators import eligibility
 from route_adherence.settings import Rules, setting
 from route_adherence.sources import files
+from route_adherence.sources.dated_table import is_half_published
 from route_adherence.sources.readers import SourceError, check_schema, read_table, stored_schema
 from route_adherence.sources.schemas import SCHEMAS
 
@@ -57,7 +58,7 @@ class Dataset:
         return self._open(name).selectExpr(*SCHEMAS[name].names)
 
     def verify(self, *names: str) -> None:
-        """Raise SourceError unless each table exists and has its declared columns and types.
+        """Raise SourceError unless each table exists, is whole and has its declared columns and types.
 
         Spark reads a column that a Parquet file lacks as nulls, so jobs that publish anything call
         this first. With ``spark.route_adherence.verifyInputs`` every table is verified when opened.
@@ -66,7 +67,10 @@ class Dataset:
             if name in self._frames:
                 check_schema(name, self._frames[name].schema)
             elif name not in self._verified:
-                check_schema(name, stored_schema(self.spark, name, self._location(name)))
+                location = self._location(name)
+                if is_half_published(self.spark, location):
+                    raise SourceError(f"table {name} is half changed; let the job that changes it finish, or rerun it")
+                check_schema(name, stored_schema(self.spark, name, location))
                 self._verified.add(name)
 
     @cached_property

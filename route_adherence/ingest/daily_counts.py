@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from route_adherence.functions.dates import month_start
@@ -14,6 +16,9 @@ from route_adherence.sources.scratch import materialize_measured
 
 _KEYS = ["visit_date", "supervisor"]
 
+# A refresh names its loads like 'synced-2026-01', 'synced-2026-02-17' and 'synced-unknown'.
+_SYNCED, _UNTIMED = "synced-", "unknown"
+
 
 def counts_table(spark: SparkSession, path: str) -> DatedTable:
     """The stored counts; ``loads`` tells how many loads contributed to a row."""
@@ -27,16 +32,32 @@ def apply_load(table: DatedTable, name: str, eligible: DataFrame) -> None:
     accumulate(table, name, deltas, _KEYS, lambda counts: counts.withColumn("loads", F.col("loads").cast("int")))
 
 
-def refresh(table: DatedTable, eligible: DataFrame) -> None:
-    """Apply visits as one load per month of ``synced_ts``, in order, and those without one last.
+def refresh(table: DatedTable, eligible: DataFrame, *, today: date | None = None) -> None:
+    """Apply new visits as one load per month of ``synced_ts``, in order, and those without one last.
 
-    A load is applied once, so its month must be complete; feed an open month through ``apply_load``.
+    A load is applied once, so it has to be complete. While visits are still arriving, pass ``today``:
+    its month then comes as one load per finished day, and the rows synced since wait for a later
+    refresh. The visits of earlier loads are dropped before anything is summed or shuffled.
     """
+    synced_on = F.to_date("synced_ts")
+    waiting, open_day = eligible.where(~_in_loads(table.applied())), F.lit(None).cast("date")
+    if today is not None:
+        waiting = waiting.where(synced_on.isNull() | (synced_on < today))
+        open_day = F.when(synced_on >= today.replace(day=1), synced_on)
+    span = F.coalesce(F.col("open_day").cast("string"), F.date_format("month_start", "yyyy-MM"), F.lit(_UNTIMED))
     arrivals, seen = materialize_measured(
-        eligible.groupBy(month_start(F.to_date("synced_ts")), *_KEYS)
+        waiting.groupBy(month_start(synced_on), open_day.alias("open_day"), *_KEYS)
         .agg(*sums(*COUNTS))
-        .withColumn("load", F.expr("'synced-' || coalesce(date_format(month_start, 'yyyy-MM'), 'unknown')")),
+        .withColumn("load", F.concat(F.lit(_SYNCED), span)),
         loads=F.collect_set("load"),
     )
     for name in sorted(seen["loads"]):
         apply_load(table, name, arrivals.where(F.col("load") == name))
+
+
+def _in_loads(names: set[str]) -> Column:
+    """Whether a visit's day or month of arrival is among the named loads."""
+    spans = sorted(name.removeprefix(_SYNCED) for name in names if name.startswith(_SYNCED))
+    day = F.to_date("synced_ts").cast("string")
+    month = F.substring_index(day, "-", 2)
+    return F.when(day.isNull(), _UNTIMED in spans).otherwise(day.isin(spans) | month.isin(spans))

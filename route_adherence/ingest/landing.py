@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from route_adherence.functions.visits import off_route, on_route
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.readers import check_schema
 from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, LONG, SCHEMAS, TEXT, VISIT_CONTENT, schema
-from route_adherence.sources.writers import write_table
 
 LANDED = schema(**VISIT_CONTENT, synced_ts=CLOCK, visit_date=DATE)
+QUARANTINED = schema(**VISIT_CONTENT, synced_ts=CLOCK, reason=TEXT, visit_date=DATE)
 FACTS = schema(
     visit_id=LONG,
     visit_ts=CLOCK,
@@ -32,20 +33,25 @@ class Landing(NamedTuple):
     quarantine: DataFrame
 
 
-def land_visits(visits: DataFrame, target: str, quarantine: str) -> Landing:
+def land_visits(visits: DataFrame, target: str, quarantine: str, *, since: date | None = None) -> Landing:
     """Store the visits by day, setting aside those that the reports would silently drop.
 
     A row is rejected if it has no time, or a route flag that says neither yes nor no. Both outputs
     are replaced, so a rerun adds nothing. Reports that read ``target`` open only the days they cover.
+
+    With ``since``, earlier days stay as they are stored, so ``visits`` need only hold the recent
+    ones. Undated rows, if it has any, replace those in the quarantine.
     """
     check_schema("visits", visits.schema)
     spark = visits.sparkSession
     reason = F.when(F.isnull("visit_ts"), "no_visit_ts").when(~(on_route() | off_route()), "unknown_flag")
     judged = visits.select(*SCHEMAS["visits"].names, F.to_date("visit_ts").alias("visit_date"), reason.alias("reason"))
     landed = DatedTable(spark, target, LANDED, "visit_date")
-    landed.overwrite(judged.where("reason IS NULL"))
-    write_table(judged.where("reason IS NOT NULL").hint("rebalance"), quarantine)
-    return Landing(landed.read(), spark.read.schema(judged.schema).parquet(quarantine))
+    rejected = DatedTable(spark, quarantine, QUARANTINED, "visit_date")
+    return Landing(
+        _store(landed, judged.where("reason IS NULL"), since),
+        _store(rejected, judged.where("reason IS NOT NULL"), since),
+    )
 
 
 def landing_totals(landing: Landing) -> DataFrame:
@@ -64,3 +70,12 @@ def store_facts(eligible: DataFrame, target: str) -> DataFrame:
     facts = DatedTable(eligible.sparkSession, target, FACTS, "visit_date")
     facts.overwrite(eligible)
     return facts.read()
+
+
+def _store(table: DatedTable, rows: DataFrame, since: date | None) -> DataFrame:
+    if since is None:
+        table.overwrite(rows)
+    else:
+        recent = [day for day in table.dates() if day and day >= since.isoformat()]
+        table.replace(recent, rows.where(F.isnull("visit_date") | (F.col("visit_date") >= since)))
+    return table.read()

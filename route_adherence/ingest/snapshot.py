@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from route_adherence.concurrency import concurrently
 from route_adherence.dataset import Dataset
 from route_adherence.sources import files
 from route_adherence.sources.readers import local_frame, read_table
@@ -25,8 +26,7 @@ def take_snapshot(data: Dataset, target: str) -> dict[str, DataFrame]:
     """
     data.verify(*SOURCE_TABLES)
     locations = {name: files.child(target, f"{name}.parquet") for name in SOURCE_TABLES}
-    for name, location in locations.items():
-        write_table(data.table(name), location)
+    concurrently(data.spark, *[partial(write_table, data.table(name), locations[name]) for name in SOURCE_TABLES])
     return {name: read_table(data.spark, name, location) for name, location in locations.items()}
 
 

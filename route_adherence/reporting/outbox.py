@@ -7,21 +7,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from route_adherence.concurrency import concurrently
 from route_adherence.dataset import Dataset
 from route_adherence.operators.joins import lookup
 from route_adherence.operators.ordering import OrderedGroups
-from route_adherence.reporting import adherence, messages, recipients, units
+from route_adherence.reporting import recipients, texts
 from route_adherence.reporting.messages import DEFAULT_WORDING, Wording
-from route_adherence.reporting.periods import DAY, WEEK, Periods
-from route_adherence.reporting.recipients import AREA_LEADER, DIRECTORS, GENERAL, KINDS
+from route_adherence.reporting.periods import Periods
+from route_adherence.reporting.recipients import AREA_LEADER, DIRECTORS, KINDS
 from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize
 
 # Consecutive envelopes with about this much text stay together in one task.
 BLOCK_BYTES = 64 * 2**20
 
-# Recipients who agree in these columns get the same text.
+# Recipients who agree in these columns get the same report.
 _AUDIENCE = ["run_date", "kind", "audience"]
+_TEXT = [*_AUDIENCE, "part"]
 
 
 class Outbox(NamedTuple):
@@ -48,8 +50,15 @@ def build_outbox(
 
     The visits are read twice, by staff and by store, however many leaders and runs there are.
     """
-    reports = materialize(_reports(data, periods, directors_only, wording))
-    people = materialize(recipients.addressees(data.area_map, data.leader_phones, data.rules))
+
+    def render() -> DataFrame:
+        if directors_only:
+            return materialize(texts.for_company(data, periods, DIRECTORS, wording))
+        return texts.for_everyone(data, periods, wording)
+
+    reports, people = concurrently(
+        data.spark, render, lambda: materialize(recipients.addressees(data.area_map, data.leader_phones, data.rules))
+    )
     if override_phone is not None:
         people = people.withColumn("phone", F.lit(override_phone))
     due = recipients.recipients_due(people, periods.calendar, directors_only=directors_only)
@@ -58,19 +67,19 @@ def build_outbox(
 
 
 def address(due: DataFrame, reports: DataFrame) -> DataFrame:
-    """One envelope per due recipient for whom there is a report, numbered in sending order.
+    """One envelope per due recipient and part of their report, numbered in sending order.
 
     The texts are attached last, so the copies that leaders of one area share are never shuffled.
     """
     audience = F.when(F.col("kind") == AREA_LEADER, F.col("area")).otherwise("")
     wanted = due.withColumn("audience", audience).drop("area")
-    served = lookup(wanted, reports.select(*_AUDIENCE, F.octet_length("message").alias("bytes")), _AUDIENCE)
+    served = lookup(wanted, reports.select(*_TEXT, F.octet_length("message").alias("bytes")), _AUDIENCE)
     turn = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    in_turn = OrderedGroups(served, ["run_date"], [turn, "recipient", "phone"])
+    in_turn = OrderedGroups(served, ["run_date"], [turn, "recipient", "phone", "part"])
     numbered = in_turn.position("seq").total("total", F.lit(1)).running_sum("offset", "bytes").rows()
     block = F.floor(F.col("offset") / BLOCK_BYTES)
     spread = numbered.repartition(shuffle_partitions(due.sparkSession), "run_date", block)
-    return lookup(spread.sortWithinPartitions(*_AUDIENCE), reports, _AUDIENCE).selectExpr(
+    return lookup(spread.sortWithinPartitions(*_TEXT), reports, _TEXT).selectExpr(
         "run_date", "int(seq) AS seq", "int(total) AS total", "kind", "recipient", "phone", "array(message) AS messages"
     )
 
@@ -80,22 +89,3 @@ def preview(envelopes: DataFrame) -> DataFrame:
     return envelopes.selectExpr("*", "posexplode(messages) AS (place, message)").selectExpr(
         "run_date", "seq", "total", "upper(kind) AS kind", "recipient", "phone", "place + 1 AS message_no", "message"
     )
-
-
-def _reports(data: Dataset, periods: Periods, directors_only: bool, wording: Wording) -> DataFrame:
-    """Each text once, under its ``run_date``, ``kind`` and ``audience``: the area, or '' for the company."""
-    visits = periods.visits(data.eligible)
-    staff = adherence.shared_counts(visits, *(["supervisor"] if directors_only else ["supervisor", "collaborator"]))
-    areas = adherence.by_area(staff, data.area_map, periods)
-    watched = units.by_unit(visits, data, periods, chains=not directors_only)
-    overall = adherence.overall(staff, periods)
-    company = messages.company_reports(periods.calendar, overall, areas, watched, data.rules, wording)
-    if directors_only:
-        company = company.where(F.col("period") == WEEK)
-    kind = F.when(F.col("period") == DAY, GENERAL).otherwise(DIRECTORS)
-    company = company.select("run_date", kind.alias("kind"), F.lit("").alias("audience"), "message")
-    if directors_only:
-        return company
-    teams = adherence.by_area_collaborator(staff, data.area_map, periods)
-    by_area = messages.area_reports(areas, teams, data.rules, wording).withColumnRenamed("area", "audience")
-    return company.unionByName(by_area.withColumn("kind", F.lit(AREA_LEADER)))

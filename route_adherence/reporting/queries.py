@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from route_adherence.dataset import Dataset
 from route_adherence.operators.ordering import numbered
-from route_adherence.reporting import adherence, calendar, messages, recipients, scorecards, units
-from route_adherence.reporting.periods import DAY, WEEK, Periods
+from route_adherence.reporting import adherence, calendar, recipients, scorecards, texts, units
+from route_adherence.reporting.periods import Periods
+from route_adherence.settings import Rules
 from route_adherence.sources.scratch import materialize
 
 
@@ -113,19 +116,25 @@ def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_general(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that general leaders get on each run date."""
-    return _company_report(spark, data_dir, DAY)
+    data = _with_message_limit(spark, data_dir, None)
+    return texts.for_company(data, Periods.listed_in(data.run_dates), recipients.GENERAL).select("run_date", "message")
 
 
 def report_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that directors get on each Monday."""
-    return _company_report(spark, data_dir, WEEK)
+    data = _with_message_limit(spark, data_dir, None)
+    mondays = Periods.listed_in(data.run_dates.where(F.weekday("run_date") == calendar.MONDAY))
+    return texts.for_company(data, mondays, recipients.DIRECTORS).select("run_date", "message")
 
 
 def report_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each active area on each run date."""
-    data, periods, visits = _open(spark, data_dir)
-    areas = adherence.by_area(visits, data.area_map, periods)
-    return messages.area_reports(areas, adherence.by_area_collaborator(visits, data.area_map, periods), data.rules)
+    return _area_reports(_with_message_limit(spark, data_dir, None)).drop("part")
+
+
+def report_area_parts(spark: SparkSession, data_dir: str, *, entries_per_message: int = 10) -> DataFrame:
+    """Each active area's report as numbered messages of a bounded size, which together list everyone."""
+    return _area_reports(_with_message_limit(spark, data_dir, entries_per_message))
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Dataset, Periods, DataFrame]:
@@ -143,14 +152,10 @@ def _unit_adherence(spark: SparkSession, data_dir: str, *, groups: bool, chains:
     return periods.stacked(units.by_unit(visits, data, periods, groups=groups, chains=chains), ["unit"])
 
 
-def _company_report(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
-    data, periods, visits = _open(spark, data_dir)
-    staff = adherence.shared_counts(visits, "supervisor")
-    reports = messages.company_reports(
-        periods.calendar,
-        adherence.overall(staff, periods),
-        adherence.by_area(staff, data.area_map, periods),
-        units.by_unit(visits, data, periods, chains=period == DAY),
-        data.rules,
-    )
-    return reports.where(F.col("period") == period).drop("period")
+def _with_message_limit(spark: SparkSession, data_dir: str, entries_per_message: int | None) -> Dataset:
+    return Dataset(spark, data_dir, rules=replace(Rules.from_session(spark), entries_per_message=entries_per_message))
+
+
+def _area_reports(data: Dataset) -> DataFrame:
+    reports = texts.for_areas(data, Periods.listed_in(data.run_dates))
+    return reports.selectExpr("run_date", "audience AS area", "part", "message")

@@ -28,6 +28,7 @@ class Rules:
         low_band: Percentages below this are in the lowest band.
         high_band: Percentages from this up are in the highest band.
         country_code: The dialling code given to national phone numbers.
+        entries_per_message: If set, a report with more areas or collaborators goes on in further messages.
     """
 
     valid_checkins: tuple[str, ...] = ("Manual", "Manual e GPS")
@@ -35,12 +36,15 @@ class Rules:
     low_band: int = 70
     high_band: int = 90
     country_code: str = "55"
+    entries_per_message: int | None = None
 
     def __post_init__(self) -> None:
         if self.low_band > self.high_band:
             raise ValueError(f"low_band {self.low_band} is above high_band {self.high_band}")
         if not self.country_code.isdigit():
             raise ValueError(f"country_code must be digits only, not {self.country_code!r}")
+        if self.entries_per_message is not None and self.entries_per_message < 1:
+            raise ValueError(f"entries_per_message must be at least 1, not {self.entries_per_message}")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Rules:
@@ -51,6 +55,7 @@ class Rules:
             "low_band": ("lowBand", int),
             "high_band": ("highBand", int),
             "country_code": ("countryCode", str),
+            "entries_per_message": ("entriesPerMessage", int),
         }
         overrides = {
             field: parse(value)

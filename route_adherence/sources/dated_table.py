@@ -12,7 +12,7 @@ import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ Dates = Collection[date | str | None]
 # The folder name that Spark gives to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The folder that holds an empty file for each change that has been applied.
+_RECEIPTS = "_applied"
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -90,29 +93,32 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish a commit that was stopped after its rows were staged."""
-        if all(files.exists(self.spark, self._staged(name)) for name in ("_READY", "_change.json")):
-            note = json.loads(files.read_note(self.spark, self._staged("_change.json")))
-            if not files.exists(self.spark, self._receipt(note["change"])):
-                self._publish_staged(note["change"], set(note["folders"]))
+        if note := _unfinished_commit(self.spark, self.path):
+            self._publish_staged(note["change"], set(note["folders"]))
 
     def needs(self, change: str) -> bool:
         """``recover``, then tell whether the named change is still to be applied."""
         self.recover()
-        return not files.exists(self.spark, self._receipt(change))
+        return not files.exists(self.spark, _receipt(self.path, change))
+
+    def applied(self) -> set[str]:
+        """``recover``, then name all changes that have been applied."""
+        self.recover()
+        return {unquote(name) for name in files.list_names(self.spark, files.child(self.path, _RECEIPTS))}
 
     def commit(self, change: str, dates: Dates, rows: DataFrame) -> None:
         """Like ``replace``, for rows computed from this table since ``recover``. Records the change."""
         folders = self._folders(dates)
-        rows.selectExpr(*self.schema.names).write.parquet(self._staged(), mode="overwrite")
+        rows.selectExpr(*self.schema.names).write.parquet(_staged(self.path), mode="overwrite")
         note = json.dumps({"change": change, "folders": sorted(folders)})
-        files.write_note(self.spark, self._staged("_change.json"), note)
-        files.write_note(self.spark, self._staged("_READY"))
+        files.write_note(self.spark, _staged(self.path, "_change.json"), note)
+        files.write_note(self.spark, _staged(self.path, "_READY"))
         self._publish_staged(change, folders)
 
     def _publish_staged(self, change: str, folders: set[str]) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(self._staged())
+        staged = self.spark.read.schema(self.schema).parquet(_staged(self.path))
         self._publish(folders, self._clustered(staged))
-        files.write_note(self.spark, self._receipt(change))
+        files.write_note(self.spark, _receipt(self.path, change))
 
     def _publish(self, folders: set[str], rows: DataFrame) -> None:
         written = Observation()
@@ -142,11 +148,25 @@ class DatedTable:
     def _no_rows(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema)
 
-    def _staged(self, *names: str) -> str:
-        return files.child(self.path, "_staged", "rows", *names)
 
-    def _receipt(self, change: str) -> str:
-        return files.child(self.path, "_applied", quote(change, safe=""))
+def is_half_published(spark: SparkSession, path: str) -> bool:
+    """Whether a commit to the table at ``path`` is under way or was stopped, so that dates may be missing."""
+    return files.is_folder(spark, path) and _unfinished_commit(spark, path) is not None
+
+
+def _unfinished_commit(spark: SparkSession, path: str) -> dict | None:
+    if not all(files.exists(spark, _staged(path, name)) for name in ("_READY", "_change.json")):
+        return None
+    note = json.loads(files.read_note(spark, _staged(path, "_change.json")))
+    return None if files.exists(spark, _receipt(path, note["change"])) else note
+
+
+def _staged(path: str, *names: str) -> str:
+    return files.child(path, "_staged", "rows", *names)
+
+
+def _receipt(path: str, change: str) -> str:
+    return files.child(path, _RECEIPTS, quote(change, safe=""))
 
 
 def _unwrapped(dates: list[Row]) -> set[str | None]:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, and not a file or nothing, is there."""
+    file_system, target = resolve(spark, path)
+    return file_system.isDirectory(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     file_system, target = resolve(spark, folder)

@@ -1,8 +1,10 @@
 """The run and the backfill from end to end, mostly through the command line."""
 
+import re
+
 import pytest
 
-from route_adherence import Dataset
+from route_adherence import Dataset, Rules
 from route_adherence.cli import main
 from route_adherence.plans import backfill as backfilling
 from route_adherence.plans.daily_run import outbox_table, run_daily
@@ -70,6 +72,18 @@ def test_a_rerun_that_addresses_nobody_clears_its_date(spark, outbox):
     assert bag(outbox.read()) == bag([OTHER_DATE])
 
 
+def test_a_long_report_goes_on_in_the_next_envelopes(spark, example_dir):
+    data = Dataset(spark, example_dir, rules=Rules(entries_per_message=1))
+    envelopes = iter(run_daily(data, MONDAY, preview=True).envelopes.orderBy("seq").collect())
+    for _, _, kind, recipient, phone, (whole,) in ENVELOPES:
+        title = whole.splitlines()[0]
+        overflow = re.findall(r"\n\n- .*\n.*", whole.split("🏪")[0])[1:]
+        later = [f"{title}\n\n\nContinuação (parte {part}){entry}\n" for part, entry in enumerate(overflow, 2)]
+        for message in [whole.replace("".join(overflow), ""), *later]:
+            assert next(envelopes)[3:] == (kind, recipient, phone, [message])
+    assert next(envelopes, None) is None
+
+
 def test_a_backfill_resumes_after_a_crash(spark, example_dir, outbox, tmp_path, monkeypatch):
     data, batches = Dataset(spark, example_dir), []
 

@@ -150,6 +150,22 @@ def test_landing_twice_keeps_every_row_once_and_unchanged(spark, tmp_path):
     assert bag(rejected.select("reason")) == bag([("no_visit_ts",)] * 2 + [("unknown_flag",)])
 
 
+def test_landing_recent_days_leaves_the_history_alone(spark, tmp_path, capsys):
+    old, old_fault, undated = visit(1, "2026-01-09"), visit(2, "2026-01-09", flag="N"), visit(3, None)
+    first = [old, old_fault, undated, visit(4, "2026-01-10"), visit(5, "2026-01-11", flag="")]
+    recent = [visit(5, "2026-01-11"), visit(6, "2026-01-12")]
+    land = ["land", "--target", f"{tmp_path}/ok", "--quarantine", f"{tmp_path}/bad"]
+    assert main([*land, "--data", write_tables(tmp_path / "all", visits=first)]) == 0
+    history = files.list_names(spark, f"{tmp_path}/ok/visit_date=2026-01-09")
+
+    extracted = write_tables(tmp_path / "recent", visits=[visit(7, "2026-01-09"), *recent])
+    assert main([*land, "--data", extracted, "--since", "2026-01-10"]) == 0
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/{name}").select(*Visit._fields) for name in ("ok", "bad"))
+    assert (bag(accepted), bag(rejected)) == (bag([old, *recent]), bag([old_fault, undated]))
+    assert files.list_names(spark, f"{tmp_path}/ok/visit_date=2026-01-09") == history
+    assert capsys.readouterr().out.endswith("Stored 2 visits and quarantined 1.\n")
+
+
 def merge(spark, path, *changes):
     corrections.merge_changes(dataset(spark, visit_changes=changes).visit_changes, path)
     return bag(corrections.corrected_visits(spark, path).select(*VISIT_CONTENT, "change_id"))
@@ -167,13 +183,17 @@ def test_late_and_repeated_changes_cannot_undo_newer_ones(spark, tmp_path):
     assert files.list_names(spark, f"{path}/visit_date=2026-01-01") == before
 
 
-def test_a_merge_that_crashed_can_be_run_again(spark, tmp_path, crash_while_publishing):
+def test_a_merge_that_crashed_is_refused_as_an_input_until_run_again(spark, tmp_path, crash_while_publishing):
     path = str(tmp_path / "visits")
     corrections.store_visits(dataset(spark, visits=[visit(1), visit(2)]).visits, path)
     crash_while_publishing()
     with pytest.raises(ConnectionError):
         merge(spark, path, change(1, "D", 1))
-    assert merge(spark, path, change(1, "D", 1)) == bag([visit(2)])
+    with configured(spark, {"spark.route_adherence.table.visits": path}):
+        with pytest.raises(SourceError, match="table visits is half changed"):
+            Dataset(spark).verify("visits")
+        assert merge(spark, path, change(1, "D", 1)) == bag([visit(2)])
+        Dataset(spark).verify("visits")
 
 
 def test_no_load_is_lost_or_counted_twice(spark, tmp_path, crash_while_publishing):
@@ -189,6 +209,15 @@ def test_no_load_is_lost_or_counted_twice(spark, tmp_path, crash_while_publishin
     assert bag(table.read()) == bag([(day("2026-01-17"), "Ana", 2, 2, 2), (day("2026-01-02"), None, 1, 1, 1)])
 
 
+def test_refreshing_during_a_month_loses_none_of_its_later_arrivals(spark, tmp_path):
+    table = daily_counts.counts_table(spark, str(tmp_path / "counts"))
+    arrivals = [None, "2026-01-17 11:00", "2026-01-18 05:00", "2026-01-18 09:00", "2026-01-31", "2026-02-01"]
+    for today, arrived, counted, loads in [("2026-01-18", 3, 2, 2), ("2026-02-02", 6, 6, 4), ("2026-03-01", 6, 6, 4)]:
+        visits = [visit(synced=synced) for synced in arrivals[:arrived]]
+        daily_counts.refresh(table, dataset(spark, visits=visits).eligible, today=day(today))
+        assert bag(table.read()) == bag([(day("2026-01-17"), "Ana", counted, counted, loads)])
+
+
 def test_the_list_of_remaining_messages_shrinks_on_a_rerun(spark, tmp_path):
     # A made-up envelope and attempt.
     queue = [(1, day("2026-01-05"), visit().visit_ts, "diretoria", "Iara", "+1", ["a"])]

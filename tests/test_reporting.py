@@ -1,5 +1,6 @@
 """The figures and texts of the worked example, and of variations on it."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -129,6 +130,17 @@ def test_rules_and_wording_shape_the_report(spark):
     assert text == "T\n\n\n17/01\n\n18.2% 🟡\n\nA\n\nTrad\n\nFilial\n\nNão Identificada\n"
 
 
+def test_the_parts_of_a_huge_area_list_everyone_once_and_in_order(spark, at_scale):
+    figures = [f"DATE '{MONDAY}' AS run_date", "1 AS day_done", "1 AS month_done", "2 AS month_planned"]
+    areas = spark.range(1).selectExpr(*figures, "'Trad' AS area", "1 AS day_planned")
+    names = "format_string('P%03d', id) AS collaborator"
+    people = spark.range(900).selectExpr(*figures, "'Trad' AS area", "id % 3 AS day_planned", names)
+    parts = messages.area_reports(areas, people, Rules(entries_per_message=70)).orderBy("part").collect()
+    listed = [f"P{number:03}" for number in range(900) if number % 3]
+    expected = [listed[start : start + 70] for start in range(0, len(listed), 70)]
+    assert [(row.part, re.findall(r"P\d+", row.message)) for row in parts] == list(enumerate(expected, 1))
+
+
 def test_only_area_leaders_are_reduced_to_one_row(spark):
     # Made-up phone numbers.
     data = dataset(
