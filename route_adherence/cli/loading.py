@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,9 @@ def register(commands: Commands) -> None:
     pull.add_argument("--split-by", help="a number, date or time column over which to spread the connections")
     pull.add_argument("--column", type=pair, action="append", default=[], help="DECLARED_NAME=DATABASE_NAME")
 
+    pull_all = commands.add("extract-all", _extract_all, reads_data=False)
+    pull_all.add_argument("--sources", type=Path, required=True, help="a TOML file with one section per table")
+
     export = commands.add("ingest-export", _ingest_export, reads_data=False)
     export.add_argument("--export", required=True, help="the folder of text files")
     export.add_argument("--crlf", action="store_true", help="records end in a carriage return and a line feed")
@@ -39,7 +43,7 @@ def register(commands: Commands) -> None:
     refresh.add_argument("--load", help="take all visits as one load of this name, instead of loads by arrival")
     refresh.add_argument("--today", type=date.fromisoformat, default=date.today(), help="rows synced from then on wait")
 
-    for parser in (pull, export, commands.add("snapshot", _snapshot), land, merge, refresh):
+    for parser in (pull, pull_all, export, commands.add("snapshot", _snapshot), land, merge, refresh):
         parser.add_argument("--target", required=True)
 
 
@@ -50,6 +54,15 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     print(f"Extracted {stored.count()} rows.")
 
 
+def _extract_all(spark: SparkSession, args: Namespace) -> None:
+    """Fill a data folder with all listed tables of that database."""
+    if not args.sources.is_file():
+        args.reject(f"there is no file {args.sources}")
+    sources = extract.parse_sources(args.sources.read_text(encoding="utf-8"))
+    for name, stored in extract.extract_sources(spark, Database.from_environment(), sources, args.target).items():
+        print(f"Extracted {stored.count()} rows of {name}.")
+
+
 def _ingest_export(spark: SparkSession, args: Namespace) -> None:
     """Turn semicolon-separated exports of the visits into a typed table."""
     ingested = exports.ingest_export(spark, args.export, args.target, line_end="\r\n" if args.crlf else "\n")

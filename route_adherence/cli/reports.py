@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from route_adherence.cli.arguments import Commands
 from route_adherence.dataset import Dataset
 from route_adherence.delivery.outcomes import store_remaining
+from route_adherence.delivery.queue import queue_run
 from route_adherence.plans.backfill import DATES_PER_BATCH, backfill
-from route_adherence.plans.daily_run import run_daily
+from route_adherence.plans.daily_run import outbox_table, run_daily
 from route_adherence.reporting.outbox import preview
 from route_adherence.reporting.periods import listed_dates
 
@@ -32,6 +33,11 @@ def register(commands: Commands) -> None:
     replay.add_argument("--dates-per-batch", type=int, default=DATES_PER_BATCH)
     replay.add_argument("--max-batches", type=int, help="pause after this many batches")
 
+    queue = commands.add("queue", _queue, reads_data=False)
+    queue.add_argument("--outbox", required=True)
+    queue.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the run date; default: today")
+    queue.add_argument("--target", required=True, help="the location of the table send_queue")
+
     commands.add("resume-delivery", _resume_delivery).add_argument("--target", required=True)
 
 
@@ -64,6 +70,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> int:
     return backfill(data, listed_dates(data.run_dates), args.outbox, name=args.name, **batching).exit_status
 
 
+def _queue(spark: SparkSession, args: Namespace) -> None:
+    """Hand one day's envelopes to the send queue, where their delivery can be followed."""
+    if queue_run(outbox_table(spark, args.outbox), args.date, args.target, datetime.now()):
+        print(f"Queued the envelopes of {args.date}.")
+    else:
+        print(f"Nothing to do: {args.date} is queued already or has no envelopes.")
+
+
 def _resume_delivery(spark: SparkSession, args: Namespace) -> None:
     """Store the queued messages that have not been delivered yet."""
     data = Dataset(spark, args.data)

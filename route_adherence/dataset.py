@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from route_adherence.concurrency import concurrently
 from route_adherence.operators import eligibility
 from route_adherence.settings import Rules, setting
 from route_adherence.sources import files
@@ -63,15 +64,9 @@ class Dataset:
         Spark reads a column that a Parquet file lacks as nulls, so jobs that publish anything call
         this first. With ``spark.route_adherence.verifyInputs`` every table is verified when opened.
         """
-        for name in names:
-            if name in self._frames:
-                check_schema(name, self._frames[name].schema)
-            elif name not in self._verified:
-                location = self._location(name)
-                if is_half_published(self.spark, location):
-                    raise SourceError(f"table {name} is half changed; let the job that changes it finish, or rerun it")
-                check_schema(name, stored_schema(self.spark, name, location))
-                self._verified.add(name)
+        if unchecked := [name for name in names if name not in self._verified]:
+            concurrently(self.spark, *[partial(self._check, name) for name in unchecked])
+            self._verified.update(unchecked)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -87,6 +82,15 @@ class Dataset:
         """Like ``eligible``, for other rows of visits, such as corrections or a stream."""
         return eligibility.eligible(eligibility.classify(visits, self.rules), self.holidays)
 
+    def _check(self, name: str) -> None:
+        if name in self._frames:
+            check_schema(name, self._frames[name].schema)
+            return
+        location = self._location(name)
+        if is_half_published(self.spark, location):
+            raise SourceError(f"table {name} is half changed; let the job that changes it finish, or rerun it")
+        check_schema(name, stored_schema(self.spark, name, location))
+
     def _open(self, name: str) -> DataFrame:
         if setting(self.spark, "verifyInputs") == "true":
             self.verify(name)

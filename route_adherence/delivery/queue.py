@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.operators.ordering import OrderedGroups
+from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import SCHEMAS
 
 PREVIEW_CHARS = 400
@@ -22,6 +23,20 @@ def enqueue(envelopes: DataFrame, queued_ts: datetime) -> DataFrame:
     return envelopes.withColumns(stamps).select(*SCHEMAS["send_queue"].names)
 
 
+def queue_run(outbox: DatedTable, run_date: date, target: str, queued_ts: datetime) -> bool:
+    """Add a run's stored envelopes to the send queue at ``target``, and tell whether there was anything to add.
+
+    A date is queued only once. The sender's log names envelopes by id, and a later rerun of the
+    date may number them differently.
+    """
+    queue, change = DatedTable(outbox.spark, target, SCHEMAS["send_queue"], "run_date"), f"run-{run_date}"
+    envelopes = outbox.read([run_date])
+    if not queue.needs(change) or envelopes.isEmpty():
+        return False
+    queue.commit(change, [run_date], enqueue(envelopes, queued_ts))
+    return True
+
+
 def queued_messages(send_queue: DataFrame) -> DataFrame:
     """One row per ``message``, with its envelope's columns, ``message_no`` from 1 and ``message_count``."""
     listed = send_queue.selectExpr("*", "size(messages) AS message_count")

@@ -17,9 +17,18 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def has_text(text: Column | str) -> Column:
-    """Whether there is anything but white space; cheaper than stripping, as it stops at the first letter."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+def quick_strip(column: str) -> Column:
+    """``strip`` for a column of the visits, where stripping every value would cost more than the scan.
+
+    A text whose first and last bytes are visible ASCII characters is passed on untouched.
+    """
+    ends_visibly = F.expr(f"substring(binary({column}), -1) BETWEEN binary('!') AND binary('~')")
+    return F.when(_starts_visibly(column) & ends_visibly, F.col(column)).otherwise(strip(column))
+
+
+def has_text(column: str) -> Column:
+    """Whether there is anything but white space; for most texts the first byte tells."""
+    return _starts_visibly(column) | (F.ltrim(column, F.lit(WHITE_SPACE)) != "")
 
 
 def non_empty(text: Column | str) -> Column:
@@ -29,4 +38,8 @@ def non_empty(text: Column | str) -> Column:
 
 def clean_name(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    return F.when(has_text(text), strip(text))
+    return non_empty(strip(text))
+
+
+def _starts_visibly(column: str) -> Column:
+    return F.expr(f"{column} BETWEEN '!' AND '~'")

@@ -39,9 +39,9 @@ def is_done(rules: Rules = DEFAULT_RULES) -> Column:
 
 def customer_code(label: Column | str = "store_label") -> Column:
     """The 32-bit integer before a label's first hyphen, or ``UNKNOWN_CUSTOMER``."""
-    head = F.trim(F.substring_index(label, "-", 1))
-    # The cast alone would also accept digits padded with tabs or line breaks.
-    code = F.when(head.rlike(r"\A\+?[0-9]+\z"), head.try_cast("int"))
+    head = F.substring_index(label, "-", 1)
+    # The cast skips outer spaces, but alone it would also skip tabs and line breaks.
+    code = F.when(head.rlike(r"\A *\+?[0-9]+ *\z"), head.try_cast("int"))
     return F.coalesce(code, F.lit(UNKNOWN_CUSTOMER)).cast("long")
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from route_adherence.functions.text import strip
+from route_adherence.functions.text import quick_strip
 from route_adherence.operators.areas import sum_by_area
 from route_adherence.operators.joins import lookup
 from route_adherence.sources import files
@@ -78,7 +78,8 @@ def forecast_by_area(model: RiskModel, upcoming: DataFrame, area_map: DataFrame)
 
 
 def _levels() -> list[Column]:
-    values = (F.weekday("visit_date") * 24 + F.hour("visit_ts"), "supervisor", strip("collaborator"), "customer_code")
+    hour_of_week = F.weekday("visit_date") * 24 + F.hour("visit_ts")
+    values = (hour_of_week, "supervisor", quick_strip("collaborator"), "customer_code")
     return [F.xxhash64(value).alias(factor) for factor, value in zip(FACTORS, values, strict=True)]
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.functions.text import has_text, strip
+from route_adherence.functions.text import has_text, quick_strip
 from route_adherence.functions.visits import UNKNOWN_CUSTOMER, customer_code, is_done, on_route
 from route_adherence.settings import DEFAULT_RULES, Rules
 from route_adherence.sizing import fits_broadcast
@@ -53,7 +53,7 @@ def in_period(classified: DataFrame, start: date, end: date) -> DataFrame:
 
 def of_named_collaborators(rows: DataFrame) -> DataFrame:
     """Strip ``collaborator`` and drop the rows that name nobody."""
-    return rows.where(has_text("collaborator")).withColumn("collaborator", strip("collaborator"))
+    return rows.where(has_text("collaborator")).withColumn("collaborator", quick_strip("collaborator"))
 
 
 def at_known_stores(classified: DataFrame) -> DataFrame:

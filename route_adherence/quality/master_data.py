@@ -12,6 +12,7 @@ from route_adherence.functions.text import clean_name, strip
 from route_adherence.operators.joins import lookup
 from route_adherence.reporting.recipients import contact_phones
 from route_adherence.reporting.units import CHAIN, GROUP
+from route_adherence.sources.scratch import materialize
 
 
 def roster_issues(data: Dataset) -> DataFrame:
@@ -41,8 +42,8 @@ def watch_list_reach(data: Dataset) -> DataFrame:
     entry = ["unit_kind", "unit_name"]
     entries = data.watch_list.select(*entry).distinct()
     by_group = _resembling(data.customer_groups, "group_name", entries, GROUP)
-    chains = _resembling(data.chains, "chain_name", entries, CHAIN).distinct()
-    by_chain = lookup(data.customers, chains, "chain_code", stored=True, no_larger_than=data.chains).drop("chain_code")
+    chains = materialize(_resembling(data.chains, "chain_name", entries, CHAIN).distinct())
+    by_chain = lookup(data.customers, chains, "chain_code", stored=True).drop("chain_code")
     reached = (
         by_group.unionByName(by_chain)
         .where("customer_code IS NOT NULL")

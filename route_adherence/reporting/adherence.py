@@ -41,8 +41,8 @@ def by_leader(visits: DataFrame, area_map: DataFrame, periods: Periods, supervis
 def by_leader_collaborator(visits: DataFrame, periods: Periods, supervisor: str | None = None) -> DataFrame:
     """Each collaborator under every supervisor, or under the one named. Unnamed ones form one group."""
     keys = ["supervisor", "collaborator"]
-    team = _only(visits, "supervisor", supervisor).withColumn("collaborator", clean_name("collaborator"))
-    return periods.figures(team.groupBy("span", *keys).agg(*sums(*COUNTS)), keys)
+    spellings = _only(visits, "supervisor", supervisor).groupBy("span", *keys).agg(*sums(*COUNTS))
+    return periods.figures(spellings.withColumn("collaborator", clean_name("collaborator")), keys)
 
 
 def by_area_collaborator(

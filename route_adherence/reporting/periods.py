@@ -104,14 +104,14 @@ class Periods:
         return counts.join(F.broadcast(members), "span")
 
     def figures(self, counts: DataFrame, keys: Sequence[str], measures: Sequence[str] = COUNTS) -> DataFrame:
-        """Turn one row per ``span`` and keys into one row per ``run_date`` and keys.
+        """Turn sums per ``span`` and keys into one row per ``run_date`` and keys.
 
         The periods stand side by side as ``<name>_<measure>``, null where one holds no visits, so
         comparing them needs no join.
         """
         if keys and len(self.run_dates) > 1:
-            # A key has one row per span at most. Gathering those before they are repeated for
-            # each run keeps the repeats out of the shuffle.
+            # A key has one row per span and spelling. Gathering those before they are repeated
+            # for each run keeps the repeats out of the shuffle.
             counts = counts.repartition(*keys)
         return self.sum_per_run(self.with_runs(counts), keys, measures)
 

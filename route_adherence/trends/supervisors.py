@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from route_adherence.functions.dates import in_week_before, week_start
 from route_adherence.functions.measures import COUNTS, pct, sums
-from route_adherence.functions.text import has_text, strip
+from route_adherence.functions.text import has_text, quick_strip
 from route_adherence.operators.eligibility import of_named_collaborators
 from route_adherence.operators.joins import lookup
 from route_adherence.sources.scratch import materialize
@@ -36,7 +36,7 @@ def team_history(classified: DataFrame) -> DataFrame:
     """
     named = of_named_collaborators(classified.where(F.isnotnull("visit_ts") & has_text("supervisor")))
     days = (
-        named.groupBy("collaborator", "visit_date", strip("supervisor").alias("supervisor"))
+        named.groupBy("collaborator", "visit_date", quick_strip("supervisor").alias("supervisor"))
         .agg(F.count("*").alias("rows"))
         .groupBy("collaborator", "visit_date")
         .agg(F.min(F.struct(-F.col("rows"), "supervisor"))["supervisor"].alias("supervisor"))

@@ -9,7 +9,7 @@ from route_adherence.cli import main
 from route_adherence.plans import backfill as backfilling
 from route_adherence.plans.daily_run import outbox_table, run_daily
 from route_adherence.sources.readers import local_frame
-from tests.support import bag, dataset, day, write_tables
+from tests.support import bag, dataset, day, write_rows, write_tables
 from tests.worked_example import ENVELOPES, MONDAY, TABLES, TRAD_TEXT
 
 SUNDAY, TUESDAY = day("2026-01-18"), day("2026-01-20")
@@ -72,6 +72,19 @@ def test_a_rerun_that_addresses_nobody_clears_its_date(spark, outbox):
     assert bag(outbox.read()) == bag([OTHER_DATE])
 
 
+def test_a_date_is_queued_once_and_then_awaits_delivery(spark, outbox, tmp_path):
+    folder = tmp_path / "data"
+    queue = ["queue", "--outbox", outbox.path, "--target", f"{folder}/send_queue.parquet", "--date"]
+    assert [main([*queue, str(run_date)]) for run_date in (MONDAY, TUESDAY)] == [0, 0]
+    outbox.overwrite(local_frame(spark, [*ENVELOPES, (TUESDAY, *OUTDATED[1:])], outbox.schema))
+    assert [main([*queue, str(run_date)]) for run_date in (MONDAY, TUESDAY)] == [0, 0]
+
+    write_rows(folder / "delivery_log.parquet", "delivery_log", [])
+    assert main(["resume-delivery", "--data", str(folder), "--target", f"{tmp_path}/todo"]) == 0
+    waiting = spark.read.parquet(f"{tmp_path}/todo").select("run_date", "message")
+    assert bag(waiting) == bag([(MONDAY, "antigo"), (TUESDAY, "antigo")])
+
+
 def test_a_long_report_goes_on_in_the_next_envelopes(spark, example_dir):
     data = Dataset(spark, example_dir, rules=Rules(entries_per_message=1))
     envelopes = iter(run_daily(data, MONDAY, preview=True).envelopes.orderBy("seq").collect())

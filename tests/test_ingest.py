@@ -26,6 +26,18 @@ FRAGILE_VISITS = [
     Visit(*[None] * 8),
 ]
 
+SOURCES = """
+[visits]
+query = "SELECT * FROM v WHERE ID >= {lowest_id}"
+split_by = "ID"
+columns.visit_id = "ID"
+
+[chains]
+table = "v"
+columns.chain_code = "ID"
+columns.chain_name = "{name_column}"
+"""
+
 
 def export_text(rows, line_end="\n"):
     def field(value):
@@ -70,6 +82,22 @@ def test_an_extract_is_exact_and_replaces_the_last(spark, database, tmp_path, sp
     assert bag(extract.extract_table(spark, database, table="v", **options)) == bag(FRAGILE_VISITS)
 
 
+def test_all_sources_are_checked_before_any_is_replaced(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setenv("ROUTE_ADHERENCE_DB_URL", database.url)
+    listing = tmp_path / "sources.toml"
+    for lowest_id, name_column, status in [(900, "supervisor", 0), (0, "renamed", 2)]:
+        listing.write_text(SOURCES.format(lowest_id=lowest_id, name_column=name_column), encoding="utf-8")
+        assert main(["extract-all", "--sources", str(listing), "--target", f"{tmp_path}/data"]) == status
+        data = Dataset(spark, f"{tmp_path}/data")
+        assert (bag(data.visits), data.chains.count()) == (bag([visit(900)] * 2), len(FRAGILE_VISITS))
+
+
+@pytest.mark.parametrize("listing", ["[visit]\ntable = 'v'", "[visits]", "[visits]\ntabel = 'v'", "[visits"])
+def test_a_faulty_list_of_sources_is_refused(listing):
+    with pytest.raises(SourceError, match="the list of sources"):
+        extract.parse_sources(listing)
+
+
 def test_clock_times_survive_a_jvm_in_another_zone(spark, database):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
