@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from route_adherence.sizing import PIECES_PER_TASK, shuffle_partitions, task_share
+from route_adherence.sizing import PIECES_PER_TASK, fits_broadcast, shuffle_partitions, task_share
 from route_adherence.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
@@ -116,8 +116,16 @@ class OrderedGroups:
         return self
 
 
-def numbered(frame: DataFrame, group: Sequence[str], order: Order, name: str = "position") -> DataFrame:
-    """Number the rows of each group from 1, as an int, however large the group is."""
+def numbered(
+    frame: DataFrame, group: Sequence[str], order: Order, name: str = "position", *, listed_in: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1, as an int, however large the group is.
+
+    ``listed_in`` is a table that lists the members a group can have. If it is small enough to
+    broadcast, every group fits one task and none has to be measured.
+    """
+    if listed_in is not None and fits_broadcast(listed_in):
+        return frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     rows = OrderedGroups(frame, group, order).position(name).rows()
     return rows.withColumn(name, F.col(name).cast("int"))
 

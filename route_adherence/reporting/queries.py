@@ -55,7 +55,7 @@ def adherence_by_area(spark: SparkSession, data_dir: str, *, area: str | None =
     """Adherence per area and period, numbered by name; optionally of one area only."""
     data, periods, visits = _open(spark, data_dir)
     areas = periods.stacked(adherence.by_area(visits, data.area_map, periods, area), ["area"])
-    ranked = numbered(areas, ["run_date", "period"], ["area"])
+    ranked = numbered(areas, ["run_date", "period"], ["area"], listed_in=data.area_map)
     return ranked.select("run_date", "period", "area", "position", "done", "planned", "pct")
 
 
@@ -81,19 +81,20 @@ def adherence_by_area_collaborator(spark: SparkSession, data_dir: str, *, area:
 
 def adherence_by_unit(spark: SparkSession, data_dir: str, *, groups: bool = True, chains: bool = True) -> DataFrame:
     """Adherence of the watched groups and chains per period, numbered from the most planned visits down."""
-    figures = _unit_adherence(spark, data_dir, groups=groups, chains=chains)
-    ranked = numbered(figures, ["run_date", "period"], [-F.col("planned"), "unit"])
+    data = Dataset(spark, data_dir)
+    figures = _unit_adherence(data, groups=groups, chains=chains)
+    ranked = numbered(figures, ["run_date", "period"], [-F.col("planned"), "unit"], listed_in=data.watch_list)
     return ranked.select("run_date", "period", "unit", "position", "done", "planned", "pct")
 
 
 def adherence_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adherence of the watched economic groups per period."""
-    return _unit_adherence(spark, data_dir, groups=True, chains=False)
+    return _unit_adherence(Dataset(spark, data_dir), groups=True, chains=False)
 
 
 def adherence_by_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adherence of the watched retail chains per period."""
-    return _unit_adherence(spark, data_dir, groups=False, chains=True)
+    return _unit_adherence(Dataset(spark, data_dir), groups=False, chains=True)
 
 
 def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +148,9 @@ def _due(data: Dataset, runs: DataFrame) -> DataFrame:
     return recipients.recipients_due(recipients.addressees(data.area_map, data.leader_phones, data.rules), runs)
 
 
-def _unit_adherence(spark: SparkSession, data_dir: str, *, groups: bool, chains: bool) -> DataFrame:
-    data, periods, visits = _open(spark, data_dir)
+def _unit_adherence(data: Dataset, *, groups: bool, chains: bool) -> DataFrame:
+    periods = Periods.listed_in(data.run_dates)
+    visits = periods.visits(data.eligible)
     return periods.stacked(units.by_unit(visits, data, periods, groups=groups, chains=chains), ["unit"])
 
 
