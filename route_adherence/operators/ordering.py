@@ -26,7 +26,8 @@ class OrderedGroups:
 
     The frame is materialized for the check, unless ``no_larger_than`` offers one that is cheap to
     scan and has at least as many rows in every group. ``distinct`` drops repeated rows first, within
-    the window's own shuffle unless a group is hot.
+    the window's own shuffle unless a group is hot. Where the groups are known to be few and large,
+    ``slices`` asks for that many ranges without a check.
     """
 
     def __init__(
@@ -37,9 +38,12 @@ class OrderedGroups:
         *,
         no_larger_than: DataFrame | None = None,
         distinct: bool = False,
+        slices: int | None = None,
     ) -> None:
         spark = frame.sparkSession
-        if no_larger_than is None:
+        if slices:
+            frame, self._sliced = materialize(frame), True
+        elif no_larger_than is None:
             frame, count = materialize_counted(frame)
             self._sliced = count > task_share(spark, count) and _has_hot_group(frame, group)
         else:
@@ -48,7 +52,7 @@ class OrderedGroups:
             frame = (frame if self._sliced or not group else frame.repartition(*group)).distinct()
         if self._sliced:
             # Range bounds are sampled anew for each job, so the slices are fixed by storing them.
-            ranges = frame.repartitionByRange(shuffle_partitions(spark) * PIECES_PER_TASK, *group, *order)
+            ranges = frame.repartitionByRange(slices or shuffle_partitions(spark) * PIECES_PER_TASK, *group, *order)
             frame = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         self._frame, self._group, self._order = frame, list(group), list(order)
         self._within = Window.partitionBy(*group, *(["_slice"] if self._sliced else [])).orderBy(*order)
