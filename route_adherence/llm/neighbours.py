@@ -114,7 +114,8 @@ def _ranked(vectors: DataFrame, queries: DataFrame, curves: Curves, width: int)
     schema = "curve int, key binary, stored int, vec_id long"
     keyed = vectors.mapInArrow(partial(_keys, curves, width, False), schema)
     keyed = keyed.union(queries.mapInArrow(partial(_keys, curves, width, True), schema))
-    ordered = OrderedGroups(keyed, ["curve"], ["key", "stored", "vec_id"], slices=shuffle_partitions(keyed.sparkSession))
+    ranges = shuffle_partitions(keyed.sparkSession)
+    ordered = OrderedGroups(keyed, ["curve"], ["key", "stored", "vec_id"], slices=ranges)
     counted = ordered.running_sum("through", "stored").position("position").rows()
     place = F.expr("struct(curve, through - stored AS rank, position - 1 - (through - stored) AS turn)")
     places = materialize(counted.groupBy("stored", "vec_id").agg(F.sort_array(F.collect_list(place)).alias("places")))

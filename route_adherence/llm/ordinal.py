@@ -14,6 +14,9 @@ import numpy as np
 from route_adherence.llm.batches import owners
 from route_adherence.llm.text_features import BUCKETS, Features
 
+# A feature is judged as if this many average texts had it too, which discounts the rare ones.
+PRIOR_HOLDERS = 3
+
 MAX_STEPS = 150
 REMEMBERED_STEPS = 8
 TOLERANCE = 1e-4
@@ -71,13 +74,12 @@ def _log_loss(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) ->
 
 
 def _association(rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, width: int) -> np.ndarray:
-    """For each feature, the share of the variance of its presence that the grade explains."""
-    holders = np.bincount(columns, minlength=width)
-    share = holders / len(ranks)
-    between = np.zeros(width)
-    for rank, size in enumerate(np.bincount(ranks)):
-        between += size * (np.bincount(columns[ranks[rows] == rank], minlength=width) / size - share) ** 2
-    return (between + 1) / (holders * (1 - share) + 1) * holders / (holders + 10)
+    """A scale for each feature that grows steeply with how far its presence shifts the share of low grades."""
+    holders, shift = np.bincount(columns, minlength=width), np.zeros(width)
+    for rank in range(1, ranks.max() + 1):
+        low_holders = np.bincount(columns[ranks[rows] < rank], minlength=width)
+        shift = np.maximum(shift, np.abs(low_holders - holders * np.mean(ranks < rank)) / (holders + PRIOR_HOLDERS))
+    return 0.05 + (3 * shift) ** 3
 
 
 def _minimize(objective: Objective, point: np.ndarray) -> np.ndarray:

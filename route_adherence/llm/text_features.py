@@ -46,4 +46,5 @@ def featurize(texts: pa.Array) -> Features:
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     cell_rows = cells >> BUCKET_BITS
     values = np.sqrt(counts / np.diff(splits)[cell_rows]).astype(np.float32)
-    return Features((cells & (BUCKETS - 1)).astype(np.int32), values, np.searchsorted(cell_rows, np.arange(len(splits))))
+    buckets = (cells & (BUCKETS - 1)).astype(np.int32)
+    return Features(buckets, values, np.searchsorted(cell_rows, np.arange(len(splits))))

@@ -63,8 +63,10 @@ def test_the_sample_corpus(spark, sample_dir):
         return hashlib.sha256(text.encode()).hexdigest()
 
     docs = table(sample_dir, "documents")
-    encoded = zip(docs, in_one_piece(WORD_BPE, [doc["text"] for doc in docs]))
-    expected = [(doc["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc, (ids, text) in encoded]
+    expected = [
+        (doc["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(text))
+        for doc, (ids, text) in zip(docs, in_one_piece(WORD_BPE, [doc["text"] for doc in docs]))
+    ]
     assert bag(bpe_round_trip(spark, sample_dir)) == bag(expected)
 
 

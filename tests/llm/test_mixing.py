@@ -27,8 +27,8 @@ def reshared(sizes, weights, budget):
 
 
 def planned(spark, rows, weights, **options):
-    docs = with_clashes(frame(spark, rows, COLUMNS))
-    return docs, plan_mix(docs, F.col("tags"), F.col("words"), frame(spark, weights, "source string, weight double"), **options)
+    docs, weights = with_clashes(frame(spark, rows, COLUMNS)), frame(spark, weights, "source string, weight double")
+    return docs, plan_mix(docs, F.col("tags"), F.col("words"), weights, **options)
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -95,7 +95,8 @@ def test_the_seed_and_not_the_order_picks_the_documents(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, 5), (2, [], 5), (3, ["unweighed"], 5), (4, ["mute"], None), (None, [None], 5), *[(6, ["a"], 5)] * 2]
+    rows = [(1, None, 5), (2, [], 5), (3, ["unweighed"], 5), (4, ["mute"], None), (None, [None], 5)]
+    rows += [(6, ["a"], 5)] * 2
     weights = [(None, 1.0), ("a", 1.0), ("a", 1.0), ("mute", 1.0), ("absent", 9.0), ("unweighed", None)]
     docs, plan = planned(spark, rows, weights)
     assert bag(plan.apply(docs, F.col("tags")).select("doc_id")) == bag([(None,)] * 2 + [(6,)] * 4)

@@ -30,7 +30,7 @@ def test_impossible_tables_are_refused(shards, size):
 
 def test_rows_follow_the_table_without_python_or_shuffle(spark, tmp_path):
     owners = lookup_table(range(5), 101)
-    docs = documents(spark, [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 10**6), *[(n, "t") for n in range(99)]])
+    docs = documents(spark, ["text"] * 99 + [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 10**6)])
     placed = place(docs, owners)
     assert not re.search("Python|Arrow|hashpartitioning", physical_plan(placed))
     rows = placed.collect()

@@ -78,7 +78,8 @@ def test_a_crowd_of_equal_vectors_yields_its_smallest_ids(spark, at_scale):
 
 
 def test_neighbours_of_odd_rows(spark):
-    rows = embeddings(spark, [*[(1, [1.0, 2.0])] * 2, (2, [3.0]), (3, [-1.0, 0.5]), (4, [0.0, -0.0]), (5, []), *UNUSABLE])
+    zeros = [(4, [0.0, -0.0]), (5, [])]
+    rows = embeddings(spark, [*[(1, [1.0, 2.0])] * 2, (2, [3.0]), (3, [-1.0, 0.5]), *zeros, *UNUSABLE])
     expected = by_brute_force({1: [1.0, 2.0], 2: [3.0, 0.0], 3: [-1.0, 0.5]}, [1, 2, 3], 20)
     assert bag(nearest(rows, rows, 20)) == bag(expected)
     assert nearest(rows.where("vec_id = 1"), rows.where("vec_id = 1"), 20).count() == 0
@@ -98,7 +99,8 @@ def test_bitmap_arithmetic_is_exact(largest):
 
 
 def test_top_matches_in_the_sample(spark, sample_dir):
-    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in table(sample_dir, "embeddings")}
+    rows = table(sample_dir, "embeddings")
+    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
     expected = by_brute_force(vectors, [n for n in vectors if n % 50 == 0], 5)
     assert bag(exact_top_matches(spark, sample_dir)) == bag(expected)
 

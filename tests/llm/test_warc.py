@@ -39,7 +39,8 @@ def test_odd_pages_come_back_whole(spark, either_scale, tmp_path):
         (6, "http://é.example/", huge, NOON),
     ]
     read = read_archives(spark, archived(spark, rows, tmp_path / "out"))
-    found = read.select(page_id_of("record_id"), "url", "captured_at", page_id_of("refers_to"), "payload_bytes", "payload")
+    page, original = page_id_of("record_id"), page_id_of("refers_to")
+    found = read.select(page, "url", "captured_at", original, "payload_bytes", "payload")
     date, size = "2026-03-08T00:30:00Z", len(trap.encode())
     assert bag(found) == bag(
         [
