@@ -93,9 +93,9 @@ def _merge_changes(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh_counts(spark: SparkSession, args: Namespace) -> None:
-    """Add the loads that are not in them yet to the stored daily counts."""
+    """Bring the stored daily counts up to date with new and grown loads."""
     data, table = Dataset(spark, args.data), daily_counts.counts_table(spark, args.target)
     if args.load:
         daily_counts.apply_load(table, args.load, data.eligible)
     else:
-        daily_counts.refresh(table, data.eligible)
+        daily_counts.refresh(table, data.eligible, today=args.today)

@@ -1,63 +1,79 @@
-"""Stored counts per day and supervisor, kept current load by load without rereading old visits."""
+"""Stored counts per day and supervisor, kept current load by load without summing old visits again.
+
+A stored row remembers the ``parts`` that it is the sum of. So a load that has grown since it was applied, such as
+that of the running month, replaces its own earlier parts, and no visit is lost or counted twice.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from route_adherence.functions.dates import month_start
 from route_adherence.functions.measures import COUNTS, sums
-from route_adherence.operators.merges import accumulate
+from route_adherence.operators.joins import lookup
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import DATE, INT, LONG, TEXT, schema
-from route_adherence.sources.scratch import materialize_measured
+from route_adherence.sources.scratch import materialize
 
 _KEYS = ["visit_date", "supervisor"]
+_PART = schema(load=TEXT, part=TEXT, done=LONG, planned=LONG)
 
-# A refresh names its loads like 'synced-2026-01', 'synced-2026-02-17' and 'synced-unknown'.
-_SYNCED, _UNTIMED = "synced-", "unknown"
+# A refresh names its loads like 'synced-2026-01' and 'synced-unknown', and records one as name~turn~checksum.
+_SYNCED, _UNTIMED, _SEPARATOR = "synced-", "unknown", "~"
 
 
 def counts_table(spark: SparkSession, path: str) -> DatedTable:
     """The stored counts; ``loads`` tells how many loads contributed to a row."""
-    columns = schema(visit_date=DATE, supervisor=TEXT, done=LONG, planned=LONG, loads=INT)
+    columns = schema(visit_date=DATE, supervisor=TEXT, done=LONG, planned=LONG, loads=INT, parts=ArrayType(_PART))
     return DatedTable(spark, path, columns, "visit_date")
 
 
+def read_counts(table: DatedTable) -> DataFrame:
+    """The stored counts without their parts."""
+    return table.read().drop("parts")
+
+
 def apply_load(table: DatedTable, name: str, eligible: DataFrame) -> None:
     """Add one load of eligible visits, or of sums of them, unless a load of that name was added before."""
-    deltas = eligible.groupBy(*_KEYS).agg(*sums(*COUNTS), F.lit(1).alias("loads"))
-    accumulate(table, name, deltas, _KEYS, lambda counts: counts.withColumn("loads", F.col("loads").cast("int")))
+    if table.needs(name):
+        named = eligible.withColumns({"load": F.lit(name), "part": F.lit(name)})
+        _replace_parts(table, name, _summed_parts(named))
 
 
 def refresh(table: DatedTable, eligible: DataFrame, *, today: date | None = None) -> None:
-    """Apply new visits as one load per month of ``synced_ts``, in order, and those without one last.
+    """Apply the visits as one load per month of ``synced_ts``, in order, and those without one last.
 
-    A load is applied once, so it has to be complete. While visits are still arriving, pass ``today``:
-    its month then comes as one load per finished day, and the rows synced since wait for a later
-    refresh. The visits of earlier loads are dropped before anything is summed or shuffled.
+    A checksum shows which loads differ from when they were last applied, and only their visits are summed and
+    shuffled. What arrived on one day for one visit date is a part. The parts offered replace the stored ones and
+    the others stay, so the input may leave out old days of either kind. Rows synced from ``today`` on wait.
     """
     synced_on = F.to_date("synced_ts")
-    waiting, open_day = eligible.where(~_in_loads(table.applied())), F.lit(None).cast("date")
-    if today is not None:
-        waiting = waiting.where(synced_on.isNull() | (synced_on < today))
-        open_day = F.when(synced_on >= today.replace(day=1), synced_on)
-    span = F.coalesce(F.col("open_day").cast("string"), F.date_format("month_start", "yyyy-MM"), F.lit(_UNTIMED))
-    arrivals, seen = materialize_measured(
-        waiting.groupBy(month_start(synced_on), open_day.alias("open_day"), *_KEYS)
-        .agg(*sums(*COUNTS))
-        .withColumn("load", F.concat(F.lit(_SYNCED), span)),
-        loads=F.collect_set("load"),
-    )
-    for name in sorted(seen["loads"]):
-        apply_load(table, name, arrivals.where(F.col("load") == name))
-
-
-def _in_loads(names: set[str]) -> Column:
-    """Whether a visit's day or month of arrival is among the named loads."""
-    spans = sorted(name.removeprefix(_SYNCED) for name in names if name.startswith(_SYNCED))
-    day = F.to_date("synced_ts").cast("string")
-    month = F.substring_index(day, "-", 2)
-    return F.when(day.isNull(), _UNTIMED in spans).otherwise(day.isin(spans) | month.isin(spans))
+    due = eligible if today is None else eligible.where(synced_on.isNull() | (synced_on < today))
+    part = F.coalesce(synced_on.cast("string"), F.lit(_UNTIMED))
+    arrivals = due.withColumns({"load": F.concat(F.lit(_SYNCED), F.substring_index(part, "-", 2)), "part": part})
+
+    checksum = F.sum(F.xxhash64(*_KEYS, synced_on, *COUNTS).cast("decimal(20, 0)")).cast("string")
+    offered = dict(arrivals.groupBy("load").agg(checksum).collect())
+    receipts = sorted(name.split(_SEPARATOR) for name in table.applied())
+    applied = {receipt[0]: receipt[-1] for receipt in receipts}
+    changed = sorted(load for load in offered if offered[load] != applied.get(load))
+    parts = materialize(_summed_parts(arrivals.where(F.col("load").isin(changed))))
+    for load in changed:
+        receipt = _SEPARATOR.join([load, f"{len(receipts):09d}", offered[load]])
+        _replace_parts(table, receipt, parts.where(F.col("load") == load))
+
+
+def _summed_parts(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*_KEYS, "load", "part").agg(*sums(*COUNTS))
+
+
+def _replace_parts(table: DatedTable, change: str, parts: DataFrame) -> None:
+    parts, dates = table.with_dates(parts)
+    stored, place = table.read(dates).select(*_KEYS, F.inline("parts")), ["visit_date", "load", "part"]
+    merged = lookup(stored, parts.select(*place).distinct(), place, "left_anti", stored=True).unionByName(parts)
+    listed = F.sort_array(F.collect_list(F.struct(*_PART.names))).alias("parts")
+    rows = merged.groupBy(*_KEYS).agg(*sums(*COUNTS), listed)
+    table.commit(change, dates, rows.withColumn("loads", F.size(F.array_distinct("parts.load"))))

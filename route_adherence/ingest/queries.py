@@ -40,4 +40,4 @@ def daily_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts per day and supervisor after applying the visits month by month of arrival."""
     table = daily_counts.counts_table(spark, new_folder(spark, "daily-counts"))
     daily_counts.refresh(table, Dataset(spark, data_dir).eligible)
-    return table.read()
+    return daily_counts.read_counts(table)

@@ -234,16 +234,44 @@ def test_no_load_is_lost_or_counted_twice(spark, tmp_path, crash_while_publishin
         daily_counts.apply_load(table, "2026/02", second)
     for name, load in [("2026/01", first), ("2026/02", second), ("2026/02", second)]:
         daily_counts.apply_load(table, name, load)
-    assert bag(table.read()) == bag([(day("2026-01-17"), "Ana", 2, 2, 2), (day("2026-01-02"), None, 1, 1, 1)])
+    expected = [(day("2026-01-17"), "Ana", 2, 2, 2), (day("2026-01-02"), None, 1, 1, 1)]
+    assert bag(daily_counts.read_counts(table)) == bag(expected)
 
 
 def test_refreshing_during_a_month_loses_none_of_its_later_arrivals(spark, tmp_path):
     table = daily_counts.counts_table(spark, str(tmp_path / "counts"))
     arrivals = [None, "2026-01-17 11:00", "2026-01-18 05:00", "2026-01-18 09:00", "2026-01-31", "2026-02-01"]
-    for today, arrived, counted, loads in [("2026-01-18", 3, 2, 2), ("2026-02-02", 6, 6, 4), ("2026-03-01", 6, 6, 4)]:
+    for today, arrived, counted, loads in [("2026-01-18", 3, 2, 2), ("2026-02-02", 6, 6, 3), ("2026-03-01", 6, 6, 3)]:
         visits = [visit(synced=synced) for synced in arrivals[:arrived]]
         daily_counts.refresh(table, dataset(spark, visits=visits).eligible, today=day(today))
-        assert bag(table.read()) == bag([(day("2026-01-17"), "Ana", counted, counted, loads)])
+        assert bag(daily_counts.read_counts(table)) == bag([(day("2026-01-17"), "Ana", counted, counted, loads)])
+
+
+def test_daily_refreshes_from_the_command_line_equal_one_pass_over_the_rows_due(spark, tmp_path):
+    table, visits = daily_counts.counts_table(spark, str(tmp_path / "counts")), []
+    for number, today in enumerate(["2026-01-18", "2026-01-19", "2026-01-20"], 1):
+        visits += [visit(), visit(checkin=None, synced=f"{today} 05:00"), visit(synced="2025-12-31 23:00")]
+        folder = write_tables(tmp_path / today, visits=visits)
+        refresh = ["refresh-counts", "--data", folder, "--target", table.path, "--today", today]
+        assert main(refresh) == 0
+        expected = (day("2026-01-17"), "Ana", 2 * number, 3 * number - 1, min(number + 1, 3))
+        assert bag(daily_counts.read_counts(table)) == bag([expected])
+    before = table.applied(), table.read().inputFiles()
+    assert main(refresh) == 0
+    assert (table.applied(), table.read().inputFiles()) == before
+
+
+def test_a_refresh_keeps_the_days_that_its_input_leaves_out(spark, tmp_path, crash_while_publishing):
+    table = daily_counts.counts_table(spark, str(tmp_path / "counts"))
+    early = dataset(spark, visits=[visit(at="2026-01-02"), visit(), visit(synced="2026-01-17 11:00")]).eligible
+    recent = dataset(spark, visits=[visit(), visit(), visit(synced="2026-01-18 11:00")]).eligible
+    daily_counts.refresh(table, early)
+    crash_while_publishing()
+    with pytest.raises(ConnectionError):
+        daily_counts.refresh(table, recent)
+    daily_counts.refresh(table, recent)
+    expected = [(day("2026-01-02"), "Ana", 1, 1, 1), (day("2026-01-17"), "Ana", 4, 4, 2)]
+    assert bag(daily_counts.read_counts(table)) == bag(expected)
 
 
 def test_the_list_of_remaining_messages_shrinks_on_a_rerun(spark, tmp_path):
