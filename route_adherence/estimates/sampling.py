@@ -9,12 +9,11 @@ from route_adherence.functions.dates import month_start
 from route_adherence.functions.measures import COUNTS
 from route_adherence.functions.visits import MANUAL_CHECKIN
 from route_adherence.operators.areas import sum_by_area
-from route_adherence.operators.joins import lookup
-from route_adherence.operators.ordering import top_per_group
+from route_adherence.operators.ordering import OrderedGroups, top_per_group
 from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize
 
-# An area with more collaborators than this is resampled in random blocks of about this size.
+# A task resamples this many collaborators at a time. It affects the work, never the law of the draws.
 BLOCK_SIZE = 500
 
 
@@ -32,24 +31,29 @@ def area_intervals(
 ) -> DataFrame:
     """Each area's share of planned visits made, with a bootstrap interval over its collaborators.
 
-    Visits of one person are alike, so whole people are drawn, with replacement. Drawing within
-    random blocks lets many tasks share a large area and changes the variance by 0.4% at most.
+    Visits of one person are alike, so a resample draws as many whole people as the area has, uniformly and with
+    replacement. A draw picks a block of people in proportion to its size and then one of its members, which is
+    the same law, and lets many tasks share a large area.
     """
     people = materialize(sum_by_area(eligible.where("visit_id IS NOT NULL"), area_map, ["collaborator"]))
     areas = people.groupBy("area").agg(F.count("*").alias("collaborators"), F.expr("sum(done) / sum(planned) AS rate"))
-    block = F.pmod(F.xxhash64("collaborator"), F.ceil(F.col("collaborators") / BLOCK_SIZE))
+    placed = OrderedGroups(people, ["area"], ["collaborator"], no_larger_than=people).position("position").rows()
+    # The only block of an area gets all of its draws.
+    undivided = f"transform(sequence(1, {resamples}), n -> struct(n AS resample, bigint(size(members)) AS draws))"
     blocks = (
-        lookup(people, areas, "area", stored=True)
-        .groupBy("area", F.xxhash64(F.lit(seed), "area", block).alias("block"))
+        placed.groupBy("area", F.expr(f"(position - 1) DIV {BLOCK_SIZE} AS block"))
         .agg(F.sort_array(F.collect_list(F.struct(*COUNTS))).alias("members"))
+        .join(_draws_per_block(areas, resamples, seed), ["area", "block"], "left")
         # The blocks are small but each causes many draws, so they must not be merged into few tasks.
-        .repartition(shuffle_partitions(eligible.sparkSession), "block")
-        .selectExpr("area", "block", "members.done", "members.planned", "sequence(1, size(members)) AS draws")
+        .withColumn("key", F.xxhash64(F.lit(seed), "area", "block"))
+        .repartition(shuffle_partitions(eligible.sparkSession), "key")
+        .selectExpr("area", "key", "members.done", "members.planned", f"coalesce(shares, {undivided}) AS shares")
     )
     rates = (
-        blocks.selectExpr("*", f"explode(sequence(1, {resamples})) AS resample")
-        .selectExpr("*", "explode(draws) AS draw")
-        .withColumn("pick", F.expr("int(pmod(xxhash64(block, resample, draw), size(draws)))"))
+        blocks.selectExpr("area", "key", "done", "planned", "inline(shares)")
+        .where("draws > 0")
+        .selectExpr("*", "explode(sequence(1, int(draws))) AS draw")
+        .withColumn("pick", F.expr("int(pmod(xxhash64(key, resample, draw), size(done)))"))
         .groupBy("area", "resample")
         .agg(F.expr("sum(done[pick]) / sum(planned[pick]) AS rate"))
     )
@@ -59,3 +63,20 @@ def area_intervals(
         for name, quantile in (("low", tail), ("high", 1 - tail))
     ]
     return areas.join(rates.groupBy("area").agg(*ends), "area")
+
+
+def _draws_per_block(areas: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """For each block of an area that has several, its multinomial ``shares`` of the draws of every resample."""
+    slots = (
+        areas.where(F.col("collaborators") > BLOCK_SIZE)
+        .selectExpr("area", "collaborators", f"explode(sequence(1, {resamples})) AS resample")
+        .repartition(shuffle_partitions(areas.sparkSession), "area", "resample")
+        .selectExpr("*", f"explode(sequence(0L, collaborators - 1, {BLOCK_SIZE})) AS first")
+    )
+    drawn = slots.selectExpr("*", f"explode(sequence(first, least(first + {BLOCK_SIZE}, collaborators) - 1)) AS draw")
+    picked = f"pmod(xxhash64({seed}, area, resample, draw), collaborators) DIV {BLOCK_SIZE}"
+    hits = drawn.selectExpr("area", f"{picked} AS block", "resample", "1 AS draws")
+    # A block that no draw picks is listed all the same.
+    hits = hits.union(slots.selectExpr("area", f"first DIV {BLOCK_SIZE}", "resample", "0"))
+    counts = hits.groupBy("area", "block", "resample").agg(F.sum("draws").alias("draws"))
+    return counts.groupBy("area", "block").agg(F.collect_list(F.struct("resample", "draws")).alias("shares"))

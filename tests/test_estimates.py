@@ -65,7 +65,7 @@ def test_the_audit_sample_is_complete_fair_and_repeatable(spark, any_dir):
     assert bag(sampling.audit_sample(eligible.union(eligible).repartition(7))) == bag(drawn)
 
 
-@pytest.mark.parametrize("block_size", [sampling.BLOCK_SIZE, 30])
+@pytest.mark.parametrize("block_size", [sampling.BLOCK_SIZE, 30, 1])
 def test_intervals_agree_with_a_plain_bootstrap(spark, any_dir, monkeypatch, block_size):
     monkeypatch.setattr(sampling, "BLOCK_SIZE", block_size)
     people = "WHERE visit_id IS NOT NULL GROUP BY area, collaborator ORDER BY ALL"
