@@ -15,11 +15,14 @@ UNKNOWN_CUSTOMER = 99999
 MANUAL_CHECKIN = "Manual"
 LOCATED_CHECKIN = "Manual e GPS"
 
+# Latin letters and accents. The collation alone would also pass invisible characters and full-width forms.
+_LATIN_WORD = r"\A *[A-Za-z\u00C0-\u024F\u1E00-\u1EFF\u0300-\u036F]+ *\z"
+
 
 def _flag_reads(word: str) -> Column:
     flag = F.col("off_route")
     # Most rows hold the usual spelling and never reach the slower collated comparison.
-    return (flag == word) | (F.collate(F.trim(flag), "UNICODE_CI_AI") == word)
+    return (flag == word) | ((F.collate(F.trim(flag), "UNICODE_CI_AI") == word) & flag.rlike(_LATIN_WORD))
 
 
 def on_route() -> Column:

@@ -29,6 +29,7 @@ def test_route_flags(spark):
     on, off, neither = (True, False), (False, True), (False, False)
     expected = {None: on, "Não": on, " NÃO ": on, "Não": on, "nao": on, "Sim": off, "SÍM ": off}
     expected |= {"": neither, "N": neither, "\tnão": neither, "n ao": neither}
+    expected |= dict.fromkeys(["na\u200bo", "na\u00ado", "nao\x01", "ｎａｏ", "s\u200bim"], neither)
     assert evaluate(spark, "off_route string", expected, F.struct(visits.on_route(), visits.off_route())) == expected
 
 
