@@ -1,11 +1,11 @@
-"""Evening out the workloads within each area by moving few stores.
+"""Evening out the workloads of the people who work in an area now, by moving few stores.
 
-A store's load is its planned visits in the area, and it belongs to whoever was sent there most.
-People above the area's mean offer their largest stores that fit into their surplus. The offers are
-laid end to end, and so are the shortfalls of the active people below the mean; each offer goes to the
-shortfall beside its middle. That takes only running sums, so even a huge area is spread over tasks.
+A store's load is the planned visits it takes per week, measured over the weeks in which its regular visitor worked,
+so a newcomer with a full route is as busy as anyone. It belongs to the active person who is sent there most often.
 
-No workload ends above the area's old maximum or below its old minimum, and their variance cannot rise.
+The stores of people who have left are always on offer. People above the area's mean add their largest stores that
+fit into their surplus. The offers are laid end to end, and so are the shortfalls of the people below the mean; each
+offer goes to the shortfall beside its middle. That takes only running sums, so even a huge area is spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,54 +21,83 @@ from route_adherence.operators.ordering import OrderedGroups
 from route_adherence.sources.scratch import materialize
 from route_adherence.stores.routes import stops
 
+# A store that was on no route for this long is still handed on, but counts as next to no work.
+DORMANT_DAYS = 56
+
+# Loads are kept in whole parts of a weekly visit, so that sums are exact.
+LOAD_PARTS = 100
+
 _PERSON = ["area", "collaborator"]
 _STORE = ["area", "customer_code"]
 
 
-def rebalance(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
-    """Every store of every area with its load, its ``collaborator`` now and its ``new_collaborator``."""
+def rebalance(eligible: DataFrame, area_map: DataFrame, passes: int = 3) -> DataFrame:
+    """Every store of every area with its ``weekly_load``, its ``collaborator`` now and its ``new_collaborator``.
+
+    ``has_left`` marks a collaborator who no longer works in the area. They keep a store only if nobody does.
+    Each of the ``passes`` evens out, with smaller stores, what the one before left over.
+    """
     stores = materialize(current_routes(eligible, area_map))
-    loads = stores.groupBy(*_PERSON).agg(F.sum("planned").alias("load"), F.max("last_date").alias("last_date"))
-    areas = loads.groupBy("area").agg(F.avg("load").alias("mean"))
-    people = materialize(lookup(loads, areas, "area"))
-    active = people.where(days_ago("last_date", eligible) <= ACTIVE_DAYS)
-    moves = _offers(stores, people).join(_shortfalls(active), ["area", "stretch"])
-    # A store of twice the shortfall or more would leave its taker no nearer to the mean.
-    moves = moves.where("middle >= end - shortfall AND middle < end AND planned < 2 * shortfall")
-    return stores.join(moves.select(*_STORE, "taker"), _STORE, "left").selectExpr(
+    stores = stores.selectExpr("*", "collaborator AS old_collaborator", "has_left AS old_has_left")
+    for _ in range(passes):
+        moved = stores.join(_moves(stores), _STORE, "left")
+        owner = {"collaborator": F.coalesce("taker", "collaborator"), "has_left": F.expr("has_left AND taker IS NULL")}
+        stores = materialize(moved.withColumns(owner).drop("taker"))
+    return stores.selectExpr(
         *_STORE,
         "planned",
-        "collaborator",
-        "coalesce(taker, collaborator) AS new_collaborator",
-        "taker IS NOT NULL AS moved",
+        f"load / {LOAD_PARTS} AS weekly_load",
+        "old_collaborator AS collaborator",
+        "old_has_left AS has_left",
+        "collaborator AS new_collaborator",
+        "collaborator != old_collaborator AS moved",
     )
 
 
 def current_routes(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
-    """Per area and store: its planned visits, who was sent there most, and when they last were."""
-    latest = F.max("last_date").alias("last_date")
-    planned = stops(eligible).where("visit_id IS NOT NULL").withColumnRenamed("visit_date", "last_date")
-    by_team = planned.groupBy("supervisor", "collaborator", "customer_code").agg(*sums("planned"), latest)
-    by_area = with_area(by_team, area_map).groupBy(*_STORE, "collaborator").agg(*weighted_sums("planned"), latest)
-    owner = F.min(F.struct(-F.col("planned"), "collaborator", "last_date")).alias("owner")
-    owned = by_area.groupBy(*_STORE).agg(*sums("planned"), owner)
-    return owned.select(*_STORE, "planned", "owner.collaborator", "owner.last_date")
+    """Per area and store: its ``planned`` visits so far, its ``load``, and whose it is."""
+    span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    planned = stops(eligible).where("visit_id IS NOT NULL")
+    dated = planned.selectExpr("*", "visit_date AS first_date", "visit_date AS last_date")
+    by_team = dated.groupBy("supervisor", "collaborator", "customer_code").agg(*sums("planned"), *span)
+    by_area = with_area(by_team, area_map).groupBy(*_STORE, "collaborator")
+    ties = materialize(by_area.agg(*weighted_sums("planned"), *span))
+
+    idle_days = days_ago("last_date", ties.selectExpr("explode(array(first_date, last_date)) AS visit_date"))
+    weeks = F.floor(F.datediff(F.max("last_date"), F.min("first_date")) / 7) + 1
+    people = ties.groupBy(*_PERSON).agg(weeks.alias("weeks"), (F.min(idle_days) > ACTIVE_DAYS).alias("has_left"))
+    rate = F.ceil(F.col("planned") * LOAD_PARTS / F.col("weeks"))
+    owner = F.min(F.struct("has_left", -rate, "collaborator")).alias("owner")
+    load = F.when(F.min(idle_days) <= DORMANT_DAYS, F.max(rate)).otherwise(1).alias("load")
+    owned = lookup(ties, people, _PERSON, stored=True).groupBy(*_STORE).agg(*sums("planned"), load, owner)
+    return owned.select(*_STORE, "planned", "load", "owner.collaborator", "owner.has_left")
+
+
+def _moves(stores: DataFrame) -> DataFrame:
+    """The stores that change hands in one pass, each with its ``taker``."""
+    loads = stores.groupBy(*_PERSON, "has_left").agg(F.sum("load").alias("total"))
+    areas = loads.groupBy("area").agg(F.try_divide(F.sum("total"), F.count_if(~F.col("has_left"))).alias("mean"))
+    people = materialize(lookup(loads, areas.dropna(), "area"))
+    matches = _offers(stores, people).join(_shortfalls(people.where("NOT has_left")), ["area", "stretch"])
+    # A store of twice the shortfall or more would leave its taker no nearer to the mean.
+    fitting = matches.where("middle >= end - shortfall AND middle < end AND (has_left OR load < 2 * shortfall)")
+    return fitting.select(*_STORE, "taker")
 
 
 def _offers(stores: DataFrame, people: DataFrame) -> DataFrame:
-    """The stores given up, each with the ``middle`` of its place in the area's line of offers."""
-    largest_first = [-F.col("planned"), "customer_code"]
-    givers = people.selectExpr(*_PERSON, "mean", "load - mean AS surplus").where("surplus > 0")
-    fitting = lookup(stores, givers, _PERSON, stored=True).where("planned <= surplus")
-    offered = OrderedGroups(fitting, _PERSON, largest_first).running_sum("given", "planned").rows()
-    line = OrderedGroups(offered.where("given <= surplus"), ["area"], largest_first).running_sum("end", "planned")
-    placed = line.rows().selectExpr(*_STORE, "planned", "mean", "end - planned / 2 AS middle")
-    return placed.selectExpr("* EXCEPT (mean)", "floor(middle / mean) AS stretch")
+    """The stores given up, each with the ``middle`` of its place in the area's line of offers; leavers' come first."""
+    largest_first = [-F.col("load"), "customer_code"]
+    givers = people.selectExpr(*_PERSON, "mean", "total - if(has_left, 0, mean) AS surplus").where("surplus > 0")
+    fitting = lookup(stores, givers, _PERSON, stored=True).where("load <= surplus")
+    offered = OrderedGroups(fitting, _PERSON, largest_first).running_sum("given", "load").rows()
+    line = OrderedGroups(offered.where("given <= surplus"), ["area"], [~F.col("has_left"), *largest_first])
+    placed = line.running_sum("end", "load").rows().withColumn("middle", F.expr("end - load / 2"))
+    return placed.selectExpr(*_STORE, "load", "has_left", "middle", "floor(middle / mean) AS stretch")
 
 
 def _shortfalls(people: DataFrame) -> DataFrame:
     """The takers with the ``end`` of their shortfall in the line, once per mean-sized ``stretch`` it touches."""
-    takers = people.selectExpr("area", "mean", "collaborator AS taker", "floor(mean - load) AS shortfall")
+    takers = people.selectExpr("area", "mean", "collaborator AS taker", "ceil(mean - total) AS shortfall")
     line = OrderedGroups(takers.where("shortfall > 0"), ["area"], [-F.col("shortfall"), "taker"])
     stretches = "explode(sequence(floor((end - shortfall) / mean), floor(end / mean))) AS stretch"
     return line.running_sum("end", "shortfall").rows().selectExpr("* EXCEPT (mean)", stretches)

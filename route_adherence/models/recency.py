@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 ACTIVE_DAYS = 14
 
 
-def days_ago(day: str, eligible: DataFrame) -> Column:
+def days_ago(day: str, dated: DataFrame) -> Column:
     """The days from ``day`` to the present, and 0 for a later one.
 
-    The present is the last visit date that is not a far outlier by Tukey's rule, so that wrong
-    clocks and placeholder dates cannot make everything else look ancient.
+    The present is the last ``visit_date`` in ``dated`` that is not a far outlier by Tukey's rule, so that
+    wrong clocks and placeholder dates cannot make everything else look ancient.
     """
-    per_day = eligible.groupBy(F.unix_date("visit_date").alias("day")).count()
+    per_day = dated.groupBy(F.unix_date("visit_date").alias("day")).count()
     summary = per_day.selectExpr("collect_list(day) AS days", "percentile(day, array(0.25, 0.75), count) AS quartiles")
     fence = "quartiles[1] + 3 * (quartiles[1] - quartiles[0])"
     (present,) = summary.selectExpr(f"coalesce(array_max(filter(days, day -> day <= {fence})), 0)").first()

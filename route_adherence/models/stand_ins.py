@@ -4,22 +4,25 @@ From the visits made, the model learns how familiar each person is with each sto
 day spent there, less as those days recede. A colleague's ``coverage`` of a route is their mean
 familiarity with its regular stops.
 
-The best colleagues are found exactly, yet the visitors of a crowded store are never paired with all
-the routes that contain it. Someone who knows only crowded stores of a route can be among its best
-only if they are among the best for those stores alone, and that is worked out once for all routes
-that have the same crowded stores.
+The best colleagues are found exactly. Someone who knows only crowded stores of a route can be among its
+best only if they are among the best for those stores alone. That is worked out once for all routes with the
+same crowded stores, by a threshold search (Fagin, Lotem and Naor, 2003) that reads each store's visitors from
+the most familiar down, and only as far as someone unread could still win. It goes deep only for stores whose
+experts are hardly ever the same people.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import sums
 from route_adherence.models.recency import ACTIVE_DAYS, days_ago
 from route_adherence.operators.joins import lookup
-from route_adherence.operators.ordering import first_per_group, top_per_group
-from route_adherence.sources.scratch import materialize
+from route_adherence.operators.ordering import numbered, top_per_group
+from route_adherence.sources.scratch import materialize, materialize_counted
 from route_adherence.stores.routes import REGULAR_DAYS, stops
 
 # A day at a store counts half after this many days.
@@ -28,6 +31,9 @@ HALF_LIFE_DAYS = 28
 # A store known to more people than this is crowded. It affects the work, never the result.
 CROWD = 32
 
+# Each pass of the threshold search reads this many times as far.
+DEEPENING = 4
+
 # Familiarity is kept in whole points out of this many, so that sums and ties are exact.
 FULL_POINTS = 1000
 
@@ -56,7 +62,8 @@ def recommend(eligible: DataFrame, count: int = 3, crowd: int = CROWD) -> DataFr
 def learn(eligible: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The regular stops of each ``route``, and each active ``stand_in``'s familiarity in ``points`` per store."""
     days = stops(eligible).groupBy("collaborator", "customer_code", "visit_date").agg(F.max("done").alias("done"))
-    age = days_ago("visit_date", eligible)
+    days = materialize(days)
+    age = days_ago("visit_date", days)
     experience = F.sum(F.col("done") * F.pow(0.5, age / HALF_LIFE_DAYS))
     ties = materialize(
         days.groupBy("collaborator", "customer_code").agg(
@@ -75,15 +82,31 @@ def _best_for_crowded(crowded: DataFrame, knowledge: DataFrame, count: int) -> D
     """The best ``count`` people for the crowded stores of each route, ignoring its other stores."""
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "customer_code")).alias(f"digest_{seed}") for seed in (0, 1)]
     patterns = materialize(crowded.groupBy("route").agg(F.struct(*digests).alias("pattern")))
-    stores = lookup(crowded, patterns, "route", stored=True).selectExpr("pattern AS route", "customer_code", "visitors")
-    stores = materialize(stores.distinct())
-    # The same argument spares the most crowded store of each pattern from being listed in full.
-    busiest = first_per_group(stores, ["route"], [F.desc("visitors"), "customer_code"])
-    experts = _best(lookup(knowledge, busiest, "customer_code", "left_semi", stored=True), "customer_code", count)
-    seeds = lookup(busiest, experts, "customer_code", no_larger_than=knowledge)
-    scores = _scores(stores.join(busiest, ["route", "customer_code"], "left_anti"), busiest, seeds, knowledge)
-    best = materialize(_best(scores, "route", count).selectExpr("route AS pattern", "stand_in"))
-    return lookup(patterns, best, "pattern", stored=True)
+    stores = lookup(crowded, patterns, "route", stored=True).selectExpr("pattern AS route", "customer_code")
+    best = _threshold_search(materialize(stores.distinct()), knowledge, count)
+    return lookup(patterns, materialize(best.selectExpr("route AS pattern", "stand_in")), "pattern", stored=True)
+
+
+def _threshold_search(stores: DataFrame, knowledge: DataFrame, count: int) -> DataFrame:
+    """The best ``count`` people for each route of ``stores``. Only unsettled routes go on to a greater depth."""
+    visitors = lookup(knowledge, stores.select("customer_code").distinct(), "customer_code", "left_semi", stored=True)
+    experts = materialize(numbered(visitors, ["customer_code"], [-F.col("points"), "stand_in"], "depth"))
+    settled, depth = [], count * DEEPENING
+    while True:
+        seen = lookup(stores, experts.where(F.col("depth") <= depth), "customer_code", stored=True)
+        asked = lookup(seen.select(*_PAIR).distinct(), stores, "route")
+        scores = lookup(asked, experts, ["stand_in", "customer_code"]).groupBy(*_PAIR).agg(*sums("points"))
+        best = materialize(_best(scores, "route", count))
+        # Someone unread has at most the points of the next experts. To tie with those, they follow each by name.
+        unread = lookup(stores, experts.where(F.col("depth") == depth + 1), "customer_code", stored=True)
+        rivals = unread.groupBy("route").agg(F.sum("points").alias("bound"), F.max("stand_in").alias("rival"))
+        last = rivals.join(best.where(F.col("place") == count), "route", "left")
+        contested = last.where("points IS NULL OR bound > points OR (bound = points AND rival < stand_in)")
+        stores, remaining = materialize_counted(stores.join(contested.select("route"), "route", "left_semi"))
+        settled.append(best.join(stores.select("route"), "route", "left_anti"))
+        if not remaining:
+            return reduce(DataFrame.union, settled)
+        depth *= DEEPENING
 
 
 def _scores(listed: DataFrame, probed: DataFrame, seeds: DataFrame, knowledge: DataFrame) -> DataFrame:

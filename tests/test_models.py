@@ -1,6 +1,8 @@
 """The models, against exact solutions and against visits that they have not seen."""
 
+import random
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from route_adherence import Dataset
 from route_adherence.models import queries, rebalancing, segments, stand_ins
 from route_adherence.models.risk import RiskModel
+from route_adherence.sources import scratch
 from tests.brute_force import grouped
-from tests.support import bag, dataset, select, visit
+from tests.support import bag, clock, dataset, select, visit
 
 AT_STORES = "WHERE person IS NOT NULL AND customer_code <> 99999"
 
@@ -103,6 +106,25 @@ def test_stand_ins_are_the_best_of_all_pairs_whichever_stores_count_as_crowded(s
     assert expected and bag(stand_ins.recommend(eligible, crowd=crowd)) == bag(expected)
 
 
+def test_the_search_for_stand_ins_grows_with_the_people_when_all_share_two_stores(spark, at_scale, monkeypatch):
+    steps, new_folder = [], scratch.new_folder
+    monkeypatch.setattr(scratch, "new_folder", lambda *args: steps.append(new_folder(*args)) or steps[-1])
+
+    def largest_step(people):
+        generator = random.Random(0)
+        visits = [
+            visit(at=f"2026-01-{date:02}", who=f"p{person}", store=str(store))
+            for person in range(people)
+            for store in (1, 2, 10 + person // 40)
+            for date in generator.sample(range(1, 15), 4)
+        ]
+        steps.clear()
+        assert stand_ins.recommend(dataset(spark, visits=visits).eligible).count() == 3 * people
+        return max(spark.read.parquet(step).count() for step in steps)
+
+    assert largest_step(2000) < 2.5 * largest_step(1000) < 2.5 * 30 * 1000
+
+
 def test_a_wrong_clock_does_not_make_everyone_look_gone(spark):
     route = [visit(at=f"2026-01-{number}") for number in range(10, 14)] * 50
     others = [visit(at="2026-01-12", who="Lia"), visit(at="2025-11-12", who="Gone"), visit(at="2099-01-01", store="2")]
@@ -128,18 +150,36 @@ def test_rebalancing_evens_out_loads_and_keeps_every_store(spark, any_dir):
     stores = found.toPandas()
     spread_before = spread_after = 0
     for _, area in stores.groupby("area"):
-        before, after = (area.groupby(owner).planned.sum() for owner in ("collaborator", "new_collaborator"))
-        assert after.index.equals(before.index) and before.min() <= after.min() and after.max() <= before.max()
-        assert after.pow(2).sum() <= before.pow(2).sum()
+        before = area[~area.has_left].groupby("collaborator").weekly_load.sum()
+        after = area.groupby("new_collaborator").weekly_load.sum()
+        if before.empty:
+            assert not area.moved.any()
+            continue
+        assert after.index.equals(before.index) and before.min() <= after.min() + 1e-9
+        if not area.has_left.any():
+            assert after.max() <= before.max() + 1e-9 and after.pow(2).sum() <= before.pow(2).sum() + 1e-9
         spread_before += (before - before.mean()).abs().sum()
         spread_after += (after - after.mean()).abs().sum()
-    assert spread_after < spread_before and stores.moved.equals(stores.collaborator != stores.new_collaborator)
+    assert spread_after < 0.5 * spread_before and stores[~stores.has_left].moved.mean() < 0.25
+    assert stores.moved.equals(stores.collaborator != stores.new_collaborator)
 
 
-def test_an_overloaded_collaborator_hands_stores_to_those_who_still_work(spark, either_scale):
-    visits = [visit(store=str(store)) for store in range(9)]
-    visits += [visit(who="Lia", store="20"), visit(who="Rui", store="21")]
-    visits += [visit(at="2025-01-01", who="Gone", store="22")]
+def new_owners(spark, visits):
     data = dataset(spark, visits=visits)
-    owners = Counter(row.new_collaborator for row in rebalancing.rebalance(data.eligible, data.area_map).collect())
-    assert owners == {"Bia": 5, "Lia": 3, "Rui": 3, "Gone": 1}
+    return Counter(row.new_collaborator for row in rebalancing.rebalance(data.eligible, data.area_map).collect())
+
+
+def weekly_route(who, stores, weeks):
+    mondays = [clock("2025-12-01") + timedelta(weeks=week) for week in weeks]
+    return [visit(at=monday, who=who, store=str(store)) for monday in mondays for store in stores]
+
+
+def test_an_overloaded_collaborator_and_a_leaver_hand_stores_to_those_who_still_work(spark, either_scale):
+    visits = weekly_route("Bia", range(9), range(8)) + weekly_route("Gone", [22], range(4))
+    visits += weekly_route("Lia", [20], range(8)) + weekly_route("Rui", [21], range(8))
+    assert new_owners(spark, visits) == {"Bia": 4, "Lia": 4, "Rui": 4}
+
+
+def test_a_newcomer_with_a_full_route_gains_nothing(spark):
+    visits = weekly_route("Bia", range(6), range(10)) + weekly_route("New", range(10, 16), [9])
+    assert new_owners(spark, visits) == {"Bia": 6, "New": 6}
