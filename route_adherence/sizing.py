@@ -19,6 +19,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
+    """The frame, marked for a broadcast only if it fits one, or if the frame that bounds its rows does."""
+    return frame.hint("broadcast") if fits_broadcast(frame if no_larger_than is None else no_larger_than) else frame
+
+
+def unsplit_if_small(frame: DataFrame) -> DataFrame:
+    """A frame that fits a broadcast as one partition, on which grouping and windows need no shuffle."""
+    return frame.coalesce(1) if fits_broadcast(frame) else frame
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,9 +14,12 @@ from route_adherence.delivery.outcomes import MESSAGE_KEY
 from route_adherence.delivery.queue import queued_messages
 from route_adherence.functions.dates import seconds
 from route_adherence.operators.joins import lookup
+from route_adherence.sizing import broadcast_if_small
+from route_adherence.sources import files
 from route_adherence.sources.dated_table import DatedTable
-from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, INT, LONG, schema
-from route_adherence.sources.scratch import materialize_measured
+from route_adherence.sources.readers import local_frame
+from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, INT, LONG, TEXT, schema
+from route_adherence.sources.scratch import materialize
 from route_adherence.streaming.runner import LiveTable, change_name, start
 
 # A message is confirmed by a successful attempt made at most this long after it was queued.
@@ -25,12 +28,16 @@ DEADLINE_SECONDS = 3 * 60 * 60
 _MESSAGE = {"envelope_id": LONG, "message_no": INT, "run_date": DATE, "queued_ts": CLOCK}
 _STORED = schema(**_MESSAGE, confirmed_ts=CLOCK, overdue=BOOLEAN, attempt_ts=CLOCK)
 _IS_MESSAGE, _IS_ATTEMPT = "run_date IS NOT NULL", "run_date IS NULL"
+_ATTEMPT = [*MESSAGE_KEY, "attempt_ts"]
+
+# The folder of empty files, named date_least_greatest, that tell on which date an envelope id may be stored.
+_ID_RANGES = "_id_ranges"
 
 
 def delivery_confirmations(queue: DataFrame, log: DataFrame, path: str, *, every: str | None = None) -> LiveTable:
     """Keep at ``path`` each queued message with its first confirmation in time; it is ``overdue`` without."""
     table = DatedTable(queue.sparkSession, path, _STORED, "run_date")
-    successes = log.where("ok").select(*MESSAGE_KEY, "attempt_ts")
+    successes = log.where("ok").select(*_ATTEMPT)
     events = queued_messages(queue).select(*_MESSAGE).unionByName(successes, allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -47,16 +54,39 @@ def delivery_confirmations(queue: DataFrame, log: DataFrame, path: str, *, every
 
 
 def _matched(batch: DataFrame, table: DatedTable) -> DataFrame:
-    """The new messages, the timely attempts with the columns of their message, and the attempts left waiting."""
-    pending = batch.unionByName(table.read([None]).select(*batch.columns)).distinct()
-    events, ids = materialize_measured(pending, least=F.min("envelope_id"), greatest=F.max("envelope_id"))
-    # Where envelope ids grow with time, the range lets the scan skip the files of earlier runs.
-    stored = table.read().where(F.col("envelope_id").between(ids["least"], ids["greatest"]))
-    messages = stored.select(*_MESSAGE).union(events.select(*_MESSAGE)).where(_IS_MESSAGE)
-    attempts = events.where(_IS_ATTEMPT).select(*MESSAGE_KEY, "attempt_ts")
+    """The new messages, the timely attempts with the columns of their message, and the attempts left waiting.
+
+    An attempt that is waiting can match only a new message, so only the new attempts decide which dates are opened.
+    """
+    events = materialize(batch.distinct())
+    new_messages, new_attempts = events.where(_IS_MESSAGE), events.where(_IS_ATTEMPT)
+    stored = table.read(_dates_holding(table, new_attempts))
+    _note_id_ranges(table, new_messages)
+    messages = stored.select(*_MESSAGE).union(new_messages.select(*_MESSAGE))
+    attempts = new_attempts.select(*_ATTEMPT).union(table.read([None]).select(*_ATTEMPT)).distinct()
     in_time = seconds(F.col("attempt_ts") - F.col("queued_ts")).between(0, DEADLINE_SECONDS)
-    placed = lookup(attempts, messages, MESSAGE_KEY, "left", stored=True).where(in_time | F.expr(_IS_ATTEMPT))
-    return events.where(_IS_MESSAGE).unionByName(placed)
+    placed = lookup(attempts, messages, MESSAGE_KEY, "left").where(in_time | F.expr(_IS_ATTEMPT))
+    return new_messages.unionByName(placed)
+
+
+def _note_id_ranges(table: DatedTable, messages: DataFrame) -> None:
+    """Leave a marker with the envelope ids of each date. One left by a failed batch only opens a date in vain."""
+    ranges = messages.groupBy(F.col("run_date").cast("string")).agg(F.min("envelope_id"), F.max("envelope_id"))
+    for id_range in ranges.collect():
+        files.write_note(table.spark, files.child(table.path, _ID_RANGES, "_".join(map(str, id_range))))
+
+
+def _dates_holding(table: DatedTable, attempts: DataFrame) -> set[str]:
+    """The stored dates whose range of envelope ids holds that of an attempt."""
+    markers = [name.split("_") for name in files.list_names(table.spark, files.child(table.path, _ID_RANGES))]
+    if not markers:
+        return set()
+    rows = [(day, int(least), int(greatest)) for day, least, greatest in markers]
+    noted = local_frame(table.spark, rows, schema(day=TEXT, least=LONG, greatest=LONG))
+    ranges = noted.groupBy("day").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    holds = F.expr("envelope_id BETWEEN least AND greatest")
+    touched = attempts.join(broadcast_if_small(ranges, noted), holds)
+    return {row.day for row in touched.select("day").distinct().collect()}
 
 
 def _confirmed(stored: DataFrame, news: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 A ledger records what each visit contributes. A correction appends one entry that takes back the
 visit's contribution so far and one with its new contribution, and the same entries are added to
-the figures. The visits themselves are read once, to open the ledger.
+the figures. The visits themselves are read only to open the ledger. Its opening and carried balances
+are stored by ranges of ids, and a batch opens only the ranges that hold a visit it changes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,9 @@ from route_adherence.operators.joins import lookup
 from route_adherence.operators.merges import accumulate
 from route_adherence.sources import files
 from route_adherence.sources.dated_table import DatedTable
+from route_adherence.sources.ranged_table import RangedTable
 from route_adherence.sources.schemas import DATE, LONG, PERCENT, TEXT, schema
-from route_adherence.sources.scratch import materialize, materialize_measured
+from route_adherence.sources.scratch import materialize
 from route_adherence.sources.writers import write_table
 from route_adherence.streaming.runner import LiveTable, change_name, start
 
@@ -38,47 +42,48 @@ def corrected_adherence(changes: DataFrame, data: Dataset, path: str, *, every:
     """Keep at ``path`` the figures of ``data``'s visits as corrected by the stream of ``changes``."""
     table = DatedTable(data.spark, path, schema(**_KEYS, **_COUNTS, pct=PERCENT), "month_start")
 
-    def read(*pages: str) -> DataFrame:
-        return data.spark.read.schema(_ENTRY).parquet(*[files.child(path, "_ledger", page) for page in pages])
+    def balances(name: str) -> RangedTable:
+        return RangedTable(data.spark, files.child(path, "_ledger", name), _ENTRY, "visit_id")
+
+    def page(batch_id: int) -> str:
+        return files.child(path, "_ledger", change_name(batch_id))
+
+    def pages(first: int, stop: int) -> list[DataFrame]:
+        return [data.spark.read.schema(_ENTRY).parquet(*map(page, range(first, stop)))] if first < stop else []
 
-    def write(page: str, entries: DataFrame) -> None:
-        write_table(entries, files.child(path, "_ledger", page))
+    def carried(batch_id: int) -> list[RangedTable]:
+        return [balances(f"carried-to-{batch_id}")] if batch_id else []
 
-    def post(page: str, entries: DataFrame) -> None:
-        write(page, entries)
-        accumulate(table, page, read(page).groupBy(*_KEYS).agg(*sums(*_COUNTS)), list(_KEYS), _figures)
+    def post(change: str, entries: DataFrame) -> None:
+        accumulate(table, change, entries.groupBy(*_KEYS).agg(*sums(*_COUNTS)), list(_KEYS), _figures)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if not table.needs(change_name(batch_id)):
             return
-        if batch_id and batch_id % CARRY_EVERY_BATCHES == 0:
-            (carried,) = _pages_before(batch_id)
-            write(carried, _summed(read(*_pages_before(batch_id - 1), change_name(batch_id - 1))))
-        post(change_name(batch_id), _entries(batch, read(_OPENING, *_pages_before(batch_id)), data))
+        last_carry = batch_id - batch_id % CARRY_EVERY_BATCHES
+        if batch_id and batch_id == last_carry:
+            before = batch_id - CARRY_EVERY_BATCHES
+            earlier = [*[part.read() for part in carried(before)], *pages(before, batch_id)]
+            carried(batch_id)[0].overwrite(_summed(reduce(DataFrame.union, earlier)))
+        offered = materialize(deciding_changes(batch))
+        ranges = [part.read_around(offered) for part in (balances(_OPENING), *carried(last_carry))]
+        nearby = reduce(DataFrame.union, [*ranges, *pages(last_carry, batch_id)])
+        write_table(_entries(offered, nearby, data), page(batch_id))
+        post(change_name(batch_id), *pages(batch_id, batch_id + 1))
 
     if table.needs(_OPENING):
-        post(_OPENING, _contributions(data.eligible.selectExpr("*", "bigint(NULL) AS change_id")))
+        balances(_OPENING).overwrite(_contributions(data.eligible.selectExpr("*", "bigint(NULL) AS change_id")))
+        post(_OPENING, balances(_OPENING).read())
     return LiveTable(start(changes, path, apply_batch, every), lambda: table.read().drop("visit_count"))
 
 
-def _pages_before(batch_id: int) -> list[str]:
-    """The pages that together hold the entries of all earlier batches."""
-    last_carry = batch_id - batch_id % CARRY_EVERY_BATCHES
-    carried = [f"carried-to-{last_carry}"] if last_carry else []
-    return carried + [change_name(earlier) for earlier in range(last_carry, batch_id)]
-
-
 def _summed(entries: DataFrame) -> DataFrame:
-    """The same balances in fewer entries, ordered so that a range of ids lies in few files."""
-    balances = entries.groupBy("visit_id", *_KEYS).agg(F.max("change_id").alias("change_id"), *sums(*_COUNTS))
-    return balances.orderBy("visit_id")
+    """The same balances in fewer entries."""
+    return materialize(entries.groupBy("visit_id", *_KEYS).agg(F.max("change_id").alias("change_id"), *sums(*_COUNTS)))
 
 
-def _entries(changes: DataFrame, ledger: DataFrame, data: Dataset) -> DataFrame:
-    """The entries for those changes that are newer than any the ledger has for their visit."""
-    offered, ids = materialize_measured(deciding_changes(changes), least=F.min("visit_id"), greatest=F.max("visit_id"))
-    # Where ids grow with time and corrections are recent, the range lets the scan skip old files.
-    nearby = ledger.where(F.col("visit_id").between(ids["least"], ids["greatest"]))
+def _entries(offered: DataFrame, nearby: DataFrame, data: Dataset) -> DataFrame:
+    """The entries for those changes that are newer than all ``nearby`` ledger entries of their visit."""
     balances = materialize(
         lookup(nearby, offered.selectExpr("visit_id", "change_id AS offered_id"), "visit_id", stored=True)
         .groupBy("visit_id", *_KEYS)

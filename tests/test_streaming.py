@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 
 from route_adherence.cli import main
+from route_adherence.sources import ranged_table
 from route_adherence.streaming import confirmations, corrections, dedup, figures, sessions
 from route_adherence.streaming.runner import read_feed
 from tests.support import bag, change, clock, dataset, day, visit, write_rows
@@ -158,6 +159,50 @@ def test_corrections_take_back_what_a_visit_counted(spark, harness, monkeypatch,
     assert run() == bag([("Ana", JANUARY, 2, 1, 200)])
 
 
+def damage(folders):
+    """Deliberately corrupt the Parquet files in these folders, so that reading any of them fails."""
+    paths = [path for folder in folders for path in folder.glob("*.parquet")]
+    assert paths
+    for path in paths:
+        path.write_bytes(b"unreadable")
+
+
+def test_corrections_of_an_old_and_a_new_visit_leave_the_ledger_between_unread(spark, harness, monkeypatch):
+    monkeypatch.setattr(ranged_table, "ROWS_PER_RANGE", 10)
+    data = dataset(spark, visits=[visit(number) for number in range(100)])
+
+    def run():
+        return bag(corrections.corrected_adherence(harness.feed("visit_changes"), data, harness.path).finish())
+
+    run()
+    damage((harness.folder / "table" / "_ledger" / "opening").glob("id_range=[1-8]"))
+    harness.arrive("visit_changes", [change(1, "U", 3, checkin=None), change(2, "D", 97), change(3, "I", 2**62)])
+    assert run() == bag([("Ana", JANUARY, 99, 100, 99)])
+
+
+def test_an_old_unmatched_attempt_waits_without_reopening_the_history(spark, harness):
+    def run():
+        feeds = harness.feed("send_queue"), harness.feed("delivery_log")
+        return confirmations.delivery_confirmations(*feeds, harness.path).finish()
+
+    # Made-up envelopes and attempts.
+    def envelope(number, date):
+        return (number, day(date), clock(f"{date} 06:00"), "diretoria", "Iara", "+1", ["a"])
+
+    def attempt(number, date):
+        return (number, number, 1, clock(f"{date} 07:00"), True, None)
+
+    harness.arrive("send_queue", [envelope(1, "2026-01-01"), envelope(3, "2026-01-01"), envelope(9, "2026-01-03")])
+    harness.arrive("delivery_log", [attempt(2, "2026-01-04")])
+    run()
+    damage([harness.folder / "table" / "run_date=2026-01-01"])
+    harness.arrive("delivery_log", [attempt(0, "2026-01-03"), attempt(9, "2026-01-03")])
+    run()
+    harness.arrive("send_queue", [envelope(2, "2026-01-04")])
+    recent = run().where("run_date > '2026-01-01'")
+    assert bag(recent.select("envelope_id", "overdue")) == bag([(9, False), (2, False)])
+
+
 def test_attempts_may_arrive_before_their_envelope(harness):
     def run():
         feeds = harness.feed("send_queue"), harness.feed("delivery_log")
