@@ -43,11 +43,12 @@ def register(commands: Commands) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Build one day's reports and store them in the outbox."""
-    is_preview = args.preview or bool(args.preview_to)
+    data = Dataset(spark, args.data)
+    is_preview = args.preview or bool(args.preview_to) or data.rules.preview_only
     if not (args.outbox or is_preview):
         args.reject("give --outbox, --preview or --preview-to")
     result = run_daily(
-        Dataset(spark, args.data),
+        data,
         args.date,
         args.outbox,
         directors_only=args.directors_only,
@@ -56,7 +57,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
     )
     if args.preview_to:
         preview(result.envelopes).write.parquet(args.preview_to)
-    elif args.preview:
+    elif is_preview:
         _print_messages(result.envelopes)
     for leader in result.skipped.orderBy("recipient").toLocalIterator():
         print(f"Skipped {leader.recipient} ({leader.area}): the area had no collaborator in the period.")

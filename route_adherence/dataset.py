@@ -12,7 +12,7 @@ from route_adherence.operators import eligibility
 from route_adherence.settings import Rules, setting
 from route_adherence.sources import files
 from route_adherence.sources.dated_table import is_half_published
-from route_adherence.sources.readers import SourceError, check_schema, read_table, stored_schema
+from route_adherence.sources.readers import SourceError, check_schema, local_frame, read_table, stored_schema
 from route_adherence.sources.schemas import SCHEMAS
 
 
@@ -24,7 +24,8 @@ class Dataset:
     """Opens each input table on first use, with its declared schema.
 
     A table is taken from the first of these that exists: the entry of ``frames``, the location in
-    the property ``spark.route_adherence.table.<name>``, or ``<folder>/<name>.parquet``.
+    the property ``spark.route_adherence.table.<name>``, or ``<folder>/<name>.parquet``. Units that the
+    rules watch take the place of a stored ``watch_list``.
     """
 
     visits = _table("visits")
@@ -36,6 +37,7 @@ class Dataset:
     chains = _table("chains")
     watch_list = _table("watch_list")
     run_dates = _table("run_dates")
+    date_ranges = _table("date_ranges")
     visit_changes = _table("visit_changes")
     send_queue = _table("send_queue")
     delivery_log = _table("delivery_log")
@@ -53,6 +55,10 @@ class Dataset:
         self._folder = folder
         self._frames = dict(frames or {})
         self._verified: set[str] = set()
+        watched = [(name, "group") for name in self.rules.watched_groups]
+        watched += [(name, "chain") for name in self.rules.watched_chains]
+        if watched:
+            self._frames.setdefault("watch_list", local_frame(spark, watched, SCHEMAS["watch_list"]))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table. Raises SourceError if the table is missing."""

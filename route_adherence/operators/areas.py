@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import COUNTS, sums
 from route_adherence.functions.text import clean_name
-from route_adherence.operators.joins import lookup, weighted, weighted_sums
+from route_adherence.operators.joins import lookup, weighted
+from route_adherence.sizing import fits_broadcast, unsplit_if_small
 
 # The label of visits whose supervisor has no area, or a blank one.
 UNKNOWN_AREA = "Não Identificada"
@@ -30,10 +31,29 @@ def with_area(rows: DataFrame, area_map: DataFrame, *, mapped_only: bool = False
     Rows of unmapped supervisors fall into ``UNKNOWN_AREA``, or are dropped if ``mapped_only``.
     ``stored`` is as in ``lookup``.
     """
-    areas = weighted(area_map, "supervisor", area_label().alias("area"))
+    areas = weighted(unsplit_if_small(area_map), "supervisor", area_label().alias("area"))
     if mapped_only:
-        return lookup(rows, areas, "supervisor", stored=stored)
-    return lookup(rows, areas, "supervisor", "left", stored=stored).fillna({"area": UNKNOWN_AREA, "weight": 1})
+        return lookup(rows, areas, "supervisor", stored=stored, no_larger_than=area_map)
+    matched = lookup(rows, areas, "supervisor", "left", stored=stored, no_larger_than=area_map)
+    return matched.fillna({"area": UNKNOWN_AREA, "weight": 1})
+
+
+def counts_in_areas(
+    counts: DataFrame,
+    area_map: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str] = COUNTS,
+    *,
+    mapped_only: bool = False,
+) -> DataFrame:
+    """Rows whose measures add up to those of each ``area`` and ``keys``.
+
+    A small ``area_map`` is joined without any shuffle. A large one meets only the sums per supervisor.
+    """
+    if not fits_broadcast(area_map):
+        counts = counts.groupBy(*dict.fromkeys(["supervisor", *keys])).agg(*sums(*measures))
+    placed = with_area(counts, area_map, mapped_only=mapped_only)
+    return placed.selectExpr("area", *keys, *[f"{name} * weight AS {name}" for name in measures])
 
 
 def sum_by_area(
@@ -44,6 +64,6 @@ def sum_by_area(
     *,
     mapped_only: bool = False,
 ) -> DataFrame:
-    """Add up visits, or counts of visits, per ``area`` and ``keys``; only sums per supervisor are joined."""
-    teams = counts.groupBy(*dict.fromkeys(["supervisor", *keys])).agg(*sums(*measures))
-    return with_area(teams, area_map, mapped_only=mapped_only).groupBy("area", *keys).agg(*weighted_sums(*measures))
+    """Add up visits, or counts of visits, per ``area`` and ``keys``."""
+    placed = counts_in_areas(counts, area_map, keys, measures, mapped_only=mapped_only)
+    return placed.groupBy("area", *keys).agg(*sums(*measures))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from route_adherence.dataset import Dataset
 from route_adherence.reporting.calendar import MONDAY
 from route_adherence.reporting.messages import DEFAULT_WORDING, Wording
-from route_adherence.reporting.outbox import BLOCK_BYTES, build_outbox
+from route_adherence.reporting.outbox import BLOCK_BYTES, build_outbox, with_directors_replaced
 from route_adherence.reporting.periods import Periods
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.readers import local_frame
@@ -59,11 +60,13 @@ def run_daily(
         data: The input tables.
         run_date: The day or days on which the reports go out.
         outbox: Where envelopes are stored. A rerun replaces its own dates and no others.
-        directors_only: Address only the directors' Monday report.
-        preview: Build the envelopes but store nothing.
-        override_phone: Send everything to this number instead, for trials.
+        directors_only: Address only the directors' Monday report. The other stored envelopes of the date stay.
+        preview: Build the envelopes but store nothing. The rules can demand this for every run.
+        override_phone: Send everything to this number instead, for trials. The rules can give a default.
         wording: The texts of the reports.
     """
+    preview = preview or data.rules.preview_only
+    override_phone = data.rules.override_phone if override_phone is None else override_phone
     if outbox is None and not preview:
         raise ValueError("a run needs an outbox location unless it is a preview")
     dates = [run_date] if isinstance(run_date, date) else run_date
@@ -79,14 +82,22 @@ def run_daily(
         return _nothing(data.spark, EMPTY_ROSTER)
 
     built = build_outbox(data, periods, directors_only=directors_only, override_phone=override_phone, wording=wording)
-    if skipped := built.skipped.count():
-        log.warning("Skipping %d area report(s) that would list no collaborator.", skipped)
+    if built.skipped_count:
+        log.warning("Skipping %d area report(s) that would list no collaborator.", built.skipped_count)
     if not preview:
-        outbox_table(data.spark, outbox).replace(periods.run_dates, built.envelopes.drop("total"), clustered=True)
+        _store(outbox_table(data.spark, outbox), periods.run_dates, built.envelopes.drop("total"), directors_only)
         log.info("Stored the envelopes of %d run date(s) in %s.", len(periods.run_dates), outbox)
     return RunResult(built.envelopes, built.skipped, SUCCESS)
 
 
+def _store(table: DatedTable, dates: list[date], envelopes: DataFrame, directors_only: bool) -> None:
+    table.recover()
+    if directors_only and table.dates().intersection(map(str, dates)):
+        table.commit(f"directors-{uuid.uuid4().hex}", dates, with_directors_replaced(table.read(dates), envelopes))
+    else:
+        table.replace(dates, envelopes, clustered=True)
+
+
 def _nothing(spark: SparkSession, exit_status: int) -> RunResult:
     envelopes = local_frame(spark, [], schema(**_ENVELOPE, total=INT))
     return RunResult(envelopes, local_frame(spark, [], schema(run_date=DATE, recipient=TEXT, area=TEXT)), exit_status)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from route_adherence.dataset import Dataset
-from route_adherence.quality import back_office, checkins, master_data, names, reconciliation, repeats
+from route_adherence.quality import back_office, checkins, completeness, master_data, names, reconciliation, repeats
 from route_adherence.reporting.periods import Periods
 
 
@@ -68,3 +68,9 @@ def rapid_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pending back-office corrections move each supervisor's monthly adherence."""
     return back_office.correction_impact(Dataset(spark, data_dir))
+
+
+def silent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people who usually work on a run's weekday but have sent nothing, and would vanish from their report."""
+    data = Dataset(spark, data_dir)
+    return completeness.silent_collaborators(data, data.run_dates)

@@ -1,7 +1,7 @@
 """Adherence along the staff hierarchy: overall, by area, by leader and by collaborator.
 
-Every function takes the result of ``Periods.visits``, or any sum of it that keeps the columns the
-function groups by, and returns ``Periods.figures``.
+Every function takes the result of ``Spans.visits``, or any sum of it that keeps the columns the
+function groups by, and returns ``Spans.figures``.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import COUNTS, sums
-from route_adherence.functions.text import clean_name
-from route_adherence.operators.areas import sum_by_area
+from route_adherence.functions.text import non_empty, quick_strip
+from route_adherence.operators.areas import counts_in_areas
 from route_adherence.operators.eligibility import of_named_collaborators
-from route_adherence.reporting.periods import Periods
+from route_adherence.reporting.periods import Periods, Spans
 from route_adherence.sources.scratch import materialize
 
 
@@ -22,43 +22,40 @@ def shared_counts(visits: DataFrame, *keys: str) -> DataFrame:
     return materialize(visits.groupBy("span", *keys).agg(*sums(*COUNTS)))
 
 
-def overall(visits: DataFrame, periods: Periods) -> DataFrame:
+def overall(visits: DataFrame, periods: Spans) -> DataFrame:
     """The whole company. Each visit counts once, whatever ``area_map`` says."""
-    return periods.figures(visits.groupBy("span").agg(*sums(*COUNTS)), [])
+    return periods.figures(visits, [])
 
 
-def by_area(visits: DataFrame, area_map: DataFrame, periods: Periods, area: str | None = None) -> DataFrame:
+def by_area(visits: DataFrame, area_map: DataFrame, periods: Spans, area: str | None = None) -> DataFrame:
     """Every area, the unidentified one included, or only the one named."""
-    return periods.figures(_only(sum_by_area(visits, area_map, ["span"]), "area", area), ["area"])
+    return periods.figures(_only(counts_in_areas(visits, area_map, ["span"]), "area", area), ["area"])
 
 
-def by_leader(visits: DataFrame, area_map: DataFrame, periods: Periods, supervisor: str | None = None) -> DataFrame:
+def by_leader(visits: DataFrame, area_map: DataFrame, periods: Spans, supervisor: str | None = None) -> DataFrame:
     """The own team of every supervisor, or of the one named, under each of the supervisor's areas."""
-    counts = sum_by_area(_only(visits, "supervisor", supervisor), area_map, ["span", "supervisor"])
+    counts = counts_in_areas(_only(visits, "supervisor", supervisor), area_map, ["span", "supervisor"])
     return periods.figures(counts, ["supervisor", "area"])
 
 
-def by_leader_collaborator(visits: DataFrame, periods: Periods, supervisor: str | None = None) -> DataFrame:
+def by_leader_collaborator(visits: DataFrame, periods: Spans, supervisor: str | None = None) -> DataFrame:
     """Each collaborator under every supervisor, or under the one named. Unnamed ones form one group."""
-    keys = ["supervisor", "collaborator"]
-    spellings = _only(visits, "supervisor", supervisor).groupBy("span", *keys).agg(*sums(*COUNTS))
-    return periods.figures(spellings.withColumn("collaborator", clean_name("collaborator")), keys)
+    named = _only(visits, "supervisor", supervisor).withColumn("collaborator", non_empty(quick_strip("collaborator")))
+    return periods.figures(named, ["supervisor", "collaborator"])
 
 
-def by_area_collaborator(
-    visits: DataFrame, area_map: DataFrame, periods: Periods, area: str | None = None
-) -> DataFrame:
+def by_area_collaborator(visits: DataFrame, area_map: DataFrame, periods: Spans, area: str | None = None) -> DataFrame:
     """Each named collaborator in every area, or in the one named, over all of its supervisors.
 
     The people of unmapped supervisors count in the unidentified area's total but are not listed.
     """
-    counts = sum_by_area(of_named_collaborators(visits), area_map, ["span", "collaborator"], mapped_only=True)
+    counts = counts_in_areas(of_named_collaborators(visits), area_map, ["span", "collaborator"], mapped_only=True)
     return periods.figures(_only(counts, "area", area), ["area", "collaborator"])
 
 
 def active_areas(visits: DataFrame, area_map: DataFrame, periods: Periods) -> DataFrame:
     """The ``run_date`` and ``area`` pairs for which ``by_area_collaborator`` lists anyone in the month."""
-    counts = sum_by_area(of_named_collaborators(visits), area_map, ["span"], mapped_only=True)
+    counts = counts_in_areas(of_named_collaborators(visits), area_map, ["span"], mapped_only=True)
     return periods.figures(counts, ["area"]).where("month_planned IS NOT NULL").select("run_date", "area")
 
 

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.concurrency import concurrently
 from route_adherence.dataset import Dataset
 from route_adherence.operators.joins import lookup
-from route_adherence.operators.ordering import OrderedGroups
+from route_adherence.operators.ordering import OrderedGroups, numbered
 from route_adherence.reporting import recipients, texts
 from route_adherence.reporting.messages import DEFAULT_WORDING, Wording
 from route_adherence.reporting.periods import Periods
 from route_adherence.reporting.recipients import AREA_LEADER, DIRECTORS, KINDS
-from route_adherence.sizing import shuffle_partitions
-from route_adherence.sources.scratch import materialize
+from route_adherence.sizing import fits_broadcast, shuffle_partitions
+from route_adherence.sources.scratch import materialize, materialize_counted
 
 # Consecutive envelopes with about this much text stay together in one task.
 BLOCK_BYTES = 64 * 2**20
@@ -32,10 +32,12 @@ class Outbox(NamedTuple):
     Attributes:
         envelopes: ``run_date``, ``seq`` out of ``total``, ``kind``, ``recipient``, ``phone`` and ``messages``.
         skipped: ``run_date``, ``recipient`` and ``area`` of the area leaders who get nothing.
+        skipped_count: The number of those rows.
     """
 
     envelopes: DataFrame
     skipped: DataFrame
+    skipped_count: int
 
 
 def build_outbox(
@@ -63,29 +65,52 @@ def build_outbox(
         people = people.withColumn("phone", F.lit(override_phone))
     due = recipients.recipients_due(people, periods.calendar, directors_only=directors_only)
     active_areas = reports.where(F.col("kind") == AREA_LEADER).selectExpr("run_date", "audience AS area")
-    return Outbox(address(due, reports), recipients.skipped_leaders(due, active_areas))
+    envelopes, (skipped, skipped_count) = concurrently(
+        data.spark,
+        lambda: address(due, reports),
+        lambda: materialize_counted(recipients.skipped_leaders(due, active_areas)),
+    )
+    return Outbox(envelopes, skipped, skipped_count)
 
 
 def address(due: DataFrame, reports: DataFrame) -> DataFrame:
     """One envelope per due recipient and part of their report, numbered in sending order.
 
-    The texts are attached last, so the copies that leaders of one area share are never shuffled.
+    The result is clustered for writing. Texts that can be broadcast are attached after that, so the
+    copies that leaders of one area share are not shuffled.
     """
     audience = F.when(F.col("kind") == AREA_LEADER, F.col("area")).otherwise("")
     wanted = due.withColumn("audience", audience).drop("area")
     served = lookup(wanted, reports.select(*_TEXT, F.octet_length("message").alias("bytes")), _AUDIENCE)
-    turn = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    in_turn = OrderedGroups(served, ["run_date"], [turn, "recipient", "phone", "part"])
-    numbered = in_turn.position("seq").total("total", F.lit(1)).running_sum("offset", "bytes").rows()
-    block = F.floor(F.col("offset") / BLOCK_BYTES)
-    spread = numbered.repartition(shuffle_partitions(due.sparkSession), "run_date", block)
-    return lookup(spread.sortWithinPartitions(*_TEXT), reports, _TEXT).selectExpr(
+    in_turn = OrderedGroups(served, ["run_date"], [_turn(), "recipient", "phone", "part"])
+    placed = in_turn.position("seq").total("total", F.lit(1)).running_sum("offset", "bytes").rows()
+    if fits_broadcast(reports):
+        envelopes = lookup(_in_blocks(placed), reports, _TEXT)
+    else:
+        envelopes = _in_blocks(lookup(placed, reports, _TEXT))
+    return envelopes.selectExpr(
         "run_date", "int(seq) AS seq", "int(total) AS total", "kind", "recipient", "phone", "array(message) AS messages"
     )
 
 
+def with_directors_replaced(stored: DataFrame, directors: DataFrame) -> DataFrame:
+    """Stored envelopes with those of the directors exchanged for new ones, numbered afresh."""
+    envelopes = stored.where(F.col("kind") != DIRECTORS).unionByName(directors).withColumnRenamed("seq", "old_seq")
+    return numbered(envelopes, ["run_date"], [_turn(), "old_seq"], "seq").drop("old_seq")
+
+
 def preview(envelopes: DataFrame) -> DataFrame:
     """One row per message with its whole text, for a person to read before anything is sent."""
     return envelopes.selectExpr("*", "posexplode(messages) AS (place, message)").selectExpr(
         "run_date", "seq", "total", "upper(kind) AS kind", "recipient", "phone", "place + 1 AS message_no", "message"
     )
+
+
+def _turn() -> Column:
+    return F.array_position(F.lit(list(KINDS)), F.col("kind"))
+
+
+def _in_blocks(envelopes: DataFrame) -> DataFrame:
+    block = F.floor(F.col("offset") / BLOCK_BYTES)
+    spread = envelopes.repartition(shuffle_partitions(envelopes.sparkSession), "run_date", block)
+    return spread.sortWithinPartitions(*_TEXT)

@@ -13,23 +13,21 @@ from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from route_adherence.functions.measures import COUNTS, pct
+from route_adherence.functions.measures import COUNTS, pct, sums
 from route_adherence.operators.eligibility import in_period
+from route_adherence.operators.joins import lookup
 from route_adherence.reporting.calendar import describe_runs
+from route_adherence.sizing import broadcast_if_small, fits_broadcast
 from route_adherence.sources.readers import local_frame
 from route_adherence.sources.schemas import BOOLEAN, DATE, SCHEMAS, TEXT, schema
 
 DAY, WEEK, MONTH = "day", "week", "month"
 
-# Run dates are parameters of a job, and the frames made from them are broadcast. This many dates,
-# a century of runs, keep those frames within a few megabytes.
-MAX_RUN_DATES = 36_600
-
 
 class Period(NamedTuple):
     """The days from ``start`` up to, but not including, ``end``, as reported on ``run_date``."""
@@ -40,6 +38,16 @@ class Period(NamedTuple):
     end: date
 
 
+class Spans(Protocol):
+    """Any set of periods whose edges cut the calendar into spans."""
+
+    def visits(self, eligible: DataFrame) -> DataFrame:
+        """The visits that may lie in a period, with their ``span``."""
+
+    def figures(self, counts: DataFrame, keys: Sequence[str], measures: Sequence[str] = COUNTS) -> DataFrame:
+        """The sums of the measures per period and keys."""
+
+
 def listed_dates(run_dates: DataFrame) -> list[date]:
     """The distinct dates in a table of run dates, in order; there is at most one per calendar day."""
     return sorted(row.run_date for row in run_dates.select("run_date").dropna().distinct().collect())
@@ -54,8 +62,6 @@ class Periods:
         self.run_dates = sorted({period.run_date for period in periods})
         self._periods = list(periods)
         self._edges = sorted({edge for period in periods for edge in (period.start, period.end)})
-        if len(self.run_dates) > MAX_RUN_DATES:
-            raise ValueError(f"a job takes at most {MAX_RUN_DATES} run dates; backfill them in batches")
 
     @classmethod
     def of_runs(cls, spark: SparkSession, run_dates: Iterable[date]) -> Periods:
@@ -94,24 +100,23 @@ class Periods:
         ]
         bounded = in_period(eligible, self._edges[0], self._edges[-1]) if self._edges else eligible
         spans = local_frame(self.spark, days, schema(visit_date=DATE, span=DATE))
-        return bounded.join(F.broadcast(spans), "visit_date")
+        return lookup(bounded, spans, "visit_date", stored=True)
 
     def with_runs(self, counts: DataFrame) -> DataFrame:
         """Repeat each row for every run that covers its ``span``, with one flag ``in_<name>`` per period."""
-        rows = [(*key, *(name in names for name in self.names)) for key, names in self._members.items()]
-        flags = {f"in_{name}": BOOLEAN for name in self.names}
-        members = local_frame(self.spark, rows, schema(span=DATE, run_date=DATE, **flags))
-        return counts.join(F.broadcast(members), "span")
+        return lookup(counts, self._runs_of_spans, "span")
 
     def figures(self, counts: DataFrame, keys: Sequence[str], measures: Sequence[str] = COUNTS) -> DataFrame:
-        """Turn sums per ``span`` and keys into one row per ``run_date`` and keys.
+        """Add up rows with a ``span``, keys and measures into one row per ``run_date`` and keys.
 
         The periods stand side by side as ``<name>_<measure>``, null where one holds no visits, so
         comparing them needs no join.
         """
-        if keys and len(self.run_dates) > 1:
-            # A key has one row per span and spelling. Gathering those before they are repeated
-            # for each run keeps the repeats out of the shuffle.
+        if len(self.run_dates) > 1 or not fits_broadcast(self._runs_of_spans):
+            counts = counts.groupBy("span", *keys).agg(*sums(*measures))
+        if len(self.run_dates) > 1 and keys:
+            # A key now has one row per span. Gathering those before they are repeated for each run
+            # keeps the repeats out of the shuffle.
             counts = counts.repartition(*keys)
         return self.sum_per_run(self.with_runs(counts), keys, measures)
 
@@ -137,7 +142,14 @@ class Periods:
         """Add the periods without visits to keyless ``stacked`` rows, with counts of 0."""
         wanted = [(period.run_date, period.name) for period in self._periods]
         periods = local_frame(self.spark, wanted, schema(run_date=DATE, period=TEXT))
-        return periods.join(F.broadcast(stacked), ["run_date", "period"], "left").fillna(0, list(measures))
+        found = broadcast_if_small(stacked, no_larger_than=periods)
+        return periods.join(found, ["run_date", "period"], "left").fillna(0, list(measures))
+
+    @cached_property
+    def _runs_of_spans(self) -> DataFrame:
+        rows = [(*key, *(name in names for name in self.names)) for key, names in self._members.items()]
+        flags = {f"in_{name}": BOOLEAN for name in self.names}
+        return local_frame(self.spark, rows, schema(span=DATE, run_date=DATE, **flags))
 
     @cached_property
     def _members(self) -> dict[tuple[date, date], set[str]]:

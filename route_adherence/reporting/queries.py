@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from route_adherence.dataset import Dataset
 from route_adherence.operators.ordering import numbered
-from route_adherence.reporting import adherence, calendar, recipients, scorecards, texts, units
+from route_adherence.reporting import adherence, calendar, ranges, recipients, scorecards, texts, units
 from route_adherence.reporting.periods import Periods
 from route_adherence.settings import Rules
 from route_adherence.sources.scratch import materialize
@@ -97,6 +97,12 @@ def adherence_by_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unit_adherence(Dataset(spark, data_dir), groups=False, chains=True)
 
 
+def adherence_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adherence at every grain in each of the folder's ``date_ranges``, such as campaigns or pay periods."""
+    data = Dataset(spark, data_dir)
+    return ranges.adherence_in_ranges(data, data.date_ranges)
+
+
 def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's day or week against its month, ordered and worded as in the reports."""
     data, periods, visits = _open(spark, data_dir)

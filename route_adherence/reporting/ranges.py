@@ -1,14 +1,22 @@
-"""Adherence over any range of days, outside the calendar of the reports."""
+"""Adherence over any ranges of days, outside the calendar of the reports."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from route_adherence.concurrency import concurrently
 from route_adherence.dataset import Dataset
+from route_adherence.functions.measures import COUNTS, pct, sums
+from route_adherence.operators.joins import lookup
+from route_adherence.operators.ordering import OrderedGroups
 from route_adherence.reporting import adherence, units
-from route_adherence.reporting.periods import Periods
+from route_adherence.reporting.periods import Periods, Spans
+from route_adherence.sources.scratch import materialize
 
 # The key columns of the result at each grain.
 GRAINS = {
@@ -23,24 +31,79 @@ GRAINS = {
 }
 
 
+class DateRanges:
+    """The rows of a table of ``range_id``, ``start_date`` and exclusive ``end_date``, as ``Spans``.
+
+    Ranges may overlap, nest and be of any length. A visit is summed into the one span that holds it, and only
+    those sums are handed to the ranges. The table stays in Spark, so it may be of any size.
+    """
+
+    def __init__(self, ranges: DataFrame) -> None:
+        filled = ranges.where("start_date < end_date")
+        days = filled.selectExpr("explode(array(start_date, end_date)) AS edge").distinct()
+        edges = materialize(OrderedGroups(days, [], ["edge"]).position("span").following("next", "edge").rows())
+        each_day = edges.selectExpr("span", "edge", "explode(sequence(0, datediff(next.edge, edge) - 1)) AS offset")
+        self._days = materialize(each_day.selectExpr("date_add(edge, offset) AS visit_date", "span"))
+        for side in ("start", "end"):
+            numbers = edges.selectExpr(f"edge AS {side}_date", f"span AS {side}_span")
+            filled = lookup(filled, numbers, f"{side}_date", stored=True)
+        members = filled.selectExpr("range_id", "explode(sequence(start_span, end_span - 1)) AS span")
+        self._members = materialize(members)
+
+    def visits(self, eligible: DataFrame) -> DataFrame:
+        """The visits between the first and the last edge, with the number of their ``span``."""
+        return lookup(eligible, self._days, "visit_date", stored=True)
+
+    def figures(self, counts: DataFrame, keys: Sequence[str], measures: Sequence[str] = COUNTS) -> DataFrame:
+        """One row for each ``range_id`` and keys with visits."""
+        summed = counts.groupBy("span", *keys).agg(*sums(*measures))
+        # Gathering a key's spans before they are repeated for each range keeps the repeats out of the shuffle.
+        gathered = summed.repartition(*keys) if keys else summed
+        return lookup(gathered, self._members, "span").groupBy("range_id", *keys).agg(*sums(*measures))
+
+
 def adherence_between(data: Dataset, start: date, end: date, by: str = "area") -> DataFrame:
     """``done``, ``planned`` and ``pct`` at one of the ``GRAINS``, from ``start`` up to but not including ``end``."""
     if by not in GRAINS:
         raise ValueError(f"unknown grain {by!r}; choose one of {', '.join(GRAINS)}")
     periods = Periods.between(data.spark, start, end)
-    visits = periods.visits(data.eligible)
-    match by:
+    rows = periods.stacked(_figures(by, periods.visits(data.eligible), data, periods), GRAINS[by])
+    return (rows if GRAINS[by] else periods.completed(rows)).drop("run_date", "period")
+
+
+def adherence_in_ranges(data: Dataset, ranges: DataFrame) -> DataFrame:
+    """Adherence at every ``grain`` in each of the ``DateRanges``, from two passes over the visits.
+
+    Names outside a row's grain are null. Every range has an overall row, even one without days or visits.
+    """
+    spans = DateRanges(ranges)
+    visits = spans.visits(data.eligible)
+    staff, stores = concurrently(
+        data.spark,
+        lambda: adherence.shared_counts(visits, "supervisor", "collaborator"),
+        lambda: adherence.shared_counts(visits, "customer_code"),
+    )
+    names, parts = ["area", "supervisor", "collaborator", "unit"], []
+    for grain, keys in GRAINS.items():
+        figures = _figures(grain, stores if "unit" in keys else staff, data, spans)
+        if not keys:
+            figures = ranges.select("range_id").join(figures, "range_id", "left").fillna(0, list(COUNTS))
+        named = [name if name in keys else f"string(NULL) AS {name}" for name in names]
+        parts.append(figures.selectExpr("range_id", f"'{grain}' AS grain", *named, *COUNTS))
+    return reduce(DataFrame.union, parts).withColumn("pct", pct())
+
+
+def _figures(grain: str, visits: DataFrame, data: Dataset, periods: Spans) -> DataFrame:
+    match grain:
         case "overall":
-            figures = adherence.overall(visits, periods)
+            return adherence.overall(visits, periods)
         case "area":
-            figures = adherence.by_area(visits, data.area_map, periods)
+            return adherence.by_area(visits, data.area_map, periods)
         case "leader":
-            figures = adherence.by_leader(visits, data.area_map, periods)
+            return adherence.by_leader(visits, data.area_map, periods)
         case "leader_collaborator":
-            figures = adherence.by_leader_collaborator(visits, periods)
+            return adherence.by_leader_collaborator(visits, periods)
         case "area_collaborator":
-            figures = adherence.by_area_collaborator(visits, data.area_map, periods)
+            return adherence.by_area_collaborator(visits, data.area_map, periods)
         case _:
-            figures = units.by_unit(visits, data, periods, groups=by != "chain", chains=by != "group")
-    rows = periods.stacked(figures, GRAINS[by])
-    return (rows if GRAINS[by] else periods.completed(rows)).drop("run_date", "period")
+            return units.by_unit(visits, data, periods, groups=grain != "chain", chains=grain != "group")

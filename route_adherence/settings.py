@@ -18,6 +18,12 @@ def _names(text: str) -> tuple[str, ...]:
     return tuple(name.strip() for name in text.split(",") if name.strip())
 
 
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"expected true or false, not {text!r}")
+    return text.lower() == "true"
+
+
 @dataclass(frozen=True)
 class Rules:
     """What counts as done, and how figures and phone numbers are presented.
@@ -29,6 +35,9 @@ class Rules:
         high_band: Percentages from this up are in the highest band.
         country_code: The dialling code given to national phone numbers.
         entries_per_message: If set, a report with more areas or collaborators goes on in further messages.
+        preview_only: Every run is a preview, so that a staging installation cannot fill an outbox.
+        override_phone: If set, every run addresses all its envelopes to this number.
+        watched_groups, watched_chains: If either has names, they stand in for the table ``watch_list``.
     """
 
     valid_checkins: tuple[str, ...] = ("Manual", "Manual e GPS")
@@ -37,6 +46,10 @@ class Rules:
     high_band: int = 90
     country_code: str = "55"
     entries_per_message: int | None = None
+    preview_only: bool = False
+    override_phone: str | None = None
+    watched_groups: tuple[str, ...] = ()
+    watched_chains: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.low_band > self.high_band:
@@ -56,6 +69,10 @@ class Rules:
             "high_band": ("highBand", int),
             "country_code": ("countryCode", str),
             "entries_per_message": ("entriesPerMessage", int),
+            "preview_only": ("previewOnly", _flag),
+            "override_phone": ("overridePhone", str),
+            "watched_groups": ("watchedGroups", _names),
+            "watched_chains": ("watchedChains", _names),
         }
         overrides = {
             field: parse(value)

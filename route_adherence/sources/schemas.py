@@ -40,6 +40,7 @@ SCHEMAS = {
     "chains": schema(chain_code=LONG, chain_name=TEXT),
     "watch_list": schema(unit_name=TEXT, unit_kind=TEXT),
     "run_dates": schema(run_date=DATE),
+    "date_ranges": schema(range_id=LONG, start_date=DATE, end_date=DATE),
     "visit_changes": schema(change_id=LONG, changed_ts=CLOCK, op=TEXT, **VISIT_CONTENT),
     "send_queue": schema(
         envelope_id=LONG,

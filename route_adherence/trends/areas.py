@@ -9,6 +9,7 @@ from route_adherence.functions.dates import in_month_before, month_start
 from route_adherence.functions.measures import COUNTS, pct, sums
 from route_adherence.operators.areas import sum_by_area, with_area
 from route_adherence.operators.joins import weighted_sums
+from route_adherence.operators.joins import lookup
 from route_adherence.sources.scratch import materialize
 
 
@@ -63,10 +64,9 @@ def change_effects(eligible: DataFrame, area_map: DataFrame) -> DataFrame:
     """Each area's part in the change from the month before, in points: by its rate and by its volume."""
     counts = sum_by_area(eligible.select("*", month_start()), area_map, ["month_start"])
     monthly = materialize(counts.where("planned > 0"))
-    # One row per calendar month.
-    totals = F.broadcast(monthly.groupBy("month_start").agg(F.sum("planned").alias("month_planned")))
+    totals = monthly.groupBy("month_start").agg(F.sum("planned").alias("month_planned"))
     return (
-        monthly.join(totals, "month_start")
+        lookup(monthly, materialize(totals), "month_start", stored=True)
         .selectExpr("month_start", "area", "done / planned AS rate", "planned / month_planned AS share")
         .withColumns({f"last_{name}": in_month_before(name, "area") for name in ("rate", "share")})
         .where("last_rate IS NOT NULL")

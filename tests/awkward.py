@@ -73,6 +73,8 @@ def tables(seed=7):
     phones = ["(00) 90000-0001", "00900000001", "\t+55 00 3000-0002", "(55) 00000-0005", "+0.1"]
     phones += ["ramal 12", "n/a", "", None]
     units = ["Alfa", "Alfa", " Alfa", "alfa", "Beta", "Sol", " ", "", None]
+    edges = ["1900-01-01", "2026-02-01", "2026-02-17", "2026-02-18", "2026-03-08", "2100-01-01"]
+    ranges = [(start, end) for start in edges for end in edges] + [(edges[1], edges[4])]
     codes = [1, 1, 2, 3, 4, 5, 9, 10, 11, 12, 99999, 2**40, None]
     return {
         "visits": visits,
@@ -86,6 +88,7 @@ def tables(seed=7):
         "watch_list": [("Alfa", "group"), ("Alfa", "group"), (" Alfa", "chain"), ("Alfa", "chain"), ("Sol", "chain")]
         + [("BETA", "group"), (" ", "group"), ("Beta", "brand")],
         "run_dates": RUN_DATES,
+        "date_ranges": [(-number, day(start), day(end)) for number, (start, end) in enumerate(ranges)],
         "visit_changes": changes + changes[::9],
         "send_queue": queue,
         "delivery_log": log + log[::7],

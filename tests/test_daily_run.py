@@ -9,7 +9,7 @@ from route_adherence.cli import main
 from route_adherence.plans import backfill as backfilling
 from route_adherence.plans.daily_run import outbox_table, run_daily
 from route_adherence.sources.readers import local_frame
-from tests.support import bag, dataset, day, write_rows, write_tables
+from tests.support import bag, configured, dataset, day, write_rows, write_tables
 from tests.worked_example import ENVELOPES, MONDAY, TABLES, TRAD_TEXT
 
 SUNDAY, TUESDAY = day("2026-01-18"), day("2026-01-20")
@@ -36,9 +36,27 @@ def test_a_run_replaces_only_its_own_date_and_names_skipped_leaders(example_dir,
     assert capsys.readouterr().out.startswith("Skipped Edu (Centro Norte)")
 
 
-def test_directors_only(example_dir, outbox):
+def test_directors_only_replaces_no_other_envelope(example_dir, outbox):
     assert run(example_dir, outbox, MONDAY, "--directors-only") == 0
-    assert bag(outbox.read([MONDAY])) == bag([(MONDAY, 1, *ENVELOPES[1][2:])])
+    assert bag(outbox.read([MONDAY])) == bag([(MONDAY, 1, *ENVELOPES[1][2:]), (MONDAY, 2, *OUTDATED[2:])])
+
+    assert run(example_dir, outbox, MONDAY) == 0
+    assert run(example_dir, outbox, MONDAY, "--directors-only", "--override-phone", "+999") == 0
+    redirected = (*ENVELOPES[1][:4], "+999", ENVELOPES[1][5])
+    assert bag(outbox.read()) == bag([OTHER_DATE, ENVELOPES[0], redirected, *ENVELOPES[2:]])
+
+
+def test_a_date_is_one_file_even_if_the_texts_are_too_many_to_broadcast(example_dir, outbox, at_scale, spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert run(example_dir, outbox, MONDAY) == 0
+    assert bag(outbox.read([MONDAY])) == bag(ENVELOPES) and len(outbox.read([MONDAY]).inputFiles()) == 1
+
+
+def test_a_staging_installation_is_safe_by_its_settings(spark, example_dir, outbox, capsys):
+    with configured(spark, {"spark.route_adherence.previewOnly": "true", "spark.route_adherence.overridePhone": "+9"}):
+        assert run(example_dir, outbox, MONDAY) == 0
+    assert capsys.readouterr().out.count(" +9\n") == 6
+    assert bag(outbox.read()) == bag([OTHER_DATE, OUTDATED])
 
 
 def test_a_preview_prints_everything_and_stores_nothing(example_dir, outbox, capsys):

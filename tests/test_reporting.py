@@ -160,6 +160,7 @@ def test_a_backfill_scans_the_visits_once_within_its_dates(spark, sample_dir):
     (scan,) = [line for line in plan.splitlines() if "visits.parquet" in line]
     assert "GreaterThanOrEqual(visit_ts,2025-11-01" in scan and "LessThan(visit_ts,2026-03-02" in scan
     assert "store_label" not in scan
+    assert plan.count("Exchange hashpartitioning") == 2
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop"))
 
 
