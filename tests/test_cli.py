@@ -1,9 +1,15 @@
 """The commands that no other test starts, and faulty calls."""
 
+import inspect
+import pkgutil
+import re
+from datetime import timedelta
+
 import pytest
 
 from route_adherence.cli import main
-from tests.support import bag, change, visit, write_tables
+from tests.support import bag, change, configured, visit, write_tables
+from tests.worked_example import ENVELOPES, MONDAY
 
 JANUARY = ["--start=2026-01-01", "--end=2026-01-19"]
 
@@ -36,6 +42,59 @@ def test_a_named_load_is_counted_once(spark, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/counts").select("planned", "loads")) == bag([(2, 2)])
 
 
+def test_watched_units_can_be_settings(spark, example_dir, capsys):
+    with configured(spark, {"spark.route_adherence.watchedChains": "Rede Sol, Outra"}):
+        assert main(["adherence", "--data", example_dir, *JANUARY, "--by=unit"]) == 0
+    assert re.findall(r"^\|(.+?) *\|", capsys.readouterr().out, re.MULTILINE) == ["unit", "Rede Sol"]
+
+
+def test_only_as_many_rows_as_asked_for_are_shown(example_dir, capsys):
+    assert main(["query", "leader_roster", "--data", example_dir, "--rows", "2"]) == 0
+    assert "only showing top 2 rows" in capsys.readouterr().out
+
+
+def test_a_preview_can_go_to_a_folder(spark, example_dir, tmp_path, capsys):
+    assert main(["run", "--data", example_dir, "--date", str(MONDAY), "--preview-to", f"{tmp_path}/preview"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/preview").count() == len(ENVELOPES)
+    assert "===" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("call", "job", "arguments"),
+    [
+        (
+            "backfill --outbox O --name again --dates-per-batch 3 --max-batches 2",
+            "cli.reports.backfill",
+            {"outbox": "O", "name": "again", "dates_per_batch": 3, "max_batches": 2},
+        ),
+        (
+            "extract chains --query Q --split-by ID --column chain_code=ID --target T",
+            "ingest.extract.extract_table",
+            {"name": "chains", "target": "T", "query": "Q", "split_by": "ID", "source_columns": {"chain_code": "ID"}},
+        ),
+        ("ingest-export --export E --crlf --target T", "ingest.exports.ingest_export", {"line_end": "\r\n"}),
+        ("stream dedup --feeds F --target T --files-per-batch 7", "cli.streams.read_feed", {"files_per_batch": 7}),
+        ("stream dedup --feeds F --target T --every 1h", "streaming.dedup.unique_visits", {"every": "1h"}),
+        (
+            "stream alerts --feeds F --target T --close-after-days 9",
+            "streaming.figures.missed_visit_alerts",
+            {"close_after": timedelta(days=9)},
+        ),
+    ],
+)
+def test_options_reach_their_job(example_dir, monkeypatch, call, job, arguments):
+    signature = inspect.signature(pkgutil.resolve_name(f"route_adherence.{job}"))
+
+    def report_call(*args, **kwargs):
+        raise InterruptedError(signature.bind(*args, **kwargs).arguments)
+
+    monkeypatch.setattr("route_adherence.cli.streams.read_feed", lambda *_: None)
+    monkeypatch.setattr(f"route_adherence.{job}", report_call)
+    with pytest.raises(InterruptedError) as reported:
+        main([*call.split(), *(["--data", example_dir] if call.startswith("backfill") else [])])
+    assert {name: reported.value.args[0].get(name) for name in arguments} == arguments
+
+
 @pytest.mark.parametrize(
     ("call", "complaint"),
     [
