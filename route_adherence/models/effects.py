@@ -9,12 +9,14 @@ vectors stay distributed; only their dot products are fetched.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.functions.measures import sums
-from route_adherence.operators.joins import lookup
-from route_adherence.sources.scratch import materialize, materialize_measured
+from route_adherence.operators.joins import HotKeys, hot_keys_of, lookup
+from route_adherence.sources.scratch import discard, materialize, materialize_measured
 from route_adherence.stores.routes import stops
 
 # An error this small is accepted however close to zero a rate is.
@@ -34,17 +36,20 @@ def adjusted_rates(
         mean=F.expr("coalesce(sum(done) / sum(visit_count), 0)"),
     )
     rate = F.col("effect") + overall["mean"]
-    people = _start(cells, overall["mean"], penalty)
+    people = last_table = _start(cells, overall["mean"], penalty)
+    hot = {key: hot_keys_of(cells, key) for key in ("collaborator", "customer_code")}
     last_size = last_step = None
     for _ in range(max_steps):
         people, measured = materialize_measured(
-            _with_response(people, cells, penalty),
+            _with_response(people, cells, hot, penalty),
             size=F.expr("sum(residual * probe)"),
             curvature=F.expr("sum(response * probe)"),
             # The equations are diagonally dominant, so no effect is off by more than this.
             error=F.expr("coalesce(max(abs(residual) / dominance), 0)"),
             allowed=F.greatest(F.min(F.abs(rate)) * tolerance, F.lit(NEGLIGIBLE_ERROR)),
         )
+        discard(last_table)
+        last_table = people
         if measured["error"] <= measured["allowed"]:
             return people.select("collaborator", "visit_count", "raw_rate", rate.alias("adjusted_rate"))
         size = measured["size"]
@@ -76,16 +81,18 @@ def _start(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
 
 
-def _with_response(people: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+def _with_response(
+    people: DataFrame, cells: DataFrame, hot: Mapping[str, Callable[[], HotKeys]], penalty: float
+) -> DataFrame:
     """Add ``probe``, the scaled residual, and ``response``, the left side of the equations at the probe."""
     people = people.withColumn("probe", F.col("residual") / F.col("diagonal"))
     stores = (
-        lookup(cells, people.select("collaborator", "probe"), "collaborator", stored=True)
+        lookup(cells, people.select("collaborator", "probe"), "collaborator", hot=hot["collaborator"])
         .groupBy("customer_code")
         .agg((F.expr("sum(visit_count * probe)") / (F.sum("visit_count") + penalty)).alias("store_probe"))
     )
     absorbed = (
-        lookup(cells, stores, "customer_code", stored=True, no_larger_than=cells)
+        lookup(cells, stores, "customer_code", no_larger_than=cells, hot=hot["customer_code"])
         .groupBy("collaborator")
         .agg(F.expr("sum(visit_count * store_probe) AS absorbed"))
     )

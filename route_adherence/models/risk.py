@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from route_adherence.functions.text import quick_strip
 from route_adherence.operators.areas import sum_by_area
-from route_adherence.operators.joins import lookup
+from route_adherence.operators.joins import hot_keys_among, hot_keys_of, lookup
 from route_adherence.sources import files
 from route_adherence.sources.readers import local_frame
 from route_adherence.sources.schemas import LONG, TEXT, schema
@@ -107,9 +108,11 @@ def _with_features(visits: DataFrame, records: Mapping[str, DataFrame], *, leave
     if leave_own_out:
         misses, hits = misses - F.col("missed"), hits - (1 - F.col("missed"))
     odds_ratio = (misses / overall + PRIOR_VISITS) / (hits / (1 - overall) + PRIOR_VISITS)
-    feature = F.coalesce(F.ln(odds_ratio), F.lit(0.0))
+    feature, levels = F.coalesce(F.ln(odds_ratio), F.lit(0.0)), visits
     for factor, record in records.items():
-        matched = lookup(visits, record.withColumnRenamed("level", factor), factor, "left")
+        # Training visits are the very ones that the records count.
+        hot = partial(hot_keys_among, record, "level", "visits") if leave_own_out else hot_keys_of(levels, factor)
+        matched = lookup(visits, record.withColumnRenamed("level", factor), factor, "left", hot=hot)
         visits = matched.withColumn(factor, feature).drop("visits", "misses")
     return visits
 

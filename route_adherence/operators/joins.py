@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from route_adherence.sizing import PIECES_PER_TASK, fits_broadcast, task_share
 from route_adherence.sources.scratch import materialize_counted
 
+# For each key with more than a task's share of the rows, its hash and its number of salts. They only
+# decide how rows are spread, never what a join returns.
+HotKeys = dict[int, int]
+
 
 def lookup(
     facts: DataFrame,
@@ -19,6 +24,7 @@ def lookup(
     *,
     stored: bool = False,
     no_larger_than: DataFrame | None = None,
+    hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join facts to a dimension: by broadcast if it is small, otherwise with the hot keys salted.
 
@@ -31,6 +37,8 @@ def lookup(
             are counted, so that they are computed once.
         no_larger_than: A frame whose size bounds that of the dimension and is checked in its
             place. Spark estimates a join as the product of its sides, which is never small.
+        hot: Gives the hot keys of the facts, where the caller knows a cheaper way to find them.
+            The facts are then neither materialized nor counted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -38,19 +46,21 @@ def lookup(
     if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
         return facts.join(F.broadcast(dimension), keys, how)
 
+    if hot:
+        return _salted_join(facts, dimension, keys, how, hot())
     facts, rows = (facts, facts.count()) if stored else materialize_counted(facts)
-    hot = _hot_keys(facts, keys, rows)
-    if not hot:
-        return facts.join(dimension, keys, how)
-    key_hash = F.xxhash64(*keys)
-    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    ways = F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
-    # The salt does not depend on row order, so a repeated task gives each row the same one. The
-    # input partition is part of it to tell identical rows apart.
-    salt = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)).otherwise(0)
-    salted = facts.withColumn("_salt", salt)
-    copies = _typed_like(dimension, facts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(facts, dimension, keys, how, _hot_keys(facts, keys, rows))
+
+
+def hot_keys_of(stored: DataFrame, *keys: str) -> Callable[[], HotKeys]:
+    """For ``lookup``: the hot keys of rows that are cheap to scan, found when first needed and then remembered."""
+    return cache(lambda: _hot_keys(stored, keys, stored.count()))
+
+
+def hot_keys_among(counts: DataFrame, key: str, count: str) -> HotKeys:
+    """The hot keys of facts whose rows per ``key`` are already known as a ``count``."""
+    share = task_share(counts.sparkSession, counts.agg(F.sum(count)).first()[0] or 0)
+    return _salts(counts, F.xxhash64(key), F.col(count) / share)
 
 
 def weighted(dimension: DataFrame, *columns: Column | str) -> DataFrame:
@@ -66,19 +76,32 @@ def weighted_sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name} * weight) AS {name}") for name in names]
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows: int) -> dict[int, int]:
-    """For each key with more than a task's share of the rows, its hash and its number of salts.
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
+    if not hot:
+        return facts.join(dimension, keys, how)
+    key_hash = F.xxhash64(*keys)
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    ways = F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
+    # The salt does not depend on row order, so a repeated task gives each row the same one. The
+    # input partition is part of it to tell identical rows apart.
+    salt = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)).otherwise(0)
+    salted = facts.withColumn("_salt", salt)
+    copies = _typed_like(dimension, facts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    Keys are counted on a sample that holds a thousand rows or more of any such key. The outcome
-    only decides how rows are spread, never what the join returns.
-    """
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str], rows: int) -> HotKeys:
+    """Keys are counted on a sample that holds a thousand rows or more of any hot one."""
     share = task_share(facts.sparkSession, rows)
     if rows <= share:
         return {}
     fraction = min(1.0, 1000 / share)
     counts = facts.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    shares = F.col("count") / (share * fraction)
-    return dict(counts.where(shares > 1).select("key", F.ceil(shares * PIECES_PER_TASK)).collect())
+    return _salts(counts, F.col("key"), F.col("count") / (share * fraction))
+
+
+def _salts(counts: DataFrame, key_hash: Column, shares: Column) -> HotKeys:
+    return dict(counts.where(shares > 1).select(key_hash, F.ceil(shares * PIECES_PER_TASK)).collect())
 
 
 def _typed_like(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,13 +12,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from route_adherence.sources import files
 
 _made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
+_folders: WeakKeyDictionary[DataFrame, tuple[JavaObject, JavaObject]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,8 +50,7 @@ def scope() -> Iterator[None]:
         made = _made_in_scope.get()
         _made_in_scope.reset(token)
         for file_system, step in made:
-            file_system.delete(step, True)
-            file_system.cancelDeleteOnExit(step)
+            _remove(file_system, step)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -60,7 +62,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     file_system, step = files.resolve(spark, folder)
     file_system.deleteOnExit(step)
     _made_in_scope.get([]).append((file_system, step))
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _folders[stored] = file_system, step
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a result of ``materialize`` that nothing will read again. Any other frame raises KeyError."""
+    _remove(*_folders.pop(stored))
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -74,3 +83,8 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows."""
     stored, measured = materialize_measured(frame, rows=F.count("*"))
     return stored, measured["rows"]
+
+
+def _remove(file_system: JavaObject, step: JavaObject) -> None:
+    file_system.delete(step, True)
+    file_system.cancelDeleteOnExit(step)

@@ -300,3 +300,12 @@ def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
     with scratch.scope():
         (temporary,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert kept.count() == 3 and not files.exists(spark, temporary)
+
+
+def test_only_a_materialized_frame_can_be_discarded(spark):
+    stored = scratch.materialize(spark.range(0, 3, 1, 1))
+    (path,) = stored.inputFiles()
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(path))
+    scratch.discard(stored)
+    assert not files.exists(spark, path)
