@@ -28,6 +28,9 @@ MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
 
+# A run is taken apart this many windows at a time, which bounds the memory and ends the work at the first hit.
+STRETCH_WINDOWS = 128
+
 _WORD = "(?:[A-Z]?[a-z]++[0-9]{0,4}+|[A-Z]++|[0-9]++)"
 
 # Harmless forms. A candidate is suppressed if one of these matches all of it.
@@ -141,9 +144,13 @@ def _window_state(counts: Column, total: Column, least: Column) -> Column:
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{form})" for form in allow_list)
+    # Stretches overlap by all but one character of a window, so that each window lies in one of them.
+    stretch = f"(?s)(?=(.{{{characters.window},{STRETCH_WINDOWS + characters.window - 1}}})).{{1,{STRETCH_WINDOWS}}}"
 
     def is_secret(run: Column) -> Column:
-        return ~run["value"].rlike(f"^(?:{allowed})$") & (peak_entropy(run["value"], characters) >= characters.min_bits)
+        stretches = F.regexp_extract_all(run["value"], F.lit(stretch), 1)
+        is_random = F.exists(stretches, lambda part: peak_entropy(part, characters) >= characters.min_bits)
+        return ~run["value"].rlike(f"^(?:{allowed})$") & is_random
 
     return F.filter(located(text, characters.run), is_secret)
 
