@@ -11,7 +11,9 @@ surface of few dimensions get narrow windows. Vectors without any structure need
 
 from __future__ import annotations
 
+import logging
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +30,8 @@ from route_adherence.operators.ordering import OrderedGroups
 from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # A task scores this many queries at a time against its block.
 QUERIES_PER_PRODUCT = 64
 ROWS_PER_KEY_BATCH = 1024
@@ -157,7 +161,9 @@ def _measured_window(vectors: DataFrame, queries: DataFrame, k: int, width: int,
     found = vectors.join(F.broadcast(truth), "vec_id").selectExpr("query_id AS vec_id", "places.rank AS theirs")
     distance = "array_min(zip_with(places.rank, theirs, (own, other) -> greatest(own - other, other - own + 1)))"
     needed = sorted(row[0] for row in queries.join(F.broadcast(found), "vec_id").selectExpr(distance).collect())
-    return needed[math.ceil(search.recall * len(needed)) - 1] if needed else 1
+    window = needed[math.ceil(search.recall * len(needed)) - 1] if needed else 1
+    log.info("%d ranks each way hold %d of the probes' %d neighbours.", window, bisect(needed, window), len(needed))
+    return window
 
 
 def _search_windows(queries: pa.Table, block: pa.Table, k: int, width: int, window: int) -> pa.Table:
