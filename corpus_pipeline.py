@@ -1,11 +1,14 @@
 """From raw documents to training tokens: filter, de-duplicate, redact, mix and encode.
 
 Every stage takes the session, the documents that the stage before kept, and the data folder. Its result is stored
-as Parquet in ``spark.checkpoint.dir`` and read back, so a lost executor repeats only a part of one stage.
+as Parquet and read back, so a lost executor or a stopped job repeats at most one stage.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,11 @@ from route_adherence.llm.minhash import drop_near_duplicates
 from route_adherence.llm.mixing import word_count
 from route_adherence.llm.secret_scan import redact
 from route_adherence.llm.tokenizer import tokenizer_path
-from route_adherence.sources.scratch import materialize
+from route_adherence.session import build_session
+from route_adherence.sources import files
+from route_adherence.sources.scratch import new_folder, scope
+
+_FINISHED = "_finished"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +64,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents`` and return what the last one stored."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents`` and return what the last one stored.
+
+    Each stage's result stays under its name in ``output``, by default a new folder in ``spark.checkpoint.dir``.
+    A run with the same ``output`` goes on after the last stage that was finished.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = files.child(output, name)
+        if not _finished_attempts(spark, folder):
+            with scope():
+                stage(spark, docs, sf_dir).write.parquet(files.child(folder, attempt := uuid.uuid4().hex))
+            files.write_note(spark, files.child(folder, _FINISHED, attempt))
+        docs = spark.read.parquet(files.child(folder, _finished_attempts(spark, folder)[0]))
     return docs
+
+
+def _finished_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Every attempt writes a folder of its own, so the remains of a failed one are never read or overwritten."""
+    return sorted(files.list_names(spark, files.child(folder, _FINISHED)))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="where the stages store their results; the same one resumes")
+    args = parser.parse_args()
+    rows, tokens = run(build_session(), args.data, args.output).agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Stored {tokens or 0} tokens of {rows} documents in {files.child(args.output, STAGES[-1][0])}.")
+
+
+if __name__ == "__main__":
+    main()
