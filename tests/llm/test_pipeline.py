@@ -49,7 +49,21 @@ def test_the_sample_corpus(spark, sample_dir):
 
     tokens = dict(zip(redacted, (ids for ids, _ in in_one_piece(WORD_BPE, redacted.values()))))
     expected = [(doc_id, tokens[doc_id], len(tokens[doc_id])) for doc_id in copies.elements()]
-    assert bag(corpus_pipeline.run(spark, sample_dir)) == bag(expected)
+    assert bag(results[4]) == bag(corpus_pipeline.run(spark, sample_dir)) == bag(expected)
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs.where(F.raise_error("lost").isNull() if len(calls) == 2 else F.col("doc_id") < calls[-1] / 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, sample_dir, str(tmp_path)).count() == 250
+    assert calls == [1000, 500, 500]
 
 
 def test_odd_rows_and_clashing_columns(spark, tmp_path):
