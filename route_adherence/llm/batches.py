@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays take many times the size of their text, so batches are cut by bytes and not by rows.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
