@@ -86,7 +86,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = broadcast_definition(encoded.sparkSession, tokenizer_file)
 
     def texts(batches: Batches) -> Batches:
-        codec = Codec(definition.value)
+        codec = Codec.of(definition)
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(*from_lists(batch["ids"]))})
 
@@ -100,7 +100,7 @@ def _result(codec: Codec, doc_ids: pa.Array, ids: np.ndarray, splits: np.ndarray
 
 
 def _encode_single_leaves(definition: Broadcast, decoded: bool, batches: Batches) -> Batches:
-    codec = Codec(definition.value)
+    codec = Codec.of(definition)
     for batch in bounded(batches):
         tokens = codec.encode(batch["text"])
         yield _result(codec, batch["doc_id"], tokens.ids, tokens.splits, decoded)
@@ -137,16 +137,16 @@ def _past_marks(text: str, place: int, limit: int) -> int:
 
 
 def _encode_leaves(definition: Broadcast, batches: Batches) -> Batches:
-    codec = Codec(definition.value)
+    codec = Codec.of(definition, spans=True)
     for batch in bounded(batches):
-        ids, splits, spans = codec.encode(batch["text"], spans=True)
+        ids, splits, spans = codec.encode(batch["text"])
         # The distances between token starts compress far better than the starts.
         steps = np.concatenate([np.diff(part, prepend=np.int32(0)) for part in np.split(spans[:, 0], splits[1:-1])])
         yield batch.append_column("ids", to_lists(ids, splits)).append_column("steps", to_lists(steps, splits))
 
 
 def _join_trees(definition: Broadcast, decoded: bool, batches: Batches) -> Batches:
-    codec = Codec(definition.value)
+    codec = Codec.of(definition)
     rows = (row for batch in batches for row in zip(*batch.columns))
     for (doc_id, _), leaves in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
         parts, nodes = [], []

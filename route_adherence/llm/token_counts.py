@@ -90,11 +90,11 @@ def _section(name: str, start: Column, end: Column) -> Column:
 
 
 def _count(definition: Broadcast, crossing: Crossing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = Codec(definition.value)
+    codec = Codec.of(definition, spans=True)
     for batch in bounded(batches):
         # The batch's texts are laid end to end, so that one join serves them all.
         text_splits = splits_of(pc.utf8_length(batch["text"]).to_numpy())
-        _, token_splits, spans = codec.encode(batch["text"], spans=True)
+        _, token_splits, spans = codec.encode(batch["text"])
         tokens = spans.T + np.repeat(text_splits[:-1], np.diff(token_splits))
         section_splits = splits_of(pc.list_value_length(batch["sections"]).fill_null(0).to_numpy())
         section_docs = owners(section_splits)

@@ -18,18 +18,20 @@ from tokenizers import Encoding, Tokenizer
 
 from route_adherence.llm.batches import gather, splits_of, to_lists
 
-# A task forgets the words it has encoded once they take this much memory.
-CACHE_BYTES = 48 << 20
+# A worker forgets the words it has encoded once they take this much memory.
+CACHE_BYTES = 32 << 20
 WORDS_PER_CALL = 4096
 
 # The split pattern of word-level BPE models. None of its matches holds white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_CUT_CHARS = " \n,."
+
 
 class Encoded(NamedTuple):
     """The tokens of some texts. Those of text ``i`` lie between ``splits[i]`` and ``splits[i + 1]``.
 
-    ``spans`` has each token's start and end in its own text, in code points, if they were asked for.
+    ``spans`` has each token's start and end in its own text, in code points, if the codec keeps them.
     """
 
     ids: np.ndarray
@@ -52,23 +54,28 @@ def broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
 class Codec:
     """Encodes and decodes as the ``tokenizers`` library does, without added special tokens, truncation or padding."""
 
-    def __init__(self, definition: dict) -> None:
-        self._definition = definition
+    def __init__(self, definition: dict, spans: bool) -> None:
+        self._json, self._by_word, self._with_spans = definition["json"], definition["by_word"], spans
         self._forget()
 
-    def encode(self, texts: pa.Array, *, spans: bool = False) -> Encoded:
+    @classmethod
+    def of(cls, definition: Broadcast, *, spans: bool = False) -> Codec:
+        """The worker's codec. It is kept with the worker's copy of the broadcast, so later tasks know its words."""
+        held = definition.value
+        if held.get("spans") != spans:
+            held.update(spans=spans, codec=cls(held, spans))
+        return held["codec"]
+
+    def encode(self, texts: pa.Array) -> Encoded:
         """The tokens of texts that are not null."""
-        if self._known.nbytes + self._ids.nbytes + self._spans.nbytes > CACHE_BYTES:
-            self._forget()
         words, word_splits = texts.cast(pa.string()), np.arange(len(texts) + 1)
-        if self._definition["by_word"]:
-            words, word_splits = _cut_at_spaces(words)
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, words]).dictionary_encode()
-        self._learn(coded.dictionary)
-        places, token_splits = gather(self._splits, coded.indices.to_numpy()[known:])
+        if self._by_word:
+            words, word_splits = _cut_into_words(words)
+        coded = words.dictionary_encode()
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        places, token_splits = gather(self._splits, numbers)
         encoded = Encoded(self._ids[places], token_splits[word_splits], None)
-        if not spans:
+        if not self._with_spans:
             return encoded
         before = splits_of(pc.utf8_length(words).to_numpy())
         word_starts = before[:-1] - np.repeat(before[word_splits[:-1]], np.diff(word_splits))
@@ -92,7 +99,7 @@ class Codec:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition["json"])
+        return Tokenizer.from_str(self._json)
 
     @cached_property
     def _vocabulary(self) -> pa.Array:
@@ -103,35 +110,53 @@ class Codec:
         self._known = pa.array([], pa.string())
         self._ids, self._spans, self._splits = np.empty(0, np.int32), np.empty((0, 2), np.int32), splits_of([])
 
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, to which the new ones are added."""
+        if sum(part.nbytes for part in (self._known, self._ids, self._spans, self._splits)) > CACHE_BYTES:
+            self._forget()
+        matches = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
     def _learn(self, words: pa.Array) -> None:
-        """Encode those of ``words`` that follow the known ones."""
-        ids, spans, lengths = [self._ids], [self._spans], [np.diff(self._splits)]
-        for first in range(len(self._known), len(words), WORDS_PER_CALL):
+        ids, spans, ends = [self._ids], [self._spans], [self._splits]
+        for first in range(0, len(words), WORDS_PER_CALL):
             fresh = words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
-            spans.append(_spans_of(encoding))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(fresh)))
-        self._known, self._ids, self._spans = words, np.concatenate(ids), np.concatenate(spans)
-        self._splits = splits_of(np.concatenate(lengths))
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(fresh))
+            ends.append(ends[-1][-1] + np.cumsum(lengths))
+            if self._with_spans:
+                spans.append(_spans_of(encoding))
+        self._known = pa.concat_arrays([self._known, words])
+        self._ids, self._spans, self._splits = map(np.concatenate, (ids, spans, ends))
 
 
 def _spans_of(encoding: Encoding) -> np.ndarray:
     return np.fromiter(chain.from_iterable(encoding.offsets), np.int32, 2 * len(encoding)).reshape(-1, 2)
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that touches a visible ASCII character, and each text's first piece.
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where the known split patterns are sure to cut too, and the number of each text's first piece.
 
-    Such a space begins or ends its run of white space, which is where the known split patterns cut too.
+    Looking only at ASCII, that is before a space or line break that follows a visible character or precedes a
+    letter, between a line break and a letter, and between a letter and a comma or full stop.
     """
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    visible = (data > 0x20) & (data < 0x7F)
+    visible, letter = (data > 0x20) & (data < 0x7F), ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    space, line_break, comma, stop = (data == ord(char) for char in _CUT_CHARS)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[1:-2] = (space | line_break)[1:-1] & (visible[:-2] | letter[2:])
+    is_cut[1:-1] |= (line_break[:-1] & letter[1:]) | (letter[:-1] & (comma | stop)[1:])
+    # What follows a text's last byte belongs to the next text, and is no reason to cut.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -139,13 +164,14 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _words_are_independent(config: dict) -> bool:
-    """Whether the definition shows that cutting at spaces changes no token. Other tokenizers get whole texts."""
+    """Whether the definition shows that cutting into words changes no token. Other tokenizers get whole texts."""
     normalizers, splitters = _steps(config["normalizer"]), _steps(config["pre_tokenizer"])
     per_character = [{"type": "NFC"}, {"type": "Lowercase"}]
     single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     word_split = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
     for token in config["added_tokens"]:
-        if " " in token["content"] or token["lstrip"] or token["rstrip"]:
+        sees_neighbours = token["single_word"] or token["lstrip"] or token["rstrip"]
+        if sees_neighbours or token["content"][0].isalpha() or set(_CUT_CHARS) & set(token["content"]):
             return False
     if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
         return False

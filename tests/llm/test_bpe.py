@@ -20,6 +20,7 @@ WORD_BPE, BYTE_BPE = tokenizer_path("word_bpe_49k.json"), tokenizer_path("byte_b
 PIECES = [
     *[" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x00", "\x1c", "'", "'s", "'ll", "'T", "!", "...", "1"],
     *["a", "the", "ing", "Σ", "İ", "ß", "e", "́", "̣", "ͅ", "ᄀ", "ᅡ", "ᆨ", "中", "😀", "‍", "ཱི"],
+    *[",", ".", "\r\n", "Z", "@", "["],
     *["<|endoftext|>", "<|startoftext|>", "<|", "|>", "<|ENDOFTEXT|>", "̸", "=", "Å", "क़"],
 ]
 
