@@ -6,6 +6,7 @@ also tells the optimizer its real size and lets later steps read only the column
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,8 +19,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources import files
 
+FILE_BYTES = 64 << 20
+
+_largest_step: ContextVar[int] = ContextVar("largest_step")
 _made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
 _folders: WeakKeyDictionary[DataFrame, tuple[JavaObject, JavaObject]] = WeakKeyDictionary()
 
@@ -53,12 +58,25 @@ def scope() -> Iterator[None]:
             _remove(file_system, step)
 
 
+@contextmanager
+def steps_of_about(size_in_bytes: int) -> Iterator[None]:
+    """Say how large the steps inside the block are at most, so that none is stored as a great many tiny files.
+
+    This matters only to a job that is small for the session's number of shuffle partitions.
+    """
+    token = _largest_step.set(size_in_bytes)
+    try:
+        yield
+    finally:
+        _largest_step.reset(token)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return the stored result, which lasts as long as its ``scope`` or the application."""
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
     # The write fails if the folder exists, so whatever is removed later was made right here.
-    frame.write.parquet(folder, mode="errorifexists")
+    _in_few_files(frame).write.parquet(folder, mode="errorifexists")
     file_system, step = files.resolve(spark, folder)
     file_system.deleteOnExit(step)
     _made_in_scope.get([]).append((file_system, step))
@@ -85,6 +103,15 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def _in_few_files(frame: DataFrame) -> DataFrame:
+    spark, size = frame.sparkSession, _largest_step.get(None)
+    if size is None:
+        return frame
+    needed = max(math.ceil(size / FILE_BYTES), spark.sparkContext.defaultParallelism)
+    # Dealing the rows anew pays only if it spares most of the files.
+    return frame.repartition(needed) if needed * 8 <= shuffle_partitions(spark) else frame
+
+
 def _remove(file_system: JavaObject, step: JavaObject) -> None:
     file_system.delete(step, True)
     file_system.cancelDeleteOnExit(step)

@@ -309,3 +309,10 @@ def test_only_a_materialized_frame_can_be_discarded(spark):
         scratch.discard(spark.read.parquet(path))
     scratch.discard(stored)
     assert not files.exists(spark, path)
+
+
+def test_a_small_job_in_a_large_session_stores_few_files(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "10000"}), scratch.steps_of_about(1000):
+        stored, rows = scratch.materialize_counted(spark.range(0, 1000, 1, 200))
+        assert scratch.materialize_counted(stored.where("id < 0"))[1] == 0
+    assert rows == 1000 and len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
