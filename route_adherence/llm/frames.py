@@ -34,17 +34,16 @@ def attach(stored: DataFrame, summary: DataFrame, on: str | Sequence[str], how:
 
 
 def restrict(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Semi- or anti-join wide rows to one column of longs.
+    """Semi- or anti-join wide rows to one column of longs. Both must be cheap to rescan.
 
     Shuffling texts costs far more than sending ids, so up to ``MAX_BROADCAST_IDS`` counted ids are
     broadcast, unless the session has broadcasts switched off. Longer lists are joined by shuffle.
     """
-    ids, count = materialize_counted(ids.distinct())
-    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and count <= MAX_BROADCAST_IDS:
-        return rows.join(F.broadcast(ids), rows[ids.columns[0]] == ids[0], how)
     packed = rows.select(*ids.columns, F.struct("*").alias("row"))
-    return lookup(packed, ids, ids.columns, how, stored=True).select("row.*")
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and ids.count() <= MAX_BROADCAST_IDS:
+        return packed.join(F.broadcast(ids), ids.columns, how).select("row.*")
+    return attach(packed, ids.distinct(), ids.columns, how).select("row.*")
 
 
 def least_reachable(edges: DataFrame) -> DataFrame:

@@ -13,17 +13,23 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.llm.frames import attach, least_reachable, restrict, texts_of
-from route_adherence.llm.set_join import SHORT_LIST, crowd_links, inverted_lists, least_overlap, passing, verified
+from route_adherence.llm.set_join import (
+    BOTH_SETS,
+    SHORT_LIST,
+    crowd_links,
+    inverted_lists,
+    least_overlap,
+    verified,
+    with_values,
+)
 from route_adherence.llm.shingles import is_similar, shingle_sets
-from route_adherence.operators.ordering import first_per_group
-from route_adherence.sources.scratch import materialize, materialize_counted
+from route_adherence.operators.ordering import first_per_group, top_per_group
+from route_adherence.sources.scratch import materialize, materialize_measured, steps_of_about
 
 SKETCH_SIZE = 96
 
@@ -50,20 +56,18 @@ def near_duplicate_groups(
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     sketches = shingle_sets(texts, shingle_words, sketch_size)
     # The numbers depend on the row order, so they are stored before anything relies on them.
-    sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
-
-    copies = _exact_copies(sketches.where("size > 0"))
-    distinct = restrict(sketches.where("size > 0"), copies.select("node"), "left_anti")
-    pairs, crowd = _overlaps(distinct, ratio, least_shared)
-    crowd, crowd_size = materialize_counted(crowd)
-    paired = materialize(restrict(sketches, _nodes(pairs)))
-    likely = materialize(passing(pairs, paired, partial(_estimate_passes, sketch_size, least_shared, ratio)))
-
-    sets = _full_sets(texts, restrict(sketches, _nodes(likely).union(crowd)), shingle_words)
-    links = materialize(verified(likely.select("left", "right"), sets, ratio))
-    if crowd_size:
-        links = links.union(crowd_links(restrict(sets, crowd), links, ratio))
-    groups = least_reachable(links.union(copies.select("a", "b"))).toDF("doc_id", "least")
+    numbered = sketches.withColumn("node", F.monotonically_increasing_id())
+    sketches, measured = materialize_measured(numbered, shingles=F.coalesce(F.sum("size"), F.lit(0)))
+
+    with steps_of_about(8 * measured["shingles"]):
+        copies = _exact_copies(sketches.where("size > 0"))
+        distinct = materialize(restrict(sketches.where("size > 0"), copies.select("node"), "left_anti"))
+        pairs, crowd = _overlaps(distinct, ratio, least_shared)
+        sketched = with_values(pairs, materialize(restrict(distinct, _nodes(pairs))))
+        likely = materialize(sketched.where(_has_a_chance(sketch_size, least_shared, ratio)).select("left", "right"))
+        sets = _full_sets(texts, restrict(distinct, _nodes(likely).union(crowd)), shingle_words)
+        links = verified(likely, sets, ratio) if crowd.isEmpty() else crowd_links(sets, crowd, likely, ratio)
+        groups = least_reachable(links.union(copies.select("a", "b"))).toDF("doc_id", "least")
 
     ids = sketches.groupBy("doc_id").agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
     grouped = ids.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("least", "doc_id"))
@@ -104,27 +108,29 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
 
 
 def _overlaps(sketches: DataFrame, threshold: Fraction, least_shared: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs of nodes that meet in a short list, and the nodes that are in a long one."""
-    postings = inverted_lists(sketches, F.least(F.lit(least_shared), least_overlap(threshold))).drop("rest")
-    listed = materialize(attach(postings, postings.groupBy("value").count().where("count > 1"), "value"))
-    short = listed.where(F.col("count") <= SHORT_LIST)
-    lefts = short.selectExpr("value", "node AS `left`", "size AS left_size")
-    rights = short.selectExpr("value", "node AS `right`", "size AS right_size")
-    sizes = F.col("left_size"), F.col("right_size")
-    pairs = lefts.join(rights, "value").where("`left` < `right`").where(is_similar(F.least(*sizes), *sizes, threshold))
-    crowd = listed.where(F.col("count") > SHORT_LIST).select("node").distinct()
-    return materialize(pairs.select("left", "right").distinct()), crowd
+    """The stored pairs of nodes that meet in a short list, and the stored nodes that are in a long one."""
+    postings = inverted_lists(sketches, F.least(F.lit(least_shared), least_overlap(threshold)))
+    # One member more than a short list has is enough to tell a long one.
+    heads = top_per_group(postings, ["value"], ["node"], SHORT_LIST + 1)
+    lists = heads.groupBy("value").agg(F.collect_list(F.struct("node", "size")).alias("members"))
+    lists = materialize(lists.where(F.size("members") > 1))
+    is_short = F.size("members") <= SHORT_LIST
+    met = lists.where(is_short).withColumn("one", F.explode("members")).withColumn("other", F.explode("members"))
+    sizes = F.col("one.size"), F.col("other.size")
+    pairs = met.where("one.node < other.node").where(is_similar(F.least(*sizes), *sizes, threshold))
+    crowd = restrict(postings, lists.where(~is_short).select("value")).select("node").distinct()
+    return materialize(pairs.selectExpr("one.node AS `left`", "other.node AS `right`").distinct()), materialize(crowd)
 
 
 def _nodes(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("left", "right")).alias("node"))
 
 
-def _estimate_passes(size: int, least_shared: int, threshold: Fraction, left: np.ndarray, right: np.ndarray) -> bool:
-    """Whether the union sketch leaves the pair a chance. One that is not full holds both sets entirely."""
-    union, holders = np.unique(np.concatenate([left, right]), return_counts=True)
-    shared = np.count_nonzero(holders[:size] == 2)
-    return shared >= least_shared if len(union) >= size else is_similar(shared, len(left), len(right), threshold)
+def _has_a_chance(sketch_size: int, least_shared: int, threshold: Fraction) -> Column:
+    """Whether the union of two sketches leaves their sets a chance. One that is not full holds both entirely."""
+    union = F.slice(F.sort_array(F.array_union(*BOTH_SETS)), 1, sketch_size)
+    shared = F.size(F.array_intersect(union, F.array_intersect(*BOTH_SETS)))
+    return (shared >= least_shared) | is_similar(shared, *map(F.size, BOTH_SETS), threshold)
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:

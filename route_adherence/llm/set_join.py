@@ -6,8 +6,8 @@ document ids. Only enough links are returned to connect what all links would con
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from route_adherence.llm.batches import from_lists, gather
-from route_adherence.llm.frames import attach, least_reachable
+from route_adherence.llm.frames import attach, least_reachable, restrict
 from route_adherence.llm.shingles import is_similar
-from route_adherence.operators.joins import lookup
+from route_adherence.operators.joins import hot_keys_among, hot_keys_of, lookup
 from route_adherence.sources.scratch import materialize, materialize_counted
 
 # Only lists of up to this many sets are expanded into pairs.
@@ -26,6 +26,8 @@ SHORT_LIST = 8
 # About this many values make a block, and a task holds two blocks at a time.
 BLOCK_VALUES = 250_000
 
+BOTH_SETS = ("left_values", "right_values")
+
 
 def inverted_lists(sets: DataFrame, needed: Column) -> DataFrame:
     """Stored postings (``value``, ``node``, ``size``, ``rest``) in which sets with ``needed`` common values meet.
@@ -35,9 +37,10 @@ def inverted_lists(sets: DataFrame, needed: Column) -> DataFrame:
     values that occur once. ``rest`` counts the set's values from the posted one on.
     """
     postings = sets.select("node", "size", F.explode("values").alias("value"))
-    shared = postings.groupBy("value").count().where("count > 1")
+    shared = materialize(postings.groupBy("value").count().where("count > 1"))
+    counted = lookup(postings, shared, "value", hot=partial(hot_keys_among, shared, "value", "count"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    ranked = attach(postings, shared, "value").groupBy("node", "size").agg(rarest_first.alias("shared"))
+    ranked = counted.groupBy("node", "size").agg(rarest_first.alias("shared"))
     posted = F.posexplode(F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")))
     rows = ranked.select("node", "size", F.size("shared").alias("length"), posted.alias("place", "value"))
     return materialize(rows.selectExpr("value", "node", "size", "length - place AS rest"))
@@ -48,46 +51,38 @@ def least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}")
 
 
-def passing(pairs: DataFrame, sets: DataFrame, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
-    """The stored pairs ``left``, ``right`` of nodes whose values pass a test, with their ids as ``a`` and ``b``."""
-
-    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch["left_values"], batch["right_values"])
-            passed = [bool(test(left.values.to_numpy(), right.values.to_numpy())) for left, right in both]
-            yield batch.select(["left", "right", "a", "b"]).filter(pa.array(passed, pa.bool_()))
-
+def with_values(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Stored pairs ``left``, ``right`` of nodes, with their ids ``a``, ``b`` and ``left_values``, ``right_values``."""
+    joined = pairs
     for side, name in (("left", "a"), ("right", "b")):
         named = sets.selectExpr(f"node AS `{side}`", f"doc_id AS {name}", f"values AS {side}_values")
-        pairs = lookup(pairs, named, side, stored=True)
-    return pairs.mapInArrow(tested, "left long, right long, a long, b long")
+        joined = lookup(joined, named, side, hot=hot_keys_of(pairs, side))
+    return joined
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The links among stored pairs of nodes, by the exact Jaccard similarity of their full sets."""
-
-    def exact(left: np.ndarray, right: np.ndarray) -> bool:
-        return is_similar(len(np.intersect1d(left, right, assume_unique=True)), len(left), len(right), threshold)
-
-    return passing(pairs, sets, exact).select("a", "b")
+    sizes = [F.size(values).cast("long") for values in (F.array_intersect(*BOTH_SETS), *BOTH_SETS)]
+    return with_values(pairs, sets).where(is_similar(*sizes, threshold)).select("a", "b")
 
 
-def crowd_links(sets: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
-    """Exact links among full sets of which very many are alike, given some ``known`` links.
+def crowd_links(sets: DataFrame, crowd: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Exact links within a ``crowd`` of nodes, very many of which are alike, and among some other ``pairs``.
 
     Every list's members are first compared with its most central one, which connects a group of near copies
     with one comparison each. Whatever may still link across the groups so formed is compared block by block.
     """
     # Were this a pair's first common value, the partner could have at most ``reach`` values.
     reach = F.expr(f"rest * {threshold.numerator + threshold.denominator}L DIV {threshold.numerator} - size")
-    postings = inverted_lists(sets, least_overlap(threshold)).select("value", "node", "size", reach.alias("reach"))
+    postings = inverted_lists(restrict(sets, crowd), least_overlap(threshold))
+    postings = postings.select("value", "node", "size", reach.alias("reach"))
     central = F.max(F.struct((F.col("reach") - F.col("size")).alias("slack"), "node", "size", "reach"))
     leaders = materialize(postings.groupBy("value").agg(central.alias("leader")))
     led = lookup(postings, leaders, "value", stored=True).where(_may_link("leader.size", "leader.reach"))
-    pairs = led.where("node != leader.node").selectExpr("node AS `left`", "leader.node AS `right`").distinct()
-    links = materialize(verified(materialize(pairs), sets, threshold))
+    spokes = led.where("node != leader.node").selectExpr("node AS `left`", "leader.node AS `right`")
+    links = materialize(verified(materialize(pairs.union(spokes.distinct())), sets, threshold))
 
-    groups = least_reachable(links.union(known)).toDF("doc_id", "group")
+    groups = least_reachable(links).toDF("doc_id", "group")
     nodes = lookup(sets.select("node", "doc_id"), groups, "doc_id", "left", stored=True)
     nodes = materialize(nodes.selectExpr("node", "coalesce(group, doc_id) AS group"))
     leading = lookup(leaders.select("value", "leader.node"), nodes, "node", stored=True)
@@ -141,8 +136,8 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) ->
         .distinct()
         .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
     )
-    members = materialize(blocked.select("node", "group", "block").join(sets.select("node", "values"), "node"))
-    by_tile = attach(members, tiles, "block").groupBy("first", "second")
+    members = attach(blocked.select("node", "group", "block"), tiles, "block")
+    by_tile = members.join(sets.select("node", "values"), "node").groupBy("first", "second")
     return by_tile.applyInArrow(lambda tile: _tile_links(threshold, tile), "a long, b long")
 
 

@@ -78,13 +78,13 @@ def test_a_crowd_on_the_code_paths_of_huge_tables(spark, at_scale):
 
 
 def test_comparisons_follow_the_size_of_a_crowd(spark, monkeypatch):
-    compared, passing = [], set_join.passing
+    compared, with_values = [], set_join.with_values
 
     def counted(pairs, *rest):
         compared.append(pairs.count())
-        return passing(pairs, *rest)
+        return with_values(pairs, *rest)
 
-    monkeypatch.setattr(set_join, "passing", counted)
+    monkeypatch.setattr(set_join, "with_values", counted)
     generator = random.Random(9)
     texts = [edited(prose(10, 200), generator, 1) for _ in range(1500)]
     assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 1
