@@ -1,6 +1,7 @@
 """The quality model is right about documents that it has not seen."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ def graded_text(doc_id, grade):
 
 
 def test_held_out_sample_documents(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+    folder = str(Path(sample_dir).with_name("sf0.1"))
     docs, labels = read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels")
     rated = recipes.labelled_quality_model(docs, labels.where("doc_id % 4 != 0")).rate(docs, recipes.CLEAN)
     held_out = rated.join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
