@@ -6,11 +6,13 @@ broadcasts 4 MB of weights and shuffles nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,13 @@ class QualityModel:
             ``doc_id``, ``score``, ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and
             ``kept`` (whether that reaches ``min_probability``).
         """
-        scored = docs.select("doc_id", self._score(docs).alias("raw"))
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+
+        def with_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded(batches):
+                yield pa.record_batch({"doc_id": batch["doc_id"], "raw": _scores(batch["text"], weights.value)})
+
+        scored = texts_of(docs).mapInArrow(with_scores, "doc_id long, raw double")
         score = F.coalesce("raw", F.lit(0.0))
         expected = F.lit(self.grades[0] if self.grades else None).cast("double")
         for lower, grade in zip(self.grades, self.grades[1:]):
@@ -53,36 +61,32 @@ class QualityModel:
             score.alias("score"),
             expected.alias("expected_grade"),
             self._tail(score, min_grade).alias("tail_probability"),
-            self._kept(F.col("raw"), min_grade, min_probability).alias("kept"),
+            F.coalesce(F.col("raw") >= self._least_score(min_grade, min_probability), F.lit(False)).alias("kept"),
         )
 
     def select(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """The rows that ``rate`` keeps, with all their columns."""
-        return docs.where(self._kept(self._score(docs), min_grade, min_probability))
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        least = self._least_score(min_grade, min_probability)
 
-    def _kept(self, raw: Column, min_grade: int, min_probability: float) -> Column:
-        return raw.isNotNull() & F.coalesce(self._tail(raw, min_grade) >= min_probability, F.lit(True))
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded(batches):
+                yield batch.filter(pc.greater_equal(_scores(batch["text"], weights.value), least))
 
-    def _tail(self, score: Column, min_grade: int) -> Column:
-        below = sum(grade < min_grade for grade in self.grades)
-        if not self.grades:
-            return F.lit(None).cast("double")
-        if below in (0, len(self.grades)):
-            return F.lit(float(below == 0))
-        return 1 / (1 + F.exp(self.thresholds[below - 1] - score))
-
-    def _score(self, docs: DataFrame) -> Column:
-        """The text's score, or null if it has no words."""
-        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        typed = docs.withColumn("text", F.col("text").cast("string"))
+        return typed.mapInArrow(kept, typed.schema)
+
+    def _threshold(self, min_grade: int) -> float:
+        """The score at which ``min_grade`` or better is as likely as not."""
+        return (-math.inf, *self.thresholds, math.inf)[sum(grade < min_grade for grade in self.grades)]
 
-        @F.arrow_udf("double")
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in bounded(batches):
-                buckets, values, splits = featurize(texts)
-                scores = np.bincount(owners(splits), values * weights.value[buckets], len(texts))
-                yield pa.array(scores, pa.float64(), mask=np.diff(splits) == 0)
+    def _least_score(self, min_grade: int, min_probability: float) -> float:
+        if not 0 < min_probability < 1:
+            raise ValueError("min_probability must lie between 0 and 1")
+        return self._threshold(min_grade) + math.log(min_probability / (1 - min_probability))
 
-        return score(F.col("text").cast("string"))
+    def _tail(self, score: Column, min_grade: int) -> Column:
+        return F.when(F.lit(bool(self.grades)), 1 / (1 + F.exp(self._threshold(min_grade) - score)))
 
 
 def fit_quality_model(
@@ -128,6 +132,13 @@ def fit_quality_model(
     return QualityModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> pa.Array:
+    """The score of each text, or null if it has no words."""
+    buckets, values, splits = featurize(texts)
+    sums = np.bincount(owners(splits), values * weights[buckets], len(texts))
+    return pa.array(sums, pa.float64(), mask=np.diff(splits) == 0)
+
+
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         buckets, values, splits = featurize(batch["text"])
