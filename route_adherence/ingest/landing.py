@@ -8,12 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from route_adherence.functions.visits import off_route, on_route
+from route_adherence.functions.visits import customer_code, off_route, on_route
+from route_adherence.sources import files
 from route_adherence.sources.dated_table import DatedTable
-from route_adherence.sources.readers import check_schema
+from route_adherence.sources.readers import check_schema, coded_marker
 from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, LONG, SCHEMAS, TEXT, VISIT_CONTENT, schema
 
-LANDED = schema(**VISIT_CONTENT, synced_ts=CLOCK, visit_date=DATE)
+LANDED = schema(**VISIT_CONTENT, synced_ts=CLOCK, customer_code=LONG, visit_date=DATE)
 QUARANTINED = schema(**VISIT_CONTENT, synced_ts=CLOCK, reason=TEXT, visit_date=DATE)
 FACTS = schema(
     visit_id=LONG,
@@ -37,7 +38,8 @@ def land_visits(visits: DataFrame, target: str, quarantine: str, *, since: date
     """Store the visits by day, setting aside those that the reports would silently drop.
 
     A row is rejected if it has no time, or a route flag that says neither yes nor no. Both outputs
-    are replaced, so a rerun adds nothing. Reports that read ``target`` open only the days they cover.
+    are replaced, so a rerun adds nothing. Reports that read ``target`` open only the days they cover,
+    and find each visit's customer code worked out already.
 
     With ``since``, earlier days stay as they are stored, so ``visits`` need only hold the recent
     ones. Undated rows, if it has any, replace those in the quarantine.
@@ -48,10 +50,10 @@ def land_visits(visits: DataFrame, target: str, quarantine: str, *, since: date
     judged = visits.select(*SCHEMAS["visits"].names, F.to_date("visit_ts").alias("visit_date"), reason.alias("reason"))
     landed = DatedTable(spark, target, LANDED, "visit_date")
     rejected = DatedTable(spark, quarantine, QUARANTINED, "visit_date")
-    return Landing(
-        _store(landed, judged.where("reason IS NULL"), since),
-        _store(rejected, judged.where("reason IS NOT NULL"), since),
-    )
+    accepted = _store(landed, judged.where("reason IS NULL").withColumn("customer_code", customer_code()), since)
+    if since is None:
+        files.write_note(spark, coded_marker(target))
+    return Landing(accepted, _store(rejected, judged.where("reason IS NOT NULL"), since))
 
 
 def landing_totals(landing: Landing) -> DataFrame:

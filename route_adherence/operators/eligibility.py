@@ -20,11 +20,12 @@ def classify(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``visit_count``, ``done``, ``missed`` and ``planned``, each 0 or 1. Only a visit with an id was
     planned, so one made without an id can lift adherence above 100%.
 
-    Visits stored by day keep their own ``visit_date``, so that date filters skip whole folders.
+    Landed visits keep their own ``visit_date`` and ``customer_code``, so that date filters skip whole
+    folders and no label has to be read.
     """
-    derived = {"on_route": on_route(), "is_done": is_done(rules), "customer_code": customer_code()}
-    if "visit_date" not in visits.columns:
-        derived["visit_date"] = F.to_date("visit_ts")
+    storable = {"customer_code": customer_code(), "visit_date": F.to_date("visit_ts")}
+    derived = {"on_route": on_route(), "is_done": is_done(rules)}
+    derived |= {name: value for name, value in storable.items() if name not in visits.columns}
     return visits.withColumns(derived).selectExpr(
         "*",
         "1L AS visit_count",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from route_adherence.sources.schemas import SCHEMAS
+from route_adherence.sources import files
+from route_adherence.sources.schemas import LONG, SCHEMAS, schema
 
 
 class SourceError(Exception):
@@ -18,8 +19,15 @@ class SourceError(Exception):
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """A table's declared columns, followed by any that its folders are partitioned by."""
-    return _load(spark.read.schema(SCHEMAS[name]), name, location)
+    """A table's declared columns, the ``customer_code`` of landed visits, and any that it is partitioned by."""
+    is_coded = name == "visits" and files.is_folder(spark, location) and files.exists(spark, coded_marker(location))
+    columns = [*SCHEMAS[name], *(schema(customer_code=LONG) if is_coded else [])]
+    return _load(spark.read.schema(StructType(columns)), name, location)
+
+
+def coded_marker(location: str) -> str:
+    """The empty file which says that all visits at a location are stored with their ``customer_code``."""
+    return files.child(location, "_CODED")
 
 
 def stored_schema(spark: SparkSession, name: str, location: str) -> StructType:

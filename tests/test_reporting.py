@@ -170,3 +170,6 @@ def test_reports_open_only_their_days_of_a_landed_table(spark, example_dir, tmp_
         result = adherence_between(Dataset(spark, example_dir), *JANUARY, "overall")
         assert ">= 2026-01-01" in physical_plan(result).split("landed], PartitionFilters")[1].split("PushedFilters")[0]
         assert result.first()[:2] == (9, 11)
+        units = adherence_between(Dataset(spark, example_dir), *JANUARY, "unit")
+        assert "store_label" not in physical_plan(units)
+    assert bag(units) == bag(adherence_between(Dataset(spark, example_dir), *JANUARY, "unit"))
