@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from route_adherence.operators.joins import lookup
 from route_adherence.sizing import shuffle_partitions
+from route_adherence.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -30,13 +32,15 @@ def near_pairs(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     tasks = shuffle_partitions(texts.sparkSession)
     texts, candidates = texts.repartition(tasks), candidates.repartition(tasks)
     is_long, size = F.length("text") > LONG_TEXT, F.length("candidate")
-    probes = _deletion_keys(texts.where(~is_long), "text").union(_moved_third_keys(texts.where(is_long)))
-    index = _deletion_keys(candidates.where(size <= LONG_TEXT + MAX_EDITS), "candidate").union(
-        _third_keys(candidates.where(size > LONG_TEXT - MAX_EDITS))
-    )
+    variants = _deletion_keys(candidates.where(size <= LONG_TEXT + MAX_EDITS), "candidate")
     # Spark's size estimates ignore the explosion, so it must not pick a broadcast by them.
-    pairs = probes.join(index.hint("merge"), "key").select("text", "candidate").distinct()
-    return pairs.withColumn("distance", F.levenshtein("text", "candidate", MAX_EDITS)).where("distance >= 0")
+    short = _deletion_keys(texts.where(~is_long), "text").join(variants.hint("merge"), "key")
+    # Long texts can share a third without being close. Such a key is salted, and its pairs are tested as they meet.
+    thirds = materialize(_third_keys(candidates.where(size > LONG_TEXT - MAX_EDITS)))
+    distance = F.levenshtein("text", "candidate", MAX_EDITS)
+    long = lookup(_moved_third_keys(texts.where(is_long)), thirds, "key").where(distance >= 0)
+    pairs = short.unionByName(long).select("text", "candidate").distinct()
+    return pairs.withColumn("distance", distance).where("distance >= 0")
 
 
 def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:

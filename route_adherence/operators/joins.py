@@ -84,7 +84,8 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: s
     ways = F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
     # The salt does not depend on row order, so a repeated task gives each row the same one. The
     # input partition is part of it to tell identical rows apart.
-    salt = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)).otherwise(0)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways)).otherwise(0)
     salted = facts.withColumn("_salt", salt)
     copies = _typed_like(dimension, facts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

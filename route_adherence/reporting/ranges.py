@@ -7,7 +7,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from route_adherence.concurrency import concurrently
 from route_adherence.dataset import Dataset

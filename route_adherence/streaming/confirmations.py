@@ -7,17 +7,18 @@ as soon as it has been matched.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from route_adherence.delivery.outcomes import MESSAGE_KEY
 from route_adherence.delivery.queue import queued_messages
 from route_adherence.functions.dates import seconds
 from route_adherence.operators.joins import lookup
-from route_adherence.sizing import broadcast_if_small
 from route_adherence.sources import files
 from route_adherence.sources.dated_table import DatedTable
-from route_adherence.sources.readers import local_frame
 from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, INT, LONG, TEXT, schema
 from route_adherence.sources.scratch import materialize
 from route_adherence.streaming.runner import LiveTable, change_name, start
@@ -78,15 +79,15 @@ def _note_id_ranges(table: DatedTable, messages: DataFrame) -> None:
 
 def _dates_holding(table: DatedTable, attempts: DataFrame) -> set[str]:
     """The stored dates whose range of envelope ids holds that of an attempt."""
-    markers = [name.split("_") for name in files.list_names(table.spark, files.child(table.path, _ID_RANGES))]
-    if not markers:
-        return set()
-    rows = [(day, int(least), int(greatest)) for day, least, greatest in markers]
-    noted = local_frame(table.spark, rows, schema(day=TEXT, least=LONG, greatest=LONG))
-    ranges = noted.groupBy("day").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
-    holds = F.expr("envelope_id BETWEEN least AND greatest")
-    touched = attempts.join(broadcast_if_small(ranges, noted), holds)
-    return {row.day for row in touched.select("day").distinct().collect()}
+    ranges: dict[str, dict] = {}
+    for marker in files.list_names(table.spark, files.child(table.path, _ID_RANGES)):
+        day, least, greatest = marker.split("_")
+        known = ranges.setdefault(day, {"day": day, "least": int(least), "greatest": int(greatest)})
+        known.update(least=min(known["least"], int(least)), greatest=max(known["greatest"], int(greatest)))
+    # One range per stored date, so the calendar bounds this constant.
+    listed = F.from_json(F.lit(json.dumps([*ranges.values()])), ArrayType(schema(day=TEXT, least=LONG, greatest=LONG)))
+    holding = F.filter(listed, lambda ids: F.col("envelope_id").between(ids["least"], ids["greatest"]))
+    return {day for (day,) in attempts.select(F.explode(holding["day"])).distinct().collect()}
 
 
 def _confirmed(stored: DataFrame, news: DataFrame) -> DataFrame:

@@ -88,6 +88,7 @@ def test_options_reach_their_job(example_dir, monkeypatch, call, job, arguments)
     def report_call(*args, **kwargs):
         raise InterruptedError(signature.bind(*args, **kwargs).arguments)
 
+    monkeypatch.setenv("ROUTE_ADHERENCE_DB_URL", "jdbc:never-opened")
     monkeypatch.setattr("route_adherence.cli.streams.read_feed", lambda *_: None)
     monkeypatch.setattr(f"route_adherence.{job}", report_call)
     with pytest.raises(InterruptedError) as reported:
