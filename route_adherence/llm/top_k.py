@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from route_adherence.llm.bit_slices import to_bitmaps, to_slices, top_rows, values_at, weighted_sum
 from route_adherence.llm.vectors import best_matches, to_matrix, usable_vectors
+from route_adherence.sizing import shuffle_partitions
 from route_adherence.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # The rows of a block hold about this many components together.
 BLOCK_COMPONENTS = 1 << 21
-BATCH_QUERIES = 128
+
+# A block is copied once per batch of queries, so batches are only as small as it takes to keep the tasks busy.
+MIN_BATCH_QUERIES, MAX_BATCH_QUERIES = 128, 16_384
+TILES_PER_TASK = 4
 
 # Quantised components stop here. Sums of their products then fit 38 decimal digits for any practical width.
 MAX_LEVEL = 2**53
@@ -46,7 +50,7 @@ class BitSlicedIndex:
     width: int
     scale: float
 
-    def search(self, queries: DataFrame, k: int, *, batch_queries: int = BATCH_QUERIES) -> DataFrame:
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` highest scores of each query.
 
         Queries are read and quantised like the vectors, and never match the vector with their own id. Ties go to
@@ -56,11 +60,13 @@ class BitSlicedIndex:
         if k < 1:
             raise ValueError("k must be positive")
         queries, count = materialize_counted(usable_vectors(queries))
+        tasks = shuffle_partitions(queries.sparkSession) * TILES_PER_TASK
+        batch_queries = min(max(count * self.block_count // tasks, MIN_BATCH_QUERIES), MAX_BATCH_QUERIES)
         batch_count = max(1, math.ceil(count / batch_queries))
         asking = queries.withColumn("batch", _dealt(batch_count)).withColumn("block", _each_of(self.block_count))
         offered = self.blocks.withColumn("batch", _each_of(batch_count))
         # Tiles take far more time than their bytes suggest, so they are not left to be coalesced by size.
-        tasks = min(batch_count * self.block_count, 1 << 16)
+        tasks = min(batch_count * self.block_count, tasks)
         tiles = [side.repartition(tasks, "block", "batch").groupBy("block", "batch") for side in (asking, offered)]
         width, scale = self.width, self.scale
         schema = "query_id long, vec_id long, score decimal(38, 0)"

@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from route_adherence.llm import top_k
 from route_adherence.llm.bit_slices import to_bitmaps, to_slices, top_rows, values_at, weighted_sum
 from route_adherence.llm.hilbert import hilbert_keys
 from route_adherence.llm.neighbours import CurveSearch, nearest
@@ -105,10 +106,11 @@ def test_top_matches_in_the_sample(spark, sample_dir):
     assert bag(exact_top_matches(spark, sample_dir)) == bag(expected)
 
 
-def test_ties_across_blocks_and_batches(spark):
+def test_ties_across_blocks_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "MAX_BATCH_QUERIES", 16)
     vectors = dict(enumerate(np.random.default_rng(2).integers(-1, 2, (500, 3)).tolist(), -250))
     rows = embeddings(spark, vectors.items())
-    found = build_index(rows, 1, block_components=200).search(rows.where("vec_id % 10 = 0"), 7, batch_queries=16)
+    found = build_index(rows, 1, block_components=200).search(rows.where("vec_id % 10 = 0"), 7)
     assert bag(found) == bag(by_brute_force(vectors, range(-250, 250, 10), 7))
 
 
