@@ -17,6 +17,7 @@ from route_adherence.llm.text_features import BUCKETS, Features
 # A feature is judged as if this many average texts had it too, which discounts the rare ones.
 PRIOR_HOLDERS = 3
 
+ENTRIES_AT_ONCE = 1 << 16
 MAX_STEPS = 150
 REMEMBERED_STEPS = 8
 TOLERANCE = 1e-4
@@ -30,17 +31,25 @@ def fit_cumulative_link(features: Features, ranks: np.ndarray, penalty: float) -
     The likelihood has a ridge penalty that is lighter for features whose presence goes with the grade.
     Without that, a small sample is explained by the rare words of each text and not by the telling ones.
     """
-    used, columns = np.unique(features.buckets, return_inverse=True)
-    rows, cuts = owners(features.splits), int(ranks.max())
+    is_used = np.bincount(features.buckets, minlength=BUCKETS) > 0
+    used, columns = np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1)[features.buckets]
+    rows, cuts = owners(features.splits).astype(np.int32), int(ranks.max())
     scales = _association(rows, columns, ranks, len(used))
-    values = features.values * scales[columns]
+    parts = [slice(first, first + ENTRIES_AT_ONCE) for first in range(0, len(rows), ENTRIES_AT_ONCE)]
+
+    def product(vector: np.ndarray, read_at: np.ndarray, add_at: np.ndarray, size: int) -> np.ndarray:
+        """The feature matrix, or its transpose, times a vector."""
+        result = np.zeros(size)
+        for part in parts:
+            np.add.at(result, add_at[part], features.values[part] * vector.take(read_at[part]))
+        return result
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = parameters[cuts:], parameters[:cuts]
-        scores = np.bincount(rows, values * weights[columns], len(ranks))
+        scores = product(weights * scales, columns, rows, len(ranks))
         loss, by_score, by_threshold = _log_loss(scores, _thresholds(gaps), ranks)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(gaps[1:])])
-        by_weight = np.bincount(columns, values * by_score[rows], len(used)) + penalty * weights
+        by_weight = product(by_score, rows, columns, len(used)) * scales + penalty * weights
         return loss + penalty * (weights @ weights) / 2, np.concatenate([by_gap, by_weight])
 
     best = _minimize(objective, np.zeros(cuts + len(used)))
@@ -77,7 +86,7 @@ def _association(rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, width
     """A scale for each feature that grows steeply with how far its presence shifts the share of low grades."""
     holders, shift = np.bincount(columns, minlength=width), np.zeros(width)
     for rank in range(1, ranks.max() + 1):
-        low_holders = np.bincount(columns[ranks[rows] < rank], minlength=width)
+        low_holders = np.bincount(columns[(ranks < rank)[rows]], minlength=width)
         shift = np.maximum(shift, np.abs(low_holders - holders * np.mean(ranks < rank)) / (holders + PRIOR_HOLDERS))
     return 0.05 + (3 * shift) ** 3
 

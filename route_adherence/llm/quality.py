@@ -106,7 +106,7 @@ def fit_quality_model(
             document are ignored, and of several for one document the lowest counts.
         max_docs: The most documents in the sample.
         max_entries: The sample also ends once it has this many non-zero features. Together the two bound the
-            memory of the fit, at about 50 bytes an entry.
+            memory of the fit, at about 40 bytes an entry.
         penalty: The strength of the ridge penalty.
         seed: Picks the sample.
     """
