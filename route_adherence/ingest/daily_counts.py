@@ -72,7 +72,8 @@ def _summed_parts(visits: DataFrame) -> DataFrame:
 
 def _replace_parts(table: DatedTable, change: str, parts: DataFrame) -> None:
     parts, dates = table.with_dates(parts)
-    stored, place = table.read(dates).select(*_KEYS, F.inline("parts")), ["visit_date", "load", "part"]
+    known_parts = F.coalesce("parts", F.raise_error("these counts lack their parts; rebuild them in a new place"))
+    stored, place = table.read(dates).select(*_KEYS, F.inline(known_parts)), ["visit_date", "load", "part"]
     merged = lookup(stored, parts.select(*place).distinct(), place, "left_anti", stored=True).unionByName(parts)
     listed = F.sort_array(F.collect_list(F.struct(*_PART.names))).alias("parts")
     rows = merged.groupBy(*_KEYS).agg(*sums(*COUNTS), listed)

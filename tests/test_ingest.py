@@ -11,7 +11,7 @@ from route_adherence.ingest import corrections, daily_counts, exports, extract
 from route_adherence.sources import files, scratch
 from route_adherence.sources.database import Database
 from route_adherence.sources.dated_table import DatedTable
-from route_adherence.sources.readers import SourceError
+from route_adherence.sources.readers import SourceError, local_frame
 from route_adherence.sources.schemas import SCHEMAS, SOURCE_TABLES, VISIT_CONTENT
 from route_adherence.sources.writers import write_table
 from tests.support import Visit, bag, change, clock, configured, dataset, day, visit, write_tables
@@ -261,6 +261,14 @@ def test_daily_refreshes_from_the_command_line_equal_one_pass_over_the_rows_due(
     assert (table.applied(), table.read().inputFiles()) == before
 
 
+def test_counts_stored_without_their_parts_are_refused_and_left_alone(spark, tmp_path):
+    table, row = daily_counts.counts_table(spark, str(tmp_path / "counts")), (day("2026-01-17"), "Ana", 5, 5, 1)
+    table.overwrite(local_frame(spark, [(*row, None)], table.schema))
+    with pytest.raises(Exception, match="lack their parts"):
+        daily_counts.apply_load(table, "next", dataset(spark, visits=[visit()]).eligible)
+    assert bag(daily_counts.read_counts(table)) == bag([row])
+
+
 def test_a_refresh_keeps_the_days_that_its_input_leaves_out(spark, tmp_path, crash_while_publishing):
     table = daily_counts.counts_table(spark, str(tmp_path / "counts"))
     early = dataset(spark, visits=[visit(at="2026-01-02"), visit(), visit(synced="2026-01-17 11:00")]).eligible
