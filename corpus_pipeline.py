@@ -27,7 +27,8 @@ _FINISHED = "_finished"
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels takes for clean. Those without words go."""
-    return recipes.labelled_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).select(docs, recipes.CLEAN)
+    model = recipes.labelled_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return model.select(docs, recipes.CLEAN, recipes.MIN_CLEAN_PROBABILITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from route_adherence.llm.batches import owners
 from route_adherence.llm.text_features import BUCKETS, Features
 
 # A feature is judged as if this many average texts had it too, which discounts the rare ones.
-PRIOR_HOLDERS = 3
+PRIOR_HOLDERS = 6
 
 ENTRIES_AT_ONCE = 1 << 16
 MAX_STEPS = 150
@@ -83,11 +83,13 @@ def _log_loss(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) ->
 
 
 def _association(rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, width: int) -> np.ndarray:
-    """A scale for each feature that grows steeply with how far its presence shifts the share of low grades."""
+    """A scale for each feature that grows steeply with how well its presence tells a grade from those above it."""
     holders, shift = np.bincount(columns, minlength=width), np.zeros(width)
-    for rank in range(1, ranks.max() + 1):
-        low_holders = np.bincount(columns[(ranks < rank)[rows]], minlength=width)
-        shift = np.maximum(shift, np.abs(low_holders - holders * np.mean(ranks < rank)) / (holders + PRIOR_HOLDERS))
+    for rank in range(ranks.max()):
+        in_grade = np.bincount(columns[(ranks == rank)[rows]], minlength=width)
+        expected = holders * np.mean(ranks[ranks >= rank] == rank)
+        shift = np.maximum(shift, np.abs(in_grade - expected) / (holders + PRIOR_HOLDERS))
+        holders -= in_grade
     return 0.05 + (3 * shift) ** 3
 
 

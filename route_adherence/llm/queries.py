@@ -88,7 +88,8 @@ def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected grade, its chance of being clean, and whether it is kept for that."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    return recipes.labelled_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).rate(docs, recipes.CLEAN)
+    model = recipes.labelled_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return model.rate(docs, recipes.CLEAN, recipes.MIN_CLEAN_PROBABILITY)
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

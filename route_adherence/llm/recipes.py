@@ -12,6 +12,9 @@ from route_adherence.operators.ordering import numbered
 # The grades that the two flags of the labels table stand for.
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
+# Training on a bad document costs more than losing a good one, so one that stays is clean with at least this chance.
+MIN_CLEAN_PROBABILITY = 0.9
+
 # The mix: sources in order of name take these weights in turn, and share one and a half times the corpus.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5

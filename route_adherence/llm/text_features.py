@@ -1,4 +1,4 @@
-"""Hashed features of whole texts: which words they use, how those are written, and how much they repeat."""
+"""Hashed features of whole texts: which words and stems they use, how those are written, and how much they repeat."""
 
 from __future__ import annotations
 
@@ -14,6 +14,10 @@ from route_adherence.llm.batches import hash_strings, owners, scramble, split_wo
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 
+# Inflections and compounds share their first letters, so what is learnt about one carries over to unseen ones.
+# Numbers and codes have no stems.
+STEM_LENGTHS = (4, 6)
+
 # A word's shape names its runs: capitals, other letters and digits. "Hello42!" has the shape "Aa0!".
 _SHAPE_RUNS = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
 
@@ -29,9 +33,9 @@ class Features(NamedTuple):
 def featurize(texts: pa.Array) -> Features:
     """The features of each text; one that is null or has no words has none.
 
-    Every word counts towards two buckets: that of its lower-case form without outer punctuation, and that of its
-    shape together with whether it repeats the word before. A bucket's value is the square root of its count per
-    word, so the length of a text hardly matters, while a few telling words in a long one still show.
+    Every word counts towards the buckets of its lower-case form without outer punctuation, of that form's stems,
+    and of its shape together with whether it repeats the word before. A bucket's value is the square root of its
+    count per word, so the length of a text hardly matters, while a few telling words in a long one still show.
     """
     vocabulary, codes, splits = split_words(texts)
     shapes = vocabulary
@@ -39,12 +43,22 @@ def featurize(texts: pa.Array) -> Features:
         shapes = pc.replace_substring_regex(shapes, pattern, symbol)
     rows = owners(splits)
     repeats = (np.diff(codes, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
-    forms = hash_strings(pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation)))[codes]
+    forms = pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation))
     styles = scramble(hash_strings(shapes)[:, None] + np.arange(2, dtype=np.uint64))[codes, repeats.view(np.int8)]
 
-    cells = [(rows << BUCKET_BITS) | (hashes.view(np.int64) & (BUCKETS - 1)) for hashes in (forms, styles)]
+    cells = [_cells(rows, hash_strings(forms)[codes]), _cells(rows, styles)]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(forms, 0, length)
+        is_stem = pc.and_(pc.utf8_is_alpha(stems), pc.equal(pc.utf8_length(stems), length))
+        words = is_stem.to_numpy(zero_copy_only=False)[codes]
+        cells.append(_cells(rows[words], scramble(hash_strings(stems))[codes[words]]))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     cell_rows = cells >> BUCKET_BITS
     values = np.sqrt(counts / np.diff(splits)[cell_rows]).astype(np.float32)
     buckets = (cells & (BUCKETS - 1)).astype(np.int32)
     return Features(buckets, values, np.searchsorted(cell_rows, np.arange(len(splits))))
+
+
+def _cells(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each row and the bucket of its hash as one number, which sorts by row first."""
+    return (rows << BUCKET_BITS) | (hashes.view(np.int64) & (BUCKETS - 1))

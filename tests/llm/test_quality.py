@@ -31,6 +31,24 @@ def test_held_out_sample_documents(spark, sample_dir):
     assert held_out.query("quality == 1 and toxic == 1").kept.mean() < 0.15
 
 
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels")
+    model = recipes.labelled_quality_model(docs, labels.where("doc_id % 10 = 0"))
+    rated = model.rate(docs, recipes.CLEAN, recipes.MIN_CLEAN_PROBABILITY)
+    held_out = rated.join(labels.where("doc_id % 10 != 0"), "doc_id").toPandas()
+    assert held_out.query("quality == 1 and toxic == 0").kept.mean() > 0.995
+    assert held_out.query("quality == 1 and toxic == 1").kept.mean() < 0.2
+
+
+def test_unseen_forms_of_a_word_are_known_by_its_stem(spark):
+    texts = [" ".join([*prose(n, 30), f"{'sunshine' if n % 2 else 'rubbish'}{n}"]) for n in range(80)]
+    docs = documents(spark, texts)
+    model = fit_quality_model(docs, frame(spark, [(n, n % 2) for n in range(60)], RATINGS))
+    kept = model.rate(docs.where("doc_id >= 60"), min_grade=1).select("doc_id", "kept")
+    assert bag(kept) == bag([(n, n % 2 == 1) for n in range(60, 80)])
+
+
 def test_five_grades_share_one_ordered_model(spark):
     grades = {doc_id: doc_id % 5 + 1 for doc_id in range(400)}
     docs = documents(spark, [graded_text(*pair) for pair in grades.items()])
