@@ -35,22 +35,17 @@ def fit_cumulative_link(features: Features, ranks: np.ndarray, penalty: float) -
     used, columns = np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1)[features.buckets]
     rows, cuts = owners(features.splits).astype(np.int32), int(ranks.max())
     scales = _association(rows, columns, ranks, len(used))
-    parts = [slice(first, first + ENTRIES_AT_ONCE) for first in range(0, len(rows), ENTRIES_AT_ONCE)]
-
-    def product(vector: np.ndarray, read_at: np.ndarray, add_at: np.ndarray, size: int) -> np.ndarray:
-        """The feature matrix, or its transpose, times a vector."""
-        result = np.zeros(size)
-        for part in parts:
-            np.add.at(result, add_at[part], features.values[part] * vector.take(read_at[part]))
-        return result
+    by_row = _SparseRows(rows, columns, features.values, len(ranks))
+    order = np.argsort(columns, kind="stable").astype(np.int32)
+    by_column = _SparseRows(columns[order], rows[order], features.values[order], len(used))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = parameters[cuts:], parameters[:cuts]
-        scores = product(weights * scales, columns, rows, len(ranks))
+        scores = by_row.times(weights * scales)
         loss, by_score, by_threshold = _log_loss(scores, _thresholds(gaps), ranks)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(gaps[1:])])
-        by_weight = product(by_score, rows, columns, len(used)) * scales + penalty * weights
-        return loss + penalty * (weights @ weights) / 2, np.concatenate([by_gap, by_weight])
+        by_weight = by_column.times(by_score) * scales + penalty * weights
+        return loss + penalty * _dot(weights, weights) / 2, np.concatenate([by_gap, by_weight])
 
     best = _minimize(objective, np.zeros(cuts + len(used)))
     weights = np.zeros(BUCKETS, np.float32)
@@ -58,6 +53,31 @@ def fit_cumulative_link(features: Features, ranks: np.ndarray, penalty: float) -
     return weights, _thresholds(best[:cuts])
 
 
+class _SparseRows:
+    """A sparse matrix from entries in row order. It is multiplied in slices, so that products stay in the cache."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> None:
+        self._height, self._slices = height, []
+        for first in range(0, len(rows), ENTRIES_AT_ONCE):
+            part = slice(first, first + ENTRIES_AT_ONCE)
+            starts = np.flatnonzero(np.diff(rows[part], prepend=-1))
+            self._slices.append((rows[part][starts], starts, columns[part], values[part]))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product with a dense vector."""
+        result = np.zeros(self._height)
+        for rows, starts, columns, values in self._slices:
+            terms = vector.take(columns)
+            terms *= values
+            result[rows] += np.add.reduceat(terms, starts)
+        return result
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """An inner product on one thread. The threads of BLAS cost more than they save here, and vary the rounding."""
+    return np.einsum("i,i", first, second)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -99,12 +119,12 @@ def _minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
     for _ in range(MAX_STEPS):
         direction, length = _descent(gradient, history), 1.0
-        while (trial := objective(point + length * direction))[0] > loss + 1e-4 * length * (gradient @ direction):
+        while (trial := objective(point + length * direction))[0] > loss + 1e-4 * length * _dot(gradient, direction):
             length /= 2
             if length < 1e-10:
                 return point
         step, change, gain = length * direction, trial[1] - gradient, loss - trial[0]
-        if step @ change > 0:
+        if _dot(step, change) > 0:
             history.append((step, change))
         point, (loss, gradient) = point + step, trial
         if gain <= TOLERANCE * loss and len(history) == REMEMBERED_STEPS:
@@ -117,10 +137,10 @@ def _descent(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]
         return -gradient / max(np.linalg.norm(gradient), 1.0)
     direction, shares = -gradient, []
     for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
-        direction = direction - shares[-1] * change
+        shares.append(_dot(step, direction) / _dot(step, change))
+        direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - (change @ direction) / (step @ change)) * step
+        direction += (share - _dot(change, direction) / _dot(step, change)) * step
     return direction
