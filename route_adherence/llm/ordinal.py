@@ -17,8 +17,11 @@ from route_adherence.llm.text_features import BUCKETS, Features
 # A feature is judged as if this many average texts had it too, which discounts the rare ones.
 PRIOR_HOLDERS = 6
 
+# Features that go with the grade less than this get no weight. They are most of the vocabulary.
+MIN_ASSOCIATION = 0.06
+
 ENTRIES_AT_ONCE = 1 << 16
-MAX_STEPS = 150
+MAX_STEPS = 80
 REMEMBERED_STEPS = 8
 TOLERANCE = 1e-4
 
@@ -31,13 +34,16 @@ def fit_cumulative_link(features: Features, ranks: np.ndarray, penalty: float) -
     The likelihood has a ridge penalty that is lighter for features whose presence goes with the grade.
     Without that, a small sample is explained by the rare words of each text and not by the telling ones.
     """
-    is_used = np.bincount(features.buckets, minlength=BUCKETS) > 0
-    used, columns = np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1)[features.buckets]
     rows, cuts = owners(features.splits).astype(np.int32), int(ranks.max())
-    scales = _association(rows, columns, ranks, len(used))
-    by_row = _SparseRows(rows, columns, features.values, len(ranks))
+    association = _association(rows, features.buckets, ranks)
+    is_used = association >= MIN_ASSOCIATION
+    used, entries = np.flatnonzero(is_used), is_used[features.buckets]
+    scales = 0.05 + (3 * association[used]) ** 3
+    rows, values = rows[entries], features.values[entries]
+    columns = (np.cumsum(is_used, dtype=np.int32) - 1)[features.buckets[entries]]
     order = np.argsort(columns, kind="stable").astype(np.int32)
-    by_column = _SparseRows(columns[order], rows[order], features.values[order], len(used))
+    by_row = _SparseRows(rows, columns, values, len(ranks))
+    by_column = _SparseRows(columns[order], rows[order], values[order], len(used))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = parameters[cuts:], parameters[:cuts]
@@ -102,15 +108,15 @@ def _log_loss(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) ->
     return loss, -by_upper - by_lower, by_edge[1:-1]
 
 
-def _association(rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, width: int) -> np.ndarray:
-    """A scale for each feature that grows steeply with how well its presence tells a grade from those above it."""
-    holders, shift = np.bincount(columns, minlength=width), np.zeros(width)
+def _association(rows: np.ndarray, buckets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each bucket, from 0 to 1, how well its presence tells some grade from those above it."""
+    holders, shift = np.bincount(buckets, minlength=BUCKETS), np.zeros(BUCKETS)
     for rank in range(ranks.max()):
-        in_grade = np.bincount(columns[(ranks == rank)[rows]], minlength=width)
+        in_grade = np.bincount(buckets[(ranks == rank)[rows]], minlength=BUCKETS)
         expected = holders * np.mean(ranks[ranks >= rank] == rank)
         shift = np.maximum(shift, np.abs(in_grade - expected) / (holders + PRIOR_HOLDERS))
         holders -= in_grade
-    return 0.05 + (3 * shift) ** 3
+    return shift
 
 
 def _minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
@@ -134,7 +140,7 @@ def _minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
 
 def _descent(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1.0)
+        return -gradient / max(np.sqrt(_dot(gradient, gradient)), 1.0)
     direction, shares = -gradient, []
     for step, change in reversed(history):
         shares.append(_dot(step, direction) / _dot(step, change))
