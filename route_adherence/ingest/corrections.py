@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from route_adherence.operators.joins import lookup
+from route_adherence.operators.key_filter import KeyFilter
 from route_adherence.operators.ordering import first_per_group
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import BOOLEAN, CLOCK, DATE, LONG, VISIT_CONTENT, schema
@@ -37,20 +38,23 @@ def merge_changes(changes: DataFrame, path: str) -> None:
     """Apply changes to the table at ``path``, rewriting only the days that lose or gain a row.
 
     A deciding change replaces all stored rows of its visit. A merge that was stopped can simply
-    be run again.
+    be run again. Only the rows whose id may have a change are joined; the rest of their day is copied.
     """
     table = _table(changes.sparkSession, path)
     table.recover()
     offered = materialize(deciding_changes(changes))
-    stored = table.read().selectExpr("visit_id", "visit_date", "change_id AS applied_id")
-    matches = lookup(stored, offered.select("visit_id", "change_id"), "visit_id", stored=True)
+    changed = KeyFilter(offered, "visit_id")
+    stored = changed.candidates(table.read().selectExpr("visit_id", "visit_date", "change_id AS applied_id"))
+    matches = lookup(stored, offered.select("visit_id", "change_id"), "visit_id")
     is_current = F.expr("coalesce(applied_id >= change_id, false) AS is_current")
     held = materialize(matches.select("visit_id", "visit_date", is_current).distinct())
     news = _as_stored(offered.join(held.where("is_current"), "visit_id", "left_anti"))
     dates = table.dates_in(held.where("NOT is_current").select("visit_date").union(news.select("visit_date")))
     if dates:
-        kept = lookup(table.read(dates), news.select("visit_id"), "visit_id", "left_anti", stored=True)
-        table.commit(f"merge-{uuid.uuid4().hex}", dates, kept.unionByName(news))
+        days = table.read(dates)
+        kept = lookup(changed.candidates(days), news.select("visit_id"), "visit_id", "left_anti")
+        joined = kept.unionByName(news).hint("rebalance", "visit_date")
+        table.commit(f"merge-{uuid.uuid4().hex}", dates, changed.others(days).unionByName(joined))
 
 
 def corrected_visits(spark: SparkSession, path: str) -> DataFrame:
@@ -67,4 +71,4 @@ def _as_stored(changes: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, _STORED, "visit_date")
+    return DatedTable(spark, path, _STORED, "visit_date", {"compression": "zstd"})

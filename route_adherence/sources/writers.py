@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from route_adherence.sources import files
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: object) -> None:
     """Store rows as the Parquet table at ``path``, in place of an earlier version of that table.
 
     Spark's overwrite takes everything at the path with it, so a path that holds anything but such
-    a table, or that the rows are read from, is refused with FileExistsError.
+    a table, or that the rows are read from, is refused with FileExistsError. ``options`` go to the writer.
     """
     present = files.list_names(rows.sparkSession, path)
     of_table = ("part-", "_", ".", *([f"{partition_by}="] if partition_by else []))
@@ -21,7 +21,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of this table; choose another place")
     if present and _is_read_from(rows, path):
         raise FileExistsError(f"{path} is an input of this job and cannot also be its output")
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(**options, partitionOverwriteMode="static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
