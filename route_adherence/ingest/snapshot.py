@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from route_adherence.concurrency import concurrently
 from route_adherence.dataset import Dataset
 from route_adherence.sources import files
-from route_adherence.sources.readers import local_frame, read_table
-from route_adherence.sources.schemas import LONG, SOURCE_TABLES, TEXT, schema
+from route_adherence.sources.readers import read_table
+from route_adherence.sources.schemas import SOURCE_TABLES
 from route_adherence.sources.writers import write_table
 
-_COLUMN = ["table_name", "column_name"]
-
 
 def take_snapshot(data: Dataset, target: str) -> dict[str, DataFrame]:
     """Copy the source tables unchanged into ``target``, which can then serve as a data folder.
@@ -31,32 +29,19 @@ def take_snapshot(data: Dataset, target: str) -> dict[str, DataFrame]:
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact numbers of rows, nulls and distinct values in every column of the tables."""
-    values = reduce(DataFrame.unionByName, [_value_counts(name, table) for name, table in tables.items()])
-    # A line of zero rows keeps the columns of an empty table in the profile.
-    columns = [(name, column, 0) for name, table in tables.items() for column in table.columns]
-    listed = local_frame(values.sparkSession, columns, schema(table_name=TEXT, column_name=TEXT, rows=LONG))
-    return (
-        values.unionByName(listed.withColumn("is_null", F.lit(True)))
-        .groupBy(*_COLUMN)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.expr("sum(rows) FILTER (WHERE is_null) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-        )
-    )
+    """The exact numbers of rows, nulls and distinct values in every column of the stored tables.
+
+    Each column is scanned and counted by tasks of its own, so a task holds bare values of one column only.
+    """
+    lines = [_column_profile(name, table, column) for name, table in tables.items() for column in table.columns]
+    return reduce(DataFrame.unionByName, lines)
 
 
-def _value_counts(name: str, table: DataFrame) -> DataFrame:
-    """One row per column and value. Values keep their types, in one slot per type, to spare casts."""
-    slots = {kind: f"value_{place}" for place, kind in enumerate(dict.fromkeys(kind for _, kind in table.dtypes))}
-    cells = []
-    for column, kind in table.dtypes:
-        values = [f"CAST({column if other == kind else 'NULL'} AS {other}) AS {slot}" for other, slot in slots.items()]
-        cells.append(f"struct('{column}' AS column_name, {column} IS NULL AS is_null, {', '.join(values)})")
-    return (
-        table.selectExpr(f"inline(array({', '.join(cells)}))")
-        .groupBy("column_name", "is_null", *slots.values())
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(name).alias("table_name"), "column_name", "is_null", "rows")
+def _column_profile(name: str, table: DataFrame, column: str) -> DataFrame:
+    return table.select(F.col(column).alias("value")).agg(
+        F.lit(name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.expr("count_if(value IS NULL) AS null_count"),
+        F.count_distinct("value").alias("distinct_count"),
     )
