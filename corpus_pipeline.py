@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from route_adherence.llm import bpe, recipes
-from route_adherence.llm.frames import read_corpus_table
+from route_adherence.llm.frames import read_corpus_table, send_small_batches
 from route_adherence.llm.minhash import drop_near_duplicates
 from route_adherence.llm.mixing import word_count
 from route_adherence.llm.secret_scan import redact
@@ -27,12 +27,14 @@ _FINISHED = "_finished"
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels takes for clean. Those without words go."""
+    send_small_batches(spark)
     model = recipes.labelled_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return model.select(docs, recipes.CLEAN, recipes.MIN_CLEAN_PROBABILITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents whose five-word shingles are at least 80% alike."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -52,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` for every row of the mix, repeats included."""
+    send_small_batches(spark)
     encoded = bpe.encode(docs, tokenizer_path(recipes.TRAINING_TOKENIZER))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -25,13 +25,24 @@ class Words(NamedTuple):
 
 
 def bounded(batches: Iterable[Rows]) -> Iterator[Rows]:
-    """Cut arrays of texts, or batches with a ``text`` column, to about ``BATCH_BYTES``. Rows stay whole."""
-    for batch in batches:
-        texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
-        before = splits_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-        firsts = np.flatnonzero(np.diff(before // BATCH_BYTES, prepend=-1)).tolist()
-        for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
-            yield batch.slice(first, stop - first)
+    """Cut arrays of texts, or batches with a ``text`` column, to about ``BATCH_BYTES``. Rows stay whole.
+
+    A worker outlives its task, and allocators keep what has been freed. So until the last piece is done, Arrow
+    shares NumPy's allocator instead of filling a second one, and then the free memory goes back to the system.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        for batch in batches:
+            texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+            before = splits_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+            firsts = np.flatnonzero(np.diff(before // BATCH_BYTES, prepend=-1)).tolist()
+            for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
+                yield batch.slice(first, stop - first)
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
 
 
 def splits_of(lengths: Iterable[int]) -> np.ndarray:
