@@ -6,10 +6,12 @@ import pytest
 
 from route_adherence.ingest import corrections
 from route_adherence.operators import key_filter
+from route_adherence.operators.merges import upsert
 from route_adherence.sizing import with_splits_of
+from route_adherence.sources import dated_table
 from route_adherence.sources.dated_table import DatedTable
 from route_adherence.sources.schemas import DATE, LONG, VISIT_CONTENT, schema
-from tests.support import bag, change, dataset, frame, physical_plan, visit, with_properties
+from tests.support import bag, change, configured, dataset, frame, physical_plan, visit, with_properties
 
 
 def test_untouched_visits_are_neither_joined_nor_dealt_anew(spark, tmp_path, at_scale, monkeypatch):
@@ -42,6 +44,19 @@ def test_a_date_scattered_over_many_files_is_gathered(spark, tmp_path, at_scale)
     assert (table.read().count(), len(table.read().inputFiles())) == (90, 1)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_month_is_published_by_several_tasks(spark, tmp_path, at_scale, monkeypatch, adaptive):
+    monkeypatch.setattr(dated_table, "_STAGED_SPLIT_BYTES", 32 << 10)
+    table = DatedTable(spark, str(tmp_path / "table"), schema(id=LONG, month=DATE), "month")
+    rows = spark.range(0, 40_000, 1, 20).selectExpr("id", "date'2026-01-01' AS month")
+    with configured(spark, {"spark.sql.adaptive.enabled": adaptive, "spark.sql.files.minPartitionNum": "20"}):
+        upsert(table, "load", rows, ["id", "month"])
+
+    rows_per_file = bag(table.read().selectExpr("input_file_name()"))
+    assert max(rows_per_file.values()) <= 10_000
+    assert bag(table.read()) == bag(rows)
+
+
 @pytest.mark.parametrize("max_words", [1, key_filter.MAX_WORDS], ids=["saturated", "roomy"])
 def test_a_key_filter_parts_the_rows_and_misses_no_key(spark, monkeypatch, max_words):
     monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
@@ -58,3 +73,10 @@ def test_smaller_splits_leave_the_session_and_its_other_properties_alone(spark):
     session = with_properties(spark, properties)
     assert [with_splits_of(session, 5).conf.get(name) for name in properties] == ["Asia/Tokyo", "5"]
     assert {name: session.conf.get(name) for name in properties} == properties
+
+
+@pytest.mark.parametrize(("advised", "expected"), [("1k", "1024"), ("1g", "4096")])
+def test_splits_lower_the_size_of_shuffled_pieces_but_never_raise_it(spark, advised, expected):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = with_properties(spark, {name: advised})
+    assert (with_splits_of(session, 4096).conf.get(name), session.conf.get(name)) == (expected, advised)
