@@ -41,22 +41,32 @@ def fit_cumulative_link(features: Features, ranks: np.ndarray, penalty: float) -
     scales = 0.05 + (3 * association[used]) ** 3
     rows, values = rows[entries], features.values[entries]
     columns = (np.cumsum(is_used, dtype=np.int32) - 1)[features.buckets[entries]]
+    # The search runs on centred features, in units that shrink with their spread. That leaves the optimum where it
+    # is, but keeps common features from making the search zigzag, which lets rounding decide where it ends.
+    means = np.bincount(columns, values, len(used)) * scales / len(ranks)
+    spreads = np.bincount(columns, values**2, len(used)) * scales**2 - len(ranks) * means**2
+    units = 1 / np.sqrt(1 + np.concatenate([np.full(cuts, len(ranks)), spreads]))
     order = np.argsort(columns, kind="stable").astype(np.int32)
     by_row = _SparseRows(rows, columns, values, len(ranks))
     by_column = _SparseRows(columns[order], rows[order], values[order], len(used))
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, gaps = parameters[cuts:], parameters[:cuts]
+    def parameters(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gaps, weights = np.split(point * units, [cuts])
+        gaps[0] += _dot(means, weights)
+        return gaps, weights
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        gaps, weights = parameters(point)
         scores = by_row.times(weights * scales)
         loss, by_score, by_threshold = _log_loss(scores, _thresholds(gaps), ranks)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(gaps[1:])])
-        by_weight = by_column.times(by_score) * scales + penalty * weights
-        return loss + penalty * _dot(weights, weights) / 2, np.concatenate([by_gap, by_weight])
+        by_weight = by_column.times(by_score) * scales + by_gap[0] * means + penalty * weights
+        return loss + penalty * _dot(weights, weights) / 2, np.concatenate([by_gap, by_weight]) * units
 
-    best = _minimize(objective, np.zeros(cuts + len(used)))
+    gaps, best = parameters(_minimize(objective, np.zeros(cuts + len(used))))
     weights = np.zeros(BUCKETS, np.float32)
-    weights[used] = best[cuts:] * scales
-    return weights, _thresholds(best[:cuts])
+    weights[used] = best * scales
+    return weights, _thresholds(gaps)
 
 
 class _SparseRows:

@@ -8,7 +8,9 @@ import pytest
 
 from route_adherence.llm import recipes
 from route_adherence.llm.frames import read_corpus_table
+from route_adherence.llm.ordinal import fit_cumulative_link
 from route_adherence.llm.quality import fit_quality_model
+from route_adherence.llm.text_features import Features
 from tests.llm.corpus import documents, prose
 from tests.support import bag, frame
 
@@ -41,6 +43,22 @@ def test_a_few_hundred_labels_catch_most_toxic_documents(spark, sample_dir):
     assert held_out.query("quality == 1 and toxic == 1").kept.mean() < 0.2
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_rounding_does_not_steer_the_fit(seed):
+    draw, ranks = np.random.default_rng(seed), np.arange(300) % 3
+    # Features run from common to rare, and each is more frequent in some grades than in others.
+    present = draw.random((300, 2000)) < (20 / np.arange(1, 2001) * draw.uniform(0.2, 1.8, (3, 2000)))[ranks]
+
+    def weights(rows):
+        _, buckets = np.nonzero(present[rows])
+        splits = np.concatenate([[0], np.cumsum(present[rows].sum(axis=1))])
+        values = (1 / np.sqrt(1 + buckets)).astype(np.float32)
+        return fit_cumulative_link(Features(buckets, values, splits), ranks[rows], 1e-4)[0]
+
+    # The order of the rows changes only how sums are rounded.
+    assert np.abs(weights(np.arange(300)) - weights(draw.permutation(300))).max() < 1e-4
+
+
 def test_unseen_forms_of_a_word_are_known_by_its_stem(spark):
     texts = [" ".join([*prose(n, 30), f"{'sunshine' if n % 2 else 'rubbish'}{n}"]) for n in range(80)]
     docs = documents(spark, texts)
